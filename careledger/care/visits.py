@@ -1,0 +1,23 @@
+"""What counts as a visit, and whose visit it is."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careledger.functions.days import is_plausible
+
+
+def visits(appointments: DataFrame) -> DataFrame:
+    """Appointments that have a real date and are not cancelled, with their `day` and `receipt_id`."""
+    held = appointments.where((F.col("ausgefallen") == 0) & is_plausible("datum"))
+    return held.withColumnsRenamed({"datum": "day", "rez_nr": "receipt_id"})
+
+
+def prescribed_visits(appointments: DataFrame) -> DataFrame:
+    """Visits that name a prescription, whether or not it still exists."""
+    return visits(appointments).where(F.col("receipt_id") != 0)
+
+
+def receipt_patients(receipts: DataFrame) -> DataFrame:
+    """One `patient_id` for each `receipt_id` that has any: the least, should its rows disagree."""
+    known = receipts.where((F.col("pat_adr_nr") != 0) & F.col("nr").isNotNull())
+    return known.groupBy(F.col("nr").alias("receipt_id")).agg(F.min("pat_adr_nr").alias("patient_id"))

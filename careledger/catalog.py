@@ -1,0 +1,32 @@
+"""Finding the ready-made queries, and the plain SQL that states what they return."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+PACKAGES = ("plans", "models", "operators", "quality", "reports", "billing", "care", "changes", "streaming", "learning")
+
+
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """By name, the functions of the `queries` modules that need only a session and a source folder."""
+    found = {}
+    for package in PACKAGES:
+        module = import_module(f"careledger.{package}.queries")
+        for name, function in vars(module).items():
+            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
+                parameters = inspect.signature(function).parameters.values()
+                if [p.name for p in parameters if p.default is p.empty] == ["spark", "folder"]:
+                    found[name] = function
+    return found
+
+
+def plain_sql() -> dict[str, str]:
+    """By query name, DuckDB SQL over the source tables that gives the same rows the simplest way.
+
+    DuckDB has no SHA-512. Statements that need it call `pseudonym(text, charset)`, which the caller defines.
+    """
+    folders = [resources.files(f"careledger.{package}") / "sql" for package in PACKAGES]
+    files = [file for folder in folders if folder.is_dir() for file in folder.iterdir()]
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sorted(files, key=str)}

@@ -1,0 +1,105 @@
+"""Folders and small control files on any file system that Spark can write to."""
+
+import json
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import SparkSession
+
+# Paths that this process has named for its own output. Nothing else is ever deleted.
+_own_paths: set[str] = set()
+
+
+class Folder:
+    """A folder on the local disk, HDFS or an object store. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._entry(name))
+
+    def read_json(self, name: str) -> Any:
+        """The content of a JSON file in the folder."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Add a JSON file that appears whole or not at all. Fail if the name is taken."""
+        draft = self._entry(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
+            self._files.delete(draft, False)
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def new_name(self) -> str:
+        """A name for a subfolder that the caller is about to write, and may later `discard`."""
+        name = uuid.uuid4().hex
+        _own_paths.add(f"{self.path}/{name}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete a subfolder if this process made it under a `new_name`; leave it otherwise."""
+        path = f"{self.path}/{name}"
+        if path in _own_paths:
+            self._files.delete(self._entry(name), True)
+            _own_paths.discard(path)
+
+    def _entry(self, name: str):
+        return self._location.suffix(f"/{name}")
+
+
+class Journal:
+    """JSON records in a folder, numbered from 1 without gaps. Only the last one is ever needed."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def last_number(self) -> int:
+        """The number of the last record, 0 if there is none. Found by bisection, not by listing."""
+        present, absent = 0, 1
+        while self._folder.has(self._name(absent)):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._folder.has(self._name(middle)) else (present, middle)
+        return present
+
+    def read(self, number: int) -> dict[str, Any]:
+        """The record with that number."""
+        return self._folder.read_json(self._name(number))
+
+    def write(self, number: int, record: dict[str, Any]) -> None:
+        """Add a record. Fail if another job has taken the number."""
+        self._folder.create_json(self._name(number), record)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

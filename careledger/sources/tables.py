@@ -1,0 +1,98 @@
+"""Parquet tables that readers never see half written."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from careledger.sources.files import Folder, Journal
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its Parquet folders and what the writing job noted about them."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    schema: dict[str, Any] | None = None
+    note: dict[str, Any] = field(default_factory=dict)
+
+
+class StoredTable:
+    """A table whose content changes in one step, after the new rows are completely written.
+
+    Spark's overwrite mode deletes first and writes second, so a failed job loses the table. Here
+    each write goes to a new folder under `data/`, and a small record under `versions/` then names
+    the folders that make up the table. A job's `note` is part of that record, so its progress and
+    its rows are committed together. A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._data = Folder(spark, f"{path}/data")
+        self._versions = Journal(Folder(spark, f"{path}/versions"))
+
+    def version(self) -> Version:
+        """The current version; number 0 if nothing has been published."""
+        number = self._versions.last_number()
+        return Version(number, **self._versions.read(number)) if number else Version()
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._versions.last_number() > 0
+
+    def locations(self) -> list[str]:
+        """The plain Parquet folders that hold the current rows. There is one after `replace`."""
+        return self._locations(self.version().folders)
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not change them."""
+        version = version or self.version()
+        if version.schema is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*self._locations(version.folders))
+
+    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Publish `rows` as the table's whole content."""
+        self._publish(rows, self.version().number, [], note)
+
+    def append(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Publish `rows` in addition to the current ones, whose columns and types they must have."""
+        current = self.version()
+        if current.schema and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
+            raise TypeError(f"The table at {self.path} does not have the columns {rows.schema.simpleString()}")
+        self._publish(rows, current.number, current.folders, note)
+
+    def write_unpublished(self, rows: DataFrame) -> str:
+        """The first step of every write: put rows in a new folder, unseen by readers, and return its name."""
+        name = self._data.new_name()
+        rows.write.parquet(f"{self._data.path}/{name}")
+        return name
+
+    def obsolete_locations(self) -> list[str]:
+        """Folders outside the current version: replaced content and leftovers of failed writes."""
+        return self._locations(self._obsolete_folders())
+
+    def vacuum(self) -> None:
+        """Delete the obsolete folders that this process wrote.
+
+        Those of other processes stay in `obsolete_locations`, for the storage's retention rules.
+        """
+        for name in self._obsolete_folders():
+            self._data.discard(name)
+
+    def _publish(self, rows: DataFrame, after: int, kept: list[str], note: Mapping[str, Any] | None) -> None:
+        name = self.write_unpublished(rows)
+        record = {"folders": [*kept, name], "schema": rows.schema.jsonValue(), "note": dict(note or {})}
+        self._versions.write(after + 1, record)
+
+    def _obsolete_folders(self) -> list[str]:
+        current = set(self.version().folders)
+        return [name for name in self._data.names() if name not in current]
+
+    def _locations(self, folders: list[str]) -> list[str]:
+        return [f"{self._data.path}/{name}" for name in folders]

@@ -1,0 +1,82 @@
+"""A stored table that takes inserts, updates and deletions by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from careledger.operators.skew import salted_join
+from careledger.sources.tables import StoredTable
+
+REVISION = "revision"
+DELETED = "deleted"
+
+
+class UpsertTable:
+    """A table in which the rows with a key's highest revision replace its earlier rows.
+
+    Edits reach records of any age, so rewriting the files that they touch would rewrite nearly the
+    whole table for each batch. A merge therefore writes only the rows that win, and reading leaves
+    out those that they replaced. After `compact_after` merges the replaced rows are dropped for
+    good. A deletion stays as a marker, so that an older change arriving late cannot revive the row.
+
+    The key is one column. Use a struct for several, or where null is a value of its own. The rows
+    of each file are sorted by `order`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str] = (), compact_after: int = 24):
+        self.storage = StoredTable(spark, path)
+        self.key = key
+        self.order = order
+        self.compact_after = compact_after
+
+    def load(self, snapshot: DataFrame) -> None:
+        """Start again from a snapshot. Its rows have no revision, so any change replaces them."""
+        rows = snapshot.withColumns({REVISION: F.lit(None).cast("bigint"), DELETED: F.lit(False)})
+        self.storage.replace(self._sorted(rows))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows with their revision: all of them, or those whose key occurs in `keys`."""
+        return self._current(keys).where(~F.col(DELETED)).drop(DELETED)
+
+    def winners(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch whose revision is higher than any stored for their key."""
+        if not self.storage.exists():
+            return batch
+        compared = salted_join(batch, self._latest_revisions(self.storage.read()), self.key, "left")
+        return compared.where(F.col("latest").isNull() | (F.col(REVISION) > F.col("latest"))).selectExpr(*batch.columns)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Apply rows that carry `revision` and `deleted`, with one revision for each non-null key.
+
+        Batches may come in any order and any number of times.
+        """
+        self.store(self.winners(batch))
+
+    def store(self, winners: DataFrame) -> None:
+        """The second half of `merge`, for a caller that has already picked the `winners`."""
+        self.storage.append(self._sorted(winners))
+        if len(self.storage.locations()) > self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table without replaced rows, after which reading it is a plain scan."""
+        self.storage.replace(self._sorted(self._current()))
+        self.storage.vacuum()
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
+
+    def _current(self, keys: DataFrame | None = None) -> DataFrame:
+        version = self.storage.version()
+        stored = rows = self.storage.read(version)
+        if keys is not None:
+            rows = salted_join(rows, keys.select(self.key).distinct(), self.key, "left_semi")
+        if len(version.folders) > 1:
+            rows = salted_join(rows, self._latest_revisions(stored), self.key, "left")
+            rows = rows.where(F.col(REVISION).eqNullSafe(F.col("latest")))
+        return rows.selectExpr(*stored.columns)
+
+    def _latest_revisions(self, stored: DataFrame) -> DataFrame:
+        changed = stored.where(F.col(REVISION).isNotNull())
+        return changed.groupBy(self.key).agg(F.max(REVISION).alias("latest"))

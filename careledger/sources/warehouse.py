@@ -1,0 +1,91 @@
+"""The warehouse: raw tables, staging views and marts, found by their logical names."""
+
+import re
+import uuid
+from collections.abc import Mapping
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from careledger.session import work_folder
+from careledger.sources.tables import StoredTable
+
+PRODUCTION = "prod"
+
+LAYER_OF_PREFIX = {"raw": "raw", "stg": "staging", "fct": "core", "dim": "core"}
+
+
+def layer_of(table: str) -> str:
+    """The layer that a table belongs to, going by the prefix of its name."""
+    prefix = table.partition("_")[0]
+    if prefix not in LAYER_OF_PREFIX:
+        raise ValueError(f"{table!r} starts with none of {', '.join(LAYER_OF_PREFIX)}")
+    return LAYER_OF_PREFIX[prefix]
+
+
+class Warehouse:
+    """Tables under one root folder, seen from one target.
+
+    The target 'prod' has a namespace for each layer. Any other target keeps all its models in one
+    namespace of its own, so a developer's build never touches production. All targets read the same
+    raw layer. In SQL, a stored table is `<namespace>.<table>`. A staging view belongs to the session
+    and is `<namespace>__<view>`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: str = PRODUCTION, name: str = "careledger"):
+        for identifier in (target, name):
+            if not re.fullmatch(r"[a-z][a-z0-9_]*", identifier):
+                raise ValueError(f"{identifier!r} is not a lower-case SQL identifier")
+        if target in LAYER_OF_PREFIX.values():
+            raise ValueError(f"{target!r} is a layer of production and cannot be a target")
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self.target = target
+        self.name = name
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, target: str = PRODUCTION) -> Self:
+        """An empty warehouse in the shared work folder, whose files last as long as the application."""
+        return cls(spark, work_folder(spark, "warehouse"), target, f"careledger_{uuid.uuid4().hex[:12]}")
+
+    def namespace(self, table: str) -> str:
+        """The catalog namespace of a table or view."""
+        return f"{self.name}_{self._area(table)}"
+
+    def sql_name(self, table: str) -> str:
+        """The name under which `spark.sql` finds a table or view."""
+        return f"{self.namespace(table)}{'__' if layer_of(table) == 'staging' else '.'}{table}"
+
+    def stored(self, table: str) -> StoredTable:
+        """The storage of a raw table or mart."""
+        return StoredTable(self.spark, f"{self.root}/{self._area(table)}/{table}")
+
+    def scan_table(self, table: str) -> DataFrame:
+        """The rows of a raw table, staging view or mart."""
+        if layer_of(table) == "staging":
+            return self.spark.table(self.sql_name(table))
+        return self.stored(table).read()
+
+    def create_view(self, view: str, rows: DataFrame) -> None:
+        """Define a staging view, or redefine it."""
+        rows.createOrReplaceTempView(self.sql_name(view))
+
+    def replace_snapshot(self, table: str, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Replace a table whole. Readers get the previous rows until all new ones are written."""
+        stored = self.stored(table)
+        stored.replace(rows, note)
+        self.register(table)
+        stored.vacuum()
+
+    def register(self, table: str) -> None:
+        """Point the table's SQL name at its current rows, creating the namespace if it is absent."""
+        area = f"{self.root}/{self._area(table)}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table)} LOCATION '{area}'")
+        name = self.sql_name(table)
+        (location,) = self.stored(table).locations()
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{location.replace('`', '``')}`")
+
+    def _area(self, table: str) -> str:
+        layer = layer_of(table)
+        return layer if layer == "raw" or self.target == PRODUCTION else self.target

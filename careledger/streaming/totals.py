@@ -1,0 +1,43 @@
+"""Stored sums per group that streaming batches add to."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+
+
+class RunningTotals:
+    """A `count` and a `value` per group. A batch writes only the groups that it changes."""
+
+    def __init__(self, spark: SparkSession, path: str, groups: Sequence[str]):
+        self.table = UpsertTable(spark, path, "grouped_by")
+        self._groups = groups
+
+    def load(self, entries: DataFrame) -> None:
+        """Start from rows that have the group columns, `count` and `value`."""
+        self.table.load(self._summed(entries))
+
+    def add(self, entries: DataFrame, batch_id: int) -> None:
+        """Add a batch's entries, which may be negative. A group whose count returns to 0 vanishes.
+
+        The batch id becomes the revision of its groups, so adding the batch again changes nothing.
+        """
+        if self.table.storage.exists():
+            touched = entries.select(F.struct(*self._groups).alias("grouped_by"))
+            entries = self._flat(self.table.read(touched)).union(entries.select(*self._groups, "count", "value"))
+        marks = {REVISION: F.lit(batch_id).cast("bigint"), DELETED: F.col("count") == 0}
+        self.table.merge(self._summed(entries).withColumns(marks))
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._flat(self.table.read())
+
+    def _summed(self, entries: DataFrame) -> DataFrame:
+        sums = entries.groupBy(*self._groups).agg(F.sum("count").alias("count"), F.sum("value").alias("value"))
+        return sums.select(F.struct(*self._groups).alias("grouped_by"), "count", "value")
+
+    @staticmethod
+    def _flat(totals: DataFrame) -> DataFrame:
+        return totals.select("grouped_by.*", "count", "value")
