@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.operators.skew import salted_join
+from careledger.session import materialize
 
 # Track records are rounded to this many steps per unit of log-odds, so that equal examples abound.
 RECORD_STEPS = 4
@@ -40,8 +41,8 @@ class RiskModel:
             inputCols=inputs, categoricalCols=list(self.categories), outputCol="features", numFeatures=2**14
         )
         regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=50, tol=1e-4)
-        model = Pipeline(stages=[hasher, regression]).fit(weighted.unionByName(imaginary, allowMissingColumns=True))
-        model.save(path)
+        training = materialize(weighted.unionByName(imaginary, allowMissingColumns=True))
+        Pipeline(stages=[hasher, regression]).fit(training).save(path)
 
     @staticmethod
     def score(rows: DataFrame, path: str) -> DataFrame:

@@ -62,25 +62,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected integer edges (`a`, `b`) a `component`, which is one of its nodes.
 
     In each pass every node joins the lowest-ranked among itself and its neighbours, and the groups
-    become the nodes of the next pass. Ranks are hashed anew each time, which shrinks any graph, even
-    one long chain, by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The first pass ranks by id, which settles stars around a least id at once.
+    become the nodes of the next pass. Pseudo-random ranks shrink any graph, even one long chain, by
+    a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each ranking serves two passes, which is what a star needs to collapse, and the first is by id.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges.select("a", "b"))
     for number in count():
-        passes.append(materialize(_leaders(edges, number)))
+        passes.append(materialize(_leaders(edges, ranking=number // 2)))
         edges, counts = materialize_counting(_contracted(edges, passes[-1]), edges="true")
         if not counts["edges"]:
             break
     return reduce(_relabelled, reversed(passes))
 
 
-def _leaders(edges: DataFrame, number: int) -> DataFrame:
-    """For each node, the lowest-ranked of itself and its neighbours in pass `number`."""
+def _leaders(edges: DataFrame, ranking: int) -> DataFrame:
+    """For each node, the lowest-ranked of itself and its neighbours."""
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(number), node) if number else F.col(node)
+        return F.xxhash64(F.lit(ranking), node) if ranking else F.col(node)
 
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     best = neighbours.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))

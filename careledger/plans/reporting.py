@@ -13,6 +13,7 @@ from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.plans.outcomes import outcome_table
 from careledger.reports import dashboard
 from careledger.session import side_by_side
+from careledger.sources.files import Folder
 from careledger.sources.tables import StoredTable
 from careledger.sources.warehouse import Warehouse
 
@@ -40,6 +41,11 @@ class ReportingLayer:
         """A stored dashboard report."""
         return StoredTable(self.spark, f"{self.folder}/reports/{name}")
 
+    def tables(self) -> list[StoredTable]:
+        """All exported marts and stored reports."""
+        reports = Folder(self.spark, f"{self.folder}/reports").names()
+        return [*map(self.mart, EXPORTED_MARTS), *map(self.report, reports)]
+
 
 def export_marts(
     warehouse: Warehouse,

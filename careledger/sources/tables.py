@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careledger.session import tune_for_wide_tables
 from careledger.sources.files import Folder, Journal
 
 
@@ -30,6 +31,7 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        tune_for_wide_tables(spark)
         self.spark = spark
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")

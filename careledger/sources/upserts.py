@@ -1,6 +1,7 @@
 """A stored table that takes inserts, updates and deletions by key."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,14 +69,20 @@ class UpsertTable:
         return rows.sortWithinPartitions(*self.order) if self.order else rows
 
     def _current(self, keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else salted_join(rows, keys.select(self.key).distinct(), self.key, "left_semi")
+
         version = self.storage.version()
-        stored = rows = self.storage.read(version)
-        if keys is not None:
-            rows = salted_join(rows, keys.select(self.key).distinct(), self.key, "left_semi")
-        if len(version.folders) > 1:
-            rows = salted_join(rows, self._latest_revisions(stored), self.key, "left")
-            rows = rows.where(F.col(REVISION).eqNullSafe(F.col("latest")))
-        return rows.selectExpr(*stored.columns)
+        base = self.storage.read(replace(version, folders=version.folders[:1]))
+        if len(version.folders) == 1:
+            return wanted(base).selectExpr(*base.columns)
+
+        merged = self.storage.read(replace(version, folders=version.folders[1:]))
+        latest = self._latest_revisions(merged).withColumnRenamed("latest", REVISION)
+        untouched = salted_join(wanted(base), latest.select(self.key), self.key, "left_anti", key_rows=base)
+        if len(version.folders) > 2:
+            merged = salted_join(merged, latest, [self.key, REVISION], "left_semi")
+        return untouched.unionByName(wanted(merged)).selectExpr(*base.columns)
 
     def _latest_revisions(self, stored: DataFrame) -> DataFrame:
         changed = stored.where(F.col(REVISION).isNotNull())
