@@ -1,7 +1,5 @@
 """Reading the outcome of a change log."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +23,20 @@ def latest_changes(log: DataFrame, key: str) -> DataFrame:
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-def apply_changes(
-    snapshot: DataFrame, log: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """The table after the log: a record's last change replaces all its rows, or deletes them.
+def surviving_changes(log: DataFrame, key: str) -> DataFrame:
+    """The last change of each record that still exists after the log."""
+    return latest_changes(log, key).where(~is_deletion())
 
-    `keep` filters the result's rows. It is applied to the snapshot before that is joined.
-    """
-    untouched = salted_join(keep(snapshot), log.select(key).distinct(), key, "left_anti", key_rows=snapshot)
-    changed = keep(latest_changes(log, key).where(~is_deletion()))
-    return untouched.selectExpr(*snapshot.columns).union(changed.selectExpr(*snapshot.columns))
+
+def unchanged_rows(rows: DataFrame, log: DataFrame, key: str, key_rows: DataFrame | None = None) -> DataFrame:
+    """The rows whose record the log does not mention. `key_rows` is as in `salted_join`."""
+    return salted_join(rows, log.select(key).distinct(), key, "left_anti", key_rows=key_rows)
+
+
+def apply_changes(snapshot: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """The table after the log: a record's last change replaces all its rows, or deletes them."""
+    current = unchanged_rows(snapshot, log, key).unionByName(surviving_changes(log, key), allowMissingColumns=True)
+    return current.to(snapshot.schema.toNullable())
 
 
 def arrival_batches(log: DataFrame, batches: int) -> list[DataFrame]:

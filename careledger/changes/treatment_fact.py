@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.changes.log import apply_changes
-from careledger.models.marts import pair_receipts_with_appointments
-from careledger.models.staging import APPOINTMENT_NAMES, RECEIPT_NAMES, stg_appointments, stg_receipts
+from careledger.changes.log import surviving_changes, unchanged_rows
+from careledger.models.marts import TREATMENT_ORDER, fct_receipts_to_appointments
+from careledger.models.staging import stg_appointments, stg_receipts
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
+from careledger.session import materialize, side_by_side
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
 
 
@@ -25,24 +25,24 @@ class LoggedTable:
         """The changes that arrived at or after `since`; all of them if it is None."""
         return self.log if since is None else self.log.where(F.col("arrived_at") >= since)
 
-    def current_rows(self, columns: list[str], link: str, wanted: DataFrame) -> DataFrame:
-        """Some columns of the present rows whose `link` column has one of the `wanted` values."""
-
-        def linked(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, wanted.toDF(link), link, "left_semi")
-
-        return apply_changes(self.snapshot.selectExpr(*columns), self.log, "nr", keep=linked)
+    def current_rows(self, link: str, wanted: DataFrame) -> DataFrame:
+        """The present rows whose `link` column has one of the `wanted` values, which must be distinct."""
+        values = wanted.toDF(link)
+        candidates = salted_join(self.snapshot, values, link, "left_semi")
+        changed = salted_join(surviving_changes(self.log, "nr"), values, link, "left_semi", key_rows=self.log)
+        untouched = unchanged_rows(candidates, self.log, "nr", key_rows=self.snapshot)
+        return untouched.union(changed.selectExpr(*untouched.columns))
 
 
 class IncrementalTreatmentFact:
     """A stored treatment fact that always equals a full rebuild from the changed tables."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, "receipt_id", order=["receipt_id", "appointment_date"])
+        self.table = UpsertTable(spark, path, "receipt_id", order=TREATMENT_ORDER)
 
     def load(self, receipts: DataFrame, appointments: DataFrame) -> None:
         """Build the whole fact from two snapshots."""
-        self.table.load(pair_receipts_with_appointments(stg_receipts(receipts), stg_appointments(appointments)))
+        self.table.load(fct_receipts_to_appointments(stg_receipts(receipts), stg_appointments(appointments)))
 
     def refresh(self, receipts: LoggedTable, appointments: LoggedTable, since: datetime | None = None) -> None:
         """Rebuild the rows of the prescriptions touched by changes that arrived from `since` on.
@@ -51,9 +51,12 @@ class IncrementalTreatmentFact:
         repeated or restarted, and `since` may overlap the previous one.
         """
         touched = materialize(_touched_receipts(receipts, appointments, since))
-        rebuilt = pair_receipts_with_appointments(
-            stg_receipts(receipts.current_rows(list(RECEIPT_NAMES), "nr", touched)),
-            stg_appointments(appointments.current_rows(list(APPOINTMENT_NAMES), "rez_nr", touched)),
+        rebuilt = fct_receipts_to_appointments(
+            *side_by_side(
+                touched.sparkSession,
+                lambda: materialize(stg_receipts(receipts.current_rows("nr", touched))),
+                lambda: materialize(stg_appointments(appointments.current_rows("rez_nr", touched))),
+            )
         )
         # The marker removes the old rows even of a prescription that no longer has any.
         markers = touched.withColumn(DELETED, F.lit(True))

@@ -1 +1 @@
-"""Column expressions for the encodings of the practice database. All of them run in the JVM."""
+"""Expressions for the encodings of the practice database. All of them run in the JVM."""

@@ -5,31 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careledger.functions.values import ColumnOrName, zero_to_null
+from careledger.functions import sql
+from careledger.functions.values import zero_to_null
 
 REMINDER_SLOTS = ("mahndatum_1", "mahndatum_2", "mahndatum_3")
 
 
-def reminder_days(slots: Sequence[ColumnOrName] = REMINDER_SLOTS) -> list[Column]:
+def reminder_days(slots: Sequence[str] = REMINDER_SLOTS) -> list[Column]:
     """The day numbers in the three slots, null where a slot is empty."""
     return [zero_to_null(slot) for slot in slots]
 
 
-def repaired_reminder_days(slots: Sequence[ColumnOrName] = REMINDER_SLOTS) -> list[Column]:
-    """Fill each empty slot from the later ones, and clear a slot that repeats the one before it.
+def repaired_reminder_days(slots: Sequence[str] = REMINDER_SLOTS) -> list[Column]:
+    """The day numbers of the first, second and third reminder, as staging takes them from the slots."""
+    return [F.expr(day) for day in sql.repaired_reminder_days([sql.identifier(slot) for slot in slots])]
 
-    Only neighbours are compared, so a lone third reminder ends up as both the first and the third.
-    Use `reminder_level` to count reminders.
-    """
-    days = reminder_days(slots)
-    repaired: list[Column] = []
-    for position in range(len(days)):
-        filled = F.coalesce(*days[position:])
-        repaired.append(F.nullif(filled, repaired[-1]) if repaired else filled)
-    return repaired
 
-
-def reminder_level(slots: Sequence[ColumnOrName] = REMINDER_SLOTS) -> Column:
+def reminder_level(slots: Sequence[str] = REMINDER_SLOTS) -> Column:
     """The number of different reminder dates, 0 to 3, whichever slots hold them."""
     days = F.array(*[F.coalesce(slot, F.lit(0)) for slot in slots])
     return F.array_size(F.array_except(days, F.array(F.lit(0))))

@@ -17,6 +17,7 @@ def pseudonym(value: ColumnOrName, salt: str = "", charset: str = "UTF-8", bits:
     """
     text = column(value).cast("string")
     salted = F.concat(F.lit(salt), text) if salt else text
-    encoded = salted.cast("binary") if charset.upper() == "UTF-8" else F.encode(salted, charset)
+    encoded = salted if charset.upper() == "UTF-8" else F.encode(salted, charset)
+    # `hex` writes upper case, without the Unicode tables that `upper` takes seconds to load.
     digest = F.unhex(F.substring(F.sha2(encoded, bits), 1, PSEUDONYM_LENGTH))
     return F.hex(digest)

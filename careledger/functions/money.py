@@ -20,14 +20,13 @@ def amount(value: ColumnOrName) -> Column:
     return column(value).cast(AMOUNT)
 
 
-def ticks(value: ColumnOrName) -> Column:
-    """An amount in whole ten-thousandths of a euro. Null counts as 0."""
-    value = F.coalesce(value, F.lit(0.0))
-    scaled = value * TICKS_PER_EURO
-    nearest = F.rint(scaled)
+def ticks(name: str) -> Column:
+    """A column of floating-point euros in whole ten-thousandths of a euro. Null counts as 0."""
+    value = f"coalesce(`{name}`, 0D)"
+    scaled = f"{value} * {TICKS_PER_EURO}"
     # Next to a half, binary noise could tip the rounding, so the slower decimal cast decides.
-    exact = value.cast("decimal(18,4)") * TICKS_PER_EURO
-    return F.when(F.abs(scaled - nearest) < 0.4, nearest.cast("bigint")).otherwise(exact.cast("bigint"))
+    exact = f"CAST({value} AS DECIMAL(18, 4)) * {TICKS_PER_EURO}"
+    return F.expr(f"IF(abs({scaled} - rint({scaled})) < 0.4D, bigint(rint({scaled})), bigint({exact}))")
 
 
 def euros(total_ticks: ColumnOrName) -> Column:
@@ -35,6 +34,11 @@ def euros(total_ticks: ColumnOrName) -> Column:
     return (column(total_ticks).cast("decimal(20,0)") * F.expr("0.0001BD")).cast(TOTAL)
 
 
+def total(amounts: ColumnOrName) -> Column:
+    """The sum of decimal amounts, added up as ticks. Nulls are skipped, and the sum of nothing is null."""
+    return euros(F.sum((column(amounts) * TICKS_PER_EURO).cast("bigint")))
+
+
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int) -> Column:
     """A quotient of counts or totals, rounded with halves away from zero; null if it has no value.
 

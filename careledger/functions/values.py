@@ -36,12 +36,7 @@ def flag(number: ColumnOrName) -> Column:
     return column(number) != 0
 
 
-def label(code: ColumnOrName, labels: Mapping[str, str], default: str | None = UNKNOWN) -> Column:
-    """Look a code up exactly. Unlisted codes and null get `default`."""
-    code = column(code)
-    return F.coalesce(*[F.when(code == known, text) for known, text in labels.items()], F.lit(default))
-
-
 def payer(code: ColumnOrName) -> Column:
-    """The reporting label of a payer code."""
-    return label(code, PAYER_LABELS)
+    """The reporting label of a payer code, which is matched exactly. Other codes and null are 'unknown'."""
+    code = column(code)
+    return F.coalesce(*[F.when(code == known, label) for known, label in PAYER_LABELS.items()], F.lit(UNKNOWN))

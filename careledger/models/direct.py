@@ -1,22 +1,40 @@
 """Models over a folder of source tables with no stored layer in between, for one-off questions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from careledger.models.marts import pair_receipts_with_appointments
+from careledger.models import marts
 from careledger.models.raw import RAW_TABLES
-from careledger.models.staging import STAGING_MODELS
+from careledger.models.staging import STAGING_MODELS, stg_appointments, stg_receipts
+from careledger.operators.skew import salted_join
 from careledger.sources.parquet import read_table
 
 
-def staged(spark: SparkSession, folder: str, model: str, where: Column | None = None) -> DataFrame:
-    """A staging model over its source table. `where` is a condition on the source's own columns."""
+def staged(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """A staging model over its source table, pseudonymised as in the raw layer."""
     staging = STAGING_MODELS[model]
     raw = RAW_TABLES[staging.raw_table]
-    rows = read_table(spark, folder, raw.source_table)
-    return staging.clean(raw.extract(rows if where is None else rows.where(where)))
+    return staging.clean(raw.extract(read_table(spark, folder, raw.source_table)))
+
+
+def receipt_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The prescriptions with their columns of the treatment fact, none of which names a patient."""
+    return marts.receipt_side(stg_receipts(read_table(spark, folder, "rezept")))
+
+
+def appointment_side(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """The appointments with their columns of the treatment fact. `where` is on the source's own columns."""
+    appointments = read_table(spark, folder, "termin")
+    return marts.appointment_side(stg_appointments(appointments if where is None else appointments.where(where)))
+
 
+def appointment_pairs(
+    spark: SparkSession, folder: str, receipt_columns: Sequence[str] = (), where: Column | None = None
+) -> DataFrame:
+    """The treatment fact's rows that have an appointment, with the named columns of their prescription.
 
-def appointment_pairs(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """The treatment fact's rows that have an appointment. `where` selects among the appointments."""
-    receipts, appointments = staged(spark, folder, "stg_receipts"), staged(spark, folder, "stg_appointments", where)
-    return pair_receipts_with_appointments(receipts, appointments, "inner")
+    They are named here because their size decides whether the join needs a shuffle at all.
+    """
+    receipts = receipt_side(spark, folder).select("receipt_id", *receipt_columns)
+    return salted_join(receipts, appointment_side(spark, folder, where), "receipt_id", right_repeats=True)

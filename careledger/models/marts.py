@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions import sql
 from careledger.functions.money import rounded_ratio
-from careledger.functions.values import blank_to_null
 from careledger.operators.skew import salted_join
 
 DAYS = "decimal(12,4)"
@@ -33,37 +32,35 @@ ACCOUNTING_LINE_COLUMNS = """
     total_net own_share flat_rate
 """.split()
 
+# The order of the treatment fact within each file. Undated appointments come first.
+TREATMENT_ORDER = ("receipt_id", "appointment_date")
 
-def pair_receipts_with_appointments(
-    receipts: DataFrame, appointments: DataFrame, how: Literal["left", "inner"] = "left"
-) -> DataFrame:
-    """The rows of the treatment fact in no order. 'inner' omits prescriptions without appointments."""
-    billed_early = F.col("invoice_number").isNotNull() & (
-        F.col("number_of_appointments") < F.col("number_of_treatments")
-    )
-    receipts = receipts.withColumns(
-        {
-            "receipt_employee_short": blank_to_null("employee_short"),
-            "is_receipt_incomplete": F.coalesce(billed_early, F.lit(False)),
-            "receipt_gross_value": F.col("gross_amount"),
-            "receipt_net_value": F.col("net_amount"),
-            "receipt_supplementary_value": F.col("supplementary_payment"),
-            "receipt_flat_rate": F.col("flat_rate"),
-        }
-    )
-    appointments = appointments.withColumns(
-        {
-            "appointment_employee_short": blank_to_null("employee_short"),
-            "appointment_gross_value": F.col("gross_value"),
-            "appointment_supplementary_value": F.col("supplementary_value"),
-        }
+# The columns of a prescription that the summary groups by, besides its id.
+SUMMARY_COUNTS = ("number_of_treatments", "number_of_appointments")
+
+
+def receipt_side(receipts: DataFrame) -> DataFrame:
+    """What staged prescriptions bring to the treatment fact."""
+    billed_early = "invoice_number IS NOT NULL AND number_of_appointments < number_of_treatments"
+    return receipts.selectExpr(
+        *[name for name in receipts.columns if name in TREATMENT_COLUMNS],
+        f"({billed_early}) IS TRUE AS is_receipt_incomplete",
+        f"{sql.blank_to_null('employee_short')} AS receipt_employee_short",
+        "gross_amount AS receipt_gross_value",
+        "net_amount AS receipt_net_value",
+        "supplementary_payment AS receipt_supplementary_value",
+        "flat_rate AS receipt_flat_rate",
     )
-    receipts, appointments = (
-        side.selectExpr(*[name for name in side.columns if name in TREATMENT_COLUMNS])
-        for side in (receipts, appointments)
+
+
+def appointment_side(appointments: DataFrame) -> DataFrame:
+    """What staged appointments bring to the treatment fact."""
+    return appointments.selectExpr(
+        *[name for name in appointments.columns if name in TREATMENT_COLUMNS],
+        f"{sql.blank_to_null('employee_short')} AS appointment_employee_short",
+        "gross_value AS appointment_gross_value",
+        "supplementary_value AS appointment_supplementary_value",
     )
-    pairs = salted_join(receipts, appointments, "receipt_id", how, right_repeats=True)
-    return pairs.selectExpr(*TREATMENT_COLUMNS)
 
 
 def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -73,8 +70,8 @@ def fct_receipts_to_appointments(receipts: DataFrame, appointments: DataFrame) -
     `is_receipt_incomplete` marks prescriptions billed before all their treatments took place. The
     `receipt_` amounts repeat on every row of a prescription and must not be summed.
     """
-    pairs = pair_receipts_with_appointments(receipts, appointments)
-    return pairs.sortWithinPartitions("receipt_id", F.asc_nulls_first("appointment_date"))
+    pairs = _with_details(receipt_side(receipts), appointment_side(appointments), "receipt_id")
+    return pairs.selectExpr(*TREATMENT_COLUMNS).sortWithinPartitions(*TREATMENT_ORDER)
 
 
 def fct_accounting_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,17 +84,20 @@ def fct_accounting_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame
     """
     invoices = invoices.withColumn("is_cancellation", F.col("cancellation_invoice_number").isNotNull())
     lines = lines.withColumnRenamed("total_gross", "line_total_gross")
-    documents = salted_join(
+    documents = _with_details(
         invoices.selectExpr(*ACCOUNTING_INVOICE_COLUMNS),
         lines.selectExpr("invoice_number", "invoice_line_item_id", *ACCOUNTING_LINE_COLUMNS),
         "invoice_number",
-        "left",
-        right_repeats=True,
     )
     ordered = documents.sortWithinPartitions(F.desc("invoice_id"), F.desc("invoice_line_item_id"))
     return ordered.selectExpr(*ACCOUNTING_INVOICE_COLUMNS, *ACCOUNTING_LINE_COLUMNS)
 
 
+def _with_details(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left join that never broadcasts the details: they are the larger side, and one header may own a third."""
+    return salted_join(headers, details.hint("merge"), key, "left", right_repeats=True)
+
+
 def held(treatment_fact: DataFrame) -> DataFrame:
     """The fact's rows for appointments known not to be cancelled."""
     return treatment_fact.where(~F.col("is_cancelled"))
@@ -114,7 +114,7 @@ def dim_receipts(treatment_fact: DataFrame) -> DataFrame:
     return (
         held(treatment_fact)
         .where(F.col("appointment_employee_short").isNotNull())
-        .groupBy("receipt_id", "appointment_employee_short", "number_of_treatments", "number_of_appointments")
+        .groupBy("receipt_id", "appointment_employee_short", *SUMMARY_COUNTS)
         .agg(
             visits.alias("appointment_count"),
             F.min("appointment_date").alias("first_appointment_date"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions.hashing import pseudonym
 from careledger.operators.privacy import generalize_birth_year, pseudonymize, pseudonymize_where, suppress_columns
 from careledger.sources import schemas
 
@@ -16,7 +17,9 @@ INVOICE_LINE_COLUMNS = [name for name in schemas.INVOICE_LINES.names if name !=
 
 def protect_notes(appointments: DataFrame) -> DataFrame:
     """Pseudonymise the free-text note of appointments or their changes, which may name people."""
-    return pseudonymize(appointments, ["text"])
+    # Most notes are empty, and Spark hashes a constant only once.
+    hashed = F.when(F.col("text") == "", pseudonym(F.lit(""))).otherwise(pseudonym("text"))
+    return appointments.withColumn("text", hashed)
 
 
 def extract_appointments(appointments: DataFrame) -> DataFrame:

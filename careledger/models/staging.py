@@ -1,218 +1,203 @@
 """The staging layer: raw tables with English names and proper types. No row is dropped or merged."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from careledger.functions import sql
 from careledger.functions.days import FIRST_PLAUSIBLE_DAY
+from careledger.functions.dunning import REMINDER_SLOTS
 from careledger.functions.values import COUNTRY_CODES
-from careledger.operators.cleansing import (
-    blanks_to_null,
-    cast_amounts,
-    cast_flags,
-    decode_day_numbers,
-    decode_guarded_dates,
-    derive_patient_age,
-    map_codes,
-    repair_dunning_dates,
-    select_as,
+
+
+@dataclass(frozen=True)
+class StagingModel:
+    """A view of one raw table: its `columns` as SQL by name, and the one that is meant to be its `key`.
+
+    The same definition gives the warehouse's view and the DataFrame function.
+    """
+
+    raw_table: str
+    key: str
+    columns: Mapping[str, str]
+
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """The model's rows for any table with the raw columns."""
+        return raw.selectExpr(*sql.select_list(self.columns))
+
+
+APPOINTMENTS = StagingModel(
+    raw_table="raw_appointments",
+    key="appointment_id",
+    columns={
+        "appointment_id": "nr",
+        "receipt_id": "rez_nr",
+        "appointment_date": sql.day_to_date("datum", min_valid=FIRST_PLAUSIBLE_DAY),
+        "employee_short": "mit_kurzname",
+        "appointment_type": "kennzeichen",
+        "is_cancelled": sql.flag("ausgefallen"),
+        "is_multi": sql.flag("multi"),
+        "comment": sql.blank_to_null("begruendung"),
+        "updated_at": sql.day_to_date("changedate"),
+        "gross_value": sql.amount("brutto"),
+        "supplementary_value": sql.amount("zuzahlung"),
+    },
 )
 
-# For each model, the raw columns that it keeps and their staged names, in output order.
-APPOINTMENT_NAMES = {
-    "nr": "appointment_id",
-    "rez_nr": "receipt_id",
-    "datum": "appointment_date",
-    "mit_kurzname": "employee_short",
-    "kennzeichen": "appointment_type",
-    "ausgefallen": "is_cancelled",
-    "multi": "is_multi",
-    "begruendung": "comment",
-    "changedate": "updated_at",
-    "brutto": "gross_value",
-    "zuzahlung": "supplementary_value",
-}
+EMPLOYEES = StagingModel(
+    raw_table="raw_employees",
+    key="employee_id",
+    columns={
+        "employee_id": "nr",
+        "employee_short": "kurzname",
+        "employee_name": "name",
+        "employee_lastname": "nachname",
+        "employee_firstname": sql.blank_to_null("vorname"),
+        "employee_sex": sql.blank_to_null("geschlecht"),
+        "employee_dismissed": sql.flag("ausgeschieden"),
+        "updated_at": sql.day_to_date("changedate"),
+    },
+)
 
-EMPLOYEE_NAMES = {
-    "nr": "employee_id",
-    "kurzname": "employee_short",
-    "name": "employee_name",
-    "nachname": "employee_lastname",
-    "vorname": "employee_firstname",
-    "geschlecht": "employee_sex",
-    "ausgeschieden": "employee_dismissed",
-    "changedate": "updated_at",
-}
+RECEIPTS = StagingModel(
+    raw_table="raw_receipts",
+    key="receipt_id",
+    columns={
+        "receipt_id": "nr",
+        "invoice_number": sql.blank_to_null("rec_nummer"),
+        "is_euro": sql.flag("euro"),
+        "receipt_type": "art",
+        "receipt_date": sql.day_to_date("datum"),
+        "number_of_treatments": "soll",
+        "number_of_appointments": "termine",
+        "number_of_cancellations": "ausgefallen",
+        "prescription_number": "verordnung",
+        "treatment_start": sql.day_to_date("behandlungsbeginn"),
+        "is_house_call": sql.flag("hausbesuch"),
+        "is_retirement_home": sql.flag("heim"),
+        "report": "bericht",
+        "is_group_therapy": sql.flag("gruppentherapie"),
+        "kilometers": sql.amount("kilometer"),
+        "gross_amount": sql.amount("brutto"),
+        "supplementary_payment": sql.amount("zuzahlung"),
+        "flat_rate": sql.amount("pauschale"),
+        "net_amount": sql.amount("netto"),
+        "vat": sql.amount("mwst"),
+        "cancellation": sql.amount("ausfall"),
+        "supplementary_payment_status": "zuz_status",
+        "supplementary_payment_date": sql.day_to_date("zuz_datum"),
+        "supplementary_payment_employee_short": "zuz_mit_kurzname",
+        "supplementary_payment_amount": "zuz_betrag",
+        "supplementary_payment_reminder": "zuz_mahnung",
+        "own_share": "eigenanteil",
+        "employee_short": "mit_kurzname",
+        "insurance_ik": sql.blank_to_null("kas_ik"),
+        "insurance_name": sql.blank_to_null("kas_name"),
+        "updated_at": sql.day_to_date("changedate"),
+    },
+)
 
-RECEIPT_NAMES = {
-    "nr": "receipt_id",
-    "rec_nummer": "invoice_number",
-    "euro": "is_euro",
-    "art": "receipt_type",
-    "datum": "receipt_date",
-    "soll": "number_of_treatments",
-    "termine": "number_of_appointments",
-    "ausgefallen": "number_of_cancellations",
-    "verordnung": "prescription_number",
-    "behandlungsbeginn": "treatment_start",
-    "hausbesuch": "is_house_call",
-    "heim": "is_retirement_home",
-    "bericht": "report",
-    "gruppentherapie": "is_group_therapy",
-    "kilometer": "kilometers",
-    "brutto": "gross_amount",
-    "zuzahlung": "supplementary_payment",
-    "pauschale": "flat_rate",
-    "netto": "net_amount",
-    "mwst": "vat",
-    "ausfall": "cancellation",
-    "zuz_status": "supplementary_payment_status",
-    "zuz_datum": "supplementary_payment_date",
-    "zuz_mit_kurzname": "supplementary_payment_employee_short",
-    "zuz_betrag": "supplementary_payment_amount",
-    "zuz_mahnung": "supplementary_payment_reminder",
-    "eigenanteil": "own_share",
-    "mit_kurzname": "employee_short",
-    "kas_ik": "insurance_ik",
-    "kas_name": "insurance_name",
-    "changedate": "updated_at",
-}
+_REMINDER_DAYS = sql.repaired_reminder_days(REMINDER_SLOTS)
+
+INVOICES = StagingModel(
+    raw_table="raw_invoices",
+    key="invoice_id",
+    columns={
+        "invoice_id": "id",
+        "invoice_number": "nummer",
+        "cancellation_invoice_number": sql.blank_to_null("stornonummer"),
+        "subsequent_billing": sql.flag("nachberechnung"),
+        "receipt_id": "rez_nr",
+        "delivery_id": "sen_nr",
+        "invoice_date": sql.day_to_date("datum"),
+        "invoice_valid_from": sql.day_to_date("von"),
+        "invoice_valid_to": sql.day_to_date("bis"),
+        "due_date": sql.day_to_date("faelligkeitsdatum"),
+        "first_dunning_date": sql.day_to_date(_REMINDER_DAYS[0]),
+        "second_dunning_date": sql.day_to_date(_REMINDER_DAYS[1]),
+        "third_dunning_date": sql.day_to_date(_REMINDER_DAYS[2]),
+        "receipt_date": sql.day_to_date("eingangsdatum", missing=0),
+        "updated_at_date": sql.day_to_date("changedate", missing=0),
+        "recipient_id": "emp_nr",
+        "invoice_recipient_type": "art",
+        "ik_number": sql.blank_to_null("kas_ik"),
+        "recipient_name": "name",
+        "recipient_country_code": sql.label("land", COUNTRY_CODES),
+        "recipient_postal_code": "plz",
+        "recipient_city": "ort",
+        "invoice_status": "zustand",
+        "sent": sql.flag("versendet", default=False),
+        "total_gross": sql.amount("betrag"),
+        "total_vat": sql.amount("mwst"),
+        "partial_payment": sql.amount("teilzahlung", zero_is_null=True),
+        "deduction": sql.amount("kuerzung"),
+    },
+)
 
-INVOICE_NAMES = {
-    "id": "invoice_id",
-    "nummer": "invoice_number",
-    "stornonummer": "cancellation_invoice_number",
-    "nachberechnung": "subsequent_billing",
-    "rez_nr": "receipt_id",
-    "sen_nr": "delivery_id",
-    "datum": "invoice_date",
-    "von": "invoice_valid_from",
-    "bis": "invoice_valid_to",
-    "faelligkeitsdatum": "due_date",
-    "mahndatum_1": "first_dunning_date",
-    "mahndatum_2": "second_dunning_date",
-    "mahndatum_3": "third_dunning_date",
-    "eingangsdatum": "receipt_date",
-    "changedate": "updated_at_date",
-    "emp_nr": "recipient_id",
-    "art": "invoice_recipient_type",
-    "kas_ik": "ik_number",
-    "name": "recipient_name",
-    "land": "recipient_country_code",
-    "plz": "recipient_postal_code",
-    "ort": "recipient_city",
-    "zustand": "invoice_status",
-    "versendet": "sent",
-    "betrag": "total_gross",
-    "mwst": "total_vat",
-    "teilzahlung": "partial_payment",
-    "kuerzung": "deduction",
-}
+INVOICE_LINES = StagingModel(
+    raw_table="raw_invoice_line_items",
+    key="invoice_line_item_id",
+    columns={
+        "invoice_line_item_id": "nr",
+        "invoice_number": "rec_nummer",
+        "receipt_id": "rez_nr",
+        "patient_name": "pat_name",
+        "patient_year_of_birth": "pat_geburtsjahr",
+        "patient_age": sql.age(sql.day_to_date("rez_datum"), "pat_geburtsjahr"),
+        "patient_status": sql.blank_to_null("pat_status"),
+        "receipt_from": sql.day_to_date("von"),
+        "receipt_to": sql.day_to_date("bis"),
+        "text": "text",
+        "billing_code": sql.blank_to_null("abrechnungscode"),
+        "invoice_date": sql.day_to_date("rez_datum"),
+        "ik_number": sql.blank_to_null("kas_ik"),
+        "insurance_name": sql.blank_to_null("kas_name"),
+        "tariff_name": "tar_name",
+        "diagnosis": sql.blank_to_null("dia_diagnose"),
+        "work_accident": sql.flag("arbeitsunfall"),
+        "faktor": sql.amount("faktor"),
+        "number_of_line_items": "anzahl",
+        "total_gross": sql.amount("brutto"),
+        "supplement": sql.amount("zuzahlung"),
+        "total_net": sql.amount("netto"),
+        "own_share": sql.amount("eigenanteil"),
+        "flat_rate": sql.amount("pauschale"),
+    },
+)
 
-INVOICE_LINE_NAMES = {
-    "nr": "invoice_line_item_id",
-    "rec_nummer": "invoice_number",
-    "rez_nr": "receipt_id",
-    "pat_name": "patient_name",
-    "pat_geburtsjahr": "patient_year_of_birth",
-    "pat_status": "patient_status",
-    "von": "receipt_from",
-    "bis": "receipt_to",
-    "text": "text",
-    "abrechnungscode": "billing_code",
-    "rez_datum": "invoice_date",
-    "kas_ik": "ik_number",
-    "kas_name": "insurance_name",
-    "tar_name": "tariff_name",
-    "dia_diagnose": "diagnosis",
-    "arbeitsunfall": "work_accident",
-    "faktor": "faktor",
-    "anzahl": "number_of_line_items",
-    "brutto": "total_gross",
-    "zuzahlung": "supplement",
-    "netto": "total_net",
-    "eigenanteil": "own_share",
-    "pauschale": "flat_rate",
+STAGING_MODELS = {
+    "stg_appointments": APPOINTMENTS,
+    "stg_employees": EMPLOYEES,
+    "stg_receipts": RECEIPTS,
+    "stg_invoices": INVOICES,
+    "stg_invoice_line_items": INVOICE_LINES,
 }
 
 
 def stg_appointments(raw: DataFrame) -> DataFrame:
-    """Appointments. A placeholder in the session date becomes null."""
-    return (
-        select_as(raw, APPOINTMENT_NAMES)
-        .transform(decode_guarded_dates, ["appointment_date"], min_valid=FIRST_PLAUSIBLE_DAY)
-        .transform(decode_day_numbers, ["updated_at"])
-        .transform(cast_flags, ["is_cancelled", "is_multi"])
-        .transform(blanks_to_null, ["comment"])
-        .transform(cast_amounts, ["gross_value", "supplementary_value"])
-    )
+    """Appointments, without their notes. A placeholder in the session date becomes null."""
+    return APPOINTMENTS.clean(raw)
 
 
 def stg_employees(raw: DataFrame) -> DataFrame:
     """Staff, without passwords or bank details."""
-    return (
-        select_as(raw, EMPLOYEE_NAMES)
-        .transform(decode_day_numbers, ["updated_at"])
-        .transform(cast_flags, ["employee_dismissed"])
-        .transform(blanks_to_null, ["employee_firstname", "employee_sex"])
-    )
+    return EMPLOYEES.clean(raw)
 
 
 def stg_receipts(raw: DataFrame) -> DataFrame:
-    """Prescriptions. `invoice_number` is null until one is billed; an unset date is 1801-01-01."""
-    dates = ["receipt_date", "treatment_start", "supplementary_payment_date", "updated_at"]
-    amounts = ["gross_amount", "supplementary_payment", "flat_rate", "net_amount", "vat", "cancellation"]
-    return (
-        select_as(raw, RECEIPT_NAMES)
-        .transform(decode_day_numbers, dates)
-        .transform(cast_flags, ["is_euro", "is_house_call", "is_retirement_home", "is_group_therapy"])
-        .transform(blanks_to_null, ["invoice_number", "insurance_ik", "insurance_name"])
-        .transform(cast_amounts, ["kilometers", *amounts])
-    )
+    """Prescriptions, without patient or doctor.
+
+    `invoice_number` is null until one is billed, and a date that is not set is 1801-01-01.
+    """
+    return RECEIPTS.clean(raw)
 
 
 def stg_invoices(raw: DataFrame) -> DataFrame:
     """Invoices with their reminder dates repaired. `receipt_date` is the day the payment came in."""
-    return (
-        select_as(raw, INVOICE_NAMES)
-        .transform(decode_day_numbers, ["invoice_date", "invoice_valid_from", "invoice_valid_to", "due_date"])
-        .transform(decode_guarded_dates, ["receipt_date", "updated_at_date"], missing=0)
-        .transform(repair_dunning_dates, ["first_dunning_date", "second_dunning_date", "third_dunning_date"])
-        .transform(cast_flags, ["subsequent_billing"])
-        .transform(cast_flags, ["sent"], default=False)
-        .transform(blanks_to_null, ["cancellation_invoice_number", "ik_number"])
-        .transform(map_codes, "recipient_country_code", COUNTRY_CODES)
-        .transform(cast_amounts, ["total_gross", "total_vat", "deduction"])
-        .transform(cast_amounts, ["partial_payment"], zero_is_null=True)
-    )
+    return INVOICES.clean(raw)
 
 
 def stg_invoice_line_items(raw: DataFrame) -> DataFrame:
     """Invoice lines with the patient's age. `invoice_date` is the date of the line's prescription."""
-    return (
-        select_as(raw, INVOICE_LINE_NAMES)
-        .transform(decode_day_numbers, ["receipt_from", "receipt_to", "invoice_date"])
-        .transform(derive_patient_age, "invoice_date", "patient_year_of_birth")
-        .transform(cast_flags, ["work_accident"])
-        .transform(blanks_to_null, ["patient_status", "billing_code", "ik_number", "insurance_name", "diagnosis"])
-        .transform(cast_amounts, ["faktor", "total_gross", "supplement", "total_net", "own_share", "flat_rate"])
-    )
-
-
-@dataclass(frozen=True)
-class StagingModel:
-    """The raw table under a staging view, the cleaning step and the column meant to be its key."""
-
-    raw_table: str
-    clean: Callable[[DataFrame], DataFrame]
-    key: str
-
-
-STAGING_MODELS = {
-    "stg_appointments": StagingModel("raw_appointments", stg_appointments, "appointment_id"),
-    "stg_employees": StagingModel("raw_employees", stg_employees, "employee_id"),
-    "stg_receipts": StagingModel("raw_receipts", stg_receipts, "receipt_id"),
-    "stg_invoices": StagingModel("raw_invoices", stg_invoices, "invoice_id"),
-    "stg_invoice_line_items": StagingModel("raw_invoice_line_items", stg_invoice_line_items, "invoice_line_item_id"),
-}
+    return INVOICE_LINES.clean(raw)

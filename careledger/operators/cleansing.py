@@ -1,58 +1,48 @@
-"""Turning the source's encodings into proper types. Each operator changes columns in place."""
+"""Turning the source's encodings into proper types, in any table. Columns are changed in place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions import sql
 from careledger.functions.days import EPOCH, to_date
 from careledger.functions.dunning import repaired_reminder_days
-from careledger.functions.money import amount
-from careledger.functions.values import UNKNOWN, blank_to_null, flag, label, zero_to_null
-
-
-def select_as(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Keep the columns that are the mapping's keys, in that order, named by its values."""
-    return rows.selectExpr(*[f"`{old}` AS `{new}`" for old, new in names.items()])
+from careledger.functions.values import UNKNOWN
 
 
 def decode_day_numbers(rows: DataFrame, columns: Sequence[str], epoch: date = EPOCH) -> DataFrame:
     """Day numbers to dates, placeholders included: 0 becomes the epoch."""
-    return rows.withColumns({name: to_date(name, epoch) for name in columns})
+    return _converted(rows, columns, partial(sql.day_to_date, epoch=epoch))
 
 
 def decode_guarded_dates(
     rows: DataFrame, columns: Sequence[str], min_valid: int | None = None, missing: int | None = None
 ) -> DataFrame:
     """Day numbers to dates, with null for those below `min_valid` or equal to `missing`."""
-
-    def decode(day: Column) -> Column:
-        valid = F.lit(True) if min_valid is None else day >= min_valid
-        return F.when(valid if missing is None else valid & (day != missing), to_date(day))
-
-    return rows.withColumns({name: decode(F.col(name)) for name in columns})
+    return _converted(rows, columns, partial(sql.day_to_date, min_valid=min_valid, missing=missing))
 
 
 def blanks_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly '' to null. Nothing is trimmed."""
-    return rows.withColumns({name: blank_to_null(name) for name in columns})
+    return _converted(rows, columns, sql.blank_to_null)
 
 
 def cast_flags(rows: DataFrame, columns: Sequence[str], default: bool | None = None) -> DataFrame:
     """Numbers to booleans: only 0 is false. Null becomes `default`."""
-    flags = rows.withColumns({name: flag(name) for name in columns})
-    return flags if default is None else flags.fillna(default, list(columns))
+    return _converted(rows, columns, partial(sql.flag, default=default))
 
 
 def cast_amounts(rows: DataFrame, columns: Sequence[str], zero_is_null: bool = False) -> DataFrame:
     """Floating-point numbers to four decimals. A value that does not fit fails the job."""
-    return rows.withColumns({name: amount(zero_to_null(name) if zero_is_null else name) for name in columns})
+    return _converted(rows, columns, partial(sql.amount, zero_is_null=zero_is_null))
 
 
 def map_codes(rows: DataFrame, column: str, labels: Mapping[str, str], default: str | None = UNKNOWN) -> DataFrame:
     """Codes to their labels. Unlisted codes and null become `default`."""
-    return rows.withColumn(column, label(column, labels, default))
+    return _converted(rows, [column], partial(sql.label, labels=labels, default=default))
 
 
 def repair_dunning_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +52,9 @@ def repair_dunning_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def derive_patient_age(rows: DataFrame, on_date: str, birth_year: str, age: str = "patient_age") -> DataFrame:
-    """Add, after the birth year, the age that the patient reaches in the year of `on_date`."""
-    position = rows.columns.index(birth_year) + 1
-    years = (F.year(on_date) - F.col(birth_year)).alias(age)
-    return rows.select(*rows.columns[:position], years, *rows.columns[position:])
+    """Add the age that the patient reaches in the year of `on_date`."""
+    return rows.withColumn(age, F.expr(sql.age(sql.identifier(on_date), sql.identifier(birth_year))))
+
+
+def _converted(rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(rule(sql.identifier(name))) for name in columns})

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
+from careledger.functions import sql
+
 BAD_COLUMNS = "bad_columns"
 
 # How a missing number looks after a trip through a data frame and a text file.
 MISSING_NUMBER_TEXTS = ("", "NaN", "None")
 
-INTEGER_PATTERN = r"\A(-?[0-9]+)(?:\.0)?\z"
-DOUBLE_PATTERN = r"\A(-?[0-9]+(?:\.[0-9]+)?)\z"
+INTEGER_PATTERN = r"\A-?[0-9]+(\.0)?\z"
+DOUBLE_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 class MissingColumnsError(ValueError):
@@ -32,8 +34,11 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
     A missing column, or a value that does not fit, fails the job.
     """
+    if rows.schema == schema:
+        return rows
     require_columns(rows, schema.names)
-    return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
+    casts = {field.name: f"CAST({sql.identifier(field.name)} AS {field.dataType.simpleString()})" for field in schema}
+    return rows.selectExpr(*sql.select_list(casts))
 
 
 def flag_bad_numbers(text_rows: DataFrame, schema: StructType) -> DataFrame:
@@ -61,7 +66,12 @@ def _numeric_fields(schema: StructType) -> list[StructField]:
 
 def _number(field: StructField) -> Column:
     """Stricter than a cast, which would also accept '1e3', '+1' or a tab before the digits."""
-    integral = isinstance(field.dataType, IntegralType)
-    digits = F.regexp_extract(F.trim(field.name), INTEGER_PATTERN if integral else DOUBLE_PATTERN, 1)
-    number = F.nullif(digits, F.lit("")).try_cast(field.dataType)
-    return number if integral else F.when(F.abs(number) < float("inf"), number)
+    text = f"trim({sql.identifier(field.name)})"
+    kind = field.dataType.simpleString()
+    if isinstance(field.dataType, IntegralType):
+        pattern, number = INTEGER_PATTERN, f"try_cast(substring_index({text}, '.', 1) AS {kind})"
+    else:
+        # A number with too many digits becomes infinite instead of failing the cast.
+        pattern = DOUBLE_PATTERN
+        number = f"nullif(nullif(try_cast({text} AS {kind}), double('inf')), double('-inf'))"
+    return F.expr(f"IF({text} RLIKE {sql.literal(pattern)}, {number}, NULL)")

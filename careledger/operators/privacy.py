@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions import sql
 from careledger.functions.days import year_of
 from careledger.functions.hashing import pseudonym
 from careledger.operators.conform import require_columns
@@ -30,4 +31,4 @@ def generalize_birth_year(rows: DataFrame, birth_day: str, birth_year: str) -> D
 def suppress_columns(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Keep only the listed columns, so that one added to the source later is not passed on."""
     require_columns(rows, keep)
-    return rows.selectExpr(*[f"`{name}`" for name in keep])
+    return rows if rows.columns == list(keep) else rows.selectExpr(*map(sql.identifier, keep))

@@ -61,12 +61,16 @@ def refresh_warehouse(
     return Build(tests, {name: SKIPPED if name in unusable else BUILT for name in MARTS})
 
 
-def create_staging_views(warehouse: Warehouse) -> None:
-    """Define the staging views over the raw tables as they now stand."""
-    for name, model in STAGING_MODELS.items():
-        warehouse.create_view(name, model.clean(warehouse.scan_table(model.raw_table)))
+def create_staging_views(warehouse: Warehouse, names: Iterable[str] = STAGING_MODELS) -> None:
+    """Define staging views over the raw tables, by default all five."""
+
+    def define(name: str) -> None:
+        model = STAGING_MODELS[name]
+        warehouse.create_view(name, model.raw_table, model.columns)
         log.info("Defined %s", name)
 
+    side_by_side(warehouse.spark, *[partial(define, name) for name in names])
+
 
 def build_marts(warehouse: Warehouse, names: Iterable[str], note: Mapping[str, Any] | None = None) -> None:
     """Store marts one after another, without testing their inputs."""

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from careledger.functions import sql
 
 BUILT, SKIPPED = "built", "skipped"
 
@@ -13,10 +14,10 @@ def outcome_table(spark: SparkSession, labels: list[str], entries: Iterable[tupl
     """One row per entry: a text for each label, then `row_count` as a number, None or the rows to count."""
     one_row = spark.sql("VALUES (1)")
 
-    def row(texts: list[str], counted: DataFrame | int | None) -> DataFrame:
-        named = [F.lit(text).alias(label) for label, text in zip(labels, texts, strict=True)]
+    def row(texts: list[str | None], counted: DataFrame | int | None) -> DataFrame:
+        named = sql.select_list(dict(zip(labels, map(sql.literal, texts), strict=True)))
         if isinstance(counted, DataFrame):
-            return counted.select(*named, F.count("*").alias("row_count"))
-        return one_row.select(*named, F.lit(counted).cast("bigint").alias("row_count"))
+            return counted.selectExpr(*named, "count(*) AS row_count")
+        return one_row.selectExpr(*named, f"bigint({'NULL' if counted is None else counted}) AS row_count")
 
     return reduce(DataFrame.union, [row(texts, counted) for *texts, counted in entries])

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.defaults import REPORTING_DATE
-from careledger.models.queries import staged
+from careledger.models.direct import staged
+from careledger.models.marts import fct_receipts_to_appointments
+from careledger.models.staging import STAGING_MODELS
 from careledger.operators.conform import BAD_COLUMNS, parse_numbers
 from careledger.plans import build, extract, reporting, sync
 from careledger.session import work_folder
@@ -62,6 +64,14 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.read().withColumn(BAD_COLUMNS, F.lit("")).union(parse_numbers(quarantine.read(), APPOINTMENTS))
 
 
+def scan_table(spark: SparkSession, folder: str, view: str = "stg_invoices") -> DataFrame:
+    """Load one raw table, define its staging view in the catalog, and read that view by its name."""
+    warehouse = Warehouse.temporary(spark)
+    extract.load_raw_table(ParquetSource(spark, folder), warehouse, STAGING_MODELS[view].raw_table)
+    build.create_staging_views(warehouse, [view])
+    return warehouse.scan_table(view)
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the models on a freshly loaded raw layer, and list the outcome of each view, test and mart."""
     warehouse = Warehouse.temporary(spark)
@@ -86,11 +96,11 @@ def _loaded(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, folder: str) -> reporting.ReportingLayer:
-    """An export of untested marts. Their staging views lie on the source, which saves a raw copy."""
+    """An export of untested marts. The fact is built straight from the source, which saves a raw copy."""
     warehouse, layer = Warehouse.temporary(spark), _reporting_layer(spark)
-    for model in ("stg_receipts", "stg_appointments"):
-        warehouse.create_view(model, staged(spark, folder, model))
-    build.build_marts(warehouse, build.TREATMENT_MARTS)
+    receipts, appointments = staged(spark, folder, "stg_receipts"), staged(spark, folder, "stg_appointments")
+    warehouse.replace_snapshot(reporting.FACT, fct_receipts_to_appointments(receipts, appointments))
+    build.build_marts(warehouse, [reporting.SUMMARY])
     reporting.export_marts(warehouse, layer)
     return layer
 

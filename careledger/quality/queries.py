@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.defaults import REPORTING_DATE
-from careledger.models.queries import staged
+from careledger.models.direct import staged
 from careledger.models.staging import STAGING_MODELS
 from careledger.quality import audits, disclosure, profiling, rules
 from careledger.sources.parquet import read_snapshot, read_table, read_tables

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.days import month_start
-from careledger.functions.money import growth, rounded_ratio
+from careledger.functions.money import growth, rounded_ratio, total
 from careledger.functions.values import payer
 from careledger.models.marts import DAYS, held
 
@@ -32,6 +32,11 @@ def calendar_year(as_of: date) -> tuple[date, date]:
     return date(as_of.year, 1, 1), date(as_of.year + 1, 1, 1)
 
 
+def unbilled(fact: DataFrame) -> DataFrame:
+    """The rows of prescriptions that have no invoice yet."""
+    return fact.where(F.isnull("invoice_number"))
+
+
 def appointments_month_to_date(fact: DataFrame, as_of: date, lag: int = REPORTING_LAG) -> DataFrame:
     """One row: treatments in the reported month up to `as_of`'s day of month, and their growth."""
     return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, F.count, "appointment_id")
@@ -42,7 +47,7 @@ def sum_gross_value_appointments_current_month(fact: DataFrame, as_of: date, lag
 
     All headline tiles share their column names, so the value is in a column called a number.
     """
-    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, F.sum, "appointment_gross_value")
+    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, total, "appointment_gross_value")
 
 
 def appointments_full_month(fact: DataFrame, as_of: date, lag: int = REPORTING_LAG) -> DataFrame:
@@ -52,8 +57,8 @@ def appointments_full_month(fact: DataFrame, as_of: date, lag: int = REPORTING_L
 
 def sum_gross_value_open_appointments_without_invoice(fact: DataFrame, as_of: date) -> DataFrame:
     """One row: the value of this year's appointments on unbilled prescriptions, even cancelled ones."""
-    unbilled = _dated_within(fact, *calendar_year(as_of)).where(F.col("invoice_number").isNull())
-    return unbilled.agg(F.sum("appointment_gross_value").alias("open_gross_value"))
+    this_year = _dated_within(unbilled(fact), *calendar_year(as_of))
+    return this_year.agg(total("appointment_gross_value").alias("open_gross_value"))
 
 
 def number_and_value_of_new_receipts_current_month(
@@ -63,20 +68,20 @@ def number_and_value_of_new_receipts_current_month(
     recent = held(fact).where(F.col("receipt_date") >= month_start(as_of, -months))
     return recent.agg(
         F.count_distinct("receipt_id").alias("number_of_new_receipts"),
-        F.sum("appointment_gross_value").alias("gross_value_of_new_receipts"),
+        total("appointment_gross_value").alias("gross_value_of_new_receipts"),
     )
 
 
 def appointment_gross_value_by_employee_by_month(fact: DataFrame) -> DataFrame:
     """Revenue per month and treating employee. Undated and unassigned treatments form groups too."""
-    revenue = F.sum("appointment_gross_value").alias("appointment_gross_value")
+    revenue = total("appointment_gross_value").alias("appointment_gross_value")
     return held(fact).groupBy(_month(), EMPLOYEE).agg(revenue)
 
 
 def average_appointment_gross_value_by_employee_by_month(fact: DataFrame, since: date) -> DataFrame:
     """Each employee's mean treatment value over all months from `since`, highest first."""
     name = "average_appointment_gross_value"
-    mean = F.try_divide(F.sum("appointment_gross_value").cast("double"), F.count("appointment_gross_value"))
+    mean = F.try_divide(total("appointment_gross_value").cast("double"), F.count("appointment_gross_value"))
     recent = held(fact).where(F.col("appointment_date") >= since)
     return recent.groupBy(EMPLOYEE).agg(mean.alias(name)).orderBy(F.desc_nulls_last(name), EMPLOYEE)
 
@@ -121,7 +126,8 @@ def top_receipts_without_invoice(fact: DataFrame) -> DataFrame:
     """The whole billing backlog: unbilled prescriptions with an employee, the most complete first."""
     completeness = F.try_divide("appointments_on_receipt", "treatments_on_receipt")
     return (
-        fact.where(F.col("invoice_number").isNull() & F.col("receipt_employee_short").isNotNull())
+        unbilled(fact)
+        .where(F.isnotnull("receipt_employee_short"))
         .groupBy("receipt_id", "receipt_employee_short")
         .agg(
             F.max("appointment_date").alias("last_appointment_date"),

@@ -1,21 +1,27 @@
-"""Each report, computed straight from a folder of source tables without storing a mart."""
+"""Each report, computed straight from a folder of source tables without storing a mart.
+
+The reports themselves are written once, over the treatment fact. Here each is given the part of that
+fact that it needs.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.defaults import AVERAGE_VALUE_SINCE, HISTORY_START, REPORTING_DATE
 from careledger.functions.days import day_number
+from careledger.functions.money import total
 from careledger.models import marts
-from careledger.models.direct import appointment_pairs, staged
+from careledger.models.direct import appointment_pairs, appointment_side, receipt_side
 from careledger.operators import summaries
+from careledger.operators.skew import salted_join
 from careledger.reports import dashboard, trends
 
 
 def appointments_month_to_date(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Treatments so far in the reported month, with growth over the same days a month earlier."""
-    fact = _dated_pairs(spark, folder, *dashboard.compared_months(as_of))
+    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
     return dashboard.appointments_month_to_date(fact, as_of)
 
 
@@ -23,13 +29,13 @@ def sum_gross_value_appointments_current_month(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Treatment value so far in the reported month, with growth over the same days a month earlier."""
-    fact = _dated_pairs(spark, folder, *dashboard.compared_months(as_of))
+    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
     return dashboard.sum_gross_value_appointments_current_month(fact, as_of)
 
 
 def appointments_full_month(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Treatments in the whole reported month, with growth over the month before."""
-    fact = _dated_pairs(spark, folder, *dashboard.compared_months(as_of))
+    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
     return dashboard.appointments_full_month(fact, as_of)
 
 
@@ -37,7 +43,7 @@ def sum_gross_value_open_appointments_without_invoice(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The value of this year's appointments that are not billed yet."""
-    fact = _dated_pairs(spark, folder, *dashboard.calendar_year(as_of))
+    fact = appointment_pairs(spark, folder, ["invoice_number"], _dated(*dashboard.calendar_year(as_of)))
     return dashboard.sum_gross_value_open_appointments_without_invoice(fact, as_of)
 
 
@@ -45,7 +51,10 @@ def number_and_value_of_new_receipts_current_month(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """How many recently issued prescriptions are in treatment, and what their treatments are worth."""
-    return dashboard.number_and_value_of_new_receipts_current_month(appointment_pairs(spark, folder), as_of)
+    value = "appointment_gross_value"
+    values = appointment_side(spark, folder).groupBy("receipt_id", "is_cancelled").agg(total(value).alias(value))
+    fact = salted_join(receipt_side(spark, folder).select("receipt_id", "receipt_date"), values, "receipt_id")
+    return dashboard.number_and_value_of_new_receipts_current_month(fact, as_of)
 
 
 def appointment_gross_value_by_employee_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +66,13 @@ def average_appointment_gross_value_by_employee_by_month(
     spark: SparkSession, folder: str, since: date = AVERAGE_VALUE_SINCE
 ) -> DataFrame:
     """Each employee's mean treatment value from `since` on, highest first."""
-    fact = _dated_pairs(spark, folder, since)
+    fact = appointment_pairs(spark, folder, where=_dated(since))
     return dashboard.average_appointment_gross_value_by_employee_by_month(fact, since)
 
 
 def appointment_type_share_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments per month and payer type."""
-    return dashboard.appointment_type_share_per_month(appointment_pairs(spark, folder))
+    return dashboard.appointment_type_share_per_month(appointment_pairs(spark, folder, ["receipt_type"]))
 
 
 def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,25 +90,27 @@ def number_of_appointments_per_week_this_year(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Treatments per employee and ISO week since the start of the year."""
-    fact = _dated_pairs(spark, folder, date(as_of.year, 1, 1))
+    fact = appointment_pairs(spark, folder, where=_dated(date(as_of.year, 1, 1)))
     return dashboard.number_of_appointments_per_week_this_year(fact, as_of)
 
 
 def average_days_between_appointments_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     """How many days lie between the visits of a prescription, per employee, longest first."""
-    summary = marts.dim_receipts(appointment_pairs(spark, folder))
+    summary = marts.dim_receipts(appointment_pairs(spark, folder, marts.SUMMARY_COUNTS))
     return dashboard.average_days_between_appointments_per_employee(summary)
 
 
 def top_receipts_without_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """All unbilled prescriptions that have a responsible employee, the most complete first."""
-    receipts, appointments = staged(spark, folder, "stg_receipts"), staged(spark, folder, "stg_appointments")
-    return dashboard.top_receipts_without_invoice(marts.pair_receipts_with_appointments(receipts, appointments))
+    last_date = F.max("appointment_date").alias("appointment_date")
+    latest = appointment_side(spark, folder).groupBy("receipt_id").agg(last_date)
+    fact = salted_join(dashboard.unbilled(receipt_side(spark, folder)), latest, "receipt_id", "left")
+    return dashboard.top_receipts_without_invoice(fact)
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments, prescriptions and revenue by month, year and overall, per payer and for all."""
-    return trends.revenue_rollup(appointment_pairs(spark, folder))
+    return trends.revenue_rollup(receipt_side(spark, folder), appointment_side(spark, folder))
 
 
 def kpi_backfill(
@@ -109,7 +120,6 @@ def kpi_backfill(
     return trends.kpi_backfill(appointment_pairs(spark, folder), first, as_of)
 
 
-def _dated_pairs(spark: SparkSession, folder: str, start: date, end: date | None = None) -> DataFrame:
-    """Repeat a report's date range on the stored day numbers, where it reaches the Parquet scan."""
-    within = F.col("datum") >= day_number(start)
-    return appointment_pairs(spark, folder, within if end is None else within & (F.col("datum") < day_number(end)))
+def _dated(start: date, end: date = date.max) -> Column:
+    """A report's date range on the stored day numbers. Unlike one on decoded dates, it reaches the scan."""
+    return F.expr(f"datum >= {day_number(start)} AND datum < {day_number(end)}")

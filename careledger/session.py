@@ -95,12 +95,11 @@ def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together, so that a small one leaves no executor idle.
 
-    Every job runs to its end; the first failure is raised afterwards.
+    Every job runs to its end. Then their results are returned in order, or the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

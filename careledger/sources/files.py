@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._files.exists(self._location):

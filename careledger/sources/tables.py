@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from careledger.session import tune_for_wide_tables
 from careledger.sources.files import Folder, Journal
 
+# Tables that grow by appending are rewritten as one folder after this many appends: a day of hourly batches.
+COMPACT_AFTER = 24
+
 
 @dataclass(frozen=True)
 class Version:
@@ -50,13 +53,17 @@ class StoredTable:
         """The plain Parquet folders that hold the current rows. There is one after `replace`."""
         return self._locations(self.version().folders)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not change them."""
+    def schema(self, version: Version | None = None) -> StructType:
+        """The columns of a version, by default the current one."""
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*self._locations(version.folders))
+        return StructType.fromJson(version.schema).toNullable()
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not change them."""
+        version = version or self.version()
+        return self.spark.read.schema(self.schema(version)).parquet(*self._locations(version.folders))
 
     def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Publish `rows` as the table's whole content."""
@@ -65,7 +72,7 @@ class StoredTable:
     def append(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Publish `rows` in addition to the current ones, whose columns and types they must have."""
         current = self.version()
-        if current.schema and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
+        if current.schema and self.schema(current).simpleString() != rows.schema.simpleString():
             raise TypeError(f"The table at {self.path} does not have the columns {rows.schema.simpleString()}")
         self._publish(rows, current.number, current.folders, note)
 

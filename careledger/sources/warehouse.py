@@ -7,7 +7,9 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.functions import sql
 from careledger.session import work_folder
+from careledger.sources.files import Folder
 from careledger.sources.tables import StoredTable
 
 PRODUCTION = "prod"
@@ -28,8 +30,8 @@ class Warehouse:
 
     The target 'prod' has a namespace for each layer. Any other target keeps all its models in one
     namespace of its own, so a developer's build never touches production. All targets read the same
-    raw layer. In SQL, a stored table is `<namespace>.<table>`. A staging view belongs to the session
-    and is `<namespace>__<view>`.
+    raw layer. Tables and views are entered in Spark's catalog as `<namespace>.<name>`, for example
+    `careledger_staging.stg_invoices`, so SQL clients of a shared metastore can read them too.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str = PRODUCTION, name: str = "careledger"):
@@ -39,7 +41,7 @@ class Warehouse:
         if target in LAYER_OF_PREFIX.values():
             raise ValueError(f"{target!r} is a layer of production and cannot be a target")
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).full_path()
         self.target = target
         self.name = name
 
@@ -54,7 +56,7 @@ class Warehouse:
 
     def sql_name(self, table: str) -> str:
         """The name under which `spark.sql` finds a table or view."""
-        return f"{self.namespace(table)}{'__' if layer_of(table) == 'staging' else '.'}{table}"
+        return f"{self.namespace(table)}.{table}"
 
     def stored(self, table: str) -> StoredTable:
         """The storage of a raw table or mart."""
@@ -66,9 +68,16 @@ class Warehouse:
             return self.spark.table(self.sql_name(table))
         return self.stored(table).read()
 
-    def create_view(self, view: str, rows: DataFrame) -> None:
-        """Define a staging view, or redefine it."""
-        rows.createOrReplaceTempView(self.sql_name(view))
+    def create_view(self, view: str, table: str, columns: Mapping[str, str]) -> None:
+        """Define or redefine a view of a stored table, with its `columns` as SQL by name.
+
+        The view reads the table by name, so it shows each new snapshot as soon as that is published.
+        """
+        self.register(table)
+        self._create_namespace(view)
+        query = f"SELECT {', '.join(sql.select_list(columns))} FROM {self.sql_name(table)}"
+        verb = "ALTER" if self.spark.catalog.tableExists(self.sql_name(view)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.sql_name(view)} AS {query}")
 
     def replace_snapshot(self, table: str, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Replace a table whole. Readers get the previous rows until all new ones are written."""
@@ -78,13 +87,22 @@ class Warehouse:
         stored.vacuum()
 
     def register(self, table: str) -> None:
-        """Point the table's SQL name at its current rows, creating the namespace if it is absent."""
-        area = f"{self.root}/{self._area(table)}".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table)} LOCATION '{area}'")
-        name = self.sql_name(table)
-        (location,) = self.stored(table).locations()
-        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{location.replace('`', '``')}`")
+        """Point the table's catalog entry at its current rows. The entry is external and owns no files."""
+        stored, name = self.stored(table), self.sql_name(table)
+        schema = stored.schema()
+        (location,) = map(sql.literal, stored.locations())
+        self._create_namespace(table)
+        if self.spark.catalog.tableExists(name):
+            columns = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
+            if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE EXTERNAL TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+
+    def _create_namespace(self, table: str) -> None:
+        location = sql.literal(f"{self.root}/{self._area(table)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table)} LOCATION {location}")
 
     def _area(self, table: str) -> str:
         layer = layer_of(table)

@@ -56,6 +56,13 @@ def test_ticks_round_like_decimals_even_at_halves(spark):
         assert via_ticks == direct == Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
 
+def test_total_equals_a_decimal_sum(spark):
+    amounts = [(1, Decimal("999999.9999")), (1, Decimal("999999.9999")), (1, None), (2, Decimal("-0.0001")), (3, None)]
+    sums = spark.createDataFrame(amounts, f"key int, x {money.AMOUNT}").groupBy("key").agg(money.total("x"), F.sum("x"))
+    assert sums.dtypes[1][1] == sums.dtypes[2][1]
+    assert all(via_ticks == direct for _, via_ticks, direct in sums.collect())
+
+
 def test_an_amount_that_does_not_fit_fails(spark):
     with pytest.raises(PySparkException):
         evaluate(spark, money.amount(F.lit(1e6)))
@@ -91,6 +98,5 @@ def test_payer_codes_are_matched_exactly(spark):
     ],
 )
 def test_reminder_slots(spark, slots, repaired, level):
-    slots = [F.lit(slot).cast("int") for slot in slots]
-    found = evaluate(spark, *dunning.repaired_reminder_days(slots), dunning.reminder_level(slots))
-    assert found == (*repaired, level)
+    invoice = spark.createDataFrame([slots], ", ".join(f"{name} int" for name in dunning.REMINDER_SLOTS))
+    assert invoice.select(*dunning.repaired_reminder_days(), dunning.reminder_level()).first() == (*repaired, level)

@@ -1,6 +1,7 @@
 """Loading, building, exporting and resuming, on the tiny practice."""
 
 import logging
+import os
 from datetime import date
 from pathlib import Path
 
@@ -56,7 +57,7 @@ def test_sync_stores_no_clear_identifiers_and_can_be_repeated(spark, source, war
     second = rows_of(sync.describe_sync(warehouse, layer, sync.sync_and_build(source, warehouse, layer)))
     assert first == second
     assert ("export", FACT, "built", 11) in second
-    assert spark.table(f"tested_core.{FACT}").count() == spark.table("tested_staging__stg_appointments").count() == 11
+    assert spark.table(f"tested_core.{FACT}").count() == spark.table("tested_staging.stg_appointments").count() == 11
 
     stored = stored_text(output)
     assert oracle.pseudonym(practice.PATIENT) in stored
@@ -133,6 +134,31 @@ def test_another_target_shares_the_raw_layer_but_not_the_models(spark, source, w
     assert not warehouse.stored(FACT).exists()
 
 
+def test_a_staging_view_is_in_the_catalog_and_follows_its_raw_table(spark, folder, source, warehouse):
+    extract.load_raw_table(source, warehouse, "raw_employees")
+    build.create_staging_views(warehouse, ["stg_employees"])
+    view = spark.catalog.getTable("tested_staging.stg_employees")
+    assert (view.tableType, view.isTemporary) == ("VIEW", False)
+    assert warehouse.scan_table("stg_employees").count() == 2
+
+    deliver(folder, "mitarbeiter", [{"nr": 3}])
+    extract.load_raw_table(source, warehouse, "raw_employees")
+    assert warehouse.scan_table("stg_employees").count() == 3
+    assert spark.newSession().table("tested_staging.stg_employees").count() == 3
+
+
+def test_a_snapshot_may_bring_other_columns(spark, warehouse):
+    warehouse.replace_snapshot("raw_sites", spark.range(2))
+    warehouse.replace_snapshot("raw_sites", spark.range(1).selectExpr("'north' AS name", "id"))
+    assert rows_of(spark.table("tested_raw.raw_sites")) == {("north", 0): 1}
+
+
+def test_the_root_may_be_relative_and_contain_quotes(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "Dr. O'Neil's 100% `own` data")
+    Warehouse(spark, root, name="quoted").replace_snapshot("raw_sites", spark.range(2))
+    assert spark.table("quoted_raw.raw_sites").count() == 2
+
+
 @pytest.mark.parametrize("target", ["core", "x; DROP", "../up"])
 def test_unsafe_targets_are_refused(spark, tmp_path, target):
     with pytest.raises(ValueError):
