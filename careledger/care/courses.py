@@ -7,7 +7,7 @@ from careledger.care.visits import prescribed_visits, receipt_patients, visits
 from careledger.functions.days import is_plausible, to_date, year_of
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, payer
-from careledger.operators.ordered import id_block, scan_in_order
+from careledger.operators.ordered import Scan, scan_in_order
 from careledger.operators.skew import salted_join
 from careledger.operators.summaries import histogram_quantiles
 from careledger.session import materialize
@@ -38,25 +38,23 @@ def treatment_interruptions(appointments: DataFrame, allowed_days: int = LONGEST
 
 
 def receipt_progress(appointments: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Every visit with its number within the prescription, the value so far, and whether it is one too many."""
-    prescribed = receipts.groupBy(F.col("nr").alias("receipt_id")).agg(F.max("soll").alias("prescribed"))
-    held = visits(appointments).where(F.isnotnull("receipt_id")).select("receipt_id", "day", "nr", "brutto")
-    numbered = scan_in_order(
-        salted_join(held, prescribed, "receipt_id"),
-        keys=["receipt_id"],
-        order=["day", "nr", "brutto"],
-        block=F.struct("day", id_block("nr").alias("ids")),
-        sums={"visit_number": F.lit(1), "value": ticks("brutto")},
-        key_rows=held,
-    )
-    beyond = (F.col("prescribed") > 0) & (F.col("visit_number") > F.col("prescribed"))
-    return numbered.select(
+    """Every visit with its number within the prescription, the value so far, and whether it is one too many.
+
+    Each prescription is put at the head of its visits as a row without a day. The scan that numbers
+    them hands down its prescribed count as well, so the visits are shuffled once and never joined.
+    """
+    heads = receipts.groupBy(F.col("nr").alias("receipt_id")).agg(F.expr("coalesce(max(soll), 0) AS soll"))
+    held = visits(appointments).select("receipt_id", "day", "nr", "brutto")
+    rows = held.unionByName(heads, allowMissingColumns=True).where(F.isnotnull("receipt_id"))
+    sums = {"visit_number": F.isnotnull("day").cast("int"), "value": ticks("brutto"), "prescribed": F.col("soll")}
+    numbered = scan_in_order(rows, ["receipt_id"], Scan(["day", "nr", "brutto"], sums), key_rows=held)
+    return numbered.where(F.isnotnull("day") & F.isnotnull("prescribed")).select(
         "receipt_id",
         "visit_number",
         F.col("nr").alias("appointment_id"),
         to_date("day").alias("appointment_date"),
         euros("value").alias("running_value"),
-        F.coalesce(beyond, F.lit(False)).alias("beyond_prescribed"),
+        F.expr("prescribed > 0 AND visit_number > prescribed AS beyond_prescribed"),
     )
 
 

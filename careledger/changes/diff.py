@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.functions import sql
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
+from careledger.session import materialize, materialize_counting
 
 EDIT_STAMPS = ("changedate", "changetime")
 
@@ -19,35 +20,57 @@ def compare_snapshots(old: DataFrame, new: DataFrame, key: str, ignore: Collecti
     A column has changed if the set of its values over the key's rows has, null being a value. So
     repeated rows do not matter. Rows without a key are ignored.
 
-    Most records are unchanged, and for them only the key and a 64-bit hash of each row are shuffled.
-    The others are then compared value by value.
+    Values are compared by their 64-bit hashes, so no personal data is shuffled or stored in clear.
+    Most records are unchanged, and cost one hash per row. Only the others get one per column.
     """
     compared = sorted(set(old.columns) - {key, *ignore})
+    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    values = [f"{name}, {name} IS NULL" for name in map(sql.identifier, compared)]
     rows = old.withColumn("_side", F.lit(OLD)).unionByName(new.withColumn("_side", F.lit(NEW)))
-    rows = rows.where(F.col(key).isNotNull())
+    rows = rows.where(F.isnotnull(key))
 
-    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
-    hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in compared)
     differing = materialize(
-        rows.groupBy(key, F.expr(f"xxhash64({hashed}) AS _hash"))
+        rows.groupBy(key, F.expr(f"xxhash64({', '.join(values)}) AS _hash"))
         .agg(F.bit_or("_side").alias("_side"))
         .groupBy(key)
-        .agg(F.bit_or("_side").alias("_found_in"), F.bit_and("_side").alias("_all_rows_in"))
-        .where(F.col("_all_rows_in") != BOTH)
+        .agg(F.bit_or("_side").alias("_in_any"), F.bit_and("_side").alias("_in_all"), F.count("*").alias("_variants"))
+        .where(F.col("_in_all") != BOTH)
+    )
+    one_sided = differing.where(F.col("_in_any") != BOTH).select(
+        key, F.when(F.col("_in_any") == NEW, "added").otherwise("removed").alias("change_kind")
     )
-    one_sided = differing.where(F.col("_found_in") != BOTH).select(
-        key, F.when(F.col("_found_in") == NEW, "added").otherwise("removed").alias("change_kind")
+
+    hashes = f"array({', '.join(f'xxhash64({value})' for value in values)}) AS _hashes"
+    suspects = salted_join(rows, differing.where(F.col("_in_any") == BOTH).select(key, "_variants"), key, key_rows=old)
+    variants, counts = materialize_counting(
+        suspects.selectExpr(key, "_side", "_variants", hashes).distinct(), ambiguous="_variants > 2"
+    )
+    changes = _changes_between_two_rows(variants.where("_variants = 2"), key)
+    if counts["ambiguous"]:
+        changes = changes.union(_changes_between_sets(variants.where("_variants > 2"), key))
+
+    name = F.expr(f"array({', '.join(map(sql.literal, compared))})[_column]")
+    edited = changes.groupBy(key).agg(
+        F.lit("edited").alias("change_kind"),
+        F.array_join(F.sort_array(F.collect_set(name)), ",").alias("changed_columns"),
     )
+    return edited.unionByName(one_sided, allowMissingColumns=True)
+
+
+def _changes_between_two_rows(variants: DataFrame, key: str) -> DataFrame:
+    """The key and position of each changed column, for records with one variant in each extract."""
+    before, after = (variants.where(F.col("_side") == side).select(key, "_hashes") for side in (OLD, NEW))
+    paired = before.join(after.withColumnRenamed("_hashes", "_after"), key)
+    columns = paired.selectExpr(key, "_after", "posexplode(_hashes) AS (_column, _hash)")
+    return columns.where("_hash != _after[_column]").select(key, "_column")
 
-    texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in compared)
-    edited = (
-        salted_join(rows, differing.where(F.col("_found_in") == BOTH).select(key), key, "left_semi")
-        .selectExpr(key, "_side", f"posexplode(array({texts})) AS (_column, _value)")
-        .groupBy(key, "_column", "_value")
+
+def _changes_between_sets(variants: DataFrame, key: str) -> DataFrame:
+    """The same for records with any number of variants, at the price of shuffling each value."""
+    return (
+        variants.selectExpr(key, "_side", "posexplode(_hashes) AS (_column, _hash)")
+        .groupBy(key, "_column", "_hash")
         .agg(F.bit_or("_side").alias("_side"))
         .where(F.col("_side") != BOTH)
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_set(F.lit(compared)[F.col("_column")])).alias("names"))
-        .select(key, F.lit("edited").alias("change_kind"), F.array_join("names", ",").alias("changed_columns"))
+        .select(key, "_column")
     )
-    return edited.unionByName(one_sided, allowMissingColumns=True)

@@ -1,7 +1,6 @@
 """The successive states of a record, each with the changes that opened and closed it."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from careledger.changes.log import is_deletion
 from careledger.functions.days import to_date
 from careledger.functions.money import amount
 from careledger.functions.values import zero_to_null
-from careledger.operators.ordered import id_block, scan_in_order
+from careledger.operators.ordered import Scan, scan_in_order
 
 
 def invoice_history(invoices: DataFrame, log: DataFrame) -> DataFrame:
@@ -36,14 +35,17 @@ def record_versions(snapshot: DataFrame, log: DataFrame, key: str, state: Mappin
     events = logged.unionByName(initial.where("copies = 1").drop("copies"), allowMissingColumns=True)
 
     # A null state means that the record does not exist, as is also the case before its first event.
-    scan = partial(scan_in_order, keys=[key], order=["change_id"], block=id_block("change_id"), key_rows=log)
-    compared = scan(events.where(F.isnotnull(key)), previous={"before": F.struct("state")})
-    turns = scan(
-        compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"),
+    looking_back = Scan(["change_id"], previous={"before": F.struct("state")})
+    compared = scan_in_order(events.where(F.isnotnull(key)), [key], looking_back, key_rows=log)
+    turns = compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before")
+
+    numbering = Scan(
+        ["change_id"],
         sums={"version": F.isnotnull("state").cast("int")},
         following={"closing": F.struct("change_id", "changed_at")},
     )
-    return turns.where(F.isnotnull("state")).selectExpr(
+    versions = scan_in_order(turns, [key], numbering, key_rows=log)
+    return versions.where(F.isnotnull("state")).selectExpr(
         key,
         "CAST(version AS INT) AS version",
         "state.*",

@@ -1,91 +1,99 @@
 """Running sums and neighbouring rows within groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.operators.skew import hot_keys, is_hot, salted_join
+from careledger.session import materialize
 
 _BLOCK = "_block"
 
 
-def id_block(name: str) -> Column:
-    """A block for rows ordered by an id: 65,536 consecutive ids, with nulls before all others."""
-    return F.coalesce(F.shiftright(name, 16), F.lit(-(2**63)))
+@dataclass(frozen=True)
+class Scan:
+    """Columns to add along an `order`: running `sums`, and values of the `previous` and `following` row.
+
+    Sums skip nulls. The other values must not be null; wrap them in a struct where they can be.
+    """
+
+    order: Sequence[str]
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    previous: Mapping[str, Column] = field(default_factory=dict)
+    following: Mapping[str, Column] = field(default_factory=dict)
 
 
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    key_rows: DataFrame | None = None,
-) -> DataFrame:
-    """Add running `sums`, and values of the `previous` and `following` row, under the given names.
+def scan_in_order(rows: DataFrame, keys: Sequence[str], scan: Scan, key_rows: DataFrame | None = None) -> DataFrame:
+    """Add the columns of `scan` as window functions over `keys` would, with no hot group in one task.
 
-    The result is that of window functions over `keys` and `order`, but a hot group is cut into
-    blocks. Each block is scanned on its own and then takes over what the others carry into it, which
-    needs only one row per block in the same task. Without `keys` the whole table is one hot group.
+    Ordinary groups do go through a window. Hot ones are sorted across all tasks, which cuts them into
+    even blocks. Each block is scanned on its own and then takes over what the others carry into it.
 
-    `block` must never decrease along `order`. Keys, blocks and the scanned values must not be null;
-    wrap them in a struct where they can be. Hot keys are looked for in `key_rows`, by default `rows`.
+    Keys must not be null. Without any, the whole table is one hot group. Hot keys are looked for in
+    `key_rows`, by default `rows`.
     """
-    sums, previous, following = sums or {}, previous or {}, following or {}
-
-    def scan(table: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return table.withColumns(
-            {name: F.sum(value).over(so_far) for name, value in sums.items()}
-            | {name: F.lag(value).over(window) for name, value in previous.items()}
-            | {name: F.lead(value).over(window) for name, value in following.items()}
-        )
-
-    if keys:
-        hot = hot_keys(rows if key_rows is None else key_rows, keys)
-        if not hot:
-            return scan(rows, *keys)
-        block = F.when(is_hot(keys, hot), block)
-    blocked = rows.withColumn(_BLOCK, block)
-
-    position = F.struct(*order)
-    summaries = (
-        blocked.where(F.col(_BLOCK).isNotNull())
-        .groupBy(*keys, _BLOCK)
-        .agg(
-            *[F.sum(value).alias(name) for name, value in sums.items()],
-            *[F.max_by(value, position).alias(name) for name, value in previous.items()],
-            *[F.min_by(value, position).alias(name) for name, value in following.items()],
-        )
-    )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *[F.sum(name).over(earlier).alias(name) for name in sums],
-        *[F.lag(name).over(across).alias(name) for name in previous],
-        *[F.lead(name).over(across).alias(name) for name in following],
-    )
-    carries = summaries.select(*keys, _BLOCK, carried.alias("_carried"))
-    joined = scan(blocked, *keys, _BLOCK).join(carries, [*keys, _BLOCK], "left")
-    return joined.select(
-        *rows.columns,
-        *[(F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name) for name in sums],
-        *[F.coalesce(name, f"_carried.{name}").alias(name) for name in (*previous, *following)],
-    )
+    if not keys:
+        return _scan_in_blocks(rows, keys, scan)
+    hot = hot_keys(rows if key_rows is None else key_rows, keys)
+    if not hot:
+        return _scan_in_windows(rows, keys, scan)
+    ordinary = _scan_in_windows(rows.where(~is_hot(keys, hot)), keys, scan)
+    return ordinary.unionByName(_scan_in_blocks(rows.where(is_hot(keys, hot)), keys, scan))
 
 
 def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater `value`, which must not be null.
 
-    Ties are counted together and the distinct values are scanned in blocks that each span 0.1%, so
-    no task sees the whole table. `rows` is read more than once.
+    No task sees the whole table, nor all rows of a tie. `rows` is read more than once.
     """
     ties = rows.groupBy(value).agg(F.count("*").alias("_ties")).withColumn("_negated", -F.col(value))
-    magnitude = F.floor(F.signum("_negated") * F.log1p(F.abs("_negated")) * 1000)
-    scanned = scan_in_order(ties, [], ["_negated"], magnitude, sums={"_through": F.col("_ties")})
+    scanned = scan_in_order(ties, [], Scan(["_negated"], sums={"_through": F.col("_ties")}))
     ranks = scanned.select(value, (F.col("_through") - F.col("_ties") + 1).alias(rank))
     return salted_join(rows, ranks, value, "left").select(*rows.columns, rank)
+
+
+def _scan_in_windows(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*scan.order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {name: F.sum(value).over(so_far) for name, value in scan.sums.items()}
+        | {name: F.lag(value).over(window) for name, value in scan.previous.items()}
+        | {name: F.lead(value).over(window) for name, value in scan.following.items()}
+    )
+
+
+def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+    # The input partition breaks ties, so that even copies of one row are divided. The blocks are
+    # written down because Spark would choose other bounds each time that it computes them.
+    ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*keys, *scan.order, _BLOCK)
+    blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+    def continued(name: str) -> Column:
+        own, carried = F.col(name), F.col(f"_carried.{name}")
+        return F.coalesce(own + carried, own, carried) if name in scan.sums else F.coalesce(own, carried)
+
+    return (
+        _scan_in_windows(blocks, [*keys, _BLOCK], scan)
+        .join(_carries(blocks, keys, scan), [*keys, _BLOCK])
+        .select(*rows.columns, *[continued(name).alias(name) for name in (*scan.sums, *scan.previous, *scan.following)])
+    )
+
+
+def _carries(blocks: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+    """What each block needs from the others. A group has at most one block per shuffle partition."""
+    position = F.struct(*scan.order)
+    summaries = blocks.groupBy(*keys, _BLOCK).agg(
+        *[F.sum(value).alias(name) for name, value in scan.sums.items()],
+        *[F.max_by(value, position).alias(name) for name, value in scan.previous.items()],
+        *[F.min_by(value, position).alias(name) for name, value in scan.following.items()],
+    )
+    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        *[F.sum(name).over(earlier).alias(name) for name in scan.sums],
+        *[F.lag(name).over(across).alias(name) for name in scan.previous],
+        *[F.lead(name).over(across).alias(name) for name in scan.following],
+    )
+    return summaries.select(*keys, _BLOCK, carried.alias("_carried"))

@@ -6,13 +6,17 @@ or when the other side comes out of an aggregation, so hot keys are found and sa
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import chain
 from math import ceil
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.session import side_by_side
+
 SAMPLE_FRACTION = 0.01
 
 # A key that is not among this many largest has less than a thousandth of the rows.
@@ -34,10 +38,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if is_small(rows):
         return {}
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     largest = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
     counts = dict(largest.take(MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
+    # A key is hot from half of an average task's rows on, and is cut into pieces of at most that size.
     half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = {key: ceil(count / total * half_tasks) for key, count in counts.items() if count > 1}
     return {key: tasks for key, tasks in needed.items() if tasks > 1}
@@ -71,15 +76,16 @@ def salted_join(
     if is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, keys, how)
 
-    right = right.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    hot_right = hot_keys(right, keys) if right_repeats else {}
-    hot_left = hot_keys(left if key_rows is None else key_rows, keys)
+    right = right.where(reduce(and_, map(F.isnotnull, keys)))
+    hot_left, hot_right = side_by_side(
+        left.sparkSession,
+        lambda: hot_keys(left if key_rows is None else key_rows, keys),
+        lambda: hot_keys(right, keys) if right_repeats else {},
+    )
     hot_left = {key: tasks for key, tasks in hot_left.items() if key not in hot_right}
     if not hot_left and not hot_right:
         return left.join(right, keys, how)
-    if [left.schema[key].dataType.simpleString() for key in keys] != [
-        right.schema[key].dataType.simpleString() for key in keys
-    ]:
+    if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The keys {keys} need the same types on both sides to hash alike")
 
     salted_left = _salted(left, keys, spread=hot_left, copied=hot_right)
@@ -92,6 +98,7 @@ def salted_join(
 
 
 def _salted(rows: DataFrame, keys: list[str], spread: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
+    """Give each row of a `spread` key one of its salts, each of a `copied` key all of them, and others 0."""
     # The input partition is the salt: it separates even equal rows, and unlike a random number it
     # comes out the same when a lost task is run again.
     salt = F.spark_partition_id() % _tasks(keys, spread) if spread else F.lit(0)
@@ -102,5 +109,6 @@ def _salted(rows: DataFrame, keys: list[str], spread: Mapping[int, int], copied:
 
 
 def _tasks(keys: list[str], hot: Mapping[int, int]) -> Column:
+    """The number of tasks for a row's key."""
     entries = chain.from_iterable((F.lit(key).cast("bigint"), F.lit(tasks)) for key, tasks in hot.items())
     return F.when(is_hot(keys, hot), F.create_map(*entries)[F.xxhash64(*keys)]).otherwise(1)

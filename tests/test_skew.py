@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from careledger.operators.ordered import rank_descending, scan_in_order
+from careledger.operators.ordered import Scan, rank_descending, scan_in_order
 from careledger.operators.skew import hot_keys, salted_join
 from tests.tables import rows_of
 
@@ -61,17 +61,26 @@ def test_a_third_of_the_rows_does_not_stay_in_one_task(spark, fixed_partitions):
     assert largest_task_share(headers.join(details, "key", "left")) > 0.25
     assert largest_task_share(salted_join(headers, details, "key", "left", right_repeats=True)) < 0.1
 
-    scanned = scan_in_order(details, ["key"], ["id"], F.shiftright("id", 8), sums={"n": F.lit(1)})
+    scanned = scan_in_order(details, ["key"], Scan(["id"], sums={"n": F.lit(1)}))
     assert largest_task_share(scanned) < 0.1
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark, fixed_partitions):
+    copies = spark.range(0, 3200, 1, 32).selectExpr("1 AS key", "7 AS position")
+    numbered = scan_in_order(copies, ["key"], Scan(["position"], sums={"n": F.lit(1)}))
+    assert largest_task_share(numbered) < 0.2
+    assert sorted(row.n for row in numbered.collect()) == list(range(1, 3201))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_blocks_equals_one_window(spark, keys):
     rows = spark.range(600).selectExpr("IF(id % 2 = 0, 1, id % 50) AS key", "id", "id % 11 - 5 AS value")
     value = F.col("value")
-    found = scan_in_order(rows, keys, ["id"], F.shiftright("id", 5), {"sum": value}, {"lag": value}, {"lead": value})
+    rare = F.when(F.col("id") % 200 == 198, value)
+    found = scan_in_order(rows, keys, Scan(["id"], {"sum": value, "rare": rare}, {"lag": value}, {"lead": value}))
     window = Window.partitionBy(*keys).orderBy("id")
-    assert rows_of(found) == rows_of(rows.select("*", *[f(value).over(window) for f in (F.sum, F.lag, F.lead)]))
+    expected = [function.over(window) for function in (F.sum(value), F.sum(rare), F.lag(value), F.lead(value))]
+    assert rows_of(found) == rows_of(rows.select("*", *expected))
 
 
 def test_rank_equals_one_window(spark):
