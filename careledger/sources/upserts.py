@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators.skew import salted_join
-from careledger.sources.tables import StoredTable
+from careledger.sources.tables import COMPACT_AFTER, StoredTable
 
 REVISION = "revision"
 DELETED = "deleted"
@@ -25,7 +25,9 @@ class UpsertTable:
     of each file are sorted by `order`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str] = (), compact_after: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, order: Sequence[str] = (), compact_after: int = COMPACT_AFTER
+    ):
         self.storage = StoredTable(spark, path)
         self.key = key
         self.order = order
@@ -41,14 +43,14 @@ class UpsertTable:
         return self._current(keys).where(~F.col(DELETED)).drop(DELETED)
 
     def winners(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch whose revision is higher than any stored for their key."""
+        """Those of a batch's rows, one per key, whose revision is higher than any stored for their key."""
         if not self.storage.exists():
             return batch
-        compared = salted_join(batch, self._latest_revisions(self.storage.read()), self.key, "left")
-        return compared.where(F.col("latest").isNull() | (F.col(REVISION) > F.col("latest"))).selectExpr(*batch.columns)
+        compared = batch.join(self._latest_revisions(self.storage.read()), self.key, "left")
+        return compared.where(f"latest IS NULL OR {REVISION} > latest").selectExpr(*batch.columns)
 
     def merge(self, batch: DataFrame) -> None:
-        """Apply rows that carry `revision` and `deleted`, with one revision for each non-null key.
+        """Apply rows that carry `revision` and `deleted`, at most one for each key and none without.
 
         Batches may come in any order and any number of times.
         """

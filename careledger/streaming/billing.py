@@ -8,9 +8,9 @@ from careledger.functions.dunning import reminder_level
 from careledger.functions.money import amount
 from careledger.operators.skew import salted_join
 from careledger.session import briefly_materialized
-from careledger.sources.tables import StoredTable
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import MergingFeedJob
+from careledger.streaming.sinks import BatchTable
 
 SECOND = 1_000_000
 MATCH_WITHIN = 24 * 3600 * SECOND
@@ -25,8 +25,8 @@ class BillingMatch(MergingFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = StoredTable(spark, f"{folder}/seen")
-        self._matches = StoredTable(spark, f"{folder}/matches")
+        self._seen = BatchTable(spark, f"{folder}/seen", lambda changes: changes.sortWithinPartitions("micros"))
+        self._matches = BatchTable(spark, f"{folder}/matches")
 
     def prepare(self, receipt_changes: DataFrame, invoice_changes: DataFrame) -> DataFrame:
         shared = ["change_id", "unix_micros(changed_at) AS micros"]
@@ -37,14 +37,13 @@ class BillingMatch(MergingFeedJob):
         return billed.union(issued).where(F.col("invoice_number") != "")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._seen_near(batch)
-        unseen = batch.distinct().join(known, ["is_invoice", "change_id"], "left_anti")
-        with briefly_materialized(self.spark, unseen) as new:
+        with briefly_materialized(self.spark, batch.distinct()) as delivered:
+            known = self._seen_near(delivered)
+            new = delivered.join(known, ["is_invoice", "change_id"], "left_anti")
+            changes = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
             # Matches come first: until its changes are stored as seen, a repeated batch is still new.
-            if self._matches.version().note.get("batch") != batch_id:
-                changes = new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
-                self._matches.append(_new_pairs(changes), {"batch": batch_id})
-            self._seen.append(new.sortWithinPartitions("micros"))
+            self._matches.add(_new_pairs(changes), batch_id)
+            self._seen.add(new, batch_id)
 
     def result(self) -> DataFrame:
         """One row per pair. `lag_seconds` is negative if the invoice came first."""
@@ -87,8 +86,8 @@ class DunningAlerts(MergingFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, invoices: DataFrame):
         super().__init__(spark, folder)
-        reminded = invoices.select(F.col("id").alias("invoice_id"), reminder_level().alias("level")).where("level > 0")
-        self._starting_levels = reminded.groupBy("invoice_id").agg(F.max("level").alias("starting_level"))
+        levels = invoices.select(F.col("id").alias("invoice_id"), reminder_level().alias("level"))
+        self._starting_levels = levels.where("level > 0").groupBy("invoice_id").agg(F.max("level").alias("start"))
         self._alerts = UpsertTable(spark, f"{folder}/alerts", "alert")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ class DunningAlerts(MergingFeedJob):
             batch.groupBy("invoice_id", "dunning_level")
             .agg(*[F.min_by(name, "change_id").alias(name) for name in details])
             .join(self._starting_levels, "invoice_id", "left")
-            .where("dunning_level > coalesce(starting_level, 0)")
+            .where("dunning_level > coalesce(start, 0)")
         )
         # The highest revision wins, so the earliest change gets it.
         marks = F.bitwise_not("change_id").alias(REVISION), F.lit(False).alias(DELETED)

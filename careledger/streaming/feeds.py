@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from careledger.session import briefly_materialized
 from careledger.sources.schemas import SCHEMAS
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -61,14 +60,13 @@ class MergingFeedJob(FeedJob):
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch. After a stop the last batch comes again, and must not count twice."""
+        """Store a batch. After a stop the last batch comes again, and must not count twice.
 
-    def _writer(self, *feeds: DataFrame) -> DataStreamWriter:
-        def merge_once_computed(batch: DataFrame, batch_id: int) -> None:
-            with briefly_materialized(self.spark, batch) as rows:
-                self.merge(rows, batch_id)
+        The stream computes the batch anew for each use, so materialise it if it is needed twice.
+        """
 
-        return self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(merge_once_computed)
+    def _writer(self, *feeds: DataFrame) -> DataStreamWriter:
+        return self.prepare(*feeds).writeStream.outputMode("update").foreachBatch(self.merge)
 
 
 @contextmanager

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from careledger.functions.days import plausible_day, to_date
-from careledger.functions.hashing import pseudonym
 from careledger.functions.money import amount
 from careledger.functions.values import blank_to_null, flag
+from careledger.models.raw import protect_notes
 from careledger.quality.rules import ERROR, PASS
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import FeedJob, MergingFeedJob
@@ -38,7 +38,7 @@ class AppointmentLanding(FeedJob):
         return self._landed("quarantined")
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        landed = changes.select(
+        landed = protect_notes(changes).select(
             "change_id",
             "op",
             "changed_at",
@@ -47,7 +47,7 @@ class AppointmentLanding(FeedJob):
             to_date(plausible_day("datum")).alias("appointment_date"),
             flag("ausgefallen").alias("is_cancelled"),
             amount("brutto").alias("gross_value"),
-            pseudonym("text").alias("text_pseudonym"),
+            F.col("text").alias("text_pseudonym"),
             F.when(F.isnull("nr"), "quarantined").otherwise("accepted").alias("verdict"),
         )
         writer = landed.dropDuplicates(["change_id"]).writeStream

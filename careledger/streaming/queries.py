@@ -36,9 +36,8 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, destination: str |
 
 def stream_bookings_by_payer(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """New bookings and their value per payer over a sliding week."""
-    receipts, receipt_log = read_tables(spark, folder, "rezept", "rezept_changes")
-    job = BookingsByPayer(spark, destination or work_folder(spark, "bookings"), receipts, receipt_log)
-    return job.catch_up(read_feed(spark, folder, "termin_changes"))
+    job = BookingsByPayer(spark, destination or work_folder(spark, "bookings"), read_table(spark, folder, "rezept"))
+    return job.catch_up(read_feed(spark, folder, "termin_changes"), read_feed(spark, folder, "rezept_changes"))
 
 
 def stream_billing_match(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Revenue and bookings, kept current from the appointment feed."""
+"""Revenue and bookings, kept current from the appointment feed.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both jobs store their totals before what the totals were derived from. A batch that comes again after
+a stop between the two therefore finds the same differences, and the totals know that they have them.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.changes.log import INSERT, is_deletion, latest_changes
@@ -11,7 +15,7 @@ from careledger.operators.skew import salted_join
 from careledger.session import briefly_materialized, side_by_side
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import MergingFeedJob
-from careledger.streaming.totals import RunningTotals
+from careledger.streaming.sinks import BatchTable, RunningTotals
 
 REVENUE_GROUPS = ("appointment_month", "appointment_employee_short")
 
@@ -25,32 +29,37 @@ class MonthlyRevenue(MergingFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame):
         super().__init__(spark, folder)
-        self._receipt_copies = receipts.groupBy(F.col("nr").alias("rez_nr")).agg(F.count("*").alias("copies"))
+        self._receipt_ids = receipts.selectExpr("nr AS rez_nr")
         self._contributions = UpsertTable(spark, f"{folder}/contributions", "nr")
         self._totals = RunningTotals(spark, f"{folder}/totals", REVENUE_GROUPS)
 
     def seed(self, appointments: DataFrame) -> None:
         """Start from the snapshot that the feed continues. Does nothing once that has been done."""
         held = appointments.where(F.col("ausgefallen") == 0).select(*_contribution())
-        loads = {
-            self._contributions: lambda: self._contributions.load(held.where(F.col("nr").isNotNull())),
-            self._totals.table: lambda: self._totals.load(self._entries(held.withColumn("sign", F.lit(1)))),
-        }
-        side_by_side(self.spark, *[load for table, load in loads.items() if not table.storage.exists()])
+
+        def store_contributions() -> None:
+            if not self._contributions.storage.exists():
+                self._contributions.load(held.where(F.isnotnull("nr")))
+
+        def store_totals() -> None:
+            if not self._totals.exists():
+                self._totals.load(_revenue_entries(held.withColumn("sign", F.lit(1)), self._receipt_ids))
+
+        side_by_side(self.spark, store_contributions, store_totals)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         contributes_nothing = is_deletion() | ~F.col("ausgefallen").eqNullSafe(0)
         return changes.select(*_contribution(), "change_id", contributes_nothing.alias(DELETED))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        newer = self._contributions.winners(latest_changes(batch, "nr").withColumnRenamed("change_id", REVISION))
-        added = newer.where(~F.col(DELETED)).drop(DELETED).withColumn("sign", F.lit(1))
-        taken_back = self._contributions.read(newer).withColumn("sign", F.lit(-1))
-        # Totals come first: until the contributions are stored too, a repeated batch finds the same
-        # differences, and the totals know that they already have them.
-        with briefly_materialized(self.spark, self._entries(added.unionByName(taken_back), batch)) as entries:
-            self._totals.add(entries, batch_id)
-        self._contributions.store(newer)
+        latest = latest_changes(batch, "nr").withColumnRenamed("change_id", REVISION)
+        with briefly_materialized(self.spark, self._contributions.winners(latest)) as newer:
+            added = newer.where(~F.col(DELETED)).drop(DELETED).withColumn("sign", F.lit(1))
+            taken_back = self._contributions.read(newer).withColumn("sign", F.lit(-1))
+            with briefly_materialized(self.spark, added.unionByName(taken_back)) as signed:
+                concerned = salted_join(self._receipt_ids, signed.select("rez_nr").distinct(), "rez_nr", "left_semi")
+                self._totals.add(_revenue_entries(signed, concerned), batch_id)
+            self._contributions.store(newer)
 
     def result(self) -> DataFrame:
         """The held appointments and their value per month and employee."""
@@ -58,10 +67,6 @@ class MonthlyRevenue(MergingFeedJob):
             *REVENUE_GROUPS, F.col("count").alias("appointments"), euros("value").alias("appointment_gross_value")
         )
 
-    def _entries(self, signed: DataFrame, key_rows: DataFrame | None = None) -> DataFrame:
-        counted = salted_join(signed, self._receipt_copies, "rez_nr", key_rows=key_rows)
-        return counted.selectExpr(*REVENUE_GROUPS, "sign * copies AS count", "sign * copies * value AS value")
-
 
 def _contribution() -> list[Column]:
     return [
@@ -73,39 +78,78 @@ def _contribution() -> list[Column]:
     ]
 
 
+def _revenue_entries(signed: DataFrame, receipt_ids: DataFrame) -> DataFrame:
+    """What contributions with a `sign` of 1 or -1 do to the totals."""
+    copies = receipt_ids.groupBy("rez_nr").agg(F.count("*").alias("copies"))
+    counted = salted_join(signed, copies, "rez_nr")
+    return counted.selectExpr(*REVENUE_GROUPS, "sign * copies AS count", "sign * copies * value AS value")
+
+
 class BookingsByPayer(MergingFeedJob):
     """New bookings and their value per payer, in seven-day windows that start every midnight UTC.
 
-    The payer is that of the prescription's last change or, without one, of its snapshot. Later edits
-    of an appointment do not undo its booking.
+    The payer is that of the prescription's last change or, without one, of its snapshot. A
+    prescription can arrive after its bookings or change its payer, so the job follows that feed too
+    and moves the bookings concerned. Later edits of an appointment do not undo its booking.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame, receipt_log: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame):
         super().__init__(spark, folder)
-        self._codes = receipt_log.selectExpr("nr AS rez_nr", "change_id", "art").unionByName(
-            receipts.selectExpr("nr AS rez_nr", "art"), allowMissingColumns=True
-        )
+        self._first_codes = receipts.selectExpr("nr AS rez_nr", "art AS first_code")
+        self._events = BatchTable(spark, f"{folder}/events")
         self._totals = RunningTotals(spark, f"{folder}/totals", ["window_start", "payer"])
 
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        bookings = changes.where(F.col("op") == INSERT)
-        valued = bookings.select("change_id", "changed_at", "rez_nr", ticks("brutto").alias("value"))
-        return valued.dropDuplicates(["change_id"])
+    def prepare(self, appointment_changes: DataFrame, receipt_changes: DataFrame) -> DataFrame:
+        day = F.window("changed_at", "1 day")["start"]
+        bookings = (
+            appointment_changes.where(F.col("op") == INSERT)
+            .select("change_id", "rez_nr", day.alias("day"), ticks("brutto").alias("value"))
+            .dropDuplicates(["change_id"])
+            .drop("change_id")
+        )
+        codes = receipt_changes.where(F.isnotnull("nr")).selectExpr("nr AS rez_nr", "struct(change_id, art) AS change")
+        return bookings.unionByName(codes, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        code = F.when(F.max("change_id").isNull(), F.min("art")).otherwise(F.max_by("art", "change_id"))
-        wanted = salted_join(self._codes, batch.select("rez_nr").distinct(), "rez_nr", "left_semi")
-        daily = (
-            salted_join(batch, wanted.groupBy("rez_nr").agg(code.alias("art")), "rez_nr", "left")
-            .groupBy(F.window("changed_at", "1 day")["start"].alias("day"), payer("art").alias("payer"))
-            .agg(F.count("*").alias("count"), F.sum("value").alias("value"))
-        )
-        weekly = daily.withColumn("window_start", F.window("day", "7 days", "1 day")["start"])
-        with briefly_materialized(self.spark, weekly) as entries:
-            self._totals.add(entries, batch_id)
+        known = self._first_codes
+        if self._events.exists():
+            known = known.unionByName(self._events.read(), allowMissingColumns=True)
+        with briefly_materialized(self.spark, batch) as new:
+            earlier = salted_join(known, new.select("rez_nr").distinct(), "rez_nr", "left_semi")
+            # The touched prescriptions are taken out as they stood and put back with their new events.
+            signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+                new.withColumn("sign", F.lit(1)), allowMissingColumns=True
+            )
+            self._totals.add(_booking_entries(signed), batch_id)
+            self._events.add(new, batch_id)
 
     def result(self) -> DataFrame:
         """The bookings and their value per window and payer."""
         return self._totals.read().select(
             "window_start", "payer", F.col("count").alias("bookings"), euros("value").alias("gross_value")
         )
+
+
+def _booking_entries(signed: DataFrame) -> DataFrame:
+    """What the bookings do to the totals, each under the payer that the events of its `sign` give it.
+
+    A prescription is reduced to one row per day before its rows meet, and a day to one row per payer
+    before it is copied into its seven windows.
+    """
+    receipt = Window.partitionBy("rez_nr", "sign")
+    last_change = F.max("change").over(receipt)
+    code = F.when(last_change.isNull(), F.min("first_code").over(receipt)).otherwise(last_change["art"])
+    return (
+        signed.groupBy("rez_nr", "sign", "day")
+        .agg(
+            F.count("value").alias("count"),
+            F.sum("value").alias("value"),
+            F.max("change").alias("change"),
+            F.min("first_code").alias("first_code"),
+        )
+        .withColumn("code", code)
+        .where(F.isnotnull("day"))
+        .groupBy("day", payer("code").alias("payer"))
+        .agg(F.expr("sum(sign * count) AS count"), F.expr("sum(sign * value) AS value"))
+        .withColumn("window_start", F.window("day", "7 days", "1 day")["start"])
+    )

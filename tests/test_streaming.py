@@ -7,18 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from careledger import catalog
 from careledger.sources.files import Journal
+from careledger.streaming import queries
 from careledger.streaming.feeds import read_feed
 from careledger.streaming.landing import AppointmentLanding
+from careledger.streaming.sinks import RunningTotals
 from tests import practice
 from tests.messy import messy_tables
 from tests.oracle import assert_matches_sql
-from tests.tables import change, deliver, stored_text, write_tables
+from tests.tables import change, deliver, rows_of, stored_text, write_tables
 
 # Each job and the number of tables that it commits to in one batch.
 COMMITS_PER_BATCH = {
     "stream_hourly_quality": 1,
     "stream_monthly_revenue": 2,
-    "stream_bookings_by_payer": 1,
+    "stream_bookings_by_payer": 2,
     "stream_billing_match": 2,
     "stream_dunning_alerts": 1,
 }
@@ -96,3 +98,27 @@ def test_a_running_job_takes_new_files_as_they_come(spark, tmp_path):
             assert job.result().count() == number
     finally:
         running.stop()
+
+
+def test_a_booking_moves_to_the_payer_of_a_late_prescription(spark, tmp_path):
+    source = write_tables(tmp_path / "source", termin_changes=[change(1, "I", nr=5, rez_nr=9, brutto=30.0)])
+
+    def payers():
+        return rows_of(queries.stream_bookings_by_payer(spark, source, str(tmp_path / "state")).drop("window_start"))
+
+    assert payers() == {("unknown", 1, 30): 7}
+    deliver(source, "rezept_changes", [change(2, "U", nr=9, art="P")])
+    assert payers() == {("PKV", 1, 30): 7}
+    deliver(source, "rezept_changes", [change(1, "I", nr=9, art="K")])
+    assert payers() == {("PKV", 1, 30): 7}
+
+
+@pytest.mark.parametrize("compact_after", [1, 24])
+def test_totals_take_each_batch_once_and_drop_emptied_groups(spark, tmp_path, compact_after):
+    totals = RunningTotals(spark, str(tmp_path), ["name"], compact_after)
+    batches = [[("a", 1, 10), ("b", 1, 5), (None, 2, 7)], [("a", -1, -10), ("b", -1, -5), ("b", 1, 6)]]
+    for batch_id in (0, 0, 1, 1):
+        totals.add(spark.createDataFrame(batches[batch_id], "name string, count long, value long"), batch_id)
+
+    assert rows_of(totals.read()) == {("b", 1, 6): 1, (None, 2, 7): 1}
+    assert len(list((tmp_path / "data").iterdir())) == min(compact_after, 2)
