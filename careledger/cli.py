@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from careledger import catalog
+from careledger.changes.diff import compare_snapshots
 from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.models.marts import MARTS
 from careledger.models.raw import RAW_TABLES
@@ -20,6 +21,7 @@ from careledger.session import build_session
 from careledger.sources.base import Source, SourceUnavailableError
 from careledger.sources.jdbc import Database, JdbcSource
 from careledger.sources.parquet import ParquetSource
+from careledger.sources.schemas import KEYS
 from careledger.sources.warehouse import PRODUCTION, Warehouse
 
 log = logging.getLogger("careledger")
@@ -29,6 +31,8 @@ SUCCESS, MARTS_SKIPPED, SOURCE_UNUSABLE = 0, 3, 4
 
 SHOWN_ROWS = 50
 
+OPTION_TYPES = {date: date.fromisoformat, int: int}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -97,9 +101,19 @@ def _list(_: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables."""
     options = {name: getattr(args, name) for name in _optional_parameters(args.query)}
-    result = args.query(build_session(), args.source, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(args.query(build_session(), args.source, **options), args.output)
+
+
+def _diff(args: argparse.Namespace) -> None:
+    """List the records that differ between two extracts of a source table."""
+    spark = build_session()
+    old, new = (ParquetSource(spark, folder).read(args.table) for folder in (args.old, args.new))
+    _deliver(compare_snapshots(old, new, KEYS[args.table]), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -135,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     layer = argparse.ArgumentParser(add_help=False)
     layer.add_argument("--reporting", required=True, help="folder of the reporting layer")
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new Parquet folder for the whole result; default: show the first rows")
+
     parser = argparse.ArgumentParser(prog="careledger", description="A Spark warehouse for therapy practices.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -151,15 +168,26 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     dashboard.add_argument("--since", type=date.fromisoformat, default=AVERAGE_VALUE_SINCE, help="start of the means")
     add(_obsolete, warehouse, layer)
+    diff = add(_diff, output)
+    diff.add_argument("--table", required=True, choices=KEYS)
+    diff.add_argument("--old", required=True, help="folder of the earlier extract")
+    diff.add_argument("--new", required=True, help="folder of the later extract")
     add(_list)
 
     names = add(_query).add_subparsers(required=True, metavar="name")
     for name, query in catalog.queries().items():
-        named = names.add_parser(name, description=query.__doc__)
-        named.set_defaults(query=query)
-        named.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
-        named.add_argument("--output", help="new Parquet folder for the whole result; default: show the first rows")
-        for option, default in _optional_parameters(query).items():
-            parse = date.fromisoformat if isinstance(default, date) else int if isinstance(default, int) else str
-            named.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
+        _add_query_options(names.add_parser(name, parents=[output], description=query.__doc__), query)
     return parser
+
+
+def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
+    """One option for each optional parameter of the query. The reporting date defaults to today."""
+    parser.set_defaults(query=query)
+    parser.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
+    for option, default in _optional_parameters(query).items():
+        parser.add_argument(
+            f"--{option.replace('_', '-')}",
+            type=OPTION_TYPES.get(type(default), str),
+            default=date.today() if option == "as_of" else default,
+            help="default: %(default)s",
+        )

@@ -94,8 +94,8 @@ def fct_accounting_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame
 
 
 def _with_details(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left join that never broadcasts the details: they are the larger side, and one header may own a third."""
-    return salted_join(headers, details.hint("merge"), key, "left", right_repeats=True)
+    """A left join that never broadcasts the details, which are the larger side."""
+    return salted_join(headers, details, key, "left", right_repeats=True, hint="merge")
 
 
 def held(treatment_fact: DataFrame) -> DataFrame:

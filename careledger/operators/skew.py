@@ -1,18 +1,23 @@
 """Joins that stay balanced when one key holds much of a table.
 
 All walk-in appointments share one prescription, and placeholders such as 0, '' and null gather rows
-in the same way. Adaptive execution cannot split such a key on the optional side of an outer join,
-or when the other side comes out of an aggregation, so hot keys are found and salted here.
+in the same way. Adaptive execution cannot split such a key on the optional side of an outer join, or
+when the other side comes out of an aggregation. Nor does it notice a key whose few rows on each side
+multiply into many. So hot keys are found in a sample and salted here.
+
+A sample decides only how work is divided, never what is computed. Keys are known by their hashes.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain
 from math import ceil
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.session import side_by_side
@@ -25,27 +30,29 @@ MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class _Sizes:
+    """Estimated numbers of rows: in all, and of the largest keys."""
+
+    total: float = 0
+    largest: Mapping[int, float] = field(default_factory=dict)
+
+    def hot(self, spark: SparkSession) -> Counter[int]:
+        """The keys with more than half of an average task's rows, and how many such halves they fill."""
+        halves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = {key: ceil(rows / self.total * halves) for key, rows in self.largest.items()}
+        return Counter({key: tasks for key, tasks in needed.items() if tasks > 1})
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasting a table."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overload a task to the number of tasks that it needs.
-
-    The shares come from a sample. They decide only how work is divided, never what is computed.
-    """
-    if is_small(rows):
-        return {}
-    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    counts = dict(largest.take(MAX_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    # A key is hot from half of an average task's rows on, and is cut into pieces of at most that size.
-    half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = {key: ceil(count / total * half_tasks) for key, count in counts.items() if count > 1}
-    return {key: tasks for key, tasks in needed.items() if tasks > 1}
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Mapping[int, int]:
+    """Map each key that would overload a task to the number of tasks that it needs."""
+    return _sizes(rows, keys).hot(rows.sparkSession)
 
 
 def is_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
@@ -60,31 +67,31 @@ def salted_join(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     right_repeats: bool = False,
     key_rows: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)`, with no hot key confined to one task.
 
     The rows of a hot key are spread over several salts, and its partners on the other side are
     copied to each. `right` is taken to have few rows per key unless `right_repeats` is set, which
-    inner and left joins allow. A join that Spark will broadcast has no shuffle and is left alone.
+    inner and left joins allow. A join with a side small enough to broadcast is left alone.
 
     Finding hot keys reads the key columns once more. Where `left` is costly to compute, pass as
-    `key_rows` a cheaper table in which its keys are about as frequent.
+    `key_rows` a cheaper table in which its keys are about as frequent. `hint` is a join hint for `right`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if right_repeats and how not in ("inner", "left"):
         raise ValueError(f"Give a {how} join distinct keys on its right side")
+
+    def join(these: DataFrame, those: DataFrame, *salt: str) -> DataFrame:
+        return these.join(those.hint(hint) if hint else those, [*keys, *salt], how)
+
     if is_small(right) or (how == "inner" and is_small(left)):
-        return left.join(right, keys, how)
+        return join(left, right)
 
     right = right.where(reduce(and_, map(F.isnotnull, keys)))
-    hot_left, hot_right = side_by_side(
-        left.sparkSession,
-        lambda: hot_keys(left if key_rows is None else key_rows, keys),
-        lambda: hot_keys(right, keys) if right_repeats else {},
-    )
-    hot_left = {key: tasks for key, tasks in hot_left.items() if key not in hot_right}
+    hot_left, hot_right = _keys_to_spread(left if key_rows is None else key_rows, right if right_repeats else None, keys)
     if not hot_left and not hot_right:
-        return left.join(right, keys, how)
+        return join(left, right)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The keys {keys} need the same types on both sides to hash alike")
 
@@ -92,9 +99,35 @@ def salted_join(
     salted_right = _salted(right, keys, spread=hot_right, copied=hot_left)
     if how == "left" and hot_right:
         # A key that is hot on the right has partners, so a copy that found none is surplus.
-        joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), [*keys, _SALT], how)
-        return joined.where(F.col("_matched").isNotNull() | ~is_hot(keys, hot_right)).drop(_SALT, "_matched")
-    return salted_left.join(salted_right, [*keys, _SALT], how).drop(_SALT)
+        joined = join(salted_left, salted_right.withColumn("_matched", F.lit(True)), _SALT)
+        return joined.where(F.isnotnull("_matched") | ~is_hot(keys, hot_right)).drop(_SALT, "_matched")
+    return join(salted_left, salted_right, _SALT).drop(_SALT)
+
+
+def _sizes(rows: DataFrame | None, keys: Sequence[str]) -> _Sizes:
+    if rows is None or is_small(rows):
+        return _Sizes()
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
+    largest = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    counts = dict(largest.take(MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return _Sizes(total / SAMPLE_FRACTION, {key: count / SAMPLE_FRACTION for key, count in counts.items() if count > 1})
+
+
+def _keys_to_spread(
+    left: DataFrame, right: DataFrame | None, keys: Sequence[str]
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The keys that are hot in either input or in the output, each under the side where it has more rows."""
+    spark = left.sparkSession
+    on_left, on_right = side_by_side(spark, lambda: _sizes(left, keys), lambda: _sizes(right, keys))
+    pairs = {key: rows * on_right.largest[key] for key, rows in on_left.largest.items() if key in on_right.largest}
+    output = _Sizes(max(on_left.total, on_right.total) + sum(pairs.values()), pairs)
+
+    hot_left, hot_right = {}, {}
+    for key, tasks in (on_left.hot(spark) | on_right.hot(spark) | output.hot(spark)).items():
+        larger_side = hot_left if on_left.largest.get(key, 0) > on_right.largest.get(key, 0) else hot_right
+        larger_side[key] = tasks
+    return hot_left, hot_right
 
 
 def _salted(rows: DataFrame, keys: list[str], spread: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:

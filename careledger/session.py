@@ -22,6 +22,7 @@ WIDE_TABLE_SETTINGS = {
 }
 
 SESSION_SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # An amount that does not fit its type must fail the job instead of becoming null.
     "spark.sql.ansi.enabled": "true",
@@ -39,11 +40,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session has not chosen itself, and return their names."""
+    unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, settings[setting])
+    return unset
+
+
 def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Apply those of `WIDE_TABLE_SETTINGS` that the session has not chosen itself. They change no result."""
-    for setting, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    """Give `WIDE_TABLE_SETTINGS` to a session that `build_session` did not make. They change no result."""
+    apply_defaults(spark, WIDE_TABLE_SETTINGS)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

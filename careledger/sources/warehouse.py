@@ -93,6 +93,8 @@ class Warehouse:
         (location,) = map(sql.literal, stored.locations())
         self._create_namespace(table)
         if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"The catalog already has a {name} that is not a table of this warehouse")
             columns = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
             if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")

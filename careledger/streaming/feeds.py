@@ -1,16 +1,24 @@
 """Reading change logs as streams, and what all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from careledger.session import apply_defaults
 from careledger.sources.schemas import SCHEMAS
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state outgrows the heap. RocksDB keeps it on disk and uploads only each batch's changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, log: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -26,6 +34,9 @@ class FeedJob(ABC):
     Starting a job on the same folder again continues where it stopped.
     """
 
+    # Spark settings for this job's stream. Those that the session has chosen itself take precedence.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -34,7 +45,7 @@ class FeedJob(ABC):
         """Process the feeds at an interval such as '1 hour', or by default until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, self.settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -70,13 +81,11 @@ class MergingFeedJob(FeedJob):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark, state outgrows the heap. Use RocksDB unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just while a stream starts, which is when it takes its own copy of them."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for setting in applied:
+            spark.conf.unset(setting)

@@ -12,7 +12,7 @@ from careledger.functions.values import blank_to_null, flag
 from careledger.models.raw import protect_notes
 from careledger.quality.rules import ERROR, PASS
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
-from careledger.streaming.feeds import FeedJob, MergingFeedJob
+from careledger.streaming.feeds import STATE_ON_DISK, FeedJob, MergingFeedJob
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -29,6 +29,8 @@ class AppointmentLanding(FeedJob):
     The stream's state holds only the change ids seen, and Spark's file sink commits each batch once.
     """
 
+    settings = STATE_ON_DISK
+
     def result(self) -> DataFrame:
         """The landed changes, deletions included."""
         return self._landed("accepted")

@@ -14,7 +14,7 @@ from careledger.functions.values import blank_to_null, payer
 from careledger.operators.skew import salted_join
 from careledger.session import briefly_materialized, side_by_side
 from careledger.sources.upserts import DELETED, REVISION, UpsertTable
-from careledger.streaming.feeds import MergingFeedJob
+from careledger.streaming.feeds import STATE_ON_DISK, MergingFeedJob
 from careledger.streaming.sinks import BatchTable, RunningTotals
 
 REVENUE_GROUPS = ("appointment_month", "appointment_employee_short")
@@ -93,6 +93,8 @@ class BookingsByPayer(MergingFeedJob):
     and moves the bookings concerned. Later edits of an appointment do not undo its booking.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame):
         super().__init__(spark, folder)
         self._first_codes = receipts.selectExpr("nr AS rez_nr", "art AS first_code")

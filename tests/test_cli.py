@@ -39,6 +39,13 @@ def test_a_query_takes_its_parameters_and_writes_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == {(3, 2.0): 1}
 
 
+def test_two_extracts_are_compared(spark, tmp_path):
+    old = write_tables(tmp_path / "old", rechnung=[{"id": 1, "zustand": "O"}, {"id": 2}])
+    new = write_tables(tmp_path / "new", rechnung=[{"id": 1, "zustand": "B"}, {"id": 2}, {"id": 3}])
+    assert cli.main(["diff", "--table=rechnung", f"--old={old}", f"--new={new}", f"--output={tmp_path}/diff"]) == 0
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/diff"))) == [(1, "edited", "zustand"), (3, "added", None)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())

@@ -65,6 +65,14 @@ def test_a_third_of_the_rows_does_not_stay_in_one_task(spark, fixed_partitions):
     assert largest_task_share(scanned) < 0.1
 
 
+def test_a_rare_key_that_multiplies_does_not_stay_in_one_task(spark, fixed_partitions):
+    rows = spark.range(0, 30_000, 1, 32).selectExpr("IF(id % 100 = 0, '', string(id)) AS key")
+    assert not hot_keys(rows, ["key"])
+    joined = salted_join(rows, rows, "key", "left", right_repeats=True)
+    assert joined.count() == 300 * 300 + 29_700
+    assert largest_task_share(joined) < 0.15
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark, fixed_partitions):
     copies = spark.range(0, 3200, 1, 32).selectExpr("1 AS key", "7 AS position")
     numbered = scan_in_order(copies, ["key"], Scan(["position"], sums={"n": F.lit(1)}))

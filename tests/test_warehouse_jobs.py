@@ -153,6 +153,14 @@ def test_a_snapshot_may_bring_other_columns(spark, warehouse):
     assert rows_of(spark.table("tested_raw.raw_sites")) == {("north", 0): 1}
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE taken_raw")
+    spark.range(3).write.saveAsTable("taken_raw.raw_sites")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), name="taken").replace_snapshot("raw_sites", spark.sql("SELECT 'north'"))
+    assert spark.table("taken_raw.raw_sites").count() == 3
+
+
 def test_the_root_may_be_relative_and_contain_quotes(spark, tmp_path):
     root = os.path.relpath(tmp_path / "Dr. O'Neil's 100% `own` data")
     Warehouse(spark, root, name="quoted").replace_snapshot("raw_sites", spark.range(2))
