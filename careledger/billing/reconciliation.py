@@ -75,11 +75,12 @@ def invoice_receipt_link_audit(invoices: DataFrame, lines: DataFrame) -> DataFra
 def treatment_billing_reconciliation(receipts: DataFrame, appointments: DataFrame, lines: DataFrame) -> DataFrame:
     """Per prescription, what it records, what the calendar holds and what was billed.
 
+    Every prescription that any of the three names is listed, even if only by a cancelled appointment.
     A positive `unbilled_value` is revenue that was earned but not claimed.
     """
     recorded = receipts.selectExpr("nr AS receipt_id", "termine", "brutto AS recorded")
-    held = appointments.where(F.col("ausgefallen") == 0)
-    calendar = held.select(F.col("rez_nr").alias("receipt_id"), ticks("brutto").alias("held"))
+    value_if_held = F.when(F.col("ausgefallen") == 0, ticks("brutto"))
+    calendar = appointments.select(F.col("rez_nr").alias("receipt_id"), value_if_held.alias("held"))
     billed = lines.select(F.col("rez_nr").alias("receipt_id"), ticks("brutto").alias("billed"))
     return (
         _stacked(recorded, calendar, billed)

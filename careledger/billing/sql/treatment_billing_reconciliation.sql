@@ -2,9 +2,11 @@ WITH recorded AS (
     SELECT nr AS receipt_id, max(termine) AS n, max(brutto::DECIMAL(10, 4)) AS value FROM rezept GROUP BY nr
 ),
 calendar AS (
-    SELECT rez_nr AS receipt_id, count(*) AS n, sum(brutto::DECIMAL(10, 4)) AS value
+    SELECT
+        rez_nr AS receipt_id,
+        count(*) FILTER (ausgefallen = 0) AS n,
+        sum(brutto::DECIMAL(10, 4)) FILTER (ausgefallen = 0) AS value
     FROM termin
-    WHERE ausgefallen = 0
     GROUP BY rez_nr
 ),
 billed AS (
