@@ -3,10 +3,10 @@
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.functions.days import month_of, year_of
+from careledger.functions.days import is_plausible, month_of, year_of
 from careledger.functions.hashing import pseudonym
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, zero_to_null
@@ -41,6 +41,29 @@ def insurer_net_billing(lines: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_mix(lines: DataFrame) -> DataFrame:
+    """Per service and prescription year, what was billed and why that differs from the year before.
+
+    `volume_effect` is the change in quantity at last year's mean price, and `price_effect` is the
+    rest of the change in euros. Both are null unless some quantity was billed in the year before.
+    """
+    yearly = (
+        lines.where((F.col("lei_nummer") != "") & is_plausible("rez_datum"))
+        .groupBy(F.col("lei_nummer").alias("service"), year_of("rez_datum").alias("receipt_year"))
+        .agg(F.zeroifnull(F.sum("anzahl")).alias("quantity"), euros(F.sum(ticks("brutto"))).alias("total_gross"))
+    )
+    year_before = Window.partitionBy("service").orderBy("receipt_year").rangeBetween(-1, -1)
+    quantity, gross = F.col("quantity"), F.col("total_gross")
+    last_quantity, last_gross = F.max(quantity).over(year_before), F.max(gross).over(year_before)
+    volume, price = (quantity - last_quantity) * last_gross, gross * last_quantity - quantity * last_gross
+    return yearly.withColumns(
+        {
+            "volume_effect": F.try_divide(volume.cast("double"), last_quantity),
+            "price_effect": F.try_divide(price.cast("double"), last_quantity),
+        }
+    )
+
+
 def age_band() -> Column:
     """The patient's age on a raw invoice line, rounded down to tens; null if it is not a human age."""
     age = year_of("rez_datum") - F.col("pat_geburtsjahr")
@@ -83,7 +106,7 @@ def frequent_diagnoses(lines: DataFrame, min_share: Fraction = Fraction(2, 1000)
     names = ["dia_diagnose AS diagnosis", "lei_nummer AS service", "kas_ik AS ik_number"]
     complete = lines.selectExpr(*names).where("diagnosis != '' AND service != '' AND ik_number != ''")
     counts = complete.groupBy(complete.columns).agg(F.count("*").alias("rows_estimate"))
-    with_total = counts.withColumn("total_rows", complete.agg(F.count("*")).scalar())
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("rows_estimate")).scalar())
     return with_total.where(_reaches("rows_estimate", F.col("total_rows"), min_share))
 
 

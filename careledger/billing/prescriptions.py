@@ -1,10 +1,12 @@
 """Prescriptions as a source of revenue: who issues them and how they turn into cash."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.care.visits import visits
-from careledger.functions.days import is_plausible, month_of, plausible_day, year_of
+from careledger.functions.days import day_number, is_plausible, month_of, plausible_day, to_date, year_of
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import payer
 from careledger.operators.skew import salted_join
@@ -46,6 +48,38 @@ def incomplete_receipts_by_month(receipts: DataFrame) -> DataFrame:
     )
 
 
+def late_treatment_starts(receipts: DataFrame, appointments: DataFrame, as_of: date) -> DataFrame:
+    """Statutory prescriptions that miss the date by which treatment must begin, and their visits' value.
+
+    The insurer may refuse such a prescription whole. It has 'started_late', is 'booked_late' with a
+    first visit after `as_of`, or is 'not_started' although its date has passed.
+    """
+    today = day_number(as_of)
+    deadlines = (
+        receipts.where((F.col("art") == "K") & is_plausible("ablaufdatum") & (F.col("nr") != 0))
+        .groupBy(F.col("nr").alias("receipt_id"))
+        .agg(F.max("ablaufdatum").alias("deadline"))
+    )
+    courses = (
+        visits(appointments)
+        .groupBy("receipt_id")
+        .agg(F.min("day").alias("first"), F.sum(ticks("brutto")).alias("value"))
+    )
+    status = F.when(F.col("first") <= today, "started_late").when(F.col("first") > today, "booked_late")
+    return (
+        deadlines.join(courses, "receipt_id", "left")
+        .select(
+            "receipt_id",
+            to_date("deadline").alias("start_by"),
+            to_date("first").alias("first_visit_date"),
+            (F.coalesce("first", F.lit(today)) - F.col("deadline")).alias("days_late"),
+            status.otherwise("not_started").alias("status"),
+            euros(F.zeroifnull("value")).alias("value_at_risk"),
+        )
+        .where(F.col("days_late") > 0)
+    )
+
+
 def top_referrers(receipts: DataFrame, places: int = 3) -> DataFrame:
     """The doctors whose prescriptions are worth most to each site and year, with their share of it.
 

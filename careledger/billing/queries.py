@@ -30,6 +30,11 @@ def insurer_payment_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.insurer_payment_scorecard(read_table(spark, folder, "rechnung"))
 
 
+def payment_curve(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The share of each payer's invoices that is paid within a number of days, open ones allowed for."""
+    return receivables.payment_curve(read_table(spark, folder, "rechnung"), as_of)
+
+
 def copayments_outstanding(spark: SparkSession, folder: str) -> DataFrame:
     """The patients who still owe co-payments."""
     return receivables.copayments_outstanding(read_table(spark, folder, "rezept"))
@@ -61,6 +66,11 @@ def insurer_net_billing(spark: SparkSession, folder: str) -> DataFrame:
     return claims.insurer_net_billing(read_table(spark, folder, "rechnzeile"))
 
 
+def price_volume_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each service's yearly growth comes from its quantity and how much from its price."""
+    return claims.price_volume_mix(read_table(spark, folder, "rechnzeile"))
+
+
 def billing_by_age_and_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """The case mix: patients, prescriptions and billed value by age band and diagnosis."""
     invoices, lines = read_tables(spark, folder, "rechnung", "rechnzeile")
@@ -87,6 +97,11 @@ def incomplete_receipts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return prescriptions.incomplete_receipts_by_month(read_table(spark, folder, "rezept"))
 
 
+def late_treatment_starts(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Statutory prescriptions that insurers may refuse because treatment did not begin in time."""
+    return prescriptions.late_treatment_starts(*read_tables(spark, folder, "rezept", "termin"), as_of)
+
+
 def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
     """The three doctors whose prescriptions are worth most to each site in each year."""
     return prescriptions.top_referrers(read_table(spark, folder, "rezept"))

@@ -5,10 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.functions.days import day_number, is_plausible, month_of, plausible_day, to_date, year_of
+from careledger.functions.days import (
+    FIRST_PLAUSIBLE_DAY,
+    day_number,
+    is_plausible,
+    month_of,
+    plausible_day,
+    to_date,
+    year_of,
+)
 from careledger.functions.dunning import reminder_days, reminder_level
 from careledger.functions.money import euros, ticks
-from careledger.functions.values import blank_to_null, zero_to_null
+from careledger.functions.values import blank_to_null, payer, zero_to_null
 from careledger.operators.skew import salted_join
 from careledger.operators.summaries import histogram_quantiles
 
@@ -120,6 +128,29 @@ def insurer_payment_scorecard(invoices: DataFrame) -> DataFrame:
     )
 
 
+def payment_curve(invoices: DataFrame, as_of: date) -> DataFrame:
+    """Per payer, the share of invoices that is paid within each number of days, for planning cash.
+
+    An average over paid invoices ignores the slowest ones, and counting young invoices as unpaid errs
+    the other way. This is the Kaplan-Meier estimate, in which an invoice that is open on `as_of`
+    counts for just the days that it has been waiting. There is a row for each delay with a payment.
+    """
+    today = day_number(as_of)
+    claims = invoices.where(F.col("datum").between(FIRST_PLAUSIBLE_DAY, today) & (ticks("betrag") > 0))
+    paid_on = F.when(F.col("eingangsdatum").between(FIRST_PLAUSIBLE_DAY, today), F.col("eingangsdatum"))
+    waited = F.greatest(F.coalesce(paid_on, F.lit(today)) - F.col("datum"), F.lit(0))
+    by_delay = Window.partitionBy("payer").orderBy("days_since_issue")
+    still_open = F.sum("invoices").over(Window.partitionBy("payer").orderBy(F.desc("days_since_issue")))
+    return (
+        live_invoices(invoices, claims)
+        .groupBy(payer("art").alias("payer"), waited.alias("days_since_issue"))
+        .agg(F.count("*").alias("invoices"), F.count(paid_on).alias("paid_invoices"))
+        .select("payer", "days_since_issue", still_open.alias("open_invoices"), "paid_invoices")
+        .withColumn("paid_share", 1 - F.product(1 - F.col("paid_invoices") / F.col("open_invoices")).over(by_delay))
+        .where(F.col("paid_invoices") > 0)
+    )
+
+
 def copayments_outstanding(receipts: DataFrame) -> DataFrame:
     """Per patient, the co-payments and flat fees still owed on statutory prescriptions.
 

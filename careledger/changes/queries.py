@@ -1,11 +1,11 @@
 """The change-log jobs, run on a folder that holds the snapshots and their logs.
 
-Each stores its table in `destination`, by default a temporary folder, and returns it.
+Those that keep a table store it in `destination`, by default a temporary folder, and return it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.changes import history
+from careledger.changes import edits, history
 from careledger.changes.appointments import LiveAppointments
 from careledger.changes.log import arrival_batches
 from careledger.changes.treatment_fact import IncrementalTreatmentFact, LoggedTable
@@ -42,3 +42,13 @@ def invoice_history(spark: SparkSession, folder: str, destination: str | None =
     table = StoredTable(spark, destination or work_folder(spark, "history"))
     table.replace(history.invoice_history(*read_tables(spark, folder, "rechnung", "rechnung_changes")))
     return table.read()
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far later entries and edits have moved each month's revenue since the snapshot."""
+    return edits.revenue_restatements(*read_tables(spark, folder, "termin", "termin_changes"))
+
+
+def cancellation_notice(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days ahead appointments are cancelled, and the value lost at each notice."""
+    return edits.cancellation_notice(*read_tables(spark, folder, "termin", "termin_changes"))

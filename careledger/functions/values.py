@@ -1,7 +1,5 @@
 """Placeholders, flags and codes. The source writes '' or 0 where a value is not set."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

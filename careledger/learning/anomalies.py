@@ -9,7 +9,7 @@ from careledger.billing.claims import age_band
 from careledger.functions.money import euros, ticks
 from careledger.operators.skew import salted_join
 from careledger.operators.summaries import histogram_quantiles
-from careledger.session import materialize
+from careledger.session import materialize, side_by_side
 
 # A score reaches 1 at these factors: a price off the median, a quantity above the 95th percentile,
 # and a service rarer than expected for the diagnosis or the age.
@@ -39,8 +39,11 @@ def billing_anomalies(raw_lines: DataFrame) -> DataFrame:
         F.col("anzahl").alias("quantity"),
         F.coalesce("faktor", F.lit(1.0)).alias("factor"),
     )
-    normed = salted_join(lines, materialize(_usual_amounts(lines)), PRICE_GROUP, "left")
-    normed = salted_join(normed, materialize(_service_rarity(lines)), CASE_GROUP, "left", key_rows=lines)
+    usual_amounts, rarities = side_by_side(
+        lines.sparkSession, lambda: materialize(_usual_amounts(lines)), lambda: materialize(_service_rarity(lines))
+    )
+    normed = salted_join(lines, usual_amounts, PRICE_GROUP, "left")
+    normed = salted_join(normed, rarities, CASE_GROUP, "left", key_rows=lines)
 
     scores = {
         "price": F.abs(F.log1p("price") - F.log1p("usual_price")) / log(PRICE_FACTOR),
@@ -81,14 +84,15 @@ def _service_rarity(lines: DataFrame) -> DataFrame:
 
     The windows run over combinations of catalogue entries, not over lines.
     """
+    cases = lines.groupBy(*CASE_GROUP).count()
 
     def within(*group: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*group))
 
-    overall_share = within("service") / lines.agg(F.count("*")).scalar()
+    overall_share = within("service") / cases.agg(F.sum("count")).scalar()
 
     def rarity(trait: str, unknown: str | int) -> Column:
         return F.when(F.col(trait) != unknown, overall_share * within(trait) / within("service", trait))
 
     rarest = F.greatest(rarity("diagnosis", ""), rarity("age_band", UNKNOWN_AGE))
-    return lines.groupBy(*CASE_GROUP).count().select(*CASE_GROUP, rarest.alias("rarity"))
+    return cases.select(*CASE_GROUP, rarest.alias("rarity"))

@@ -89,7 +89,8 @@ def _meaning(word: str, stems: Mapping[str, Sequence[str]]) -> Column:
     def misspells(stem: Column) -> Column:
         distance = F.levenshtein(letters, stem)
         swapped = (distance == 2) & (F.array_sort(F.split(letters, "")) == F.array_sort(F.split(stem, "")))
-        return (F.length(stem) >= TYPO_LETTERS) & letters.startswith(F.left(stem, F.lit(1))) & ((distance == 1) | swapped)
+        same_initial = letters.startswith(F.left(stem, F.lit(1)))
+        return (F.length(stem) >= TYPO_LETTERS) & same_initial & ((distance == 1) | swapped)
 
     best = F.coalesce(*[F.get(F.filter(known, test), 0) for test in (contains, abbreviates, misspells)])
     return F.map_from_arrays(known, groups)[best]

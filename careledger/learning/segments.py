@@ -34,10 +34,11 @@ def patient_segments(appointments: DataFrame, receipts: DataFrame, as_of: date,
 
 def _patient_traits(appointments: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
     today = day_number(as_of)
+    missed = F.count_if(flag("ausgefallen"))
     return (
         appointments.where(F.isnotnull("ausgefallen") & F.col("datum").between(FIRST_PLAUSIBLE_DAY, today))
         .groupBy(F.col("rez_nr").alias("receipt_id"))
-        .agg(F.count("*").alias("booked"), F.count_if(flag("ausgefallen")).alias("missed"), F.max("datum").alias("last"))
+        .agg(F.count("*").alias("booked"), missed.alias("missed"), F.max("datum").alias("last"))
         .join(receipt_patients(receipts), "receipt_id")
         .groupBy("patient_id")
         .agg(

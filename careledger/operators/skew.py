@@ -89,7 +89,8 @@ def salted_join(
         return join(left, right)
 
     right = right.where(reduce(and_, map(F.isnotnull, keys)))
-    hot_left, hot_right = _keys_to_spread(left if key_rows is None else key_rows, right if right_repeats else None, keys)
+    sampled = left if key_rows is None else key_rows
+    hot_left, hot_right = _keys_to_spread(sampled, right if right_repeats else None, keys)
     if not hot_left and not hot_right:
         return join(left, right)
     if left.select(keys).dtypes != right.select(keys).dtypes:

@@ -31,26 +31,31 @@ def change(change_id: int, op: str, hour: float = 0, **values) -> dict:
     return {"change_id": change_id, "op": op, "changed_at": at, "arrived_at": at, **values}
 
 
-def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 
 
-def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows))
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def table(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFrame:
+    """A source table from column names separated by spaces, and rows with those values."""
+    return frame(spark, name, records(columns, *rows))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every source table into the folder, empty unless given."""
-    for table in SCHEMAS:
-        deliver(folder, table, tables.get(table, []))
+    for name in SCHEMAS:
+        deliver(folder, name, tables.get(name, []))
     return str(folder)
 
 
-def deliver(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
+def deliver(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
     """Add a file to a table."""
-    files = Path(folder, f"{table}.parquet")
+    files = Path(folder, f"{name}.parquet")
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def rows_of(result: DataFrame) -> Counter:

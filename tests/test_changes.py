@@ -1,9 +1,9 @@
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from careledger.catalog import plain_sql
-from careledger.changes import queries
+from careledger.changes import edits, queries
 from careledger.changes.appointments import LiveAppointments
 from careledger.changes.diff import compare_snapshots
 from careledger.changes.history import invoice_history
@@ -12,7 +12,7 @@ from careledger.changes.treatment_fact import IncrementalTreatmentFact, LoggedTa
 from careledger.sources.parquet import read_tables
 from tests import practice
 from tests.oracle import assert_matches_sql
-from tests.tables import LOG_START, change, frame, rows_of, stored_text
+from tests.tables import LOG_START, change, day, frame, rows_of, stored_text, table
 
 
 def test_merging_backwards_and_twice_gives_the_same_table(spark, messy, tmp_path):
@@ -97,7 +97,8 @@ def test_comparison_is_exact_but_ignores_repeats_and_edit_stamps(spark):
     new = [(1, "x", "y", 2), (1, "x", "y", 3), (2, None, "x", 1), (3, None, "y", 1), (5, "x", "y", 1)]
     new += [(6, "p", "s", 1), (6, "r", "q", 1), (None, "x", "y", 1)]
     found = compare_snapshots(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), "nr")
-    assert sorted(rows_of(found)) == [(2, "edited", "a,b"), (3, "edited", "a"), (4, "removed", None), (5, "added", None)]
+    expected = [(2, "edited", "a,b"), (3, "edited", "a"), (4, "removed", None), (5, "added", None)]
+    assert sorted(rows_of(found)) == expected
 
 
 def test_comparison_equals_comparing_sets_of_values(spark, messy, as_if_large):
@@ -115,3 +116,30 @@ def test_comparison_equals_comparing_sets_of_values(spark, messy, as_if_large):
         elif changed:
             expected.append((key, "edited", ",".join(changed)))
     assert sorted(map(tuple, compare_snapshots(old, new, "nr").collect())) == sorted(expected)
+
+
+def test_a_moved_appointment_restates_both_months(spark):
+    august, september = day("2024-08-30"), day("2024-09-02")
+    snapshot = table(spark, "termin", "nr datum ausgefallen brutto", *[(nr, august, 0, 30.0) for nr in (1, 2, 3)])
+    log = [
+        change(1, "U", nr=1, datum=september, ausgefallen=0, brutto=30.0),
+        change(2, "U", nr=2, datum=august, ausgefallen=0, brutto=35.0),
+        change(3, "U", nr=3, datum=august - 1, ausgefallen=0, brutto=30.0),
+    ]
+    assert sorted(rows_of(edits.revenue_restatements(snapshot, frame(spark, "termin_changes", log)))) == [
+        (date(2024, 8, 1), 90, 2, 5, -30, 65),
+        (date(2024, 9, 1), 0, 1, 30, 0, 30),
+    ]
+
+
+def test_notice_counts_from_the_first_cancelling_change(spark):
+    cancelled = {"datum": day("2024-10-18"), "ausgefallen": 1, "brutto": 30.0}
+    log = [
+        change(2, "U", hour=48, nr=1, **cancelled),
+        change(1, "U", hour=23, nr=1, **cancelled),
+        change(3, "U", hour=72, nr=2, **cancelled),
+        change(4, "U", nr=3, **cancelled),
+    ]
+    snapshot = table(spark, "termin", "nr ausgefallen", (1, 0), (3, 1))
+    notices = edits.cancellation_notice(snapshot, frame(spark, "termin_changes", log))
+    assert sorted(rows_of(notices)) == [(-1, 1, 30), (2, 1, 30)]
