@@ -6,12 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.functions.days import is_plausible, month_of, year_of
 from careledger.functions.hashing import pseudonym
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, zero_to_null
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
 
 OLDEST_AGE = 119
 

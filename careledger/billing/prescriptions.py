@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.care.visits import visits
 from careledger.functions.days import day_number, is_plausible, month_of, plausible_day, to_date, year_of
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import payer
+from careledger.models.visits import visits
 from careledger.operators.skew import salted_join
 
 # Each milestone of a prescription and the column for the mean number of days to reach it.

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.care.visits import prescribed_visits, receipt_patients, visits
+from careledger.checkpoints import materialize
 from careledger.functions.days import is_plausible, to_date, year_of
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, payer
+from careledger.models.visits import prescribed_visits, receipt_patients, visits
 from careledger.operators.ordered import Scan, scan_in_order
 from careledger.operators.skew import salted_join
 from careledger.operators.summaries import histogram_quantiles
-from careledger.session import materialize
 
 LONGEST_ALLOWED_BREAK = 14
 OVERLAP_SLOT_DAYS = 32

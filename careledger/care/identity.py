@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.functions.hashing import pseudonym
 from careledger.functions.values import zero_to_null
 from careledger.operators.graphs import connected_components
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
 
 
 def patient_identity_clusters(raw_receipts: DataFrame) -> DataFrame:

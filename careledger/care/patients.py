@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.care.visits import receipt_patients, visits
 from careledger.functions.days import day_number, month_of, periods_of, to_date
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import payer
+from careledger.models.visits import receipt_patients, visits
 from careledger.operators.skew import salted_join
 
 EPISODE_GAP_DAYS = 84

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.care.visits import visits
+from careledger.checkpoints import materialize
 from careledger.functions.days import to_date
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import flag, zero_to_null
+from careledger.models.visits import visits
 from careledger.operators.ordered import rank_descending
-from careledger.session import materialize
 
 WORKLOAD_DAYS = 28
 

@@ -7,7 +7,7 @@ from careledger.changes.log import is_deletion, latest_changes
 from careledger.models.raw import extract_appointments, protect_notes
 from careledger.session import side_by_side
 from careledger.sources.schemas import APPOINTMENTS
-from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 
 
 class LiveAppointments:

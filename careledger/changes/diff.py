@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize, materialize_counting
 from careledger.functions import sql
 from careledger.operators.skew import salted_join
-from careledger.session import materialize, materialize_counting
 
 EDIT_STAMPS = ("changedate", "changetime")
 

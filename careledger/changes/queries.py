@@ -9,9 +9,9 @@ from careledger.changes import edits, history
 from careledger.changes.appointments import LiveAppointments
 from careledger.changes.log import arrival_batches
 from careledger.changes.treatment_fact import IncrementalTreatmentFact, LoggedTable
-from careledger.session import work_folder
+from careledger.checkpoints import work_folder
 from careledger.sources.parquet import read_tables
-from careledger.sources.tables import StoredTable
+from careledger.storage.tables import StoredTable
 
 
 def upsert_appointments(

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.changes.log import surviving_changes, unchanged_rows
+from careledger.checkpoints import materialize
 from careledger.models.marts import TREATMENT_ORDER, fct_receipts_to_appointments
 from careledger.models.staging import stg_appointments, stg_receipts
 from careledger.operators.skew import salted_join
-from careledger.session import materialize, side_by_side
-from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+from careledger.session import side_by_side
+from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 
 
 @dataclass(frozen=True)

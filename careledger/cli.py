@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger import catalog
+from careledger import registry
 from careledger.changes.diff import compare_snapshots
 from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.models.marts import MARTS
@@ -22,7 +22,7 @@ from careledger.sources.base import Source, SourceUnavailableError
 from careledger.sources.jdbc import Database, JdbcSource
 from careledger.sources.parquet import ParquetSource
 from careledger.sources.schemas import KEYS
-from careledger.sources.warehouse import PRODUCTION, Warehouse
+from careledger.storage.warehouse import PRODUCTION, Warehouse
 
 log = logging.getLogger("careledger")
 
@@ -94,7 +94,7 @@ def _obsolete(args: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in catalog.queries().items():
+    for name, query in registry.queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_list)
 
     names = add(_query).add_subparsers(required=True, metavar="name")
-    for name, query in catalog.queries().items():
+    for name, query in registry.queries().items():
         _add_query_options(names.add_parser(name, parents=[output], description=query.__doc__), query)
     return parser
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.billing.claims import age_band
+from careledger.checkpoints import materialize
 from careledger.functions.money import euros, ticks
 from careledger.operators.skew import salted_join
 from careledger.operators.summaries import histogram_quantiles
-from careledger.session import materialize, side_by_side
+from careledger.session import side_by_side
 
 # A score reaches 1 at these factors: a price off the median, a quantity above the 95th percentile,
 # and a service rarer than expected for the diagnosis or the age.

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.functions.days import day_number, is_plausible, to_date
 from careledger.functions.values import flag, zero_to_null
 from careledger.learning.risk import RiskModel, with_track_record
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
 
 MODEL = RiskModel(
     outcome="was_cancelled",

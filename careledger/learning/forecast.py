@@ -7,8 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize_counting
 from careledger.functions.days import day_number, is_plausible, to_date
-from careledger.session import materialize_counting
 
 HORIZON_WEEKS = 4
 ACTIVE_WEEKS = 8

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.functions.days import day_number, is_plausible, plausible_day, to_date
 from careledger.functions.money import ticks
 from careledger.functions.values import zero_to_null
 from careledger.learning.risk import RiskModel, with_track_record
-from careledger.session import materialize
 
 MODEL = RiskModel(outcome="was_late", categories=["art", "kas_ik", "weeks_to_pay"], numbers=["size", "track_record"])
 

@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.checkpoints import work_folder
 from careledger.defaults import CANCELLATION_SCORING_START, FORECAST_START, PAYMENT_SCORING_START, REPORTING_DATE
 from careledger.learning import anomalies, cancellations, forecast, payments, reasons, segments
 from careledger.models.raw import extract_invoice_line_items
-from careledger.session import work_folder
 from careledger.sources.parquet import read_table, read_tables
 
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import flag
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
 
 # Each group of reasons and the German word stems that point to it, in lower case without umlauts.
 REASON_STEMS = {

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.operators.skew import salted_join
-from careledger.session import materialize
 
 # Track records are rounded to this many steps per unit of log-odds, so that equal examples abound.
 RECORD_STEPS = 4

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.care.visits import receipt_patients
+from careledger.checkpoints import materialize
 from careledger.functions.days import FIRST_PLAUSIBLE_DAY, day_number
 from careledger.functions.values import flag
-from careledger.session import materialize
+from careledger.models.visits import receipt_patients
 
 
 def patient_segments(appointments: DataFrame, receipts: DataFrame, as_of: date, segments: int = 5) -> DataFrame:

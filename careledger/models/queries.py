@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.checkpoints import work_folder
 from careledger.models import marts
 from careledger.models.direct import appointment_pairs, staged
-from careledger.session import work_folder
-from careledger.sources.tables import StoredTable
+from careledger.storage.tables import StoredTable
 
 
 def stg_appointments(spark: SparkSession, folder: str) -> DataFrame:

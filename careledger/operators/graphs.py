@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize, materialize_counting
 from careledger.operators.skew import salted_join
-from careledger.session import materialize, materialize_counting
 
 
 def paths_to_roots(nodes: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import materialize
 from careledger.operators.skew import hot_keys, is_hot, salted_join
-from careledger.session import materialize
 
 _BLOCK = "_block"
 

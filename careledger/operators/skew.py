@@ -46,6 +46,7 @@ class _Sizes:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasting a table."""
+    # PySpark has no accessor for either number, so they are read from the JVM objects behind it.
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

@@ -13,7 +13,7 @@ from careledger.models.staging import STAGING_MODELS
 from careledger.plans.outcomes import BUILT, SKIPPED, outcome_table
 from careledger.quality.rules import ERROR, PASS, WARN, quality_report
 from careledger.session import side_by_side
-from careledger.sources.warehouse import Warehouse
+from careledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,8 @@ def refresh_warehouse(
 ) -> Build:
     """Recreate the staging views, test them, and rebuild each mart whose inputs have no errors.
 
-    A skipped mart keeps its previous content. Warnings skip nothing.
+    A skipped mart stays in service with its previous content. Warnings skip nothing. `note` is stored
+    with each mart that is built, and those `already_built` are kept as they are.
     """
     create_staging_views(warehouse)
     tests = quality_report({model: warehouse.scan_table(model) for model in STAGING_MODELS}).collect()
@@ -56,6 +57,9 @@ def refresh_warehouse(
             unusable.add(name)
 
     due = MARTS.keys() - unusable - set(already_built)
+    for name in MARTS.keys() - due:
+        if warehouse.stored(name).exists():
+            warehouse.register(name)
     chains = [[name for name in chain if name in due] for chain in (TREATMENT_MARTS, ACCOUNTING_MARTS)]
     side_by_side(warehouse.spark, *[partial(build_marts, warehouse, chain, note) for chain in chains])
     return Build(tests, {name: SKIPPED if name in unusable else BUILT for name in MARTS})

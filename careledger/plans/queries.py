@@ -8,17 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import work_folder
 from careledger.defaults import REPORTING_DATE
 from careledger.models.direct import staged
 from careledger.models.marts import fct_receipts_to_appointments
 from careledger.models.staging import STAGING_MODELS
 from careledger.operators.conform import BAD_COLUMNS, parse_numbers
 from careledger.plans import build, extract, reporting, sync
-from careledger.session import work_folder
 from careledger.sources.parquet import ParquetSource
 from careledger.sources.schemas import APPOINTMENTS
-from careledger.sources.tables import StoredTable
-from careledger.sources.warehouse import Warehouse
+from careledger.storage.tables import StoredTable
+from careledger.storage.warehouse import Warehouse
 
 
 def sync_and_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,9 @@ from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.plans.outcomes import outcome_table
 from careledger.reports import dashboard
 from careledger.session import side_by_side
-from careledger.sources.files import Folder
-from careledger.sources.tables import StoredTable
-from careledger.sources.warehouse import Warehouse
+from careledger.storage.files import Folder
+from careledger.storage.tables import StoredTable
+from careledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,28 +90,10 @@ def refresh_dashboard(layer: ReportingLayer, as_of: date, since: date = AVERAGE_
     if versions[FACT].note["build"] != versions[SUMMARY].note["build"]:
         raise RuntimeError("The exported marts come from different builds. Export them again.")
 
-    pages = {
-        "overview": [
-            partial(dashboard.appointments_month_to_date, fact, as_of),
-            partial(dashboard.sum_gross_value_appointments_current_month, fact, as_of),
-            partial(dashboard.sum_gross_value_open_appointments_without_invoice, fact, as_of),
-            partial(dashboard.number_and_value_of_new_receipts_current_month, fact, as_of),
-        ],
-        "practice": [
-            partial(dashboard.appointment_gross_value_by_employee_by_month, fact),
-            partial(dashboard.average_appointment_gross_value_by_employee_by_month, fact, since),
-            partial(dashboard.appointment_type_share_per_month, fact),
-        ],
-        "therapies": [
-            partial(dashboard.appointments_per_month_per_employee, fact),
-            partial(dashboard.appointments_full_month, fact, as_of),
-            partial(dashboard.number_of_appointments_per_week_this_year, fact, as_of),
-        ],
-        "employees": [partial(dashboard.average_days_between_appointments_per_employee, summary)],
-        "billing": [partial(dashboard.top_receipts_without_invoice, fact)],
-    }
-    reports = [(report.func.__name__, page, report) for page, listed in pages.items() for report in listed]
-    side_by_side(layer.spark, *[partial(_replace, layer.report(name), report()) for name, _, report in reports])
+    pages = dashboard.pages(fact, summary, as_of, since)
+    reports = [(name, page, rows) for page, shown in pages.items() for name, rows in shown.items()]
+    note = {"as_of": as_of.isoformat()}
+    side_by_side(layer.spark, *[partial(_replace, layer.report(name), rows, note) for name, _, rows in reports])
     stored = [(name, page, layer.report(name).read()) for name, page, _ in reports]
     return outcome_table(layer.spark, ["report", "page"], stored)
 

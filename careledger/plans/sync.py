@@ -1,6 +1,7 @@
 """The whole run from the source to the reporting layer, which can be resumed after a stop."""
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from careledger.plans.extract import load_raw_tables
 from careledger.plans.outcomes import BUILT, SKIPPED, outcome_table
 from careledger.plans.reporting import EXPORTED_MARTS, ReportingLayer, export_marts
 from careledger.sources.base import Source
-from careledger.sources.files import Folder, Journal
-from careledger.sources.tables import StoredTable
-from careledger.sources.warehouse import Warehouse, layer_of
+from careledger.storage.files import Folder, Journal
+from careledger.storage.tables import StoredTable
+from careledger.storage.warehouse import Warehouse, layer_of
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,16 @@ class Run:
         return note["attempt"] if note.get("run") == self.number else None
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """How many attempts of a run have published anything, and what of it need not be done again."""
+
+    attempts: int
+    loaded: set[str]
+    built: set[str]
+    exported: set[str]
+
+
 def last_run(warehouse: Warehouse) -> Run:
     """The sync that was started last; number 0 if there has been none."""
     return Run(_runs(warehouse).last_number())
@@ -46,25 +57,20 @@ def sync_and_build(source: Source, warehouse: Warehouse, layer: ReportingLayer,
     """
     previous = last_run(warehouse)
     run = previous if resume and previous.number else Run(previous.number + 1)
-    stored = {name: run.attempt_that_wrote(warehouse.stored(name)) for name in (*RAW_TABLES, *MARTS)}
-    exported = {name: run.attempt_that_wrote(layer.mart(name)) for name in EXPORTED_MARTS}
-    attempts = max(attempt or 0 for attempt in (*stored.values(), *exported.values()))
-    stamp = {"run": run.number, "attempt": attempts + 1}
+    progress = _progress(run, warehouse, layer)
 
-    to_load = [name for name in RAW_TABLES if not stored[name]]
+    to_load = [name for name in RAW_TABLES if name not in progress.loaded]
     for name in to_load:
         source.check(RAW_TABLES[name].source_table)
     if run != previous:
         _runs(warehouse).write(run.number, {"target": warehouse.target})
+    stamp = {"run": run.number, "attempt": progress.attempts + 1}
     log.info("Run %(run)d, attempt %(attempt)d", stamp)
 
-    finished = [name for name, attempt in stored.items() if attempt]
-    for name in finished:
-        warehouse.register(name)
     load_raw_tables(source, warehouse, to_load, stamp)
-    build = refresh_warehouse(warehouse, stamp, already_built=finished)
+    build = refresh_warehouse(warehouse, stamp, already_built=progress.built)
     if build.complete:
-        export_marts(warehouse, layer, [name for name, attempt in exported.items() if not attempt], stamp)
+        export_marts(warehouse, layer, [name for name in EXPORTED_MARTS if name not in progress.exported], stamp)
     return build
 
 
@@ -82,5 +88,21 @@ def describe_sync(warehouse: Warehouse, layer: ReportingLayer, build: Build) ->
     return outcome_table(warehouse.spark, ["layer", "table_name", "status"], entries)
 
 
+def _progress(run: Run, warehouse: Warehouse, layer: ReportingLayer) -> _Progress:
+    def published(names: Iterable[str], table: Callable[[str], StoredTable]) -> dict[str, int]:
+        attempts = {name: run.attempt_that_wrote(table(name)) for name in names}
+        return {name: attempt for name, attempt in attempts.items() if attempt}
+
+    loaded, built = published(RAW_TABLES, warehouse.stored), published(MARTS, warehouse.stored)
+    exported = published(EXPORTED_MARTS, layer.mart)
+    attempts = max([0, *loaded.values(), *built.values(), *exported.values()])
+    # Another job may have replaced a table since. It is then redone, and so is all that comes after it.
+    if not loaded.keys() >= RAW_TABLES.keys():
+        built = {}
+    if not built.keys() >= EXPORTED_MARTS.keys():
+        exported = {}
+    return _Progress(attempts, set(loaded), set(built), set(exported))
+
+
 def _runs(warehouse: Warehouse) -> Journal:
     return Journal(Folder(warehouse.spark, f"{warehouse.root}/_runs"))

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from careledger.care.visits import prescribed_visits
 from careledger.functions.days import to_date
 from careledger.functions.dunning import reminder_days, repaired_reminder_days
 from careledger.functions.money import AMOUNT, euros, ticks
 from careledger.functions.values import blank_to_null, zero_to_null
+from careledger.models.visits import prescribed_visits
 
 # Each referring column and the column that it refers to.
 LINKS = {

@@ -138,6 +138,34 @@ def top_receipts_without_invoice(fact: DataFrame) -> DataFrame:
     )
 
 
+def pages(fact: DataFrame, summary: DataFrame, as_of: date, since: date) -> dict[str, dict[str, DataFrame]]:
+    """Each page of the dashboard with its reports, which are named after their functions."""
+    arguments = {
+        "overview": {
+            appointments_month_to_date: (fact, as_of),
+            sum_gross_value_appointments_current_month: (fact, as_of),
+            sum_gross_value_open_appointments_without_invoice: (fact, as_of),
+            number_and_value_of_new_receipts_current_month: (fact, as_of),
+        },
+        "practice": {
+            appointment_gross_value_by_employee_by_month: (fact,),
+            average_appointment_gross_value_by_employee_by_month: (fact, since),
+            appointment_type_share_per_month: (fact,),
+        },
+        "therapies": {
+            appointments_per_month_per_employee: (fact,),
+            appointments_full_month: (fact, as_of),
+            number_of_appointments_per_week_this_year: (fact, as_of),
+        },
+        "employees": {average_days_between_appointments_per_employee: (summary,)},
+        "billing": {top_receipts_without_invoice: (fact,)},
+    }
+    return {
+        page: {report.__name__: report(*inputs) for report, inputs in reports.items()}
+        for page, reports in arguments.items()
+    }
+
+
 def _headline(
     fact: DataFrame, as_of: date, lag: int, aggregate: Callable[[Column], Column], measure: str
 ) -> DataFrame:

@@ -1,18 +1,10 @@
-"""The Spark session, its shared work folder and helpers for running jobs on it."""
+"""The Spark session, its settings, and running several jobs on it at once."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from careledger.sources.files import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # On tables with 20 to 100 columns, Spark generates methods that have too many parameters or too many
 # bytes for the JVM to optimise. Avoiding them makes loading and staging two to five times faster.
@@ -53,55 +45,6 @@ def tune_for_wide_tables(spark: SparkSession) -> None:
     apply_defaults(spark, WIDE_TABLE_SETTINGS)
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder that all executors can reach and that lasts until the application ends."""
-    folder = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.create_until_exit()
-    return folder.path
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="careledger-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared work folder and return them as read from there.
-
-    Unlike a cache this survives lost executors, ends the lineage and tells Spark the true size.
-    """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def briefly_materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the files go when the block ends, as a job that never ends needs."""
-    root = Folder(spark, _shared_root(spark))
-    name = root.new_name()
-    try:
-        rows.write.parquet(f"{root.path}/{name}")
-        yield spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
-    finally:
-        root.discard(name)
-
-
-def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Materialise `rows` and count, in the same pass, those that meet each SQL condition."""
-    observation = Observation()
-    counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items()]
-    stored = materialize(rows.observe(observation, *counts))
-    return stored, observation.get
-
-
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together, so that a small one leaves no executor idle.
 

@@ -1 +1 @@
-"""Reading the practice database or its Parquet copy, and storing tables in the warehouse."""
+"""Reading the practice database, live or from a Parquet copy, under declared schemas."""

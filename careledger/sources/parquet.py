@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.operators.conform import conform_schema
 from careledger.session import tune_for_wide_tables
 from careledger.sources.base import SourceUnavailableError, declared_schema
-from careledger.sources.files import Folder
 from careledger.sources.schemas import SCHEMAS, SNAPSHOT_SCHEMAS
+from careledger.storage.files import Folder
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careledger.session import tune_for_wide_tables
-from careledger.sources.files import Folder, Journal
+from careledger.storage.files import Folder, Journal
 
 # Tables that grow by appending are rewritten as one folder after this many appends: a day of hourly batches.
 COMPACT_AFTER = 24

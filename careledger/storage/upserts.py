@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators.skew import salted_join
-from careledger.sources.tables import COMPACT_AFTER, StoredTable
+from careledger.storage.tables import COMPACT_AFTER, StoredTable
 
 REVISION = "revision"
 DELETED = "deleted"

@@ -7,10 +7,10 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.checkpoints import work_folder
 from careledger.functions import sql
-from careledger.session import work_folder
-from careledger.sources.files import Folder
-from careledger.sources.tables import StoredTable
+from careledger.storage.files import Folder
+from careledger.storage.tables import StoredTable
 
 PRODUCTION = "prod"
 

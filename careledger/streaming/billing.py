@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.changes.log import INSERT, is_deletion
+from careledger.checkpoints import briefly_materialized
 from careledger.functions.dunning import reminder_level
 from careledger.functions.money import amount
 from careledger.operators.skew import salted_join
-from careledger.session import briefly_materialized
-from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import MergingFeedJob
 from careledger.streaming.sinks import BatchTable
 

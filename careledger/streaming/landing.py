@@ -11,7 +11,7 @@ from careledger.functions.money import amount
 from careledger.functions.values import blank_to_null, flag
 from careledger.models.raw import protect_notes
 from careledger.quality.rules import ERROR, PASS
-from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import STATE_ON_DISK, FeedJob, MergingFeedJob
 
 LATE_AFTER = timedelta(hours=24)

@@ -6,7 +6,7 @@ destination, it reads only the files that were added in between.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.session import work_folder
+from careledger.checkpoints import work_folder
 from careledger.sources.parquet import read_table, read_tables
 from careledger.streaming.billing import BillingMatch, DunningAlerts
 from careledger.streaming.feeds import read_feed

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.changes.log import INSERT, is_deletion, latest_changes
+from careledger.checkpoints import briefly_materialized
 from careledger.functions.days import month_of, plausible_day
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, payer
 from careledger.operators.skew import salted_join
-from careledger.session import briefly_materialized, side_by_side
-from careledger.sources.upserts import DELETED, REVISION, UpsertTable
+from careledger.session import side_by_side
+from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import STATE_ON_DISK, MergingFeedJob
 from careledger.streaming.sinks import BatchTable, RunningTotals
 

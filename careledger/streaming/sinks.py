@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.sources.tables import COMPACT_AFTER, StoredTable
+from careledger.storage.tables import COMPACT_AFTER, StoredTable
 
 
 class BatchTable:

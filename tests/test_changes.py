@@ -2,13 +2,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from careledger.catalog import plain_sql
 from careledger.changes import edits, queries
 from careledger.changes.appointments import LiveAppointments
 from careledger.changes.diff import compare_snapshots
 from careledger.changes.history import invoice_history
 from careledger.changes.log import apply_changes, arrival_batches
 from careledger.changes.treatment_fact import IncrementalTreatmentFact, LoggedTable
+from careledger.registry import plain_sql
 from careledger.sources.parquet import read_tables
 from tests import practice
 from tests.oracle import assert_matches_sql

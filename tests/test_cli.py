@@ -1,4 +1,4 @@
-from careledger import catalog, cli
+from careledger import cli, registry
 from tests import practice
 from tests.tables import deliver, rows_of, write_tables
 
@@ -48,4 +48,4 @@ def test_two_extracts_are_compared(spark, tmp_path):
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())
+    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(registry.queries())

@@ -1,12 +1,13 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from careledger import session
-from careledger.sources.files import Folder, Journal
-from careledger.sources.tables import StoredTable
-from careledger.sources.upserts import UpsertTable
+from careledger import checkpoints
+from careledger.storage.files import Folder, Journal
+from careledger.storage.tables import StoredTable
+from careledger.storage.upserts import UpsertTable
 from tests.tables import rows_of
 
 
@@ -90,13 +91,19 @@ def test_upserts_ignore_late_and_repeated_changes(spark, tmp_path, compact_after
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
-    files = session.materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(session.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    files = checkpoints.materialize(spark.range(3)).inputFiles()
+    shared = spark.conf.get(checkpoints.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
 def test_briefly_materialized_rows_are_removed(spark):
-    with session.briefly_materialized(spark, spark.range(3)) as rows:
+    with checkpoints.briefly_materialized(spark, spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
         assert ids(rows) == [0, 1, 2]
     assert not folder.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=checkpoints.CHECKPOINT_SETTING):
+        checkpoints.work_folder(cluster, "rows")

@@ -5,8 +5,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from careledger import catalog
-from careledger.sources.files import Journal
+from careledger import registry
+from careledger.storage.files import Journal
 from careledger.streaming import queries
 from careledger.streaming.feeds import read_feed
 from careledger.streaming.landing import AppointmentLanding
@@ -40,10 +40,10 @@ class Feeds:
             deliver(self._source, name, rows[part::3])
 
     def catch_up(self):
-        return catalog.queries()[self._job](self._spark, self._source, self._state)
+        return registry.queries()[self._job](self._spark, self._source, self._state)
 
     def assert_current(self):
-        assert_matches_sql(self.catch_up(), catalog.plain_sql()[self._job], self._source)
+        assert_matches_sql(self.catch_up(), registry.plain_sql()[self._job], self._source)
 
 
 @pytest.mark.parametrize(

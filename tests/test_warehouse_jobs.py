@@ -15,8 +15,8 @@ from careledger.operators.conform import MissingColumnsError
 from careledger.plans import build, extract, reporting, sync
 from careledger.sources.base import SourceUnavailableError
 from careledger.sources.parquet import ParquetSource
-from careledger.sources.tables import StoredTable
-from careledger.sources.warehouse import Warehouse
+from careledger.storage.tables import StoredTable
+from careledger.storage.warehouse import Warehouse
 from tests import oracle, practice
 from tests.tables import arrow_table, deliver, frame, rows_of, stored_text, write_tables
 
@@ -123,6 +123,15 @@ def test_a_stopped_sync_is_resumed_without_redoing_work(spark, source, warehouse
     assert files_in(output) == finished
 
 
+def test_resuming_after_a_separate_load_rebuilds_what_depends_on_it(folder, source, warehouse, layer):
+    sync.sync_and_build(source, warehouse, layer)
+    deliver(folder, "termin", [{"nr": 100, "rez_nr": 1}])
+    extract.load_raw_table(source, warehouse, "raw_appointments")
+
+    sync.sync_and_build(source, warehouse, layer, resume=True)
+    assert warehouse.scan_table(FACT).count() == layer.mart(FACT).read().count() == 12
+
+
 def test_another_target_shares_the_raw_layer_but_not_the_models(spark, source, warehouse):
     extract.load_raw_tables(source, warehouse)
     developer = Warehouse(spark, warehouse.root, "dev", name="tested")
