@@ -64,11 +64,13 @@ def visit_lag_quantiles(receipts: DataFrame, appointments: DataFrame) -> DataFra
     Lags are whole days, so their histogram is as small as a quantile sketch and gives exact answers.
     """
     group = ["receipt_year", "payer"]
-    issued = receipts.where(is_plausible("datum")).select(
-        F.col("nr").alias("receipt_id"), "datum", year_of("datum").alias("receipt_year"), payer("art").alias("payer")
+    issued = (
+        receipts.where(is_plausible("datum"))
+        .groupBy(F.col("nr").alias("receipt_id"), "datum", payer("art").alias("payer"))
+        .agg(F.count("*").alias("copies"), year_of("datum").alias("receipt_year"))
     )
-    pairs = salted_join(visits(appointments).select("receipt_id", "day"), issued, "receipt_id", right_repeats=True)
-    lags = pairs.groupBy(*group, (F.col("day") - F.col("datum")).alias("lag")).count()
+    pairs = salted_join(visits(appointments).select("receipt_id", "day"), issued, "receipt_id")
+    lags = pairs.groupBy(*group, (F.col("day") - F.col("datum")).alias("lag")).agg(F.sum("copies").alias("count"))
     percents = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
     return histogram_quantiles(lags, group, "lag", "count", percents, F.sum("count").alias("visits"))
 

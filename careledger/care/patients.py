@@ -86,7 +86,7 @@ def approx_distinct_patients(receipts: DataFrame, appointments: DataFrame) -> Da
     known = receipts.where(F.col("pat_adr_nr") != 0)
     patients = known.select(F.col("nr").alias("receipt_id"), "pat_adr_nr", payer("art").alias("payer"))
     monthly = (
-        salted_join(patients, _treated_months(visits(appointments)), "receipt_id")
+        salted_join(patients.distinct(), _treated_months(visits(appointments)), "receipt_id", key_rows=patients)
         .groupBy("month", "payer")
         .agg(F.theta_sketch_agg("pat_adr_nr", SKETCH_BITS).alias("sketch"))
     )

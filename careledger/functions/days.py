@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from careledger.functions.values import ColumnOrName, column
 
+# A first day and the day after the last.
+type Period = tuple[date, date]
+
 EPOCH = date(1801, 1, 1)
 
 # 1992-08-27. Smaller numbers are placeholders, not days on which anything happened.

@@ -34,9 +34,9 @@ def euros(total_ticks: ColumnOrName) -> Column:
     return (column(total_ticks).cast("decimal(20,0)") * F.expr("0.0001BD")).cast(TOTAL)
 
 
-def total(amounts: ColumnOrName) -> Column:
-    """The sum of decimal amounts, added up as ticks. Nulls are skipped, and the sum of nothing is null."""
-    return euros(F.sum((column(amounts) * TICKS_PER_EURO).cast("bigint")))
+def total(amounts: ColumnOrName, weight: Column | int = 1) -> Column:
+    """The sum of decimal amounts, each `weight` times. Nulls are skipped, and the sum of nothing is null."""
+    return euros(F.sum((column(amounts) * TICKS_PER_EURO).cast("bigint") * weight))
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int) -> Column:

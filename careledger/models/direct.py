@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from careledger.functions.days import FIRST_PLAUSIBLE_DAY, Period, day_number
 from careledger.models import marts
 from careledger.models.raw import RAW_TABLES
 from careledger.models.staging import STAGING_MODELS, stg_appointments, stg_receipts
@@ -23,18 +25,22 @@ def receipt_side(spark: SparkSession, folder: str) -> DataFrame:
     return marts.receipt_side(stg_receipts(read_table(spark, folder, "rezept")))
 
 
-def appointment_side(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """The appointments with their columns of the treatment fact. `where` is on the source's own columns."""
+def appointment_side(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
+    """The appointments with their columns of the treatment fact: all, or those dated within `period`."""
     appointments = read_table(spark, folder, "termin")
-    return marts.appointment_side(stg_appointments(appointments if where is None else appointments.where(where)))
+    if period:
+        # Unlike a condition on decoded dates, one on the stored day numbers reaches the Parquet scan.
+        start, end = map(day_number, period)
+        appointments = appointments.where(f"datum >= {max(start, FIRST_PLAUSIBLE_DAY)} AND datum < {end}")
+    return marts.appointment_side(stg_appointments(appointments))
 
 
-def appointment_pairs(
-    spark: SparkSession, folder: str, receipt_columns: Sequence[str] = (), where: Column | None = None
+def held_treatments(
+    spark: SparkSession, folder: str, receipt_columns: Sequence[str] = (), period: Period | None = None
 ) -> DataFrame:
-    """The treatment fact's rows that have an appointment, with the named columns of their prescription.
+    """The treatment fact's rows for appointments that were held, with some columns of their prescription.
 
-    They are named here because their size decides whether the join needs a shuffle at all.
+    A repeated prescription does not multiply its appointments here. It gives them a weight, `copies`.
     """
-    receipts = receipt_side(spark, folder).select("receipt_id", *receipt_columns)
-    return salted_join(receipts, appointment_side(spark, folder, where), "receipt_id", right_repeats=True)
+    receipts = receipt_side(spark, folder).groupBy("receipt_id", *receipt_columns).agg(F.count("*").alias(marts.COPIES))
+    return salted_join(marts.held(appointment_side(spark, folder, period)), receipts, "receipt_id")

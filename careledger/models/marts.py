@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions import sql
 from careledger.functions.money import rounded_ratio
+from careledger.functions.values import ColumnOrName
 from careledger.operators.skew import salted_join
 
 DAYS = "decimal(12,4)"
@@ -38,6 +39,9 @@ TREATMENT_ORDER = ("receipt_id", "appointment_date")
 # The columns of a prescription that the summary groups by, besides its id.
 SUMMARY_COUNTS = ("number_of_treatments", "number_of_appointments")
 
+# The weight of a row in a fact whose repeated prescriptions are counted instead of multiplied out.
+COPIES = "copies"
+
 
 def receipt_side(receipts: DataFrame) -> DataFrame:
     """What staged prescriptions bring to the treatment fact."""
@@ -103,6 +107,16 @@ def held(treatment_fact: DataFrame) -> DataFrame:
     return treatment_fact.where(~F.col("is_cancelled"))
 
 
+def copies(treatment_fact: DataFrame) -> Column:
+    """How many rows of the fact each row stands for: 1, unless equal rows were merged and counted."""
+    return F.col(COPIES) if COPIES in treatment_fact.columns else F.lit(1)
+
+
+def counted(values: ColumnOrName, weight: Column) -> Column:
+    """The number of non-null values, each `weight` times."""
+    return F.zeroifnull(F.sum(F.when(F.isnotnull(values), weight)))
+
+
 def dim_receipts(treatment_fact: DataFrame) -> DataFrame:
     """The course of treatment per prescription and treating employee.
 
@@ -110,7 +124,7 @@ def dim_receipts(treatment_fact: DataFrame) -> DataFrame:
     visits, not by the gaps between them.
     """
     span = F.datediff(F.max("appointment_date"), F.min("appointment_date"))
-    visits = F.count("appointment_date")
+    visits = counted("appointment_date", copies(treatment_fact))
     return (
         held(treatment_fact)
         .where(F.col("appointment_employee_short").isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.checkpoints import work_folder
 from careledger.models import marts
-from careledger.models.direct import appointment_pairs, staged
+from careledger.models.direct import held_treatments, staged
 from careledger.storage.tables import StoredTable
 
 
@@ -47,7 +47,7 @@ def fct_accounting_documents(spark: SparkSession, folder: str, destination: str
 
 def dim_receipts(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Store visits, first and last date per prescription and employee, and return the stored table."""
-    return _stored(marts.dim_receipts(appointment_pairs(spark, folder, marts.SUMMARY_COUNTS)), destination)
+    return _stored(marts.dim_receipts(held_treatments(spark, folder, marts.SUMMARY_COUNTS)), destination)
 
 
 def _stored(rows: DataFrame, destination: str | None) -> DataFrame:

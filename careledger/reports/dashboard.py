@@ -11,27 +11,38 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.days import month_start
+from careledger.functions.days import Period, month_start
 from careledger.functions.money import growth, rounded_ratio, total
 from careledger.functions.values import payer
-from careledger.models.marts import DAYS, held
+from careledger.models.marts import DAYS, copies, counted, held
 
 REPORTING_LAG = 2
 NEW_RECEIPT_MONTHS = 3
 
 EMPLOYEE = "appointment_employee_short"
+VALUE = "appointment_gross_value"
 
 
-def compared_months(as_of: date, lag: int = REPORTING_LAG) -> tuple[date, date]:
-    """The first day of the comparison month and the day after the reported month."""
+def compared_months(as_of: date, lag: int = REPORTING_LAG) -> Period:
+    """The comparison month and the reported month."""
     return month_start(as_of, -lag - 1), month_start(as_of, -lag + 1)
 
 
-def calendar_year(as_of: date) -> tuple[date, date]:
-    """The first day of that year and of the next."""
+def calendar_year(as_of: date) -> Period:
+    """The year that a day lies in."""
     return date(as_of.year, 1, 1), date(as_of.year + 1, 1, 1)
 
 
+def treatments(fact: DataFrame) -> Column:
+    """The aggregate that counts appointments. One without an id is not counted."""
+    return counted("appointment_id", copies(fact))
+
+
+def revenue(fact: DataFrame) -> Column:
+    """The aggregate that adds up the value of appointments."""
+    return total(VALUE, copies(fact))
+
+
 def unbilled(fact: DataFrame) -> DataFrame:
     """The rows of prescriptions that have no invoice yet."""
     return fact.where(F.isnull("invoice_number"))
@@ -39,7 +50,7 @@ def unbilled(fact: DataFrame) -> DataFrame:
 
 def appointments_month_to_date(fact: DataFrame, as_of: date, lag: int = REPORTING_LAG) -> DataFrame:
     """One row: treatments in the reported month up to `as_of`'s day of month, and their growth."""
-    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, F.count, "appointment_id")
+    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, counted, "appointment_id")
 
 
 def sum_gross_value_appointments_current_month(fact: DataFrame, as_of: date, lag: int = REPORTING_LAG) -> DataFrame:
@@ -47,18 +58,18 @@ def sum_gross_value_appointments_current_month(fact: DataFrame, as_of: date, lag
 
     All headline tiles share their column names, so the value is in a column called a number.
     """
-    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, total, "appointment_gross_value")
+    return _headline(_up_to_day_of_month(fact, as_of), as_of, lag, total, VALUE)
 
 
 def appointments_full_month(fact: DataFrame, as_of: date, lag: int = REPORTING_LAG) -> DataFrame:
     """One row: treatments in the whole reported month, and their growth."""
-    return _headline(fact, as_of, lag, F.count, "appointment_id")
+    return _headline(fact, as_of, lag, counted, "appointment_id")
 
 
 def sum_gross_value_open_appointments_without_invoice(fact: DataFrame, as_of: date) -> DataFrame:
     """One row: the value of this year's appointments on unbilled prescriptions, even cancelled ones."""
     this_year = _dated_within(unbilled(fact), *calendar_year(as_of))
-    return this_year.agg(total("appointment_gross_value").alias("open_gross_value"))
+    return this_year.agg(revenue(fact).alias("open_gross_value"))
 
 
 def number_and_value_of_new_receipts_current_month(
@@ -68,20 +79,19 @@ def number_and_value_of_new_receipts_current_month(
     recent = held(fact).where(F.col("receipt_date") >= month_start(as_of, -months))
     return recent.agg(
         F.count_distinct("receipt_id").alias("number_of_new_receipts"),
-        total("appointment_gross_value").alias("gross_value_of_new_receipts"),
+        revenue(fact).alias("gross_value_of_new_receipts"),
     )
 
 
 def appointment_gross_value_by_employee_by_month(fact: DataFrame) -> DataFrame:
     """Revenue per month and treating employee. Undated and unassigned treatments form groups too."""
-    revenue = total("appointment_gross_value").alias("appointment_gross_value")
-    return held(fact).groupBy(_month(), EMPLOYEE).agg(revenue)
+    return held(fact).groupBy(_month(), EMPLOYEE).agg(revenue(fact).alias(VALUE))
 
 
 def average_appointment_gross_value_by_employee_by_month(fact: DataFrame, since: date) -> DataFrame:
     """Each employee's mean treatment value over all months from `since`, highest first."""
     name = "average_appointment_gross_value"
-    mean = F.try_divide(total("appointment_gross_value").cast("double"), F.count("appointment_gross_value"))
+    mean = F.try_divide(revenue(fact).cast("double"), counted(VALUE, copies(fact)))
     recent = held(fact).where(F.col("appointment_date") >= since)
     return recent.groupBy(EMPLOYEE).agg(mean.alias(name)).orderBy(F.desc_nulls_last(name), EMPLOYEE)
 
@@ -89,12 +99,12 @@ def average_appointment_gross_value_by_employee_by_month(fact: DataFrame, since:
 def appointment_type_share_per_month(fact: DataFrame) -> DataFrame:
     """Treatments per month and payer type."""
     groups = held(fact).groupBy(_month(), payer("receipt_type").alias("receipt_type"))
-    return groups.agg(F.count("appointment_id").alias("appointments"))
+    return groups.agg(treatments(fact).alias("appointments"))
 
 
 def appointments_per_month_per_employee(fact: DataFrame) -> DataFrame:
     """Treatments per month and treating employee."""
-    return held(fact).groupBy(_month(), EMPLOYEE).agg(F.count("appointment_id").alias("number_of_appointments"))
+    return held(fact).groupBy(_month(), EMPLOYEE).agg(treatments(fact).alias("number_of_appointments"))
 
 
 def number_of_appointments_per_week_this_year(fact: DataFrame, as_of: date) -> DataFrame:
@@ -106,7 +116,7 @@ def number_of_appointments_per_week_this_year(fact: DataFrame, as_of: date) -> D
         held(fact)
         .where(F.col("appointment_date") >= date(as_of.year, 1, 1))
         .groupBy(EMPLOYEE, F.weekofyear("appointment_date").alias("iso_week"))
-        .agg(F.count("appointment_id").alias("number_of_appointments_per_week"))
+        .agg(treatments(fact).alias("number_of_appointments_per_week"))
     )
 
 
@@ -167,11 +177,11 @@ def pages(fact: DataFrame, summary: DataFrame, as_of: date, since: date) -> dict
 
 
 def _headline(
-    fact: DataFrame, as_of: date, lag: int, aggregate: Callable[[Column], Column], measure: str
+    fact: DataFrame, as_of: date, lag: int, aggregate: Callable[[Column, Column], Column], measure: str
 ) -> DataFrame:
     reported = F.col("appointment_date") >= month_start(as_of, -lag)
-    current = aggregate(F.when(reported, F.col(measure)))
-    previous = aggregate(F.when(~reported, F.col(measure)))
+    current = aggregate(F.when(reported, F.col(measure)), copies(fact))
+    previous = aggregate(F.when(~reported, F.col(measure)), copies(fact))
     return _dated_within(held(fact), *compared_months(as_of, lag)).agg(
         current.alias("number_of_appointments_current_month"),
         growth(current, previous).alias("compared_to_previous_month"),

@@ -5,15 +5,15 @@ fact that it needs.
 """
 
 from datetime import date
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.defaults import AVERAGE_VALUE_SINCE, HISTORY_START, REPORTING_DATE
-from careledger.functions.days import day_number
 from careledger.functions.money import total
 from careledger.models import marts
-from careledger.models.direct import appointment_pairs, appointment_side, receipt_side
+from careledger.models.direct import appointment_side, held_treatments, receipt_side
 from careledger.operators import summaries
 from careledger.operators.skew import salted_join
 from careledger.reports import dashboard, trends
@@ -21,7 +21,7 @@ from careledger.reports import dashboard, trends
 
 def appointments_month_to_date(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Treatments so far in the reported month, with growth over the same days a month earlier."""
-    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
     return dashboard.appointments_month_to_date(fact, as_of)
 
 
@@ -29,13 +29,13 @@ def sum_gross_value_appointments_current_month(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Treatment value so far in the reported month, with growth over the same days a month earlier."""
-    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
     return dashboard.sum_gross_value_appointments_current_month(fact, as_of)
 
 
 def appointments_full_month(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Treatments in the whole reported month, with growth over the month before."""
-    fact = appointment_pairs(spark, folder, where=_dated(*dashboard.compared_months(as_of)))
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
     return dashboard.appointments_full_month(fact, as_of)
 
 
@@ -43,7 +43,8 @@ def sum_gross_value_open_appointments_without_invoice(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The value of this year's appointments that are not billed yet."""
-    fact = appointment_pairs(spark, folder, ["invoice_number"], _dated(*dashboard.calendar_year(as_of)))
+    this_year = appointment_side(spark, folder, dashboard.calendar_year(as_of))
+    fact = _with_merged_appointments(receipt_side(spark, folder).select("receipt_id", "invoice_number"), this_year)
     return dashboard.sum_gross_value_open_appointments_without_invoice(fact, as_of)
 
 
@@ -51,28 +52,27 @@ def number_and_value_of_new_receipts_current_month(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """How many recently issued prescriptions are in treatment, and what their treatments are worth."""
-    value = "appointment_gross_value"
-    values = appointment_side(spark, folder).groupBy("receipt_id", "is_cancelled").agg(total(value).alias(value))
-    fact = salted_join(receipt_side(spark, folder).select("receipt_id", "receipt_date"), values, "receipt_id")
+    treatments = marts.held(appointment_side(spark, folder))
+    fact = _with_merged_appointments(receipt_side(spark, folder).select("receipt_id", "receipt_date"), treatments)
     return dashboard.number_and_value_of_new_receipts_current_month(fact, as_of)
 
 
 def appointment_gross_value_by_employee_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month and treating employee."""
-    return dashboard.appointment_gross_value_by_employee_by_month(appointment_pairs(spark, folder))
+    return dashboard.appointment_gross_value_by_employee_by_month(held_treatments(spark, folder))
 
 
 def average_appointment_gross_value_by_employee_by_month(
     spark: SparkSession, folder: str, since: date = AVERAGE_VALUE_SINCE
 ) -> DataFrame:
     """Each employee's mean treatment value from `since` on, highest first."""
-    fact = appointment_pairs(spark, folder, where=_dated(since))
+    fact = held_treatments(spark, folder, period=(since, date.max))
     return dashboard.average_appointment_gross_value_by_employee_by_month(fact, since)
 
 
 def appointment_type_share_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments per month and payer type."""
-    return dashboard.appointment_type_share_per_month(appointment_pairs(spark, folder, ["receipt_type"]))
+    return dashboard.appointment_type_share_per_month(held_treatments(spark, folder, ["receipt_type"]))
 
 
 def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,28 +83,27 @@ def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def appointments_per_month_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments per month and treating employee."""
-    return dashboard.appointments_per_month_per_employee(appointment_pairs(spark, folder))
+    return dashboard.appointments_per_month_per_employee(held_treatments(spark, folder))
 
 
 def number_of_appointments_per_week_this_year(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Treatments per employee and ISO week since the start of the year."""
-    fact = appointment_pairs(spark, folder, where=_dated(date(as_of.year, 1, 1)))
+    fact = held_treatments(spark, folder, period=(date(as_of.year, 1, 1), date.max))
     return dashboard.number_of_appointments_per_week_this_year(fact, as_of)
 
 
 def average_days_between_appointments_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     """How many days lie between the visits of a prescription, per employee, longest first."""
-    summary = marts.dim_receipts(appointment_pairs(spark, folder, marts.SUMMARY_COUNTS))
+    summary = marts.dim_receipts(held_treatments(spark, folder, marts.SUMMARY_COUNTS))
     return dashboard.average_days_between_appointments_per_employee(summary)
 
 
 def top_receipts_without_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """All unbilled prescriptions that have a responsible employee, the most complete first."""
-    last_date = F.max("appointment_date").alias("appointment_date")
-    latest = appointment_side(spark, folder).groupBy("receipt_id").agg(last_date)
-    fact = salted_join(dashboard.unbilled(receipt_side(spark, folder)), latest, "receipt_id", "left")
+    backlog = dashboard.unbilled(receipt_side(spark, folder))
+    fact = _with_merged_appointments(backlog, appointment_side(spark, folder), "left")
     return dashboard.top_receipts_without_invoice(fact)
 
 
@@ -117,9 +116,21 @@ def kpi_backfill(
     spark: SparkSession, folder: str, first: date = HISTORY_START, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The headline count and value with their growth, for every reporting date up to `as_of`."""
-    return trends.kpi_backfill(appointment_pairs(spark, folder), first, as_of)
+    fact = held_treatments(spark, folder, period=trends.backfilled_months(first, as_of))
+    return trends.kpi_backfill(fact, first, as_of)
 
 
-def _dated(start: date, end: date = date.max) -> Column:
-    """A report's date range on the stored day numbers. Unlike one on decoded dates, it reaches the scan."""
-    return F.expr(f"datum >= {day_number(start)} AND datum < {day_number(end)}")
+def _with_merged_appointments(
+    receipts: DataFrame, appointments: DataFrame, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A fact with each prescription's appointments merged into one, of their total value and last date.
+
+    That is enough for a report that only adds up values or finds last dates, provided that it would keep
+    all of `appointments`. It shuffles one row per prescription, and none is hot.
+    """
+    merged = appointments.groupBy("receipt_id").agg(
+        F.bool_and("is_cancelled").alias("is_cancelled"),
+        F.max("appointment_date").alias("appointment_date"),
+        total("appointment_gross_value").alias("appointment_gross_value"),
+    )
+    return salted_join(receipts, merged, "receipt_id", how)

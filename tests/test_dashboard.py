@@ -5,6 +5,9 @@ from datetime import date
 
 import pytest
 
+from careledger import registry
+from careledger.defaults import AVERAGE_VALUE_SINCE, REPORTING_DATE
+from careledger.models import direct, marts
 from careledger.models import queries as models
 from careledger.reports import dashboard, queries, trends
 from tests import oracle, practice
@@ -70,7 +73,7 @@ def test_headline_without_lag_reports_the_running_month(fact):
 
 def test_backfill_agrees_with_the_headlines(fact):
     backfill = trends.kpi_backfill(fact, date(2024, 6, 3), AS_OF)
-    assert sorted(listed(backfill))[:: 12] == [(date(2024, 6, 3), 0, None, None, None), (AS_OF, 3, 2.0, 120, 3.0)]
+    assert sorted(listed(backfill))[::12] == [(date(2024, 6, 3), 0, None, None, None), (AS_OF, 3, 2.0, 120, 3.0)]
 
 
 def test_monthly_reports(fact):
@@ -110,3 +113,16 @@ def test_a_report_reads_only_its_columns_and_dates(spark, folder, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<nr:bigint,rez_nr:bigint,datum:int,ausgefallen:int>" in plan
     assert all(pushed in plan for pushed in ("EqualTo(ausgefallen,0)", "GreaterThanOrEqual(datum,", "LessThan(datum,"))
+
+
+def test_a_repeated_prescription_weighs_its_appointments_instead_of_copying_them(spark, tmp_path):
+    folder = write_tables(tmp_path, rezept=practice.RECEIPTS[:1] * 50, termin=practice.APPOINTMENTS[:1] * 40)
+    assert direct.held_treatments(spark, folder).count() == 40
+    assert listed(queries.appointments_per_month_per_employee(spark, folder)) == [(MARCH, "AA", 2000)]
+
+
+def test_reports_over_the_stored_fact_equal_their_sql(spark, messy):
+    fact = models.fct_receipts_to_appointments(spark, messy)
+    for reports in dashboard.pages(fact, marts.dim_receipts(fact), REPORTING_DATE, AVERAGE_VALUE_SINCE).values():
+        for name, rows in reports.items():
+            oracle.assert_matches_sql(rows, registry.plain_sql()[name], messy)
