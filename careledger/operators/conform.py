@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from careledger.functions import sql
 
@@ -48,30 +48,43 @@ def flag_bad_numbers(text_rows: DataFrame, schema: StructType) -> DataFrame:
     the declared type nor a way to say "missing". It is '' for a good row.
     """
     require_columns(text_rows, schema.names)
-    names = [
-        F.when(~F.trim(field.name).isin(*MISSING_NUMBER_TEXTS) & _number(field).isNull(), field.name)
-        for field in sorted(_numeric_fields(schema), key=lambda field: field.name)
-    ]
-    return text_rows.select(*schema.names, F.concat_ws(",", *names).alias(BAD_COLUMNS))
+    missing = ", ".join(map(sql.literal, MISSING_NUMBER_TEXTS))
+
+    # One test per type instead of one per column keeps the generated code short enough to be compiled.
+    def bad_names(kind: DataType, names: list[str]) -> Column:
+        texts = ", ".join(f"{sql.literal(name)}, trim({sql.identifier(name)})" for name in names)
+        is_bad = f"text NOT IN ({missing}) AND {_number('text', kind)} IS NULL"
+        return F.expr(f"map_keys(map_filter(map({texts}), (name, text) -> {is_bad}))")
+
+    bad = F.concat(F.array(), *[bad_names(kind, names) for kind, names in _numeric_columns(schema).items()])
+    return text_rows.select(*schema.names, F.concat_ws(",", F.sort_array(bad)).alias(BAD_COLUMNS))
 
 
 def parse_numbers(text_rows: DataFrame, schema: StructType) -> DataFrame:
     """Turn the text in numeric columns into numbers. Missing and invalid ones become null."""
-    return text_rows.withColumns({field.name: _number(field) for field in _numeric_fields(schema)})
+    return text_rows.withColumns(
+        {
+            name: F.expr(_number(f"trim({sql.identifier(name)})", kind))
+            for kind, names in _numeric_columns(schema).items()
+            for name in names
+        }
+    )
 
 
-def _numeric_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, NumericType)]
+def _numeric_columns(schema: StructType) -> dict[DataType, list[str]]:
+    by_type: dict[DataType, list[str]] = {}
+    for field in schema:
+        if isinstance(field.dataType, NumericType):
+            by_type.setdefault(field.dataType, []).append(field.name)
+    return by_type
 
 
-def _number(field: StructField) -> Column:
+def _number(text: str, kind: DataType) -> str:
     """Stricter than a cast, which would also accept '1e3', '+1' or a tab before the digits."""
-    text = f"trim({sql.identifier(field.name)})"
-    kind = field.dataType.simpleString()
-    if isinstance(field.dataType, IntegralType):
-        pattern, number = INTEGER_PATTERN, f"try_cast(substring_index({text}, '.', 1) AS {kind})"
+    if isinstance(kind, IntegralType):
+        pattern, number = INTEGER_PATTERN, f"try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})"
     else:
         # A number with too many digits becomes infinite instead of failing the cast.
         pattern = DOUBLE_PATTERN
-        number = f"nullif(nullif(try_cast({text} AS {kind}), double('inf')), double('-inf'))"
-    return F.expr(f"IF({text} RLIKE {sql.literal(pattern)}, {number}, NULL)")
+        number = f"nullif(nullif(try_cast({text} AS {kind.simpleString()}), double('inf')), double('-inf'))"
+    return f"IF({text} RLIKE {sql.literal(pattern)}, {number}, NULL)"

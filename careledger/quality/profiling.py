@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from careledger.functions import sql
 from careledger.functions.days import FIRST_PLAUSIBLE_DAY, day_number, to_date
 from careledger.functions.dunning import REMINDER_SLOTS
 
@@ -43,31 +44,44 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _partial_profiles(table: str, rows: DataFrame) -> DataFrame:
-    measures = ", ".join(map(_measures, rows.schema))
+    # Sketches interpret their arguments row by row, so those are computed beforehand in generated code.
+    digests = [expression for position, field in enumerate(rows.schema) for expression in _digest(position, field)]
+    measures = ", ".join(_measures(position, field) for position, field in enumerate(rows.schema))
     partials = (
-        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("_group")
+        rows.selectExpr(f"spark_partition_id() % {MERGE_GROUPS} AS merge_group", *digests)
+        .groupBy("merge_group")
         .agg(F.count("*").alias("row_count"), F.expr(f"array({measures}) AS measures"))
         .select("row_count", F.inline("measures"))
     )
     # Named once more without measures, the columns of an empty table are listed too.
-    names = ", ".join(f"('{name}')" for name in rows.columns)
+    names = ", ".join(f"({sql.literal(name)})" for name in rows.columns)
     listed = rows.sparkSession.sql(f"VALUES {names} AS listed(column_name)")
     return partials.unionByName(listed, allowMissingColumns=True).withColumn("table_name", F.lit(table))
 
 
-def _measures(field: StructField) -> str:
+def _digest(position: int, field: StructField) -> tuple[str, str]:
+    """A value's hash, and its size: the length of a text, 0 for the number 0 and otherwise 1. Null stays null."""
+    value = sql.identifier(field.name)
+    match field.dataType:
+        case StringType():
+            size = f"char_length({value})"
+        case NumericType():
+            size = f"int({value} != 0)"
+        case _:
+            size = f"nvl2({value}, 1, NULL)"
+    return f"nvl2({value}, xxhash64({value}), NULL) AS hash_{position}", f"{size} AS size_{position}"
+
+
+def _measures(position: int, field: StructField) -> str:
     """SQL, because building hundreds of aggregates call by call takes longer than running them."""
-    value = f"`{field.name}`"
-    is_text = isinstance(field.dataType, StringType)
-    placeholder = "''" if is_text else "0" if isinstance(field.dataType, NumericType) else "NULL"
-    longest = f"max(char_length({value}))" if is_text else "CAST(NULL AS INT)"
+    size = f"size_{position}"
+    longest = f"max({size})" if isinstance(field.dataType, StringType) else "int(NULL)"
     return f"""struct(
-        '{field.name}' AS column_name,
-        count({value}) AS filled,
-        count_if({value} = {placeholder}) AS unset,
+        {sql.literal(field.name)} AS column_name,
+        count({size}) AS filled,
+        count_if({size} = 0) AS unset,
         {longest} AS longest,
-        hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}) AS sketch
+        hll_sketch_agg(hash_{position}, {SKETCH_BITS}) AS sketch
     )"""
 
 

@@ -6,21 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# On tables with 20 to 100 columns, Spark generates methods that have too many parameters or too many
-# bytes for the JVM to optimise. Avoiding them makes loading and staging two to five times faster.
-WIDE_TABLE_SETTINGS = {
-    "spark.sql.codegen.splitConsumeFuncByOperator": "false",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 SESSION_SETTINGS = {
-    **WIDE_TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # An amount that does not fit its type must fail the job instead of becoming null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM never compiles a longer method, and wide tables can make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column costs ten calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -32,19 +27,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of `settings` that the session has not chosen itself, and return their names."""
-    unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, settings[setting])
-    return unset
-
-
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Give `WIDE_TABLE_SETTINGS` to a session that `build_session` did not make. They change no result."""
-    apply_defaults(spark, WIDE_TABLE_SETTINGS)
-
-
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together, so that a small one leaves no executor idle.
 

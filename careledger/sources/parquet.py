@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators.conform import conform_schema
-from careledger.session import tune_for_wide_tables
 from careledger.sources.base import SourceUnavailableError, declared_schema
 from careledger.sources.schemas import SCHEMAS, SNAPSHOT_SCHEMAS
 from careledger.storage.files import Folder
@@ -14,7 +13,6 @@ from careledger.storage.files import Folder
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table under its declared schema, without a job to infer or verify it."""
-    tune_for_wide_tables(spark)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 

@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from careledger.session import tune_for_wide_tables
 from careledger.storage.files import Folder, Journal
 
 # Tables that grow by appending are rewritten as one folder after this many appends: a day of hourly batches.
@@ -34,7 +33,6 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tune_for_wide_tables(spark)
         self.spark = spark
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")

@@ -8,7 +8,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from careledger.session import apply_defaults
 from careledger.sources.schemas import SCHEMAS
 
 # Without a watermark, state outgrows the heap. RocksDB keeps it on disk and uploads only each batch's changes.
@@ -83,7 +82,9 @@ class MergingFeedJob(FeedJob):
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings just while a stream starts, which is when it takes its own copy of them."""
-    applied = apply_defaults(spark, settings)
+    applied = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in applied:
+        spark.conf.set(setting, settings[setting])
     try:
         yield
     finally:
