@@ -1,14 +1,23 @@
 import os
+import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from careledger.operators import skew
-from careledger.session import build_session
+from careledger.session import build_session, side_by_side
 from tests.messy import messy_tables
+from tests.oracle import assert_matches_sql
 from tests.tables import write_tables
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+# What the plan of a query on large tables must not contain.
+UNSCALABLE = re.compile("CartesianProduct|Broadcast|EvalPython")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -48,6 +57,27 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch):
     """Take the paths of large tables: nothing is broadcast, and every frequent key counts as hot."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(BROADCAST_LIMIT, "-1")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset(BROADCAST_LIMIT)
+
+
+@pytest.fixture
+def compare_everywhere(spark: SparkSession, samples: Path, messy: str, empty: str, monkeypatch: pytest.MonkeyPatch):
+    """Compare a query with its SQL on the sample, the empty and, as if they were large, the messy tables."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+
+    def compare(query: Callable, sql: str, folder: str) -> None:
+        session = spark.newSession()
+        if folder == messy:
+            session.conf.set(BROADCAST_LIMIT, "-1")
+        result = query(session, folder)
+        assert_matches_sql(result, sql, folder)
+        if folder == messy:
+            assert not UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
+
+    def compare_all(query: Callable, sql: str) -> None:
+        folders = str(samples / "sf0.01"), messy, empty
+        side_by_side(spark, *[partial(compare, query, sql, folder) for folder in folders])
+
+    return compare_all

@@ -32,19 +32,20 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     with connect(folder) as database:
         expected = database.sql(sql).to_arrow_table()
     actual = result.toArrow()
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows} on {folder}"
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         found, wanted = actual[field.name], expected[field.name].cast(field.type)
+        complaint = f"{field.name} differs on {folder}"
         if pa.types.is_floating(field.type):
-            assert found.is_null().equals(wanted.is_null()), field.name
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, err_msg=field.name)
+            assert found.is_null().equals(wanted.is_null()), complaint
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, err_msg=complaint)
         elif not found.equals(wanted):
-            assert found.to_pylist() == wanted.to_pylist(), field.name
+            assert found.to_pylist() == wanted.to_pylist(), complaint
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
