@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.checkpoints import materialize
-from careledger.operators.skew import salted_join
+from careledger.operators.skew import hot_keys, is_hot, salted_join
 
 # Track records are rounded to this many steps per unit of log-odds, so that equal examples abound.
 RECORD_STEPS = 4
@@ -57,18 +57,26 @@ def with_track_record(
     """Add `track_record`: the log-odds of `outcome` for that `key` on earlier days, less the usual odds.
 
     A record starts as `usual_weight` examples at the `usual_rate`, so a short history moves it little.
-    Only rows with a smaller `day` count, and none whose `outcome` is null.
+    Only rows with a smaller `day` count, and none whose `outcome` is null. A null key has no record.
+
+    Ordinary keys take a single shuffle. A hot key is reduced to one row per day before its rows meet.
     """
-    daily = (
-        examples.where(F.isnotnull(key))
-        .groupBy(key, "day")
-        .agg(F.count_if(outcome).alias("yes"), F.count_if(~outcome).alias("no"))
-    )
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
 
     def evidence(count: str, rate: float) -> Column:
         return F.log1p(F.sum(count).over(earlier) / (rate * usual_weight))
 
-    log_odds = evidence("yes", usual_rate) - evidence("no", 1 - usual_rate)
-    records = daily.select(key, "day", (F.rint(log_odds * RECORD_STEPS) / RECORD_STEPS).alias("track_record"))
-    return salted_join(examples, records, [key, "day"], "left").fillna(0.0, ["track_record"])
+    def recorded(counts: DataFrame) -> DataFrame:
+        log_odds = evidence("yes", usual_rate) - evidence("no", 1 - usual_rate)
+        return counts.withColumn("track_record", F.rint(log_odds * RECORD_STEPS) / RECORD_STEPS).drop("yes", "no")
+
+    counted = examples.withColumns({"yes": outcome.cast("int"), "no": (~outcome).cast("int")})
+    hot = hot_keys(examples.where(F.isnotnull(key)), [key])
+    ordinary = F.isnotnull(key) & ~is_hot([key], hot)
+    others = examples.where(~ordinary)
+    if hot:
+        days = counted.where(is_hot([key], hot)).groupBy(key, "day")
+        daily = days.agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        others = salted_join(others, recorded(daily), [key, "day"], "left")
+    records = recorded(counted.where(ordinary)).unionByName(others, allowMissingColumns=True)
+    return records.fillna(0.0, ["track_record"])

@@ -6,8 +6,8 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
-# Paths that this process has named for its own output. Nothing else is ever deleted.
-_own_paths: set[str] = set()
+# By folder, the subfolders that this process has named for its own output. No others are ever deleted.
+_own_names: dict[str, set[str]] = {}
 
 
 class Folder:
@@ -66,15 +66,17 @@ class Folder:
     def new_name(self) -> str:
         """A name for a subfolder that the caller is about to write, and may later `discard`."""
         name = uuid.uuid4().hex
-        _own_paths.add(f"{self.path}/{name}")
+        _own_names.setdefault(self.path, set()).add(name)
         return name
 
+    def own_names(self) -> set[str]:
+        """The subfolders that this process made under a `new_name` and has not discarded."""
+        return set(_own_names.get(self.path, ()))
+
     def discard(self, name: str) -> None:
-        """Delete a subfolder if this process made it under a `new_name`; leave it otherwise."""
-        path = f"{self.path}/{name}"
-        if path in _own_paths:
-            self._files.delete(self._entry(name), True)
-            _own_paths.discard(path)
+        """Delete a subfolder, which must be one of `own_names`."""
+        _own_names[self.path].remove(name)
+        self._files.delete(self._entry(name), True)
 
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")

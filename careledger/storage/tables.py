@@ -82,14 +82,15 @@ class StoredTable:
 
     def obsolete_locations(self) -> list[str]:
         """Folders outside the current version: replaced content and leftovers of failed writes."""
-        return self._locations(self._obsolete_folders())
+        current = self.version().folders
+        return self._locations([name for name in self._data.names() if name not in current])
 
     def vacuum(self) -> None:
         """Delete the obsolete folders that this process wrote.
 
         Those of other processes stay in `obsolete_locations`, for the storage's retention rules.
         """
-        for name in self._obsolete_folders():
+        for name in self._data.own_names().difference(self.version().folders):
             self._data.discard(name)
 
     def _publish(self, rows: DataFrame, after: int, kept: list[str], note: Mapping[str, Any] | None) -> None:
@@ -97,9 +98,5 @@ class StoredTable:
         record = {"folders": [*kept, name], "schema": rows.schema.jsonValue(), "note": dict(note or {})}
         self._versions.write(after + 1, record)
 
-    def _obsolete_folders(self) -> list[str]:
-        current = set(self.version().folders)
-        return [name for name in self._data.names() if name not in current]
-
     def _locations(self, folders: list[str]) -> list[str]:
         return [f"{self._data.path}/{name}" for name in folders]

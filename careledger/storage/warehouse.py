@@ -47,7 +47,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, target: str = PRODUCTION) -> Self:
-        """An empty warehouse in the shared work folder, whose files last as long as the application."""
+        """An empty warehouse in the shared folder, whose files last as long as the application.
+
+        Its namespaces get unique names. Use it with a session's own catalog, as a metastore would keep them.
+        """
         return cls(spark, work_folder(spark, "warehouse"), target, f"careledger_{uuid.uuid4().hex[:12]}")
 
     def namespace(self, table: str) -> str:

@@ -1,5 +1,7 @@
 """Accuracy on held-out records, and that no estimate uses what was not yet known."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from careledger.care.patients import approx_distinct_patients
 from careledger.learning import queries
 from careledger.learning.reasons import grouped_reasons
+from careledger.learning.risk import with_track_record
 from tests.messy import messy_tables
 from tests.oracle import assert_matches_sql
 from tests.tables import day, frame, rows_of, write_tables
@@ -70,6 +73,20 @@ def test_late_payment_risk_scores_every_odd_row_without_seeing_later_payments(sp
     assert sorted(rescored.toPandas().risk) == pytest.approx(sorted(scored.toPandas().risk))
 
 
+def test_track_records_of_hot_and_ordinary_keys_count_only_earlier_days(spark, as_if_large):
+    generator = random.Random(0)
+    keys, outcomes = [None, *[1] * 30, *range(2, 60)], [True, False, False, None]
+    rows = [(generator.choice(keys), generator.randrange(12), generator.choice(outcomes)) for _ in range(400)]
+
+    def record(key, today):
+        earlier = [outcome for other, when, outcome in rows if key is not None and other == key and when < today]
+        return round((np.log1p(earlier.count(True) / 1) - np.log1p(earlier.count(False) / 3)) * 4) / 4
+
+    examples = spark.createDataFrame(rows, "key int, day int, outcome boolean")
+    found = with_track_record(examples, "key", examples.outcome, usual_rate=0.25, usual_weight=4)
+    assert rows_of(found) == Counter((key, when, outcome, record(key, when)) for key, when, outcome in rows)
+
+
 def test_forecast_beats_the_eight_week_mean(spark, history):
     forecast = queries.appointment_forecast(spark, history).toPandas()
     appointments = spark.read.parquet(f"{history}/termin.parquet")

@@ -63,6 +63,13 @@ def test_vacuum_removes_only_what_this_process_wrote(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_folder_of_someone_else_cannot_be_discarded(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(KeyError):
+        Folder(spark, tmp_path).discard("theirs")
+    assert (tmp_path / "theirs").exists()
+
+
 def test_journal_finds_its_last_record_and_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(Folder(spark, tmp_path))
     for number in range(1, 12):
