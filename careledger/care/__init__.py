@@ -1,5 +1,5 @@
 """Treatment as the calendar records it: by prescription, by patient and by employee.
 
 The functions take tables with the source's column names. Most first reduce appointments to one row
-per day, after which even the walk-in prescription has no more rows than the calendar has days.
+per block of days, after which even the walk-in prescription has fewer rows than the calendar has days.
 """

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.checkpoints import materialize
-from careledger.functions.days import is_plausible, to_date, year_of
+from careledger.functions.days import block_of, is_plausible, to_date, year_of
 from careledger.functions.money import euros, ticks
-from careledger.functions.values import blank_to_null, payer
+from careledger.functions.values import payer
 from careledger.models.visits import prescribed_visits, receipt_patients, visits
 from careledger.operators.ordered import Scan, scan_in_order
 from careledger.operators.skew import salted_join
@@ -21,18 +21,19 @@ def treatment_interruptions(appointments: DataFrame, allowed_days: int = LONGEST
 
     A break is `excused` if a visit on the day that ends it carries a reason code.
     """
-    days = (
+    excused_day = F.when(F.col("azhunterbrechung") != "", F.col("day"))
+    blocks = (
         prescribed_visits(appointments)
-        .groupBy("receipt_id", "day")
-        .agg(F.bool_or(blank_to_null("azhunterbrechung").isNotNull()).alias("excused"))
+        .groupBy("receipt_id", block_of("day", allowed_days + 1))
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.min(excused_day).alias("first_excused"))
     )
-    before = F.lag("day").over(Window.partitionBy("receipt_id").orderBy("day"))
-    breaks = days.select(
+    before = F.lag("last").over(Window.partitionBy("receipt_id").orderBy("first"))
+    breaks = blocks.select(
         "receipt_id",
         to_date(before).alias("visit_date"),
-        to_date("day").alias("next_visit_date"),
-        (F.col("day") - before).alias("gap_days"),
-        "excused",
+        to_date("first").alias("next_visit_date"),
+        (F.col("first") - before).alias("gap_days"),
+        F.equal_null("first", "first_excused").alias("excused"),
     )
     return breaks.where(F.col("gap_days") > allowed_days)
 
@@ -89,7 +90,7 @@ def overlapping_receipts(appointments: DataFrame, receipts: DataFrame) -> DataFr
         .join(receipt_patients(receipts), "receipt_id")
         .select("patient_id", F.struct("first", "receipt_id", "last", "days").alias("course"))
     )
-    first_slot, last_slot = (F.floor(F.col(f"course.{end}") / OVERLAP_SLOT_DAYS) for end in ("first", "last"))
+    first_slot, last_slot = (block_of(f"course.{end}", OVERLAP_SLOT_DAYS) for end in ("first", "last"))
     covering = courses.select("patient_id", F.explode(F.sequence(first_slot, last_slot)).alias("slot"), "course")
     starting = courses.select("patient_id", first_slot.alias("slot"), F.col("course").alias("later"))
     return (

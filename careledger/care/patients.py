@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.functions.days import day_number, month_of, periods_of, to_date
+from careledger.functions.days import block_of, day_number, month_of, periods_of, to_date
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import payer
 from careledger.models.visits import receipt_patients, visits
@@ -23,15 +23,15 @@ def patient_episodes(appointments: DataFrame, receipts: DataFrame, gap_days: int
     A prescription's visit days are first merged into unbroken runs, usually a single one. Runs of a
     patient that come within `gap_days` of each other then form an episode.
     """
-    days = (
+    totals = [F.max("last").alias("last"), F.sum("visits").alias("visits"), F.sum("value").alias("value")]
+    blocks = (
         visits(appointments)
-        .groupBy("receipt_id", F.col("day").alias("first"))
-        .agg(F.count("*").alias("visits"), F.sum(ticks("brutto")).alias("value"))
-        .withColumn("last", F.col("first"))
+        .withColumns({"last": F.col("day"), "visits": F.lit(1), "value": ticks("brutto")})
+        .groupBy("receipt_id", block_of("day", gap_days + 1))
+        .agg(F.min("day").alias("first"), *totals)
     )
-    totals = [F.max("last").alias("last"), F.sum("visits").alias("visits"), F.sum("value").alias("value")]
     runs = (
-        _numbered_spells(days, "receipt_id", gap_days)
+        _numbered_spells(blocks, "receipt_id", gap_days)
         .groupBy("receipt_id", "spell")
         .agg(F.min("first").alias("first"), *totals)
         .withColumn("paused_on", F.lag("last").over(Window.partitionBy("receipt_id").orderBy("spell")))

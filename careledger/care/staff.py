@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.checkpoints import materialize
-from careledger.functions.days import to_date
+from careledger.functions.days import block_of, to_date
 from careledger.functions.money import euros, ticks
-from careledger.functions.values import flag, zero_to_null
+from careledger.functions.values import flag
 from careledger.models.visits import visits
 from careledger.operators.ordered import rank_descending
 
@@ -18,9 +18,12 @@ def employee_scorecard(appointments: DataFrame, employees: DataFrame) -> DataFra
 
     Short names are typed by hand, so they are matched without regard to case or surrounding spaces.
     """
-    revenue = F.when(F.col("ausgefallen") == 0, ticks("brutto")).alias("value")
-    calendar = appointments.select(F.col("mit_kurzname").alias("kurzname"), "ausgefallen", revenue)
-    booked, cancelled = F.count("ausgefallen"), F.count_if(flag("ausgefallen"))
+    calendar = appointments.groupBy(F.col("mit_kurzname").alias("kurzname")).agg(
+        F.count("ausgefallen").alias("booked"),
+        F.count_if(flag("ausgefallen")).alias("cancelled"),
+        F.sum(F.when(F.col("ausgefallen") == 0, ticks("brutto"))).alias("value"),
+    )
+    booked, cancelled, value = (F.zeroifnull(F.sum(name)) for name in ("booked", "cancelled", "value"))
     totals = (
         calendar.unionByName(employees.select("kurzname", "nr"), allowMissingColumns=True)
         .where(F.trim("kurzname") != "")
@@ -30,7 +33,7 @@ def employee_scorecard(appointments: DataFrame, employees: DataFrame) -> DataFra
             booked.alias("booked"),
             cancelled.alias("cancelled"),
             F.try_divide(cancelled, booked).alias("cancellation_rate"),
-            euros(F.coalesce(F.sum("value"), F.lit(0))).alias("gross_value"),
+            euros(value).alias("gross_value"),
         )
     )
     return rank_descending(materialize(totals), "gross_value", "revenue_rank")
@@ -43,22 +46,12 @@ def rolling_workload(appointments: DataFrame) -> DataFrame:
     that begins one. The distinct count is therefore a running sum of those starts and ends, and no
     visit is copied into the 28 windows that it falls in.
     """
-    days = (
-        visits(appointments)
-        .where(F.col("mit_kurzname") != "")
-        .groupBy(F.col("mit_kurzname").alias("employee_short"), zero_to_null("receipt_id").alias("receipt"), "day")
-        .agg(F.count("*").alias("visits"))
-    )
-    course = Window.partitionBy("employee_short", "receipt").orderBy("day")
-
-    def pauses(neighbour: Column) -> Column:
-        apart = F.abs(F.col("day") - neighbour.over(course))
-        return F.isnotnull("receipt") & F.coalesce(apart >= WORKLOAD_DAYS, F.lit(True))
-
+    worked = visits(appointments).withColumnRenamed("mit_kurzname", "employee_short").where("employee_short != ''")
     daily = (
-        days.withColumns({"starts": pauses(F.lag("day")), "ends": pauses(F.lead("day"))})
+        worked.selectExpr("employee_short", "day", "1 AS visits", "0 AS starts", "0 AS ends")
+        .unionByName(_starts_and_ends(worked).withColumn("visits", F.lit(0)))
         .groupBy("employee_short", "day")
-        .agg(F.sum("visits").alias("visits"), F.count_if("starts").alias("starts"), F.count_if("ends").alias("ends"))
+        .agg(*[F.sum(name).alias(name) for name in ("visits", "starts", "ends")])
     )
     so_far = Window.partitionBy("employee_short").orderBy("day")
     expired = so_far.rangeBetween(Window.unboundedPreceding, -WORKLOAD_DAYS)
@@ -73,3 +66,21 @@ def rolling_workload(appointments: DataFrame) -> DataFrame:
         active("visits", "visits").alias("visits_28d"),
         active("starts", "ends").alias("receipts_28d"),
     )
+
+
+def _starts_and_ends(worked: DataFrame) -> DataFrame:
+    """The first and the last day of each stretch in which an employee treats a prescription without a pause."""
+    course = Window.partitionBy("employee_short", "receipt_id").orderBy("first")
+
+    def unless_continued(day: str, neighbour: Column) -> Column:
+        return F.when(F.abs(F.col(day) - neighbour.over(course)) < WORKLOAD_DAYS, None).otherwise(F.col(day))
+
+    return (
+        worked.where(F.col("receipt_id") != 0)
+        .groupBy("employee_short", "receipt_id", block_of("day", WORKLOAD_DAYS))
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        .withColumn("started", unless_continued("first", F.lag("last")))
+        .withColumn("ended", unless_continued("last", F.lead("first")))
+        .selectExpr("employee_short", "stack(2, started, 1, 0, ended, 0, 1) AS (day, starts, ends)")
+        .where(F.isnotnull("day"))
+    )

@@ -52,6 +52,15 @@ def year_of(day: ColumnOrName) -> Column:
     return F.year(to_date(day))
 
 
+def block_of(day: ColumnOrName, length: int) -> Column:
+    """The number of the block of `length` days that a day lies in.
+
+    Days in one block are less than `length` apart. So to find gaps of at least that, it is enough to
+    keep the first and last day of each block.
+    """
+    return F.floor(column(day) / length)
+
+
 def periods_of(month: ColumnOrName) -> Column:
     """The reporting periods that a month belongs to: '2024-08', '2024' and 'all'.
 
