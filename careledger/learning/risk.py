@@ -63,11 +63,11 @@ def with_track_record(
     """
     earlier = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
 
-    def evidence(count: str, rate: float) -> Column:
+    def log_ratio(count: str, rate: float) -> Column:
         return F.log1p(F.sum(count).over(earlier) / (rate * usual_weight))
 
     def recorded(counts: DataFrame) -> DataFrame:
-        log_odds = evidence("yes", usual_rate) - evidence("no", 1 - usual_rate)
+        log_odds = log_ratio("yes", usual_rate) - log_ratio("no", 1 - usual_rate)
         return counts.withColumn("track_record", F.rint(log_odds * RECORD_STEPS) / RECORD_STEPS).drop("yes", "no")
 
     counted = examples.withColumns({"yes": outcome.cast("int"), "no": (~outcome).cast("int")})

@@ -21,7 +21,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return rules.missing_keys(_staging_models(spark, folder))
 
 
-def rows_without_key(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def rows_without_key(spark: SparkSession, folder: str, model: str = "stg_employees") -> DataFrame:
     """The staged rows of one model that fail its not-null test."""
     return rules.check_not_null(staged(spark, folder, model), STAGING_MODELS[model].key)
 

@@ -74,7 +74,8 @@ class Warehouse:
     def create_view(self, view: str, table: str, columns: Mapping[str, str]) -> None:
         """Define or redefine a view of a stored table, with its `columns` as SQL by name.
 
-        The view reads the table by name, so it shows each new snapshot as soon as that is published.
+        The view reads the table by name, so it follows each new snapshot. As with any Spark table, another
+        session that has already read it needs a REFRESH TABLE.
         """
         self.register(table)
         self._create_namespace(view)

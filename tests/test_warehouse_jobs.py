@@ -8,11 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from careledger import registry
 from careledger.models import queries as models
 from careledger.models.marts import MARTS
 from careledger.models.raw import RAW_TABLES
+from careledger.models.staging import STAGING_MODELS
 from careledger.operators.conform import MissingColumnsError
-from careledger.plans import build, extract, reporting, sync
+from careledger.plans import build, extract, queries, reporting, sync
 from careledger.sources.base import SourceUnavailableError
 from careledger.sources.parquet import ParquetSource
 from careledger.storage.tables import StoredTable
@@ -156,6 +158,11 @@ def test_a_staging_view_is_in_the_catalog_and_follows_its_raw_table(spark, folde
     assert spark.newSession().table("tested_staging.stg_employees").count() == 3
 
 
+@pytest.mark.parametrize("view", STAGING_MODELS)
+def test_a_stored_view_returns_the_rows_of_its_model(spark, messy, view):
+    oracle.assert_matches_sql(queries.scan_table(spark, messy, view), registry.plain_sql()[view], messy)
+
+
 def test_a_snapshot_may_bring_other_columns(spark, warehouse):
     warehouse.replace_snapshot("raw_sites", spark.range(2))
     warehouse.replace_snapshot("raw_sites", spark.range(1).selectExpr("'north' AS name", "id"))
