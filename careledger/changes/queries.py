@@ -17,10 +17,11 @@ from careledger.storage.tables import StoredTable
 def upsert_appointments(
     spark: SparkSession, folder: str, destination: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Load the appointment snapshot and merge its log into it, batch by batch as it arrived."""
+    """Merge the appointment log, batch by batch as it arrived, into the snapshot, which is stored only once."""
     snapshot, log = read_tables(spark, folder, "termin", "termin_changes")
     appointments = LiveAppointments(spark, destination or work_folder(spark, "appointments"))
-    appointments.load(snapshot)
+    if not appointments.table.storage.exists():
+        appointments.load(snapshot)
     for batch in arrival_batches(log, batches):
         appointments.merge(batch)
     return appointments.read()

@@ -29,6 +29,13 @@ def test_merging_backwards_and_twice_gives_the_same_table(spark, messy, tmp_path
     assert "roe, jo" not in stored_text(tmp_path)
 
 
+def test_merging_into_the_same_destination_does_not_reload_the_snapshot(spark, messy, tmp_path):
+    first = queries.upsert_appointments(spark, messy, str(tmp_path), batches=1)
+    again = queries.upsert_appointments(spark, messy, str(tmp_path), batches=1)
+    assert set(first.inputFiles()) <= set(again.inputFiles())
+    assert rows_of(again) == rows_of(first)
+
+
 def test_fact_refresh_rewrites_only_touched_prescriptions(spark, tmp_path):
     receipt_log = [change(1, "I", nr=9), change(2, "D", hour=5, nr=5)]
     appointment_log = [change(1, "U", hour=5, nr=41, rez_nr=3)]
