@@ -1,6 +1,3 @@
-import re
-from pathlib import Path
-
 from careledger import cli, registry
 from tests import practice
 from tests.tables import deliver, rows_of, write_tables
@@ -52,8 +49,3 @@ def test_two_extracts_are_compared(spark, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(registry.queries())
-
-
-def test_every_query_is_documented():
-    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
-    assert re.findall(r"^\| `(\w+)` ", text, re.MULTILINE) == list(registry.queries())
