@@ -18,9 +18,6 @@ def test_every_query_is_documented():
 def test_the_examples_in_the_readme_run(spark, tmp_path, capsys):
     write_tables(tmp_path / "practice", **practice.TABLES)
     examples = "".join(re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text("utf-8"), re.DOTALL))
-    try:
-        exec(examples.replace('"/data/', f'"{tmp_path}/').replace("awaitTermination", "processAllAvailable"), {})
-    finally:
-        for stream in spark.streams.active:
-            stream.stop()
+    # Without its interval the stream ends once it has caught up.
+    exec(re.sub(r', every="[^"]*"', "", examples).replace('"/data/', f'"{tmp_path}/'), {})
     assert "compared_to_previous_month" in capsys.readouterr().out
