@@ -94,7 +94,7 @@ def overlapping_receipts(appointments: DataFrame, receipts: DataFrame) -> DataFr
     covering = courses.select("patient_id", F.explode(F.sequence(first_slot, last_slot)).alias("slot"), "course")
     starting = courses.select("patient_id", first_slot.alias("slot"), F.col("course").alias("later"))
     return (
-        salted_join(covering, starting, ["patient_id", "slot"])
+        salted_join(covering, starting, ["patient_id", "slot"], right_repeats=True)
         .where("(course.first, course.receipt_id) < (later.first, later.receipt_id) AND later.first <= course.last")
         .select(
             F.least("course.receipt_id", "later.receipt_id").alias("receipt_id"),

@@ -31,8 +31,8 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], scan: Scan, key_rows: Da
     Ordinary groups do go through a window. Hot ones are sorted across all tasks, which cuts them into
     even blocks. Each block is scanned on its own and then takes over what the others carry into it.
 
-    Keys must not be null. Without any, the whole table is one hot group. Hot keys are looked for in
-    `key_rows`, by default `rows`.
+    Null keys form a group. Without any keys, the whole table is one hot group. Hot keys are looked for
+    in `key_rows`, by default `rows`.
     """
     if not keys:
         return _scan_in_blocks(rows, keys, scan)
@@ -76,7 +76,7 @@ def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFra
 
     return (
         _scan_in_windows(blocks, [*keys, _BLOCK], scan)
-        .join(_carries(blocks, keys, scan), [*keys, _BLOCK])
+        .join(_carries(blocks, keys, scan), F.struct(*keys, _BLOCK) == F.col("_carried_into"))
         .select(*rows.columns, *[continued(name).alias(name) for name in (*scan.sums, *scan.previous, *scan.following)])
     )
 
@@ -96,4 +96,4 @@ def _carries(blocks: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
         *[F.lag(name).over(across).alias(name) for name in scan.previous],
         *[F.lead(name).over(across).alias(name) for name in scan.following],
     )
-    return summaries.select(*keys, _BLOCK, carried.alias("_carried"))
+    return summaries.select(F.struct(*keys, _BLOCK).alias("_carried_into"), carried.alias("_carried"))

@@ -8,40 +8,31 @@ multiply into many. So hot keys are found in a sample and salted here.
 A sample decides only how work is divided, never what is computed. Keys are known by their hashes.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import chain
 from math import ceil
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.session import side_by_side
+from careledger.functions import sql
+from careledger.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 
-# A key that is not among this many largest has less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-
 _SALT = "_salt"
 
 
-@dataclass(frozen=True)
-class _Sizes:
-    """Estimated numbers of rows: in all, and of the largest keys."""
-
-    total: float = 0
-    largest: Mapping[int, float] = field(default_factory=dict)
+@dataclass
+class _HotKeys:
+    """The tasks that each hot key needs, under the side where it has more rows, and whether any multiplies."""
 
-    def hot(self, spark: SparkSession) -> Counter[int]:
-        """The keys with more than half of an average task's rows, and how many such halves they fill."""
-        halves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        needed = {key: ceil(rows / self.total * halves) for key, rows in self.largest.items()}
-        return Counter({key: tasks for key, tasks in needed.items() if tasks > 1})
+    left: dict[int, int] = field(default_factory=dict)
+    right: dict[int, int] = field(default_factory=dict)
+    multiplying: bool = False
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -53,12 +44,13 @@ def is_small(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Mapping[int, int]:
     """Map each key that would overload a task to the number of tasks that it needs."""
-    return _sizes(rows, keys).hot(rows.sparkSession)
+    return {} if is_small(rows) else _find_hot_keys(rows, None, keys).left
 
 
 def is_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     """Whether a row's key is one of those that `hot_keys` found."""
-    return F.xxhash64(*keys).isin(list(hot))
+    hashed = f"xxhash64({', '.join(map(sql.identifier, keys))})"
+    return F.expr(f"{hashed} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
 
 
 def salted_join(
@@ -74,7 +66,8 @@ def salted_join(
 
     The rows of a hot key are spread over several salts, and its partners on the other side are
     copied to each. `right` is taken to have few rows per key unless `right_repeats` is set, which
-    inner and left joins allow. A join with a side small enough to broadcast is left alone.
+    inner and left joins allow. Only a join that Spark will broadcast and that cannot multiply is left
+    alone. Keys of different types are widened to a common one.
 
     Finding hot keys reads the key columns once more. Where `left` is costly to compute, pass as
     `key_rows` a cheaper table in which its keys are about as frequent. `hint` is a join hint for `right`.
@@ -82,68 +75,98 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     if right_repeats and how not in ("inner", "left"):
         raise ValueError(f"Give a {how} join distinct keys on its right side")
+    left, right, sampled = _with_common_types(keys, left, right, left if key_rows is None else key_rows)
 
     def join(these: DataFrame, those: DataFrame, *salt: str) -> DataFrame:
         return these.join(those.hint(hint) if hint else those, [*keys, *salt], how)
 
-    if is_small(right) or (how == "inner" and is_small(left)):
+    if not right_repeats and not hint and (is_small(right) or (how == "inner" and is_small(left))):
         return join(left, right)
 
     right = right.where(reduce(and_, map(F.isnotnull, keys)))
-    sampled = left if key_rows is None else key_rows
-    hot_left, hot_right = _keys_to_spread(sampled, right if right_repeats else None, keys)
-    if not hot_left and not hot_right:
+    hot = _find_hot_keys(sampled, right if right_repeats else None, keys)
+    if not hot.left and not hot.right:
         return join(left, right)
-    if left.select(keys).dtypes != right.select(keys).dtypes:
-        raise TypeError(f"The keys {keys} need the same types on both sides to hash alike")
 
-    salted_left = _salted(left, keys, spread=hot_left, copied=hot_right)
-    salted_right = _salted(right, keys, spread=hot_right, copied=hot_left)
-    if how == "left" and hot_right:
+    left = _salted(left, keys, spread=hot.left, copied=hot.right, by_content=right_repeats)
+    right = _salted(right, keys, spread=hot.right, copied=hot.left, by_content=right_repeats)
+    if hot.multiplying:
+        # Adaptive execution goes by the size of the inputs, and would merge these tasks again.
+        left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys, _SALT) for side in (left, right))
+    if how == "left" and hot.right:
         # A key that is hot on the right has partners, so a copy that found none is surplus.
-        joined = join(salted_left, salted_right.withColumn("_matched", F.lit(True)), _SALT)
-        return joined.where(F.isnotnull("_matched") | ~is_hot(keys, hot_right)).drop(_SALT, "_matched")
-    return join(salted_left, salted_right, _SALT).drop(_SALT)
-
-
-def _sizes(rows: DataFrame | None, keys: Sequence[str]) -> _Sizes:
-    if rows is None or is_small(rows):
-        return _Sizes()
-    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    counts = dict(largest.take(MAX_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    return _Sizes(total / SAMPLE_FRACTION, {key: count / SAMPLE_FRACTION for key, count in counts.items() if count > 1})
-
-
-def _keys_to_spread(
-    left: DataFrame, right: DataFrame | None, keys: Sequence[str]
-) -> tuple[dict[int, int], dict[int, int]]:
-    """The keys that are hot in either input or in the output, each under the side where it has more rows."""
-    spark = left.sparkSession
-    on_left, on_right = side_by_side(spark, lambda: _sizes(left, keys), lambda: _sizes(right, keys))
-    pairs = {key: rows * on_right.largest[key] for key, rows in on_left.largest.items() if key in on_right.largest}
-    output = _Sizes(max(on_left.total, on_right.total) + sum(pairs.values()), pairs)
-
-    hot_left, hot_right = {}, {}
-    for key, tasks in (on_left.hot(spark) | on_right.hot(spark) | output.hot(spark)).items():
-        larger_side = hot_left if on_left.largest.get(key, 0) > on_right.largest.get(key, 0) else hot_right
-        larger_side[key] = tasks
-    return hot_left, hot_right
-
-
-def _salted(rows: DataFrame, keys: list[str], spread: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
-    """Give each row of a `spread` key one of its salts, each of a `copied` key all of them, and others 0."""
-    # The input partition is the salt: it separates even equal rows, and unlike a random number it
-    # comes out the same when a lost task is run again.
-    salt = F.spark_partition_id() % _tasks(keys, spread) if spread else F.lit(0)
+        joined = join(left, right.withColumn("_matched", F.lit(True)), _SALT)
+        return joined.where(F.isnotnull("_matched") | ~is_hot(keys, hot.right)).drop(_SALT, "_matched")
+    return join(left, right, _SALT).drop(_SALT)
+
+
+def _with_common_types(keys: list[str], *tables: DataFrame) -> Sequence[DataFrame]:
+    """Equal values hash alike only if their types are the same."""
+    if all(len({rows.schema[key].dataType.simpleString() for rows in tables}) == 1 for key in keys):
+        return tables
+    common = reduce(DataFrame.union, [rows.select(keys) for rows in tables]).schema
+    return [rows.withColumns({key: F.col(key).cast(common[key].dataType) for key in keys}) for rows in tables]
+
+
+def _find_hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> _HotKeys:
+    """A key is hot if it has over half of an average task's share of either input or of the output.
+
+    By each measure fewer keys than there are such halves can be hot, so fetching that many misses none.
+    """
+    halves = 2 * shuffle_partitions(left.sparkSession)
+    sizes = _estimated_sizes(left, right, keys)
+    measures = sizes.columns[1:]
+    totals = sizes.selectExpr("bigint(NULL) AS key", *[f"sum({measure}) AS {measure}" for measure in measures])
+    largest = [sizes.orderBy(F.desc(measure), "key").limit(halves) for measure in measures]
+    found = {row.key: row.asDict() for row in reduce(DataFrame.union, [totals, *largest]).collect()}
+    total = found.pop(None)
+
+    hot = _HotKeys()
+    for key, size in found.items():
+        needed = {measure: ceil(size[measure] / total[measure] * halves) for measure in measures if size[measure] > 1}
+        if (tasks := max(needed.values(), default=0)) > 1:
+            (hot.left if size["on_left"] > size.get("on_right", 0) else hot.right)[key] = tasks
+            hot.multiplying |= needed.get("output", 0) > 1 and min(size["on_left"], size["on_right"]) > 1
+    return hot
+
+
+def _estimated_sizes(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The rows of each `key`: `on_left` and, if there is a right side, `on_right` and in the `output`."""
+    sides = {"on_left": left} if right is None else {"on_left": left, "on_right": right}
+    fractions = {side: 1.0 if is_small(rows) else SAMPLE_FRACTION for side, rows in sides.items()}
+    samples = [
+        rows.sample(fractions[side], seed=0).select(F.xxhash64(*keys).alias("key"), F.lit(side).alias("side"))
+        for side, rows in sides.items()
+    ]
+    estimates = [F.expr(f"count_if(side = '{side}') / {fractions[side]}D AS {side}") for side in sides]
+    sizes = reduce(DataFrame.union, samples).groupBy("key").agg(*estimates)
+    if right is None:
+        return sizes
+    # A key that a sample met only once is more likely to have one row than a hundred.
+    repeats = " AND ".join(f"{side} * {fractions[side]}D > 1.5" for side in sides)
+    return sizes.withColumn("output", F.expr(f"IF({repeats}, on_left * on_right, greatest(on_left, on_right))"))
+
+
+def _salted(
+    rows: DataFrame, keys: list[str], spread: Mapping[int, int], copied: Mapping[int, int], by_content: bool
+) -> DataFrame:
+    """Give each row of a `spread` key one of its salts, each of a `copied` key all of them, and others 0.
+
+    The input partition separates even equal rows, and unlike a random number it comes out the same when
+    a lost task is run again. Where rows multiply, one partition's share of a key can still be too much,
+    so their content counts too. Elsewhere that would only keep Spark from skipping columns.
+    """
+    origin = F.spark_partition_id()
+    if by_content:
+        origin = F.hash(origin, *[sql.identifier(name) for name, kind in rows.dtypes if "map<" not in kind])
+    salt = F.when(is_hot(keys, spread), F.pmod(origin, _tasks(keys, spread))).otherwise(0) if spread else F.lit(0)
     rows = rows.withColumn(_SALT, salt)
     if not copied:
         return rows
-    return rows.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + _tasks(keys, copied) - 1)))
+    last = F.when(is_hot(keys, copied), _tasks(keys, copied) - 1).otherwise(F.col(_SALT))
+    return rows.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
 
 def _tasks(keys: list[str], hot: Mapping[int, int]) -> Column:
-    """The number of tasks for a row's key."""
-    entries = chain.from_iterable((F.lit(key).cast("bigint"), F.lit(tasks)) for key, tasks in hot.items())
-    return F.when(is_hot(keys, hot), F.create_map(*entries)[F.xxhash64(*keys)]).otherwise(1)
+    """The number of tasks for a hot key."""
+    return F.expr(f"map({', '.join(f'{key}L, {tasks}' for key, tasks in hot.items())})")[F.xxhash64(*keys)]

@@ -42,7 +42,7 @@ class BillingMatch(MergingFeedJob):
             new = delivered.join(known, ["is_invoice", "change_id"], "left_anti")
             changes = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
             # Matches come first: until its changes are stored as seen, a repeated batch is still new.
-            self._matches.add(_new_pairs(changes), batch_id)
+            self._matches.add(new_pairs(changes), batch_id)
             self._seen.add(new, batch_id)
 
     def result(self) -> DataFrame:
@@ -56,8 +56,11 @@ class BillingMatch(MergingFeedJob):
         return self._seen.read().where(F.col("micros").between(first - MATCH_WITHIN, last + MATCH_WITHIN))
 
 
-def _new_pairs(changes: DataFrame) -> DataFrame:
-    """Join on the day as well as the number, so that a much-reused number meets only its neighbours."""
+def new_pairs(changes: DataFrame) -> DataFrame:
+    """The matches of which at least one change `is_new`.
+
+    The join is on the day as well as the number, so that a much-reused number meets only its neighbours.
+    """
     day = F.expr(f"micros DIV {MATCH_WITHIN}")
     details = F.struct("change_id", "id", "micros", "is_new")
     billed = changes.where("NOT is_invoice").select("invoice_number", day.alias("day"), details.alias("receipt"))

@@ -4,8 +4,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from careledger.care.courses import overlapping_receipts
+from careledger.models.marts import fct_accounting_documents
+from careledger.models.raw import extract_invoice_line_items
+from careledger.models.staging import stg_invoice_line_items, stg_invoices
+from careledger.operators import skew
 from careledger.operators.ordered import Scan, rank_descending, scan_in_order
-from careledger.operators.skew import hot_keys, salted_join
+from careledger.operators.skew import SAMPLE_FRACTION, hot_keys, salted_join
+from careledger.sources.schemas import SCHEMAS
+from careledger.streaming.billing import new_pairs
+from tests.conftest import BROADCAST_LIMIT
 from tests.tables import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -35,7 +43,7 @@ def fixed_partitions(spark):
 
 
 def largest_task_share(rows):
-    sizes = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
+    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts()
     return sizes.max() / sizes.sum()
 
 
@@ -50,9 +58,45 @@ def test_join_with_hot_keys_on_the_left(left, right, how):
     assert rows_of(salted_join(left, right, "key", how)) == rows_of(left.join(right, "key", how))
 
 
-def test_keys_of_different_types_are_refused(left, right):
-    with pytest.raises(TypeError, match="same types"):
-        salted_join(left, right.withColumn("key", F.col("key").cast("int")), "key")
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_keys_of_different_types_join_alike_at_any_size(spark, left, right, broadcast_limit):
+    spark.conf.set(BROADCAST_LIMIT, broadcast_limit)
+    narrow = right.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(salted_join(left, narrow, "key")) == rows_of(left.join(right, "key"))
+
+
+def test_more_partitions_allow_more_hot_keys(spark, fixed_partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(hot_keys(spark.range(0, 15_000, 1, 1).selectExpr("id % 1500 AS key"), ["key"])) == 1500
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("job", ["overlaps", "accounting", "billing_match"])
+def test_adjacent_rows_that_multiply_are_spread_with_default_settings(
+    spark, fixed_partitions, monkeypatch, job, broadcast_limit
+):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", SAMPLE_FRACTION)
+    spark.conf.set(BROADCAST_LIMIT, broadcast_limit)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def rows(table: str, *columns: str):
+        """The first 1,000 of 100,000 rows share a `key`."""
+        numbered = spark.range(1, 100_001, 1, 8).selectExpr("id AS n", "IF(id <= 1000, 1, id) AS key")
+        given = numbered.selectExpr(*columns)
+        return given.to(SCHEMAS[table]) if table else given
+
+    if job == "overlaps":
+        appointments = rows("termin", "n AS nr", "n AS rez_nr", "81000 AS datum", "0 AS ausgefallen")
+        joined = overlapping_receipts(appointments, rows("rezept", "n AS nr", "key AS pat_adr_nr"))
+    elif job == "accounting":
+        lines = extract_invoice_line_items(rows("rechnzeile", "n AS nr", "string(key) AS rec_nummer"))
+        invoices = rows("rechnung", "n AS id", "string(key) AS nummer")
+        joined = fct_accounting_documents(stg_invoices(invoices), stg_invoice_line_items(lines))
+    else:
+        columns = "n AS change_id", "n AS id", "n AS micros", "true AS is_new", "string(key) AS invoice_number"
+        joined = new_pairs(rows("", "explode(array(true, false)) AS is_invoice", *columns))
+    assert largest_task_share(joined) < 0.15
 
 
 def test_a_third_of_the_rows_does_not_stay_in_one_task(spark, fixed_partitions):
@@ -82,7 +126,7 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, fixed_partitions):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_blocks_equals_one_window(spark, keys):
-    rows = spark.range(600).selectExpr("IF(id % 2 = 0, 1, id % 50) AS key", "id", "id % 11 - 5 AS value")
+    rows = spark.range(600).selectExpr("IF(id % 2 = 0, nullif(id % 4, 0), id % 50) AS key", "id", "id % 11 - 5 AS value")
     value = F.col("value")
     rare = F.when(F.col("id") % 200 == 198, value)
     found = scan_in_order(rows, keys, Scan(["id"], {"sum": value, "rare": rare}, {"lag": value}, {"lead": value}))
