@@ -45,11 +45,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Add a JSON file that appears whole or not at all. Fail if the name is taken."""
+        """Add a JSON file in the way of `create_file`."""
+        self.create_file(name, json.dumps(content).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Add a file that appears whole or not at all. Fail if the name is taken."""
         draft = self._entry(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
