@@ -18,13 +18,22 @@ from careledger.storage.files import Folder
 
 SLICE_BYTES = 1 << 22
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`rows.mapInArrow` for a function of this package."""
-    _ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker lives on after its task, and should not hold on to the memory of its busiest moment.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.Array], Sequence[pa.Array]], columns: str) -> DataFrame:
@@ -46,7 +55,7 @@ def of_text(text: Column | str, function: Callable[[pa.Array], pa.Array], result
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(per_text, result_type)(_utf8(text))
 
 
@@ -89,6 +98,16 @@ def _utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has its own limit, have Spark hand over about a slice at a time.
+
+    A batch is buffered several times outside the heap, so Spark's default costs each task hundreds of megabytes.
+    """
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Let executors import this library without having it installed. An archive is already theirs."""
