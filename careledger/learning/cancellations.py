@@ -50,9 +50,9 @@ def cancellation_examples(appointments: DataFrame, receipts: DataFrame, through:
 def cancellation_risk(
     appointments: DataFrame, receipts: DataFrame, start: date, through: date, model_path: str
 ) -> DataFrame:
-    """Learn from the appointments before `start`, store the model, and score those from then on."""
+    """Score the appointments from `start` on with the stored model. If there is none, learn it from earlier ones."""
     examples = materialize(cancellation_examples(appointments, receipts, through))
     later = F.col("day") >= day_number(start)
-    MODEL.train(examples.where(~later), model_path)
+    MODEL.train_unless_stored(examples.where(~later), model_path)
     scored = MODEL.score(examples.where(later), model_path)
     return scored.select("appointment_id", to_date("day").alias("appointment_date"), "was_cancelled", "risk")

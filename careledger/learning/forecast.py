@@ -14,9 +14,6 @@ HORIZON_WEEKS = 4
 ACTIVE_WEEKS = 8
 HISTORY_WEEKS = 52
 
-# The model learns from this many earlier starting points, one horizon apart.
-REHEARSALS = 13
-
 # Weekly means that can correct the eight-week mean: what is counted, and over how many past weeks.
 SIGNALS = {
     "last_week": ("visits", 1),
@@ -30,8 +27,8 @@ def appointment_forecast(appointments: DataFrame, start: date) -> DataFrame:
     """Forecast and actual visits in the four weeks from `start`, for those who worked in the eight before.
 
     The forecast is an employee's eight-week mean plus a correction. One regression over all
-    employees learns that correction from the same forecast made at earlier dates. Nothing dated
-    `start` or later reaches it.
+    employees learns that correction from the same forecast made every four weeks of the whole history.
+    Nothing dated `start` or later reaches it.
     """
     cases, counts = materialize_counting(_cases(appointments, start), rehearsed="origin < 0 AND miss != 0")
     coming = cases.where("origin = 0")
@@ -52,8 +49,7 @@ def appointment_forecast(appointments: DataFrame, start: date) -> DataFrame:
 
 def _cases(appointments: DataFrame, start: date) -> DataFrame:
     """One row per active employee, starting week `origin` (0 is `start`) and number of weeks `ahead`."""
-    first_week = -REHEARSALS * HORIZON_WEEKS - HISTORY_WEEKS
-    in_reach = F.col("datum").between(day_number(start) + first_week * 7, day_number(start) + HORIZON_WEEKS * 7 - 1)
+    in_reach = F.col("datum") < day_number(start) + HORIZON_WEEKS * 7
     weekly = (
         appointments.where(in_reach & is_plausible("datum") & (F.col("mit_kurzname") != ""))
         .groupBy("mit_kurzname", F.floor((F.col("datum") - day_number(start)) / 7).alias("week"))
@@ -64,8 +60,10 @@ def _cases(appointments: DataFrame, start: date) -> DataFrame:
         return F.expr(f"sum(IF(week - origin BETWEEN {first} AND {last}, {measure}, 0))")
 
     usual = total("visits", -ACTIVE_WEEKS, -1) / ACTIVE_WEEKS
+    # A week is forecast from one origin, and is history to those of the following year.
+    origins = f"sequence(week - pmod(week, {HORIZON_WEEKS}), least(week + {HISTORY_WEEKS}, 0), {HORIZON_WEEKS})"
     return (
-        weekly.withColumn("origin", F.explode(F.lit([-HORIZON_WEEKS * n for n in range(REHEARSALS + 1)])))
+        weekly.withColumn("origin", F.explode(F.expr(origins)))
         .groupBy(F.col("mit_kurzname").alias("employee_short"), "origin")
         .agg(
             usual.alias("usual"),

@@ -38,9 +38,9 @@ def payment_examples(invoices: DataFrame, start: date, as_of: date) -> DataFrame
 
 
 def late_payment_risk(invoices: DataFrame, start: date, as_of: date, model_path: str) -> DataFrame:
-    """Learn from the invoices due before `start`, store the model, and score those due from then on."""
+    """Score the invoices due from `start` on with the stored model. If there is none, learn it from earlier ones."""
     examples = materialize(payment_examples(invoices, start, as_of))
     later = F.col("day") >= day_number(start)
-    MODEL.train(examples.where(~later), model_path)
+    MODEL.train_unless_stored(examples.where(~later), model_path)
     scored = MODEL.score(examples.where(later), model_path)
     return scored.select("invoice_id", to_date("day").alias("due_date"), "was_late", "risk")

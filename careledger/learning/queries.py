@@ -1,6 +1,7 @@
 """The learned estimates, run on a folder of source tables.
 
-A model is stored at `model_path`, which must be new; by default in a temporary folder.
+A model found at `model_path` is used as it is. Otherwise one is trained and stored there, by default in a
+temporary folder.
 """
 
 from datetime import date

@@ -12,18 +12,27 @@ from careledger.operators.skew import salted_join
 
 # Each group of reasons and the German word stems that point to it, in lower case without umlauts.
 REASON_STEMS = {
-    "inpatient_stay": ["klinik", "krankenhaus", "reha", "kur", "operation", "stationar"],
-    "illness": ["krank", "erkalt", "fieber", "grippe", "infekt", "corona", "husten", "migrane", "unwohl"],
-    "family": ["kind", "familie", "betreuung", "beerdigung", "trauerfall"],
+    "inpatient_stay": ["klinik", "krankenhaus", "reha", "kur", "operation", "stationar", "aufenthalt"],
+    "illness": ["krank", "erkalt", "fieber", "grippe", "infekt", "corona", "husten", "migrane", "unwohl", "schmerz"],
+    "family": ["kind", "tochter", "sohn", "mutter", "vater", "familie", "betreuung", "beerdigung", "trauerfall"],
     "holiday": ["urlaub", "verreist", "ferien", "reise"],
     "no_show": ["vergessen", "erschienen", "verschlafen", "unentschuldigt", "verwechselt"],
     "transport": ["stau", "auto", "bus", "bahn", "zug", "panne", "taxi", "fahrdienst", "glatteis", "streik"],
     "work": ["arbeit", "schicht", "dienstreise", "beruflich", "schule", "prufung"],
-    "practice": ["fortbildung", "vertretung", "therapeut", "geschlossen", "doppelbuchung"],
+    "practice": ["fortbildung", "vertretung", "therapeut", "mitarbeiter", "geschlossen", "doppelbuchung"],
+    "not_covered": ["kasse", "genehmigung", "kostenubernahme", "abgelehnt", "abgelaufen"],
+    "treatment_ended": ["beendet", "abgebrochen", "abbruch", "beschwerdefrei"],
 }
 NOT_GIVEN, OTHER = "not_given", "other"
 
-# The fewest letters for an abbreviation, for a stem found inside a word, and for a stem with a typo.
+# A word weighs 1 unless it says who or where: an ill child or therapist is not an ill patient.
+WORD_WEIGHTS = {"practice": 4, "family": 3, "inpatient_stay": 2}
+
+# What German puts before and after a stem. A compound means what its last part means.
+INFLECTED = "(er|ge|ver)?{}(e|en|er|ern|es|em|n|s|t|et|ete|eten|in|innen|ung|ungen|heit|sein)?"
+COMPOUND = ".+{}(e|en|n|s|ung)?"
+
+# The fewest letters for an abbreviation, for a stem that ends a compound, and for a stem with a typo.
 ABBREVIATION_LETTERS, COMPOUND_LETTERS, TYPO_LETTERS = 3, 5, 5
 
 
@@ -44,9 +53,9 @@ def cancellation_reason_groups(
 
 
 def grouped_reasons(appointments: DataFrame, stems: Mapping[str, Sequence[str]] = REASON_STEMS) -> DataFrame:
-    """Each distinct `reason` with its totals and `reason_group`, which its first telling word decides.
+    """Each distinct `reason` with its totals and `reason_group`, the one whose words weigh most in it.
 
-    Every word of a text is considered, but each distinct word is compared with the stems only once.
+    The order of the words does not matter. Each distinct word is compared with the stems only once.
     """
     reasons = materialize(
         appointments.where(flag("ausgefallen"))
@@ -54,12 +63,15 @@ def grouped_reasons(appointments: DataFrame, stems: Mapping[str, Sequence[str]]
         .agg(F.count("*").alias("cancellations"), F.sum(ticks("brutto")).alias("value"))
         .withColumns({"reason_id": F.unhex(F.md5("reason")), "words": _words("reason")})
     )
-    words = reasons.select("reason_id", F.posexplode("words").alias("position", "word"))
+    words = reasons.select("reason_id", F.explode("words").alias("word"))
     vocabulary = materialize(words.select("word").distinct().withColumn("meaning", _meaning("word", stems))).dropna()
+    weights = [F.when(F.col("meaning") == group, weight) for group, weight in WORD_WEIGHTS.items()]
     meanings = (
         salted_join(words, vocabulary, "word")
+        .groupBy("reason_id", "meaning")
+        .agg(F.sum(F.coalesce(*weights, F.lit(1))).alias("weight"))
         .groupBy("reason_id")
-        .agg(F.min_by("meaning", "position").alias("meaning"))
+        .agg(F.max_by("meaning", F.struct("weight", "meaning")).alias("meaning"))
     )
     group = F.coalesce("meaning", F.when(F.size("words") == 0, NOT_GIVEN), F.lit(OTHER))
     return reasons.join(meanings, "reason_id", "left").select(
@@ -75,13 +87,19 @@ def _words(text: str) -> Column:
 
 
 def _meaning(word: str, stems: Mapping[str, Sequence[str]]) -> Column:
-    """The group of the stem that a word equals or contains, else abbreviates, else misspells."""
+    """The group of the stem that a word inflects, else ends with, else abbreviates, else misspells."""
     listed = sorted(((stem, group) for group, known in stems.items() for stem in known), key=lambda e: -len(e[0]))
     known, groups = (F.split(F.lit(" ".join(texts)), " ") for texts in zip(*listed, strict=True))
     letters = F.btrim(word, F.lit("."))
 
-    def contains(stem: Column) -> Column:
-        return (letters == stem) | (letters.contains(stem) & (F.length(stem) >= COMPOUND_LETTERS))
+    def matches(pattern: str, stem: Column) -> Column:
+        return letters.contains(stem) & F.rlike(letters, F.replace(F.lit(f"^{pattern}$"), F.lit("{}"), stem))
+
+    def inflects(stem: Column) -> Column:
+        return matches(INFLECTED, stem)
+
+    def ends_with(stem: Column) -> Column:
+        return (F.length(stem) >= COMPOUND_LETTERS) & matches(COMPOUND, stem)
 
     def abbreviates(stem: Column) -> Column:
         return F.col(word).endswith(".") & (F.length(letters) >= ABBREVIATION_LETTERS) & stem.startswith(letters)
@@ -92,5 +110,5 @@ def _meaning(word: str, stems: Mapping[str, Sequence[str]]) -> Column:
         same_initial = letters.startswith(F.left(stem, F.lit(1)))
         return (F.length(stem) >= TYPO_LETTERS) & same_initial & ((distance == 1) | swapped)
 
-    best = F.coalesce(*[F.get(F.filter(known, test), 0) for test in (contains, abbreviates, misspells)])
+    best = F.coalesce(*[F.get(F.filter(known, test), 0) for test in (inflects, ends_with, abbreviates, misspells)])
     return F.map_from_arrays(known, groups)[best]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from careledger.checkpoints import materialize
 from careledger.operators.skew import hot_keys, is_hot, salted_join
+from careledger.storage.files import Folder
 
 # Track records are rounded to this many steps per unit of log-odds, so that equal examples abound.
 RECORD_STEPS = 4
@@ -44,6 +45,11 @@ class RiskModel:
         training = materialize(weighted.unionByName(imaginary, allowMissingColumns=True))
         Pipeline(stages=[hasher, regression]).fit(training).save(path)
 
+    def train_unless_stored(self, examples: DataFrame, path: str) -> None:
+        """Keep the model at `path`, or `train` one if there is none."""
+        if not Folder(examples.sparkSession, path).names():
+            self.train(examples, path)
+
     @staticmethod
     def score(rows: DataFrame, path: str) -> DataFrame:
         """Add `risk`, from the model stored at `path`."""

@@ -109,6 +109,30 @@ def test_forecast_ignores_the_weeks_that_it_predicts(spark, messy, tmp_path):
     assert (seeing.forecast_visits >= 0).all()
 
 
+def test_forecast_learns_from_visits_of_any_age(spark, tmp_path):
+    def visits(first_day: str, per_week: list[int]) -> list[dict]:
+        days = [day(first_day) + 7 * week for week, count in enumerate(per_week) for _ in range(count)]
+        return [{"mit_kurzname": "AA", "ausgefallen": 0, "datum": number} for number in days]
+
+    recent, three_years_old = visits("2024-04-15", [5, 9, 4, 7] * 5), visits("2021-03-01", [*range(1, 25)])
+    without, with_old = (
+        queries.appointment_forecast(spark, write_tables(tmp_path / str(len(rows)), termin=rows)).toPandas()
+        for rows in (recent, recent + three_years_old)
+    )
+    assert abs(without.forecast_visits.sum() - with_old.forecast_visits.sum()) > 0.1
+
+
+def test_a_stored_model_scores_other_invoices_without_training(spark, messy, tmp_path):
+    model = tmp_path / "model"
+    queries.late_payment_risk(spark, messy, model_path=str(model))
+    stored = sorted(model.rglob("*"))
+    later = write_tables(
+        tmp_path / "later", rechnung=[{"id": 1, "betrag": 9.0, "faelligkeitsdatum": day("2024-05-01")}]
+    )
+    (scored,) = queries.late_payment_risk(spark, later, model_path=str(model)).collect()
+    assert scored.risk != pytest.approx(0.5) and sorted(model.rglob("*")) == stored
+
+
 def test_forecast_without_history_is_the_mean(spark, tmp_path):
     visit = {"mit_kurzname": "AA", "ausgefallen": 0, "datum": day("2024-09-01")}
     forecast = queries.appointment_forecast(spark, write_tables(tmp_path, termin=[visit] * 4))
@@ -158,13 +182,19 @@ def test_planted_billing_faults_are_found(spark, tmp_path):
 def test_reasons_are_grouped_across_spellings(spark):
     # The wordings and their typos are made up for the test.
     wordings = {
-        "illness": ["KRANK ", "erkältet", "erkältet", "erkaeltet", "Pat. erkrankt", "krnak", "Fiber"],
-        "family": ["Kind krank"],
+        "illness": [
+            "KRANK ", "erkältet", "erkältet", "erkaeltet", "Pat. erkrankt", "krnak", "Fiber", "Magendarminfekt"
+        ],
+        "family": ["Kind krank", "krankes Kind", "Fieber bei der Tochter", "keine Kinderbetreuung"],
+        "practice": ["Mitarbeiter krank", "Erkrankung der Therapeutin"],
+        "not_covered": ["Krankenkasse lehnt ab"],
+        "treatment_ended": ["Krankengymnastik beendet"],
+        "work": ["muss länger arbeiten", "Spätschicht"],
         "inpatient_stay": ["im Krankenhaus", "in Reha."],
         "no_show": ["n. ersch.", "Termin vergessen!"],
         "holiday": ["x " * 3000 + "Urlaub"],
-        "transport": ["Stau"],
-        "other": ["Stand", "kurz", "Schulter"],
+        "transport": ["Stau", "Züge fallen aus", "auf dem Weg von der Arbeit mit dem Auto im Stau"],
+        "other": ["Stand", "kurz", "Schulter", "Krankenschein fehlt", "Automat defekt"],
         "not_given": ["", " ", "?"],
     }
     expected = {text: group for group, texts in wordings.items() for text in texts}
