@@ -52,5 +52,4 @@ def dim_receipts(spark: SparkSession, folder: str, destination: str | None = Non
 
 def _stored(rows: DataFrame, destination: str | None) -> DataFrame:
     table = StoredTable(rows.sparkSession, destination or work_folder(rows.sparkSession, "mart"))
-    table.replace(rows)
-    return table.read()
+    return table.overwrite(rows)

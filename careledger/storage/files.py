@@ -36,6 +36,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file in the folder."""
         stream = self._files.open(self._entry(name))

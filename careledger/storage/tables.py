@@ -1,6 +1,6 @@
 """Parquet tables that readers never see half written."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from careledger.storage.files import Folder, Journal
 
-# Tables that grow by appending are rewritten as one folder after this many appends: a day of hourly batches.
+# Tables that grow by appending merge their recent folders when they have more than this many.
 COMPACT_AFTER = 24
 
 
@@ -59,7 +59,7 @@ class StoredTable:
         return StructType.fromJson(version.schema).toNullable()
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not change them."""
+        """The rows of a version, by default the current one. They stay readable until a `vacuum` deletes them."""
         version = version or self.version()
         return self.spark.read.schema(self.schema(version)).parquet(*self._locations(version.folders))
 
@@ -74,6 +74,29 @@ class StoredTable:
             raise TypeError(f"The table at {self.path} does not have the columns {rows.schema.simpleString()}")
         self._publish(rows, current.number, current.folders, note)
 
+    def overwrite(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> DataFrame:
+        """`replace` the content, `vacuum` what that made obsolete, and return the rows as stored."""
+        self.replace(rows, note)
+        self.vacuum()
+        return self.read()
+
+    def merge_recent(self, most_folders: int, merged: Callable[[Version], DataFrame]) -> None:
+        """If there are too many folders, put the rows that `merged` makes of the latest ones in their place.
+
+        An older folder joins in only if it is at most twice the size of those after it. So a large base is
+        left alone, and a row is rewritten only a logarithmic number of times as the table grows.
+        """
+        current = self.version()
+        if len(current.folders) <= most_folders:
+            return
+        sizes = [self._data.size(name) for name in current.folders]
+        first = most_folders - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        recent = Version(current.number, current.folders[first:], current.schema)
+        self._publish(merged(recent), current.number, current.folders[:first], current.note)
+        self.vacuum()
+
     def write_unpublished(self, rows: DataFrame) -> str:
         """The first step of every write: put rows in a new folder, unseen by readers, and return its name."""
         name = self._data.new_name()

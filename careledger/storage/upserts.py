@@ -1,13 +1,16 @@
 """A stored table that takes inserts, updates and deletions by key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import briefly_materialized
+from careledger.operators.lookups import having_keys
 from careledger.operators.skew import salted_join
-from careledger.storage.tables import COMPACT_AFTER, StoredTable
+from careledger.storage.tables import COMPACT_AFTER, StoredTable, Version
 
 REVISION = "revision"
 DELETED = "deleted"
@@ -18,11 +21,11 @@ class UpsertTable:
 
     Edits reach records of any age, so rewriting the files that they touch would rewrite nearly the
     whole table for each batch. A merge therefore writes only the rows that win, and reading leaves
-    out those that they replaced. After `compact_after` merges the replaced rows are dropped for
-    good. A deletion stays as a marker, so that an older change arriving late cannot revive the row.
+    out those that they replaced. Beyond `compact_after` folders the recent ones are merged.
+    A deletion stays as a marker, so that an older change arriving late cannot revive the row.
 
     The key is one column. Use a struct for several, or where null is a value of its own. The rows
-    of each file are sorted by `order`.
+    of each file are sorted by `order`, by default the key, so that a batch reads only the pages near its keys.
     """
 
     def __init__(
@@ -30,7 +33,7 @@ class UpsertTable:
     ):
         self.storage = StoredTable(spark, path)
         self.key = key
-        self.order = order
+        self.order = order or [key]
         self.compact_after = compact_after
 
     def load(self, snapshot: DataFrame) -> None:
@@ -40,13 +43,14 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows with their revision: all of them, or those whose key occurs in `keys`."""
-        return self._current(keys).where(~F.col(DELETED)).drop(DELETED)
+        return self._current(self.storage.version(), keys).where(~F.col(DELETED)).drop(DELETED)
 
     def winners(self, batch: DataFrame) -> DataFrame:
         """Those of a batch's rows, one per key, whose revision is higher than any stored for their key."""
         if not self.storage.exists():
             return batch
-        compared = batch.join(self._latest_revisions(self.storage.read()), self.key, "left")
+        stored = having_keys(self.storage.read(), batch, self.key)
+        compared = batch.join(self._latest_revisions(stored), self.key, "left")
         return compared.where(f"latest IS NULL OR {REVISION} > latest").selectExpr(*batch.columns)
 
     def merge(self, batch: DataFrame) -> None:
@@ -54,37 +58,34 @@ class UpsertTable:
 
         Batches may come in any order and any number of times.
         """
-        self.store(self.winners(batch))
+        with briefly_materialized(self.storage.spark, batch) as rows:
+            self.store(self.winners(rows))
 
-    def store(self, winners: DataFrame) -> None:
+    def store(self, winners: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """The second half of `merge`, for a caller that has already picked the `winners`."""
-        self.storage.append(self._sorted(winners))
-        if len(self.storage.locations()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table without replaced rows, after which reading it is a plain scan."""
-        self.storage.replace(self._sorted(self._current()))
-        self.storage.vacuum()
+        self.storage.append(self._sorted(winners), note)
+        self.storage.merge_recent(self.compact_after, lambda recent: self._sorted(self._current(recent)))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.order) if self.order else rows
+        return rows.sortWithinPartitions(*self.order)
+
+    def _current(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of these folders that no later one replaces, deletion markers included."""
 
-    def _current(self, keys: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else salted_join(rows, keys.select(self.key).distinct(), self.key, "left_semi")
+        def wanted(folders: list[str]) -> DataFrame:
+            rows = self.storage.read(replace(version, folders=folders))
+            return rows if keys is None else having_keys(rows, keys, self.key).selectExpr(*rows.columns)
 
-        version = self.storage.version()
-        base = self.storage.read(replace(version, folders=version.folders[:1]))
+        base = wanted(version.folders[:1])
         if len(version.folders) == 1:
-            return wanted(base).selectExpr(*base.columns)
+            return base
 
-        merged = self.storage.read(replace(version, folders=version.folders[1:]))
+        merged = wanted(version.folders[1:])
         latest = self._latest_revisions(merged).withColumnRenamed("latest", REVISION)
-        untouched = salted_join(wanted(base), latest.select(self.key), self.key, "left_anti", key_rows=base)
+        untouched = salted_join(base, latest.select(self.key), self.key, "left_anti")
         if len(version.folders) > 2:
             merged = salted_join(merged, latest, [self.key, REVISION], "left_semi")
-        return untouched.unionByName(wanted(merged)).selectExpr(*base.columns)
+        return untouched.unionByName(merged).selectExpr(*base.columns)
 
     def _latest_revisions(self, stored: DataFrame) -> DataFrame:
         changed = stored.where(F.col(REVISION).isNotNull())

@@ -1,7 +1,5 @@
 """The warehouse: raw tables, staging views and marts, found by their logical names."""
 
-import re
-import uuid
 from collections.abc import Mapping
 from typing import Any, Self
 
@@ -9,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.checkpoints import work_folder
 from careledger.functions import sql
+from careledger.storage import catalog
 from careledger.storage.files import Folder
 from careledger.storage.tables import StoredTable
 
@@ -35,15 +34,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str = PRODUCTION, name: str = "careledger"):
-        for identifier in (target, name):
-            if not re.fullmatch(r"[a-z][a-z0-9_]*", identifier):
-                raise ValueError(f"{identifier!r} is not a lower-case SQL identifier")
         if target in LAYER_OF_PREFIX.values():
             raise ValueError(f"{target!r} is a layer of production and cannot be a target")
         self.spark = spark
         self.root = Folder(spark, root).full_path()
-        self.target = target
-        self.name = name
+        self.target = catalog.require_identifier(target)
+        self.name = catalog.require_identifier(name)
 
     @classmethod
     def temporary(cls, spark: SparkSession, target: str = PRODUCTION) -> Self:
@@ -51,7 +47,7 @@ class Warehouse:
 
         Its namespaces get unique names. Use it with a session's own catalog, as a metastore would keep them.
         """
-        return cls(spark, work_folder(spark, "warehouse"), target, f"careledger_{uuid.uuid4().hex[:12]}")
+        return cls(spark, work_folder(spark, "warehouse"), target, catalog.unique_name())
 
     def namespace(self, table: str) -> str:
         """The catalog namespace of a table or view."""
@@ -84,31 +80,22 @@ class Warehouse:
         self.spark.sql(f"{verb} VIEW {self.sql_name(view)} AS {query}")
 
     def replace_snapshot(self, table: str, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        """Replace a table whole. Readers get the previous rows until all new ones are written."""
+        """Replace a table whole. Readers get the previous rows until all new ones are written.
+
+        If this process wrote the previous rows, they are then deleted, and a query still reading them fails.
+        """
         stored = self.stored(table)
         stored.replace(rows, note)
         self.register(table)
         stored.vacuum()
 
     def register(self, table: str) -> None:
-        """Point the table's catalog entry at its current rows. The entry is external and owns no files."""
-        stored, name = self.stored(table), self.sql_name(table)
-        schema = stored.schema()
-        (location,) = map(sql.literal, stored.locations())
+        """Point the table's catalog entry at its current rows."""
         self._create_namespace(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"The catalog already has a {name} that is not a table of this warehouse")
-            columns = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
-            if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE EXTERNAL TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        catalog.register(self.stored(table), self.sql_name(table))
 
     def _create_namespace(self, table: str) -> None:
-        location = sql.literal(f"{self.root}/{self._area(table)}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(table)} LOCATION {location}")
+        catalog.create_namespace(self.spark, self.namespace(table), f"{self.root}/{self._area(table)}")
 
     def _area(self, table: str) -> str:
         layer = layer_of(table)

@@ -10,7 +10,7 @@ from careledger.functions.money import amount
 from careledger.operators.skew import salted_join
 from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import MergingFeedJob
-from careledger.streaming.sinks import BatchTable
+from careledger.streaming.sinks import BatchTable, SnapshotLookup
 
 SECOND = 1_000_000
 MATCH_WITHIN = 24 * 3600 * SECOND
@@ -90,7 +90,8 @@ class DunningAlerts(MergingFeedJob):
     def __init__(self, spark: SparkSession, folder: str, invoices: DataFrame):
         super().__init__(spark, folder)
         levels = invoices.select(F.col("id").alias("invoice_id"), reminder_level().alias("level"))
-        self._starting_levels = levels.where("level > 0").groupBy("invoice_id").agg(F.max("level").alias("start"))
+        highest = levels.where("level > 0").groupBy("invoice_id").agg(F.max("level").alias("start"))
+        self._starting_levels = SnapshotLookup(f"{folder}/invoices", highest, "invoice_id")
         self._alerts = UpsertTable(spark, f"{folder}/alerts", "alert")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class DunningAlerts(MergingFeedJob):
         alerts = (
             batch.groupBy("invoice_id", "dunning_level")
             .agg(*[F.min_by(name, "change_id").alias(name) for name in details])
-            .join(self._starting_levels, "invoice_id", "left")
+            .join(self._starting_levels.read(batch), "invoice_id", "left")
             .where("dunning_level > coalesce(start, 0)")
         )
         # The highest revision wins, so the earliest change gets it.

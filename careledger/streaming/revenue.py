@@ -12,11 +12,12 @@ from careledger.checkpoints import briefly_materialized
 from careledger.functions.days import month_of, plausible_day
 from careledger.functions.money import euros, ticks
 from careledger.functions.values import blank_to_null, payer
+from careledger.operators.lookups import having_keys
 from careledger.operators.skew import salted_join
 from careledger.session import side_by_side
 from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 from careledger.streaming.feeds import STATE_ON_DISK, MergingFeedJob
-from careledger.streaming.sinks import BatchTable, RunningTotals
+from careledger.streaming.sinks import BatchTable, RunningTotals, SnapshotLookup
 
 REVENUE_GROUPS = ("appointment_month", "appointment_employee_short")
 
@@ -30,7 +31,8 @@ class MonthlyRevenue(MergingFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame):
         super().__init__(spark, folder)
-        self._receipt_ids = receipts.selectExpr("nr AS rez_nr")
+        self._copies = receipts.groupBy(F.col("nr").alias("rez_nr")).agg(F.count("*").alias("copies"))
+        self._stored_copies = SnapshotLookup(f"{folder}/receipts", self._copies, "rez_nr")
         self._contributions = UpsertTable(spark, f"{folder}/contributions", "nr")
         self._totals = RunningTotals(spark, f"{folder}/totals", REVENUE_GROUPS)
 
@@ -44,7 +46,7 @@ class MonthlyRevenue(MergingFeedJob):
 
         def store_totals() -> None:
             if not self._totals.exists():
-                self._totals.load(_revenue_entries(held.withColumn("sign", F.lit(1)), self._receipt_ids))
+                self._totals.load(_revenue_entries(held.withColumn("sign", F.lit(1)), self._copies))
 
         side_by_side(self.spark, store_contributions, store_totals)
 
@@ -58,8 +60,7 @@ class MonthlyRevenue(MergingFeedJob):
             added = newer.where(~F.col(DELETED)).drop(DELETED).withColumn("sign", F.lit(1))
             taken_back = self._contributions.read(newer).withColumn("sign", F.lit(-1))
             with briefly_materialized(self.spark, added.unionByName(taken_back)) as signed:
-                concerned = salted_join(self._receipt_ids, signed.select("rez_nr").distinct(), "rez_nr", "left_semi")
-                self._totals.add(_revenue_entries(signed, concerned), batch_id)
+                self._totals.add(_revenue_entries(signed, self._stored_copies.read(signed)), batch_id)
             self._contributions.store(newer)
 
     def result(self) -> DataFrame:
@@ -79,9 +80,8 @@ def _contribution() -> list[Column]:
     ]
 
 
-def _revenue_entries(signed: DataFrame, receipt_ids: DataFrame) -> DataFrame:
+def _revenue_entries(signed: DataFrame, copies: DataFrame) -> DataFrame:
     """What contributions with a `sign` of 1 or -1 do to the totals."""
-    copies = receipt_ids.groupBy("rez_nr").agg(F.count("*").alias("copies"))
     counted = salted_join(signed, copies, "rez_nr")
     return counted.selectExpr(*REVENUE_GROUPS, "sign * copies AS count", "sign * copies * value AS value")
 
@@ -98,8 +98,9 @@ class BookingsByPayer(MergingFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, receipts: DataFrame):
         super().__init__(spark, folder)
-        self._first_codes = receipts.selectExpr("nr AS rez_nr", "art AS first_code")
-        self._events = BatchTable(spark, f"{folder}/events")
+        first_codes = receipts.groupBy(F.col("nr").alias("rez_nr")).agg(F.min("art").alias("first_code"))
+        self._first_codes = SnapshotLookup(f"{folder}/receipts", first_codes, "rez_nr")
+        self._events = BatchTable(spark, f"{folder}/events", _daily_events)
         self._totals = RunningTotals(spark, f"{folder}/totals", ["window_start", "payer"])
 
     def prepare(self, appointment_changes: DataFrame, receipt_changes: DataFrame) -> DataFrame:
@@ -108,17 +109,16 @@ class BookingsByPayer(MergingFeedJob):
             appointment_changes.where(F.col("op") == INSERT)
             .select("change_id", "rez_nr", day.alias("day"), ticks("brutto").alias("value"))
             .dropDuplicates(["change_id"])
-            .drop("change_id")
+            .selectExpr("rez_nr", "day", "1L AS count", "value")
         )
         codes = receipt_changes.where(F.isnotnull("nr")).selectExpr("nr AS rez_nr", "struct(change_id, art) AS change")
         return bookings.unionByName(codes, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._first_codes
-        if self._events.exists():
-            known = known.unionByName(self._events.read(), allowMissingColumns=True)
         with briefly_materialized(self.spark, batch) as new:
-            earlier = salted_join(known, new.select("rez_nr").distinct(), "rez_nr", "left_semi")
+            earlier = self._first_codes.read(new)
+            if self._events.exists():
+                earlier = earlier.unionByName(having_keys(self._events.read(), new, "rez_nr"), allowMissingColumns=True)
             # The touched prescriptions are taken out as they stood and put back with their new events.
             signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
                 new.withColumn("sign", F.lit(1)), allowMissingColumns=True
@@ -133,6 +133,12 @@ class BookingsByPayer(MergingFeedJob):
         )
 
 
+def _daily_events(events: DataFrame) -> DataFrame:
+    """One row per prescription and day of booking, and one with its last change, in order of prescription."""
+    sums = [F.sum(name).alias(name) for name in ("count", "value")]
+    return events.groupBy("rez_nr", "day").agg(*sums, F.max("change").alias("change")).sortWithinPartitions("rez_nr")
+
+
 def _booking_entries(signed: DataFrame) -> DataFrame:
     """What the bookings do to the totals, each under the payer that the events of its `sign` give it.
 
@@ -145,7 +151,7 @@ def _booking_entries(signed: DataFrame) -> DataFrame:
     return (
         signed.groupBy("rez_nr", "sign", "day")
         .agg(
-            F.count("value").alias("count"),
+            F.sum("count").alias("count"),
             F.sum("value").alias("value"),
             F.max("change").alias("change"),
             F.min("first_code").alias("first_code"),

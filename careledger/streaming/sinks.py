@@ -5,14 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.operators.lookups import having_keys
 from careledger.storage.tables import COMPACT_AFTER, StoredTable
 
 
 class BatchTable:
     """The rows of all batches so far. A batch's id is committed together with its rows.
 
-    Rows pass through `arrange` before they are written. After `compact_after` batches all rows pass
-    through it again and are rewritten, so that readers never face more than that many folders.
+    Rows pass through `arrange` before they are written. Beyond `compact_after` folders the rows of the
+    recent ones pass through it again and are merged.
     """
 
     def __init__(
@@ -40,9 +41,7 @@ class BatchTable:
         if self._storage.version().note == note:
             return
         self._storage.append(self._arrange(rows), note)
-        if len(self._storage.locations()) > self._compact_after:
-            self._storage.replace(self._arrange(self._storage.read()), note)
-            self._storage.vacuum()
+        self._storage.merge_recent(self._compact_after, lambda recent: self._arrange(self._storage.read(recent)))
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -66,3 +65,21 @@ class RunningTotals(BatchTable):
     def _summed(self, entries: DataFrame) -> DataFrame:
         sums = entries.groupBy(*self._groups).agg(F.sum("count").alias("count"), F.sum("value").alias("value"))
         return sums.where("count != 0 OR value != 0")
+
+
+class SnapshotLookup:
+    """What a stream needs to know about the snapshot that it continues, as one row per `key`.
+
+    The rows are computed on first use and stored in key order, so later batches read only pages near their keys.
+    """
+
+    def __init__(self, path: str, rows: DataFrame, key: str):
+        self._storage = StoredTable(rows.sparkSession, path)
+        self._rows = rows
+        self._key = key
+
+    def read(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `keys`."""
+        if not self._storage.exists():
+            self._storage.replace(self._rows.orderBy(self._key))
+        return having_keys(self._storage.read(), keys, self._key)

@@ -126,7 +126,9 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, fixed_partitions):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_blocks_equals_one_window(spark, keys):
-    rows = spark.range(600).selectExpr("IF(id % 2 = 0, nullif(id % 4, 0), id % 50) AS key", "id", "id % 11 - 5 AS value")
+    rows = spark.range(600).selectExpr(
+        "IF(id % 2 = 0, nullif(id % 4, 0), id % 50) AS key", "id", "id % 11 - 5 AS value"
+    )
     value = F.col("value")
     rare = F.when(F.col("id") % 200 == 198, value)
     found = scan_in_order(rows, keys, Scan(["id"], {"sum": value, "rare": rare}, {"lag": value}, {"lead": value}))

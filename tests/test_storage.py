@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from careledger import checkpoints
+from careledger.operators.lookups import having_keys, within_ranges_of
 from careledger.storage.files import Folder, Journal
 from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
@@ -97,6 +98,29 @@ def test_upserts_ignore_late_and_repeated_changes(spark, tmp_path, compact_after
     assert len(table.storage.locations()) <= compact_after
 
 
+def test_merging_recent_folders_leaves_a_large_base_alone(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, "id", compact_after=3)
+    table.load(spark.range(50_000))
+    (base,) = table.storage.locations()
+    for number in range(5):
+        table.merge(spark.sql(f"SELECT {number}L AS id, {number}L AS revision, true AS deleted"))
+        assert table.storage.locations()[0] == base and len(table.storage.locations()) <= 3
+    assert ids(table.read().where("id < 7")) == [5, 6]
+
+
+def test_a_lookup_scans_as_many_rows_in_a_longer_history(spark, tmp_path, as_if_large):
+    wanted = spark.createDataFrame([(-3,), (5,), (None,), (90_000,)], "id long")
+
+    def rows_scanned(history: int) -> int:
+        stored = StoredTable(spark, tmp_path / str(history)).overwrite(spark.range(-10, history, numPartitions=1))
+        assert ids(having_keys(stored, wanted, "id")) == [-3, 5, 90_000]
+        near = stored.where(within_ranges_of(wanted, "id"))
+        near.collect()
+        return near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(200_000) == rows_scanned(2_000_000) < 50_000
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = checkpoints.materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(checkpoints.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
