@@ -41,8 +41,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str, destination: str
 def invoice_history(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Store one version of each invoice for every state of its status, instalments and payment."""
     table = StoredTable(spark, destination or work_folder(spark, "history"))
-    table.replace(history.invoice_history(*read_tables(spark, folder, "rechnung", "rechnung_changes")))
-    return table.read()
+    return table.overwrite(history.invoice_history(*read_tables(spark, folder, "rechnung", "rechnung_changes")))
 
 
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:

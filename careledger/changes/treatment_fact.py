@@ -1,4 +1,4 @@
-"""The treatment fact, refreshed only for the prescriptions that changed."""
+"""The treatment fact, refreshed only where something changed."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from careledger.changes.log import surviving_changes, unchanged_rows
 from careledger.checkpoints import materialize
-from careledger.models.marts import TREATMENT_ORDER, fct_receipts_to_appointments
+from careledger.models.marts import TREATMENT_COLUMNS, TREATMENT_ORDER, fct_receipts_to_appointments
 from careledger.models.staging import stg_appointments, stg_receipts
+from careledger.operators.lookups import having_keys
 from careledger.operators.skew import salted_join
 from careledger.session import side_by_side
 from careledger.storage.upserts import DELETED, REVISION, UpsertTable
 
+# How far a log has been applied: its last `arrived_at` in microseconds, and its number of rows.
+type Position = list[int | None]
+
+_NOTHING_APPLIED: Position = [None, 0]
+_PAIR = "pair"
+
 
 @dataclass(frozen=True)
 class LoggedTable:
@@ -22,16 +29,21 @@ class LoggedTable:
     snapshot: DataFrame
     log: DataFrame
 
-    def arrivals(self, since: datetime | None) -> DataFrame:
-        """The changes that arrived at or after `since`; all of them if it is None."""
-        return self.log if since is None else self.log.where(F.col("arrived_at") >= since)
+    def arrivals_after(self, applied: Position) -> tuple[DataFrame, Position]:
+        """The changes beyond a position, and the log's position now.
+
+        If rows have been added before that position, such as the rest of a pull, all changes are returned.
+        """
+        last, count = applied
+        is_new = F.lit(True) if last is None else F.col("arrived_at") > F.timestamp_micros(F.lit(last))
+        *position, earlier = self.log.agg(F.max(F.unix_micros("arrived_at")), F.count("*"), F.count_if(~is_new)).first()
+        return self.log.where(is_new) if earlier == count else self.log, position
 
     def current_rows(self, link: str, wanted: DataFrame) -> DataFrame:
         """The present rows whose `link` column has one of the `wanted` values, which must be distinct."""
         values = wanted.toDF(link)
-        candidates = salted_join(self.snapshot, values, link, "left_semi")
         changed = salted_join(surviving_changes(self.log, "nr"), values, link, "left_semi", key_rows=self.log)
-        untouched = unchanged_rows(candidates, self.log, "nr", key_rows=self.snapshot)
+        untouched = unchanged_rows(having_keys(self.snapshot, values, link), self.log, "nr", key_rows=self.snapshot)
         return untouched.union(changed.selectExpr(*untouched.columns))
 
 
@@ -39,40 +51,74 @@ class IncrementalTreatmentFact:
     """A stored treatment fact that always equals a full rebuild from the changed tables."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, "receipt_id", order=TREATMENT_ORDER)
+        self._spark = spark
+        self.table = UpsertTable(spark, path, _PAIR, order=TREATMENT_ORDER)
 
     def load(self, receipts: DataFrame, appointments: DataFrame) -> None:
         """Build the whole fact from two snapshots."""
-        self.table.load(fct_receipts_to_appointments(stg_receipts(receipts), stg_appointments(appointments)))
+        self.table.load(_paired(fct_receipts_to_appointments(stg_receipts(receipts), stg_appointments(appointments))))
 
     def refresh(self, receipts: LoggedTable, appointments: LoggedTable, since: datetime | None = None) -> None:
-        """Rebuild the rows of the prescriptions touched by changes that arrived from `since` on.
+        """Apply the changes that have not been applied yet or, to repair a period, those that arrived from `since` on.
 
-        Their rows are computed afresh and replace the old ones in one step, so a refresh can be
-        repeated or restarted, and `since` may overlap the previous one.
+        A changed prescription has all its rows replaced, and a changed appointment only its own. The rows
+        are computed afresh and committed together with the logs' positions, so a refresh can be repeated
+        or restarted. One that finds no new change writes nothing.
         """
-        touched = materialize(_touched_receipts(receipts, appointments, since))
-        rebuilt = fct_receipts_to_appointments(
-            *side_by_side(
-                touched.sparkSession,
-                lambda: materialize(stg_receipts(receipts.current_rows("nr", touched))),
-                lambda: materialize(stg_appointments(appointments.current_rows("rez_nr", touched))),
-            )
-        )
-        # The marker removes the old rows even of a prescription that no longer has any.
-        markers = touched.withColumn(DELETED, F.lit(True))
-        rows = rebuilt.withColumn(DELETED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        revision = F.lit(self.table.storage.version().number).cast("bigint")
-        self.table.store(rows.select(*rebuilt.columns, revision.alias(REVISION), DELETED))
+        version = self.table.storage.version()
+        applied = version.note.get("positions", [_NOTHING_APPLIED] * 2)
+        if since:
+            arrivals = [table.log.where(F.col("arrived_at") >= since) for table in (receipts, appointments)]
+            positions = applied
+        else:
+            arrivals, positions = map(list, zip(*map(LoggedTable.arrivals_after, (receipts, appointments), applied)))
+            if positions == applied:
+                return
+        rows = self._replacements(receipts, appointments, *arrivals)
+        revision = F.lit(version.number).cast("bigint").alias(REVISION)
+        self.table.store(rows.select(*TREATMENT_COLUMNS, _PAIR, revision, DELETED), {"positions": positions})
 
     def read(self) -> DataFrame:
         """The fact's current rows."""
-        return self.table.read().drop(REVISION)
+        return self.table.read().select(*TREATMENT_COLUMNS)
+
+    def _replacements(
+        self, receipts: LoggedTable, appointments: LoggedTable, receipt_log: DataFrame, appointment_log: DataFrame
+    ) -> DataFrame:
+        """The new rows, and a deletion marker for each pair of prescription and appointment that is out of date."""
+        new_receipts = receipt_log.selectExpr("nr AS receipt_id", "true AS receipt_changed").distinct()
+        new_appointments = appointment_log.selectExpr("nr AS appointment_id", "true AS appointment_changed").distinct()
+
+        def flagged(rows: DataFrame) -> DataFrame:
+            rows = salted_join(rows, new_receipts, "receipt_id", "left")
+            rows = salted_join(rows, new_appointments, "appointment_id", "left")
+            # A prescription's row without an appointment comes and goes with its appointments.
+            return rows.withColumn(
+                "stale", F.coalesce("receipt_changed", "appointment_changed", F.isnull("appointment_id"))
+            )
+
+        touched = materialize(_touched_receipts(appointments, receipt_log, appointment_log))
+        current = flagged(stg_appointments(appointments.current_rows("rez_nr", touched)))
+        stored = flagged(having_keys(self.read().select("receipt_id", "appointment_id"), touched, "receipt_id"))
+        # Rows that stay are reduced to one pair without an appointment, which says that the prescription has some.
+        before = stored.selectExpr("receipt_id", "IF(stale, appointment_id, NULL) AS appointment_id", "stale")
+        headers, details, before = side_by_side(
+            self._spark,
+            lambda: materialize(stg_receipts(receipts.current_rows("nr", touched))),
+            lambda: materialize(current.where("stale")),
+            lambda: materialize(_paired(before.distinct())),
+        )
+        rebuilt = _paired(fct_receipts_to_appointments(headers, details)).withColumn(DELETED, F.lit(False))
+        rows = rebuilt.unionByName(before.where("stale").withColumnRenamed("stale", DELETED), allowMissingColumns=True)
+        return salted_join(rows, before.where("NOT stale").select(_PAIR), _PAIR, "left_anti", key_rows=_paired(details))
+
+
+def _paired(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PAIR, F.struct("receipt_id", "appointment_id"))
 
 
-def _touched_receipts(receipts: LoggedTable, appointments: LoggedTable, since: datetime | None) -> DataFrame:
+def _touched_receipts(appointments: LoggedTable, receipt_log: DataFrame, appointment_log: DataFrame) -> DataFrame:
     """The changed prescriptions, and every one that a changed appointment has ever belonged to."""
-    changed = appointments.arrivals(since).select("nr").distinct()
     links = appointments.snapshot.select("nr", "rez_nr").union(appointments.log.select("nr", "rez_nr"))
-    owners = salted_join(links, changed, "nr", "left_semi").select("rez_nr")
-    return owners.union(receipts.arrivals(since).select("nr")).toDF("receipt_id").dropna().distinct()
+    owners = having_keys(links, appointment_log, "nr").select("rez_nr")
+    return owners.union(receipt_log.select("nr")).toDF("receipt_id").dropna().distinct()

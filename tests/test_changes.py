@@ -10,9 +10,10 @@ from careledger.changes.log import apply_changes, arrival_batches
 from careledger.changes.treatment_fact import IncrementalTreatmentFact, LoggedTable
 from careledger.registry import plain_sql
 from careledger.sources.parquet import read_tables
+from careledger.storage.tables import StoredTable
 from tests import practice
 from tests.oracle import assert_matches_sql
-from tests.tables import LOG_START, change, day, frame, rows_of, stored_text, table
+from tests.tables import LOG_START, change, day, deliver, frame, rows_of, stored_text, table, write_tables
 
 
 def test_merging_backwards_and_twice_gives_the_same_table(spark, messy, tmp_path):
@@ -72,6 +73,25 @@ def test_fact_refreshed_in_steps_equals_a_rebuild(spark, messy, tmp_path):
     assert_matches_sql(fact.read(), plain_sql()["incremental_fact_refresh"], messy)
 
 
+def test_a_refresh_writes_only_what_changed_since_the_last(spark, tmp_path):
+    walk_ins = [{"nr": number, "rez_nr": 1} for number in [None, *range(10, 300)]]
+    source = write_tables(tmp_path / "source", rezept=[{"nr": 1}, {"nr": 2}], termin=walk_ins)
+    stored = StoredTable(spark, tmp_path / "fact")
+
+    def rows_written_for(*changes):
+        deliver(source, "termin_changes", changes)
+        before = stored.read().count() if stored.exists() else 0
+        fact = queries.incremental_fact_refresh(spark, source, stored.path)
+        assert_matches_sql(fact, plain_sql()["incremental_fact_refresh"], source)
+        return stored.read().count() - before
+
+    assert rows_written_for() == 292
+    assert rows_written_for(change(1, "U", hour=5, nr=10, rez_nr=1, brutto=9.0)) == 2
+    assert rows_written_for() == 0 and stored.version().number == 2
+    # The rest of a pull that has already been seen in part.
+    assert rows_written_for(change(2, "U", hour=5, nr=11, rez_nr=2)) == 5
+
+
 def test_history_follows_change_ids_through_repeats_and_deletions(spark):
     snapshot = [{"id": 1, "zustand": "O", "teilzahlung": 0.0}, {"id": 2, "zustand": "O"}, {"id": 2, "zustand": "O"}]
     log = [
@@ -96,6 +116,7 @@ def test_history_follows_change_ids_through_repeats_and_deletions(spark):
 def test_storing_the_history_again_adds_no_versions(spark, messy, tmp_path):
     first = rows_of(queries.invoice_history(spark, messy, str(tmp_path)))
     assert rows_of(queries.invoice_history(spark, messy, str(tmp_path))) == first
+    assert len(list((tmp_path / "data").iterdir())) == 1
 
 
 def test_comparison_is_exact_but_ignores_repeats_and_edit_stamps(spark):
