@@ -20,9 +20,12 @@ def staged(spark: SparkSession, folder: str, model: str) -> DataFrame:
     return staging.clean(raw.extract(read_table(spark, folder, raw.source_table)))
 
 
-def receipt_side(spark: SparkSession, folder: str) -> DataFrame:
-    """The prescriptions with their columns of the treatment fact, none of which names a patient."""
-    return marts.receipt_side(stg_receipts(read_table(spark, folder, "rezept")))
+def receipt_side(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
+    """The prescriptions with their columns of the treatment fact, none of which names a patient.
+
+    `condition` is about the source's own columns, which lets it reach the Parquet scan.
+    """
+    return marts.receipt_side(stg_receipts(read_table(spark, folder, "rezept").where(condition)))
 
 
 def appointment_side(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:

@@ -21,9 +21,9 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
+def require_columns(rows: DataFrame | StructType, columns: Iterable[str]) -> None:
     """Raise `MissingColumnsError` unless all columns are present, in upper or lower case."""
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower() for name in (rows.names if isinstance(rows, StructType) else rows.columns)}
     missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"Missing columns: {', '.join(missing)}")

@@ -148,12 +148,14 @@ def top_receipts_without_invoice(fact: DataFrame) -> DataFrame:
     )
 
 
-def pages(fact: DataFrame, summary: DataFrame, as_of: date, since: date) -> dict[str, dict[str, DataFrame]]:
+def pages(
+    fact: DataFrame, summary: DataFrame, as_of: date, since: date, lag: int = REPORTING_LAG
+) -> dict[str, dict[str, DataFrame]]:
     """Each page of the dashboard with its reports, which are named after their functions."""
     arguments = {
         "overview": {
-            appointments_month_to_date: (fact, as_of),
-            sum_gross_value_appointments_current_month: (fact, as_of),
+            appointments_month_to_date: (fact, as_of, lag),
+            sum_gross_value_appointments_current_month: (fact, as_of, lag),
             sum_gross_value_open_appointments_without_invoice: (fact, as_of),
             number_and_value_of_new_receipts_current_month: (fact, as_of),
         },
@@ -164,7 +166,7 @@ def pages(fact: DataFrame, summary: DataFrame, as_of: date, since: date) -> dict
         },
         "therapies": {
             appointments_per_month_per_employee: (fact,),
-            appointments_full_month: (fact, as_of),
+            appointments_full_month: (fact, as_of, lag),
             number_of_appointments_per_week_this_year: (fact, as_of),
         },
         "employees": {average_days_between_appointments_per_employee: (summary,)},

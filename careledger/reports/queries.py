@@ -11,32 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.defaults import AVERAGE_VALUE_SINCE, HISTORY_START, REPORTING_DATE
+from careledger.functions.days import day_number, month_start
 from careledger.functions.money import total
 from careledger.models import marts
 from careledger.models.direct import appointment_side, held_treatments, receipt_side
 from careledger.operators import summaries
+from careledger.operators.lookups import narrowed_to
 from careledger.operators.skew import salted_join
 from careledger.reports import dashboard, trends
+from careledger.reports.dashboard import REPORTING_LAG
 
 
-def appointments_month_to_date(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def appointments_month_to_date(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, lag: int = REPORTING_LAG
+) -> DataFrame:
     """Treatments so far in the reported month, with growth over the same days a month earlier."""
-    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
-    return dashboard.appointments_month_to_date(fact, as_of)
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of, lag))
+    return dashboard.appointments_month_to_date(fact, as_of, lag)
 
 
 def sum_gross_value_appointments_current_month(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, lag: int = REPORTING_LAG
 ) -> DataFrame:
     """Treatment value so far in the reported month, with growth over the same days a month earlier."""
-    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
-    return dashboard.sum_gross_value_appointments_current_month(fact, as_of)
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of, lag))
+    return dashboard.sum_gross_value_appointments_current_month(fact, as_of, lag)
 
 
-def appointments_full_month(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def appointments_full_month(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, lag: int = REPORTING_LAG
+) -> DataFrame:
     """Treatments in the whole reported month, with growth over the month before."""
-    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of))
-    return dashboard.appointments_full_month(fact, as_of)
+    fact = held_treatments(spark, folder, period=dashboard.compared_months(as_of, lag))
+    return dashboard.appointments_full_month(fact, as_of, lag)
 
 
 def sum_gross_value_open_appointments_without_invoice(
@@ -52,8 +59,10 @@ def number_and_value_of_new_receipts_current_month(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """How many recently issued prescriptions are in treatment, and what their treatments are worth."""
-    treatments = marts.held(appointment_side(spark, folder))
-    fact = _with_merged_appointments(receipt_side(spark, folder).select("receipt_id", "receipt_date"), treatments)
+    first_day = day_number(month_start(as_of, -dashboard.NEW_RECEIPT_MONTHS))
+    recent = receipt_side(spark, folder, f"datum >= {first_day}").select("receipt_id", "receipt_date")
+    treatments = narrowed_to(marts.held(appointment_side(spark, folder)), recent, "receipt_id")
+    fact = _with_merged_appointments(recent, treatments)
     return dashboard.number_and_value_of_new_receipts_current_month(fact, as_of)
 
 
@@ -102,8 +111,9 @@ def average_days_between_appointments_per_employee(spark: SparkSession, folder:
 
 def top_receipts_without_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """All unbilled prescriptions that have a responsible employee, the most complete first."""
-    backlog = dashboard.unbilled(receipt_side(spark, folder))
-    fact = _with_merged_appointments(backlog, appointment_side(spark, folder), "left")
+    backlog = receipt_side(spark, folder, "(rec_nummer IS NULL OR rec_nummer = '') AND mit_kurzname != ''")
+    appointments = narrowed_to(appointment_side(spark, folder), backlog, "receipt_id")
+    fact = _with_merged_appointments(backlog, appointments, "left")
     return dashboard.top_receipts_without_invoice(fact)
 
 

@@ -1,19 +1,24 @@
 """A Parquet copy of the practice database: one file or folder `<table>.parquet` per table."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from careledger.operators.conform import conform_schema
+from careledger.operators.conform import conform_schema, require_columns
 from careledger.sources.base import SourceUnavailableError, declared_schema
 from careledger.sources.schemas import SCHEMAS, SNAPSHOT_SCHEMAS
 from careledger.storage.files import Folder
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table under its declared schema, without a job to infer or verify it."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """A table under its declared schema. Raise `MissingColumnsError` instead of reading an absent column as null."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    if files := rows._jdf.inputFiles():
+        require_columns(_stored_schema(spark, files[0]), SCHEMAS[table].names)
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -26,6 +31,21 @@ def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, folder, table) for table in SNAPSHOT_SCHEMAS}
 
 
+def _stored_schema(spark: SparkSession, file: str) -> StructType:
+    """The columns in a file's footer. Spark's own inference reads just that too, but starts a job for it."""
+    apache, settings = spark._jvm.org.apache, spark._jsc.hadoopConfiguration()
+    parquet, path = apache.parquet.hadoop, apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
+    try:
+        columns = reader.getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    converter = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    return StructType.fromJson(
+        json.loads(converter(spark._jsparkSession.sessionState().conf()).convert(columns).json())
+    )
+
+
 class ParquetSource:
     """A Parquet copy as the source of a load, which checks the files against the declared schema."""
 
