@@ -16,7 +16,9 @@ from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.models.marts import MARTS
 from careledger.models.raw import RAW_TABLES
 from careledger.operators.conform import MissingColumnsError
-from careledger.plans import build, extract, reporting, sync
+from careledger.plans import build, extract, reporting, retention, sync
+from careledger.plans.source_hashing import HashingDialect, HashingSource
+from careledger.reports.dashboard import REPORTING_LAG
 from careledger.session import build_session
 from careledger.sources.base import Source, SourceUnavailableError
 from careledger.sources.jdbc import Database, JdbcSource
@@ -27,7 +29,7 @@ from careledger.storage.warehouse import PRODUCTION, Warehouse
 log = logging.getLogger("careledger")
 
 # Exit statuses. 1 and 2 are Python's own, for a crash and for wrong arguments.
-SUCCESS, MARTS_SKIPPED, SOURCE_UNUSABLE = 0, 3, 4
+SUCCESS, MARTS_SKIPPED, SOURCE_UNUSABLE, OLD_VERSIONS_LEFT = 0, 3, 4, 5
 
 SHOWN_ROWS = 50
 
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _sync(args: argparse.Namespace) -> int:
     """Load the source, test it, build the marts and export them."""
     spark = build_session()
-    warehouse, layer = _warehouse(spark, args), reporting.ReportingLayer(spark, args.reporting)
+    warehouse, layer = _warehouse(spark, args), _layer(spark, args)
     outcome = sync.sync_and_build(_source(spark, args), warehouse, layer, args.resume)
     sync.describe_sync(warehouse, layer, outcome).show(SHOWN_ROWS, truncate=False)
     return SUCCESS if outcome.complete else MARTS_SKIPPED
@@ -72,21 +74,31 @@ def _build(args: argparse.Namespace) -> int:
 def _export(args: argparse.Namespace) -> None:
     """Copy the dashboard's two marts into the reporting layer."""
     spark = build_session()
-    layer = reporting.ReportingLayer(spark, args.reporting)
+    layer = _layer(spark, args)
     reporting.export_marts(_warehouse(spark, args), layer)
     reporting.describe_export(layer).show(truncate=False)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Compute and store the dashboard's reports from the last export."""
-    layer = reporting.ReportingLayer(build_session(), args.reporting)
-    reporting.refresh_dashboard(layer, args.as_of, args.since).show(truncate=False)
+    layer = _layer(build_session(), args)
+    reporting.refresh_dashboard(layer, args.as_of, args.since, args.lag).show(truncate=False)
+
+
+def _purge(args: argparse.Namespace) -> int:
+    """Erase expired patients, and print the folders of earlier versions that must still be deleted."""
+    spark = build_session()
+    warehouse, layer = _warehouse(spark, args), _layer(spark, args)
+    retention.purge_expired_patients(warehouse, layer, args.cut_off).show(truncate=False)
+    left = retention.unerased_locations(warehouse, layer)
+    print(*left, sep="\n")
+    return OLD_VERSIONS_LEFT if left else SUCCESS
 
 
 def _obsolete(args: argparse.Namespace) -> None:
     """Print the folders that no table uses any more. Run it while no job is writing."""
     spark = build_session()
-    warehouse, layer = _warehouse(spark, args), reporting.ReportingLayer(spark, args.reporting)
+    warehouse, layer = _warehouse(spark, args), _layer(spark, args)
     for table in [*map(warehouse.stored, [*RAW_TABLES, *MARTS]), *layer.tables()]:
         for location in table.obsolete_locations():
             print(location)
@@ -122,7 +134,15 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if args.source:
         return ParquetSource(spark, args.source)
     options = json.loads(args.database.read_text())
-    return JdbcSource(spark, Database(options.pop("url"), options), args.database_schema, args.connections)
+    dialect = HashingDialect(**options.pop("hashing", {}))
+    connection = spark, Database(options.pop("url"), options), args.database_schema, args.connections
+    return HashingSource(*connection, dialect) if args.hash_at_source else JdbcSource(*connection)
+
+
+def _layer(spark: SparkSession, args: argparse.Namespace) -> reporting.ReportingLayer:
+    """Another target's exports get names of their own, so that they never take over those of production."""
+    name = "careledger" if args.target == PRODUCTION else f"careledger_{args.target}"
+    return reporting.ReportingLayer(spark, args.reporting, name)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -141,10 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--database", type=Path, help="JSON file with the JDBC url, user, password and other options")
     source.add_argument("--database-schema", help="schema of the tables in the database, such as dbo")
     source.add_argument("--connections", type=int, default=8, help="database connections per table")
+    source.add_argument("--hash-at-source", action="store_true", help="let the database compute the pseudonyms")
+
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--target", default=PRODUCTION, help="prod, or a name for a separate set of models")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    warehouse.add_argument("--target", default=PRODUCTION, help="prod, or a name for a separate set of models")
 
     layer = argparse.ArgumentParser(add_help=False)
     layer.add_argument("--reporting", required=True, help="folder of the reporting layer")
@@ -156,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__.lstrip("_"), parents=shared, help=command.__doc__)
+        parents = [*shared, target] if warehouse in shared or layer in shared else shared
+        added = commands.add_parser(command.__name__.lstrip("_"), parents=parents, help=command.__doc__)
         added.set_defaults(command=command)
         return added
 
@@ -167,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = add(_dashboard, layer)
     dashboard.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     dashboard.add_argument("--since", type=date.fromisoformat, default=AVERAGE_VALUE_SINCE, help="start of the means")
+    dashboard.add_argument("--lag", type=int, default=REPORTING_LAG, help="months back to the reported month")
+    purge = add(_purge, warehouse, layer)
+    purge.add_argument("--cut-off", type=date.fromisoformat, required=True, help="patients last seen earlier go")
     add(_obsolete, warehouse, layer)
     diff = add(_diff, output)
     diff.add_argument("--table", required=True, choices=KEYS)

@@ -77,13 +77,24 @@ def create_staging_views(warehouse: Warehouse, names: Iterable[str] = STAGING_MO
 
 
 def build_marts(warehouse: Warehouse, names: Iterable[str], note: Mapping[str, Any] | None = None) -> None:
-    """Store marts one after another, without testing their inputs."""
+    """Store marts one after another, without testing their inputs. Each notes what it was built from."""
     for name in names:
         mart = MARTS[name]
-        warehouse.replace_snapshot(name, mart.build(*map(warehouse.scan_table, mart.inputs)), note)
+        stamped = {**(note or {}), "inputs": _input_versions(warehouse, name)}
+        warehouse.replace_snapshot(name, mart.build(*map(warehouse.scan_table, mart.inputs)), stamped)
         log.info("Built %s", name)
 
 
+def current_marts(warehouse: Warehouse, among: Collection[str]) -> set[str]:
+    """Those of the marts that were built from their inputs as they are now, and read no mart outside the result."""
+    current: set[str] = set()
+    for name, mart in MARTS.items():
+        if name in among and MARTS.keys() & mart.inputs <= current:
+            if warehouse.stored(name).version().note.get("inputs") == _input_versions(warehouse, name):
+                current.add(name)
+    return current
+
+
 def describe_build(warehouse: Warehouse, build: Build) -> DataFrame:
     """One row per view, test and mart: its status, and its rows or the test's failures."""
     views = [(name, "view", BUILT, warehouse.scan_table(name)) for name in STAGING_MODELS]
@@ -95,5 +106,11 @@ def describe_build(warehouse: Warehouse, build: Build) -> DataFrame:
     return outcome_table(warehouse.spark, ["node", "kind", "status"], [*views, *tests, *marts])
 
 
+def _input_versions(warehouse: Warehouse, mart: str) -> dict[str, list[str]]:
+    """The folders of the stored tables that a mart reads, directly or through a view."""
+    tables = [STAGING_MODELS[name].raw_table if name in STAGING_MODELS else name for name in MARTS[mart].inputs]
+    return {table: warehouse.stored(table).version().folders for table in tables}
+
+
 def _test_name(test: Row) -> str:
     return f"{test.model}.{test.column_name}.{test.rule}"

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.checkpoints import work_folder
-from careledger.defaults import REPORTING_DATE
+from careledger.defaults import REPORTING_DATE, RETENTION_CUT_OFF
 from careledger.models.direct import staged
 from careledger.models.marts import fct_receipts_to_appointments
 from careledger.models.staging import STAGING_MODELS
 from careledger.operators.conform import BAD_COLUMNS, parse_numbers
-from careledger.plans import build, extract, reporting, sync
+from careledger.plans import build, extract, reporting, retention, sync
+from careledger.reports.dashboard import REPORTING_LAG
 from careledger.sources.parquet import ParquetSource
 from careledger.sources.schemas import APPOINTMENTS
 from careledger.storage.tables import StoredTable
@@ -23,7 +24,7 @@ from careledger.storage.warehouse import Warehouse
 
 def sync_and_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run everything from the source to the reporting layer, and list the fifteen outputs."""
-    warehouse, layer = Warehouse.temporary(spark), _reporting_layer(spark)
+    warehouse, layer = Warehouse.temporary(spark), reporting.ReportingLayer.temporary(spark)
     outcome = sync.sync_and_build(ParquetSource(spark, folder), warehouse, layer)
     return sync.describe_sync(warehouse, layer, outcome)
 
@@ -53,12 +54,12 @@ def extract_invoice_line_items(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, "raw_invoice_line_items")
 
 
-def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+def conform_schema(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Load the untyped appointment batch, and return its accepted and quarantined rows typed.
 
-    Invalid values are null, and `bad_columns` names them.
+    Invalid values are null, and `bad_columns` names them. Both tables are kept in `destination`, if it is given.
     """
-    destination = work_folder(spark, "conformed")
+    destination = destination or work_folder(spark, "conformed")
     accepted, quarantine = (StoredTable(spark, f"{destination}/{name}") for name in ("accepted", "quarantine"))
     extract.load_untyped_appointments(ParquetSource(spark, folder).read("termin_untyped"), accepted, quarantine)
     return accepted.read().withColumn(BAD_COLUMNS, F.lit("")).union(parse_numbers(quarantine.read(), APPOINTMENTS))
@@ -84,9 +85,19 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.describe_export(_exported(spark, folder))
 
 
-def refresh_dashboard(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, lag: int = REPORTING_LAG
+) -> DataFrame:
     """Store all twelve dashboard reports from one export, and list their pages and sizes."""
-    return reporting.refresh_dashboard(_exported(spark, folder), as_of)
+    return reporting.refresh_dashboard(_exported(spark, folder), as_of, lag=lag)
+
+
+def purge_expired_patients(spark: SparkSession, folder: str, cut_off: date = RETENTION_CUT_OFF) -> DataFrame:
+    """Erase patients last seen before `cut_off` from the raw tables, marts and exports, and count what went."""
+    warehouse, layer = Warehouse.temporary(spark), reporting.ReportingLayer.temporary(spark)
+    extract.load_raw_tables(ParquetSource(spark, folder), warehouse, retention.PATIENT_TABLES)
+    retention.publish_untested(warehouse, layer)
+    return retention.purge_expired_patients(warehouse, layer, cut_off)
 
 
 def _loaded(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,13 +108,9 @@ def _loaded(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def _exported(spark: SparkSession, folder: str) -> reporting.ReportingLayer:
     """An export of untested marts. The fact is built straight from the source, which saves a raw copy."""
-    warehouse, layer = Warehouse.temporary(spark), _reporting_layer(spark)
+    warehouse, layer = Warehouse.temporary(spark), reporting.ReportingLayer.temporary(spark)
     receipts, appointments = staged(spark, folder, "stg_receipts"), staged(spark, folder, "stg_appointments")
     warehouse.replace_snapshot(reporting.FACT, fct_receipts_to_appointments(receipts, appointments))
     build.build_marts(warehouse, [reporting.SUMMARY])
     reporting.export_marts(warehouse, layer)
     return layer
-
-
-def _reporting_layer(spark: SparkSession) -> reporting.ReportingLayer:
-    return reporting.ReportingLayer(spark, work_folder(spark, "reporting"))

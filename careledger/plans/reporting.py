@@ -1,18 +1,20 @@
 """The reporting layer: a copy of two marts, and the dashboard's reports computed from that copy."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.checkpoints import work_folder
 from careledger.defaults import AVERAGE_VALUE_SINCE
 from careledger.plans.outcomes import outcome_table
 from careledger.reports import dashboard
 from careledger.session import side_by_side
+from careledger.storage import catalog
 from careledger.storage.files import Folder
 from careledger.storage.tables import StoredTable
 from careledger.storage.warehouse import Warehouse
@@ -27,11 +29,43 @@ EXPORTED_MARTS = {FACT: "appointment_date", SUMMARY: "last_appointment_date"}
 
 
 class ReportingLayer:
-    """The folder from which the dashboard is served."""
+    """The folder from which the dashboard is served.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each mart and report has a fixed name in the catalog, for example `careledger_reporting.dim_receipts`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str = "careledger"):
         self.spark = spark
-        self.folder = folder
+        self.folder = Folder(spark, folder).full_path()
+        self.name = catalog.require_identifier(name)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Self:
+        """An empty layer in the shared folder, with a unique name and files that last as long as the application."""
+        return cls(spark, work_folder(spark, "reporting"), catalog.unique_name())
+
+    def sql_name(self, table: str) -> str:
+        """The name under which `spark.sql` finds the current rows of an exported mart or a report."""
+        return f"{self.name}_reporting.{table}"
+
+    def mart_folder(self, name: str) -> str:
+        """The folder under which a mart's Parquet files lie, for tools without a catalog.
+
+        It holds only the current export once the mart's `obsolete_locations` have been cleared.
+        """
+        return f"{self.folder}/marts/{name}/data"
+
+    def publish(self, table: StoredTable, rows: DataFrame, note: Mapping[str, Any]) -> None:
+        """Replace one of this layer's tables, and move its name to the new rows."""
+        table.replace(rows, note)
+        self.register(table)
+        table.vacuum()
+
+    def register(self, table: StoredTable) -> None:
+        """Point the name of one of this layer's tables at its current rows."""
+        name = self.sql_name(table.path.rpartition("/")[2])
+        catalog.create_namespace(self.spark, name.partition(".")[0], self.folder)
+        catalog.register(table, name)
 
     def mart(self, name: str) -> StoredTable:
         """An exported mart. Its `locations` is one plain Parquet folder."""
@@ -50,19 +84,27 @@ class ReportingLayer:
 def export_marts(
     warehouse: Warehouse,
     layer: ReportingLayer,
-    marts: Iterable[str] = EXPORTED_MARTS,
+    marts: Collection[str] = EXPORTED_MARTS,
     note: Mapping[str, Any] | None = None,
 ) -> None:
     """Copy stored marts whole into the reporting layer, replacing the previous export."""
-    note = {**(note or {}), "build": [warehouse.stored(name).version().folders for name in EXPORTED_MARTS]}
+    note = {**(note or {}), "build": _build_of(warehouse)}
 
     def export(name: str) -> None:
-        _replace(layer.mart(name), warehouse.scan_table(name), note)
+        layer.publish(layer.mart(name), warehouse.scan_table(name), note)
         log.info("Exported %s", name)
 
+    for name in EXPORTED_MARTS.keys() - set(marts):
+        if layer.mart(name).exists():
+            layer.register(layer.mart(name))
     side_by_side(warehouse.spark, *[partial(export, name) for name in marts])
 
 
+def current_exports(warehouse: Warehouse, layer: ReportingLayer) -> set[str]:
+    """The exports that were copied from the marts as they are now."""
+    return {name for name in EXPORTED_MARTS if layer.mart(name).version().note.get("build") == _build_of(warehouse)}
+
+
 def describe_export(layer: ReportingLayer) -> DataFrame:
     """What arrived for each exported mart: columns, rows, prescriptions, employees and latest date."""
 
@@ -80,24 +122,26 @@ def describe_export(layer: ReportingLayer) -> DataFrame:
     return reduce(DataFrame.union, [describe(*mart) for mart in EXPORTED_MARTS.items()])
 
 
-def refresh_dashboard(layer: ReportingLayer, as_of: date, since: date = AVERAGE_VALUE_SINCE) -> DataFrame:
+def refresh_dashboard(
+    layer: ReportingLayer, as_of: date, since: date = AVERAGE_VALUE_SINCE, lag: int = dashboard.REPORTING_LAG
+) -> DataFrame:
     """Replace all twelve reports, and return each one's page and number of stored rows.
 
-    The export is fixed at the start, so the reports agree even if a new one arrives meanwhile.
+    The export is fixed at the start, so the reports never mix two. If its files are deleted meanwhile,
+    as a new export by the same process does, the refresh fails and can be run again.
     """
     versions = {name: layer.mart(name).version() for name in EXPORTED_MARTS}
     fact, summary = (layer.mart(name).read(version) for name, version in versions.items())
     if versions[FACT].note["build"] != versions[SUMMARY].note["build"]:
         raise RuntimeError("The exported marts come from different builds. Export them again.")
 
-    pages = dashboard.pages(fact, summary, as_of, since)
+    pages = dashboard.pages(fact, summary, as_of, since, lag)
     reports = [(name, page, rows) for page, shown in pages.items() for name, rows in shown.items()]
     note = {"as_of": as_of.isoformat()}
-    side_by_side(layer.spark, *[partial(_replace, layer.report(name), rows, note) for name, _, rows in reports])
+    side_by_side(layer.spark, *[partial(layer.publish, layer.report(name), rows, note) for name, _, rows in reports])
     stored = [(name, page, layer.report(name).read()) for name, page, _ in reports]
     return outcome_table(layer.spark, ["report", "page"], stored)
 
 
-def _replace(table: StoredTable, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-    table.replace(rows, note)
-    table.vacuum()
+def _build_of(warehouse: Warehouse) -> list[list[str]]:
+    return [warehouse.stored(name).version().folders for name in EXPORTED_MARTS]

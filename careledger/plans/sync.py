@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from careledger.models.marts import MARTS
 from careledger.models.raw import RAW_TABLES
 from careledger.models.staging import STAGING_MODELS
-from careledger.plans.build import Build, refresh_warehouse
+from careledger.plans.build import Build, current_marts, refresh_warehouse
 from careledger.plans.extract import load_raw_tables
 from careledger.plans.outcomes import BUILT, SKIPPED, outcome_table
-from careledger.plans.reporting import EXPORTED_MARTS, ReportingLayer, export_marts
+from careledger.plans.reporting import EXPORTED_MARTS, ReportingLayer, current_exports, export_marts
 from careledger.sources.base import Source
 from careledger.storage.files import Folder, Journal
 from careledger.storage.tables import StoredTable
@@ -35,7 +35,7 @@ class Run:
 
 @dataclass(frozen=True)
 class _Progress:
-    """How many attempts of a run have published anything, and what of it need not be done again."""
+    """How many attempts of a run have published anything, and which tables still bear its stamp."""
 
     attempts: int
     loaded: set[str]
@@ -52,7 +52,8 @@ def sync_and_build(source: Source, warehouse: Warehouse, layer: ReportingLayer,
     """Load the five raw tables, test them, build the marts and, if none was skipped, export two.
 
     Nothing is written unless every source table that is needed can be reached. With `resume`, the
-    last run is continued: what it has published is kept, and the data tests gate the rest as usual.
+    last run is continued: what it has published is kept unless an input has been replaced since, and the
+    data tests gate the rest as usual.
     A table's stamp is committed together with its rows, so no stop can fall between the two.
     """
     previous = last_run(warehouse)
@@ -68,9 +69,10 @@ def sync_and_build(source: Source, warehouse: Warehouse, layer: ReportingLayer,
     log.info("Run %(run)d, attempt %(attempt)d", stamp)
 
     load_raw_tables(source, warehouse, to_load, stamp)
-    build = refresh_warehouse(warehouse, stamp, already_built=progress.built)
+    build = refresh_warehouse(warehouse, stamp, already_built=current_marts(warehouse, progress.built))
     if build.complete:
-        export_marts(warehouse, layer, [name for name in EXPORTED_MARTS if name not in progress.exported], stamp)
+        exported = progress.exported & current_exports(warehouse, layer)
+        export_marts(warehouse, layer, [name for name in EXPORTED_MARTS if name not in exported], stamp)
     return build
 
 
@@ -96,11 +98,6 @@ def _progress(run: Run, warehouse: Warehouse, layer: ReportingLayer) -> _Progres
     loaded, built = published(RAW_TABLES, warehouse.stored), published(MARTS, warehouse.stored)
     exported = published(EXPORTED_MARTS, layer.mart)
     attempts = max([0, *loaded.values(), *built.values(), *exported.values()])
-    # Another job may have replaced a table since. It is then redone, and so is all that comes after it.
-    if not loaded.keys() >= RAW_TABLES.keys():
-        built = {}
-    if not built.keys() >= EXPORTED_MARTS.keys():
-        exported = {}
     return _Progress(attempts, set(loaded), set(built), set(exported))
 
 

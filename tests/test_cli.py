@@ -11,6 +11,7 @@ def test_jobs_run_one_by_one_and_report_skipped_marts(spark, tmp_path, capsys):
         ["build", warehouse],
         ["export", warehouse, layer],
         ["dashboard", layer, "--as-of=2024-06-15"],
+        ["purge", warehouse, layer, "--cut-off=2020-01-01"],
     ):
         assert cli.main(command) == cli.SUCCESS
     assert "top_receipts_without_invoice" in capsys.readouterr().out
@@ -37,6 +38,9 @@ def test_a_query_takes_its_parameters_and_writes_its_result(spark, tmp_path):
     options = [f"--source={folder}", "--as-of=2024-06-15", f"--output={tmp_path}/result"]
     assert cli.main(["query", "appointments_month_to_date", *options]) == cli.SUCCESS
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == {(3, 2.0): 1}
+    options = [f"--source={folder}", "--as-of=2024-04-15", "--lag=0", f"--output={tmp_path}/running"]
+    assert cli.main(["query", "appointments_month_to_date", *options]) == cli.SUCCESS
+    assert rows_of(spark.read.parquet(f"{tmp_path}/running")) == {(3, 2.0): 1}
 
 
 def test_two_extracts_are_compared(spark, tmp_path):

@@ -14,13 +14,14 @@ from careledger.models.marts import MARTS
 from careledger.models.raw import RAW_TABLES
 from careledger.models.staging import STAGING_MODELS
 from careledger.operators.conform import MissingColumnsError
-from careledger.plans import build, extract, queries, reporting, sync
+from careledger.plans import build, extract, queries, reporting, retention, sync
+from careledger.reports import queries as reports
 from careledger.sources.base import SourceUnavailableError
 from careledger.sources.parquet import ParquetSource
 from careledger.storage.tables import StoredTable
 from careledger.storage.warehouse import Warehouse
 from tests import oracle, practice
-from tests.tables import arrow_table, deliver, frame, rows_of, stored_text, write_tables
+from tests.tables import arrow_table, day, deliver, frame, records, rows_of, stored_text, write_tables
 
 FACT, SUMMARY, ACCOUNTING = "fct_receipts_to_appointments", "dim_receipts", "fct_accounting_documents"
 
@@ -134,6 +135,76 @@ def test_resuming_after_a_separate_load_rebuilds_what_depends_on_it(folder, sour
     assert warehouse.scan_table(FACT).count() == layer.mart(FACT).read().count() == 12
 
 
+def test_a_resume_that_stops_after_reloading_does_not_leave_stale_marts(folder, source, warehouse, layer, monkeypatch):
+    sync.sync_and_build(source, warehouse, layer)
+    deliver(folder, "termin", [{"nr": 100, "rez_nr": 1, "mit_kurzname": "CC", "ausgefallen": 0}])
+    extract.load_raw_table(source, warehouse, "raw_appointments")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(sync, "refresh_warehouse", None)
+        sync.sync_and_build(source, warehouse, layer, resume=True)
+
+    sync.sync_and_build(source, warehouse, layer, resume=True)
+    for mart, rows in {FACT: 12, SUMMARY: 5}.items():
+        assert warehouse.scan_table(mart).count() == layer.spark.table(layer.sql_name(mart)).count() == rows
+    assert warehouse.stored(ACCOUNTING).version().number == 1
+
+
+def test_expired_patients_leave_every_stored_table(spark, tmp_path, warehouse, layer, output):
+    old, new = day("2021-12-31"), day("2022-01-01")
+    # Only patient 1 has expired: 2 has a later appointment, 3 no real date, and 0 is nobody.
+    receipts = [(1, 1, old, "expired"), (4, 1, 0, "expired"), (2, 2, old, ""), (3, 3, 0, ""), (4, 0, old, "")]
+    folder = write_tables(
+        tmp_path / "practice",
+        rezept=records("nr pat_adr_nr datum kas_name", *receipts),
+        termin=records(
+            "rez_nr datum ausgefallen mit_kurzname", (1, old, 0, "expired"), (2, new, 1, "A"), (4, 0, 0, "A")
+        ),
+        rechnung=records("nummer emp_nr", ("expired", 1), ("kept", None)),
+        rechnzeile=records("rec_nummer rez_nr kas_name", ("kept", 1, "expired"), ("kept", 4, "")),
+    )
+    extract.load_raw_tables(ParquetSource(spark, folder), warehouse, retention.PATIENT_TABLES)
+    retention.publish_untested(warehouse, layer)
+
+    counts = retention.purge_expired_patients(warehouse, layer, date(2022, 1, 1)).collect()
+    assert len(counts) == 9 and {row[1:] for row in counts} == {
+        *zip(retention.PATIENT_TABLES, (3, 5, 2, 2), (2, 3, 1, 1)),
+        *zip((FACT, ACCOUNTING, SUMMARY), (5, 3, 2), (3, 1, 1)),
+    }
+    assert "expired" not in stored_text(output) and not retention.unerased_locations(warehouse, layer)
+    again = retention.purge_expired_patients(warehouse, layer, date(2022, 1, 1))
+    assert again.where("rows_before != rows_after").isEmpty()
+
+
+def test_a_query_fails_on_a_table_that_lacks_a_column(spark, tmp_path):
+    deliver(tmp_path / "100% a b", "rezept", practice.RECEIPTS)
+    appointments = arrow_table("termin", practice.APPOINTMENTS).drop_columns("ausgefallen")
+    pq.write_table(appointments, tmp_path / "100% a b" / "termin.parquet")
+    with pytest.raises(MissingColumnsError, match="ausgefallen"):
+        reports.appointments_full_month(spark, f"{tmp_path}/100% a b")
+
+
+@pytest.mark.parametrize(
+    ("report", "condition"),
+    [
+        (reports.number_and_value_of_new_receipts_current_month, "GreaterThanOrEqual(datum,"),
+        (reports.top_receipts_without_invoice, "Or(IsNull(rec_nummer),EqualTo(rec_nummer,))"),
+    ],
+)
+def test_conditions_on_prescriptions_reach_the_scan(spark, folder, capsys, report, condition):
+    report(spark, folder).explain("formatted")
+    assert any(condition in line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+
+
+def test_a_conformed_batch_is_kept_in_its_destination(spark, messy, tmp_path):
+    counts = [queries.conform_schema(spark, messy, str(tmp_path)).count() for _ in range(2)]
+    assert counts == [sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))] * 2
+
+
+def test_the_lines_of_an_invoice_are_stored_newest_first(spark, folder):
+    documents = models.fct_accounting_documents(spark, folder).where("invoice_id = 1")
+    assert [row.line_total_gross for row in documents.collect()] == [40, 90]
+
+
 def test_another_target_shares_the_raw_layer_but_not_the_models(spark, source, warehouse):
     extract.load_raw_tables(source, warehouse)
     developer = Warehouse(spark, warehouse.root, "dev", name="tested")
@@ -165,6 +236,8 @@ def test_a_stored_view_returns_the_rows_of_its_model(spark, messy, view):
 
 def test_a_snapshot_may_bring_other_columns(spark, warehouse):
     warehouse.replace_snapshot("raw_sites", spark.range(2))
+    warehouse.replace_snapshot("raw_sites", spark.range(1).selectExpr("id", "'south' AS name"))
+    assert rows_of(spark.table("tested_raw.raw_sites")) == {(0, "south"): 1}
     warehouse.replace_snapshot("raw_sites", spark.range(1).selectExpr("'north' AS name", "id"))
     assert rows_of(spark.table("tested_raw.raw_sites")) == {("north", 0): 1}
 
@@ -194,6 +267,7 @@ def test_dashboard_is_replaced_for_a_new_date_and_refuses_a_mixed_export(source,
     for as_of, headline in [(date(2024, 6, 15), (3, 2.0)), (date(2024, 5, 31), (2, None))]:
         assert reporting.refresh_dashboard(layer, as_of).count() == 12
         assert rows_of(layer.report("appointments_month_to_date").read()) == {headline: 1}
+        assert rows_of(layer.spark.table("careledger_reporting.appointments_month_to_date")) == {headline: 1}
 
     build.refresh_warehouse(warehouse)
     reporting.export_marts(warehouse, layer, [FACT])
