@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.billing import claims, prescriptions, receivables, reconciliation
+from careledger.billing import claims, journal, prescriptions, receivables, reconciliation
+from careledger.checkpoints import work_folder
 from careledger.defaults import REPORTING_DATE
 from careledger.models.raw import extract_invoice_line_items
 from careledger.sources.parquet import read_table, read_tables
+from careledger.storage.tables import StoredTable
 
 
 def receivables_aging(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -105,3 +107,9 @@ def late_treatment_starts(spark: SparkSession, folder: str, as_of: date = REPORT
 def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
     """The three doctors whose prescriptions are worth most to each site in each year."""
     return prescriptions.top_referrers(read_table(spark, folder, "rezept"))
+
+
+def accounting_journal(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Store the double-entry journal whole, and return each account's monthly turnover and balance from it."""
+    stored = StoredTable(spark, destination or work_folder(spark, "journal"))
+    return journal.account_balances(stored.overwrite(journal.postings(read_table(spark, folder, "rechnung"))))

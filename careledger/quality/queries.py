@@ -1,14 +1,19 @@
 """The data tests and audits, run on a folder of source tables."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.checkpoints import work_folder
 from careledger.defaults import REPORTING_DATE
 from careledger.models.direct import staged
 from careledger.models.staging import STAGING_MODELS
-from careledger.quality import audits, disclosure, profiling, rules
+from careledger.quality import audits, disclosure, profiling, release, rules
 from careledger.sources.parquet import read_snapshot, read_table, read_tables
+from careledger.storage.tables import StoredTable
+
+log = logging.getLogger(__name__)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,5 +71,14 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     return disclosure.reidentification_risk(read_table(spark, folder, "rechnzeile"))
 
 
+def release_research_extract(
+    spark: SparkSession, folder: str, destination: str | None = None, k: int = release.SMALLEST_GROUP
+) -> DataFrame:
+    """Store billed services for outside analysts, coarsened until `k` patients share each profile."""
+    rows, withheld = release.research_extract(read_table(spark, folder, "rechnzeile"), k)
+    log.info("Withheld %d invoice lines", withheld)
+    return StoredTable(spark, destination or work_folder(spark, "release")).overwrite(rows, {"withheld": withheld})
+
+
 def _staging_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {model: staged(spark, folder, model) for model in STAGING_MODELS}
