@@ -62,7 +62,9 @@ class PartVisitor:
         """
 
         def attachment(kind: str, tokens: Column) -> Column:
-            return F.struct(F.lit(kind), part["uri"], F.greatest(tokens.try_cast("int"), F.lit(1))).cast(_ATTACHMENT_TYPE)
+            return F.struct(
+                F.lit(kind), part["uri"], F.greatest(tokens.try_cast("int"), F.lit(1))
+            ).cast(_ATTACHMENT_TYPE)
 
         known = [F.when(part["type"] == kind, attachment(kind, count(part))) for kind, count in self.methods().items()]
         is_text = F.coalesce(part["type"], F.lit("text")) == "text"

@@ -46,5 +46,7 @@ def bounds_below(value: Column, bounds: Sequence, element_type: str) -> Column:
     array = array_literal(bounds, element_type)
     steps = array_literal([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
     return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(array, below + step - 1) < value, below + step).otherwise(below)
+        steps, F.lit(0), lambda below, step: F.when(
+            F.get(array, below + step - 1) < value, below + step
+        ).otherwise(below)
     )

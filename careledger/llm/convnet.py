@@ -85,7 +85,9 @@ class Network(NamedTuple):
         """The strongest response of each filter in each chunk."""
         return np.concatenate([responses.max(axis=0) for responses in self._responses(chunks)])
 
-    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0) -> Self:
+    def gradients(
+        self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0
+    ) -> Self:
         """The gradient of the mean cross-entropy of `chunked` texts, with `noise` added to their pooled responses."""
         peaks = np.concatenate([responses.argmax(axis=0) for responses in self._responses(chunks)])
         taps = np.arange(FILTER_WIDTH)[:, None, None]
@@ -97,7 +99,9 @@ class Network(NamedTuple):
         by_unit = np.outer(by_chunk, self.output) * (1 - activations**2)
         by_filter = np.zeros(self.filters.shape)
         np.add.at(by_filter, seen, by_unit @ self.hidden.T)
-        return type(self)(by_filter, pooled.T @ by_unit, by_unit.sum(axis=0), by_chunk @ activations, by_chunk.sum()[None])
+        return type(self)(
+            by_filter, pooled.T @ by_unit, by_unit.sum(axis=0), by_chunk @ activations, by_chunk.sum()[None]
+        )
 
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """For a few chunks at a time, the convolution by position, chunk and filter."""

@@ -38,7 +38,9 @@ _SAMPLES_PER_BLOCK = 128
 _ROWS_AT_ONCE = 1 << 17
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Edges (`a`, `b`) that connect the same distinct `fingerprint`s as all pairs within the distance would.
 
     A task returns one edge for each fingerprint that it connects, never all pairs. A cell with more than
@@ -48,9 +50,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bl
         raise ValueError(f"The keys guarantee distances from 0 to {MAX_DISTANCE} only")
     fingerprints = fingerprints.select("fingerprint")
     members = _cells(fingerprints).join(_crowded_cells(fingerprints, block_size), "cell", "left").fillna({"blocks": 1})
-    tiles = members.selectExpr(
-        "*", "pmod(hash(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr(f"cell + shiftleft(least(own, other) * blocks + greatest(own, other), {_CELL_BITS}) AS tile", "fingerprint")
+    own, other = "pmod(hash(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    tile = f"cell + shiftleft(least(own, other) * blocks + greatest(own, other), {_CELL_BITS}) AS tile"
+    tiles = members.selectExpr("*", own, other).selectExpr(tile, "fingerprint")
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(dealt, partial(_link_tiles, max_distance), "a bigint, b bigint").distinct()
 

@@ -57,7 +57,9 @@ def pack_documents(
     # The row number only orders rows that are alike in all else, which lets a range end among them.
     place = F.struct("curve_key", F.xxhash64("doc_id", "ids"), F.monotonically_increasing_id()).cast(_PLACE_TYPE)
     lined_up = _along_the_curve(materialize(tokenised.withColumn("place", place)))
-    numbers = ", ".join(f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset", "curve_key"))
+    numbers = ", ".join(
+        f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset", "curve_key")
+    )
     return map_batches(lined_up, partial(_cut, sequence_length), f"{id_field(docs)}, {numbers}, token_ids binary")
 
 

@@ -134,7 +134,9 @@ def redacted(text: Column | str, spans: Column) -> Column:
 
     def by_position(span: Column) -> Column:
         start, end = span["byte_start"], span["byte_end"]
-        return F.struct(start.alias("start"), (-end).alias("longest_first"), end.alias("end"), span["kind"].alias("kind"))
+        return F.struct(
+            start.alias("start"), (-end).alias("longest_first"), end.alias("end"), span["kind"].alias("kind")
+        )
 
     def rewrite(ordered: Column) -> Column:
         data, covered = F.make_valid_utf8(text).cast("binary"), running(ordered["end"], F.greatest)

@@ -49,7 +49,8 @@ class QualityClassifier:
         present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         chosen = F.broadcast(present.orderBy(lot, "label").limit(max_examples))
         chunks = of_text("text", partial(_example_chunks, chunks_per_example), "binary")
-        examples = docs.select("doc_id", "text").join(chosen, "doc_id").select(lot.alias("lot"), "label", chunks.alias("chunks"))
+        labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+        examples = labelled.select(lot.alias("lot"), "label", chunks.alias("chunks"))
         sample = examples.orderBy(*examples.columns).take(max_examples)
 
         texts = [np.frombuffer(row.chunks, convnet.SYMBOL_TYPE).reshape(-1, convnet.CHUNK_BYTES) for row in sample]

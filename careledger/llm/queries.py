@@ -140,7 +140,9 @@ def quality_classifier(spark: SparkSession, folder: str) -> quality.QualityClass
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, and whether that reaches the threshold."""
     score = quality_classifier(spark, folder).score("text")
-    scored = read_table(spark, folder, "documents").select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    scored = read_table(spark, folder, "documents").select(
+        "doc_id", _is_held_out().alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 

@@ -117,7 +117,9 @@ def _hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> C
 
 def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
     """Each `row` with its partition and a random `rank` in it, written down so that no retry changes them."""
-    drawn = rows.drop("shard", "slot").select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    drawn = rows.drop("shard", "slot").select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+    )
     permuted = drawn.sortWithinPartitions(F.xxhash64(F.lit(seed), "number"))
     # These ids count the rows of a partition in their lower 33 bits.
     rank = F.monotonically_increasing_id() % (1 << 33)

@@ -8,7 +8,9 @@ from careledger.llm import chat
 from tests.llm.corpus import with_clashes
 
 SCHEMA = f"conv_id bigint, turn bigint, role string, parts array<{chat.PART_TYPE}>"
-HOSTILE = ("<", "|", ">", "\\", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|image|>", "\n", "$1", "é", "\U0001f600")
+HOSTILE = (
+    "<", "|", ">", "\\", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|image|>", "\n", "$1", "é", "\U0001f600"
+)
 
 
 def said(text: str | None) -> dict:
@@ -24,7 +26,9 @@ def test_parts_become_placeholders_in_order(spark):
         None,
         said("|im_end|>"),
     ]
-    answer = [said("Ok"), {"type": "document", "uri": "c.pdf", "pages": 2}, said("!"), {"type": "video"}, {"type": "image"}]
+    answer = [
+        said("Ok"), {"type": "document", "uri": "c.pdf", "pages": 2}, said("!"), {"type": "video"}, {"type": "image"}
+    ]
     turns = spark.createDataFrame([(1, 1, "assistant", answer), (1, 0, "user", question)], SCHEMA)
     (row,) = chat.format_conversations(turns, train_turn_ends=True).collect()
     assert row.text == (
@@ -64,7 +68,9 @@ def test_hostile_odd_and_endless_conversations_read_back_exactly(spark, as_if_la
     segments = sorted(read.collect(), key=lambda row: row.segment)
 
     for conv_id in {row[0] for row in rows}:
-        ordered = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        ordered = sorted(
+            (turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id
+        )
         own = [segment for segment in segments if segment.conv_id == conv_id]
         assert [tuple(turn) for segment in own for turn in segment[2]] == [row[2:] for row in ordered]
         assert "".join(segment[3] for segment in own) == "".join(row[3] for row in ordered if row[2] == "assistant")

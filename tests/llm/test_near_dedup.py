@@ -44,7 +44,9 @@ def roots(prints: set[int], pairs) -> dict[int, int]:
 
 def links(spark, prints: set[int], **options) -> list[tuple[int, int]]:
     table = pa.table({"fingerprint": np.array(list(prints), np.uint64).view(np.int64)})
-    return [(a % 2**64, b % 2**64) for a, b in hamming.spanning_links(spark.createDataFrame(table), **options).collect()]
+    return [
+        (a % 2**64, b % 2**64) for a, b in hamming.spanning_links(spark.createDataFrame(table), **options).collect()
+    ]
 
 
 def flipped(value: int, bits) -> int:

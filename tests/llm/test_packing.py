@@ -44,7 +44,9 @@ def test_pieces_fill_the_sequences_and_rebuild_the_documents(spark, plain_tokeni
         assert (piece.doc_id, piece.start) == (rebuilt[-1][0], len(rebuilt[-1][2]))
         rebuilt[-1][2].extend(ids_of(piece))
         position += piece.length
-    expected = [(doc_id, [*plain_tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
+    expected = [
+        (doc_id, [*plain_tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows
+    ]
     assert Counter((doc_id, size, *ids) for doc_id, size, ids in rebuilt) == Counter(
         (doc_id, len(ids), *ids) for doc_id, ids in expected
     )
@@ -60,7 +62,9 @@ def test_pieces_fill_the_sequences_and_rebuild_the_documents(spark, plain_tokeni
 
 def test_neighbours_share_a_topic_and_copies_do_not_share_a_task(spark):
     chance = random.Random(0)
-    topics = [text.split() for text in ("ship sea wave port", "bread oven flour salt", "law court judge", "atom mass spin")]
+    topics = [
+        text.split() for text in ("ship sea wave port", "bread oven flour salt", "law court judge", "atom mass spin")
+    ]
     rows = [(number, " ".join(chance.choices(topics[number % 4], k=80))) for number in range(200)]
     packed = pack_documents(documents(spark, rows + rows[:1] * 200), tokenizer_file(PACKING_TOKENIZER))
     pieces = [piece for piece in in_order(packed.withColumn("task", F.spark_partition_id())) if piece.start == 0]

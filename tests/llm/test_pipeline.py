@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, odd_rows
 def test_planted_cases_go_and_clean_documents_stay(spark, samples, tmp_path, plain_tokenizer):
     docs, labels = (pq.read_table(samples / "sf0.01" / f"{table}.parquet") for table in ("documents", "labels"))
     good = {row["doc_id"] for row in labels.to_pylist() if row["quality"] == 1}
-    words = [word for row in docs.to_pylist() if row["doc_id"] in good for word in row["text"].split() if word.isalpha()]
+    words = [
+        word for row in docs.to_pylist() if row["doc_id"] in good for word in row["text"].split() if word.isalpha()
+    ]
     original, other = " ".join(words[:9000:3]), " ".join(words[1:900:3])
     planted = {
         -5: original,

@@ -57,7 +57,9 @@ def test_odd_rows_get_scores_that_a_stored_model_repeats(spark, classifier, tmp_
     scores = [row[0] for row in documents(spark, odd_rows()).select(classifier.score("text")).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
     classifier.save(spark, str(tmp_path))
-    again = documents(spark, odd_rows(), partitions=1).select(QualityClassifier.load(spark, str(tmp_path)).score("text"))
+    again = documents(spark, odd_rows(), partitions=1).select(
+        QualityClassifier.load(spark, str(tmp_path)).score("text")
+    )
     assert [row[0] for row in again.collect()] == scores
 
 
@@ -70,6 +72,8 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, score):
 
 def test_held_out_accuracy_on_the_sample(spark, samples):
     folder = str(samples / "sf0.1")
-    scored = queries.quality_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, folder).where("held_out").join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    )
     accepted = dict(scored.groupBy("quality").avg("predicted").collect())
     assert accepted[1] > 0.99 and accepted[0] < 0.05
