@@ -59,6 +59,19 @@ def of_text(text: Column | str, function: Callable[[pa.Array], pa.Array], result
     return F.arrow_udf(per_text, result_type)(_utf8(text))
 
 
+def of_texts(texts: Sequence[Column | str], function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Like `of_text` for several texts of each row, which `function` gets together. The result is an array."""
+    count = len(texts)
+
+    def per_row(rows: pa.Array) -> pa.Array:
+        flat = rows.flatten()
+        results = pa.concat_arrays([function(flat[part]) for part in slices(flat)])
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * count, results)
+
+    _prepare(SparkSession.active())
+    return F.arrow_udf(per_row, f"array<{result_type}>")(F.array(*map(_utf8, texts)))
+
+
 def id_field(docs: DataFrame) -> str:
     """The declaration of the documents' id column, for the schema of a result."""
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"

@@ -6,6 +6,7 @@ with a probability equal to their generalised Jaccard similarity, the sum of the
 sum of the larger (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010).
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from careledger.llm.tasks import of_text, pack
+from careledger.llm.tasks import of_text, of_texts, pack
 
 SAMPLES = 128
 
@@ -33,6 +34,11 @@ def signature(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Colu
     return of_text(text, partial(_signatures, samples, seed), "binary")
 
 
+def signatures(texts: Sequence[Column | str], samples: int = SAMPLES, seed: int = 0) -> Column:
+    """An array with the `signature` of each text. The terms and texts that they share are sampled only once."""
+    return of_texts(texts, partial(_signatures, samples, seed), "binary")
+
+
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
     """Each row's `doc_id` and the `signature` of its text, repeats and null ids included."""
     return docs.select("doc_id", signature("text", samples, seed).alias("fingerprint"))
@@ -47,18 +53,21 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def _signatures(samples: int, seed: int, texts: pa.Array) -> pa.Array:
-    term_hashes, weights, members, starts = _bags(texts)
+    distinct = texts.dictionary_encode()
+    term_hashes, weights, members, starts = _bags(distinct.dictionary)
     log_weights = np.log(weights).astype(np.float32)
     multipliers = np.random.default_rng(seed).integers(1 << 64, size=(samples, 6), dtype=np.uint64) | 1
-    chosen = np.empty((len(texts), samples), _SAMPLE_TYPE)
+    chosen = np.empty((len(starts), samples), _SAMPLE_TYPE)
     for sample, own in enumerate(multipliers):
         chosen[:, sample] = np.minimum.reduceat(_bids(term_hashes, log_weights, own).take(members), starts)
-    return pack(np.arange(len(texts) + 1) * samples, chosen.ravel())
+    return pack(np.arange(len(starts) + 1) * samples, chosen.ravel()).take(distinct.indices)
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashes and weights of the distinct weighted terms, their numbers text by text, and where each text starts."""
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))))
+    words = pc.ascii_split_whitespace(
+        pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    )
     terms = words.flatten().view(pa.binary()).dictionary_encode()
     size = len(terms.dictionary)
     occurrences = pc.list_parent_indices(words).to_numpy() * size + terms.indices.to_numpy()
