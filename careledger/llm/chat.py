@@ -164,9 +164,8 @@ def _content(visited: Column, trained: Column) -> Column:
 
 
 def _fragment(text: Column, trained: Column | bool = False, attachment: Column | None = None) -> Column:
-    return F.struct(
-        text.alias("text"), F.lit(trained).alias("trained"), F.lit(attachment).cast(_ATTACHMENT_TYPE).alias("attachment")
-    )
+    attachment = F.lit(attachment).cast(_ATTACHMENT_TYPE)
+    return F.struct(text.alias("text"), F.lit(trained).alias("trained"), attachment.alias("attachment"))
 
 
 def _laid_out(segments: DataFrame) -> DataFrame:

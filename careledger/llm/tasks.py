@@ -1,6 +1,7 @@
 """Running numpy code over texts inside Spark tasks, a few megabytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -132,6 +133,6 @@ def _ship_package(context: SparkContext) -> None:
         for module in sorted(package.rglob("*.py")):
             sources.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    folder, name = Folder(spark, work_folder(spark, "code")), f"{package.name}-tasks.zip"
+    folder, name = Folder(spark, work_folder(spark, "code")), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.create_file(name, archive.getvalue())
     context.addPyFile(f"{folder.full_path()}/{name}")

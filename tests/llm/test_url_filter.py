@@ -22,7 +22,11 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
         name = "".join(chance.choices("aeinrst", k=chance.randint(4, 10)))
         noise = "".join(chance.choices(string.ascii_lowercase + string.digits, k=18))
         good = [f"https://{name}.test/news/{chance.randrange(999)}", f"http://www.{name}.example/a.pdf?page=2"]
-        bad = [f"https://{noise}.test/news/1", f"https://{name}.test/r?a=1&b=2&c=3&d=4", f"http://www.{name}.example/a.exe?page=2"]
+        bad = [
+            f"https://{noise}.test/news/1",
+            f"https://{name}.test/r?a=1&b=2&c=3&d=4",
+            f"http://www.{name}.example/a.exe?page=2",
+        ]
         blocked = chance.random() < 0.3
         return chance.choice(bad if blocked else good), blocked
 

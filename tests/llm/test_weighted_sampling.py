@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from careledger.llm.weighted_sampling import SAMPLES, fingerprint_documents, likeness, signature
+from careledger.llm.weighted_sampling import SAMPLES, fingerprint_documents, likeness, signature, signatures
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -37,3 +37,9 @@ def test_a_fingerprint_depends_on_its_own_terms_alone(spark):
     prints = [bytes(row.fingerprint) for row in found]
     assert len(set(zip(bags, prints))) == len(set(bags)) == len(set(prints))
     assert fingerprint_documents(documents(spark, rows[::-1], partitions=1)).collect() == found[::-1]
+
+
+def test_texts_sampled_together_get_their_own_fingerprints(spark):
+    both = documents(spark, odd_rows()).select(signatures(["text", "key"]), signature("text"), signature("key"))
+    assert all(together == alone for together, *alone in both.collect())
+    assert fingerprint_documents(documents(spark, [])).isEmpty()
