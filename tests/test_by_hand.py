@@ -128,8 +128,9 @@ CASES = {
         {
             "rezept": records(
                 "pat_adr_nr art datum zuzahlung pauschale zuz_betrag zuz_mahnung",
-                *[(1, "K", D, 5.0, 10.0, None, 1), (1, "K", 0, 5.0, None, 3.0, None), (1, "K", D - 9, 1.0, 0.0, 9.0, 3)],
-                *[(None, "K", 0, 1.0, 0.0, 0.0, None), (2, "k", D, 1.0, 0.0, 0.0, 0), (3, "K", D, 0.00004, 0.0, 0.0, 0)],
+                *[(1, "K", D, 5.0, 10.0, None, 1), (1, "K", 0, 5.0, None, 3.0, None)],
+                *[(1, "K", D - 9, 1.0, 0.0, 9.0, 3), (None, "K", 0, 1.0, 0.0, 0.0, None)],
+                *[(2, "k", D, 1.0, 0.0, 0.0, 0), (3, "K", D, 0.00004, 0.0, 0.0, 0)],
             )
         },
         [(1, 2, 17, MARCH, 1), (None, 1, 1, None, None)],
@@ -210,7 +211,8 @@ CASES = {
         {
             "rezept": TREATMENTS["rezept"],
             "termin": records(
-                "rez_nr datum ausgefallen", (1, D, 0), (2, D + 30, 0), (2, D + 61, 0), (1, day("2024-10-16"), 0), (3, D, 0)
+                "rez_nr datum ausgefallen",
+                *[(1, D, 0), (2, D + 30, 0), (2, D + 61, 0), (1, day("2024-10-16"), 0), (3, D, 0)],
             ),
         },
         [(MARCH, 0, 2, 1.0), (MARCH, 2, 1, 0.5)],
