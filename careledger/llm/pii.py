@@ -24,7 +24,8 @@ class Recogniser:
     """One kind of personal data.
 
     `pattern` is a Java regular expression that never matches an empty text. It is only tried on texts
-    that have one of the characters in `needs`. `cues` and `counter_cues` are whole words in any case.
+    in which characters of `needs` occur `at_least` that often, as they must in every confirmed match.
+    `cues` and `counter_cues` are whole words in any case.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class Recogniser:
     cues: Sequence[str]
     counter_cues: Sequence[str] = ()
     validator: Callable[[Column], Column] | None = None
+    at_least: int = 1
 
 
 _DIGITS = "0123456789"
@@ -59,6 +61,7 @@ RECOGNISERS = (
         cues=("ip", "address", "host", "client", "server"),
         counter_cues=("version", "release", "build", "section"),
         validator=validators.is_ip_address,
+        at_least=4,
     ),
     Recogniser(
         kind="card",
@@ -68,6 +71,7 @@ RECOGNISERS = (
         cues=("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
         counter_cues=_REFERENCE_CUES,
         validator=validators.is_card_number,
+        at_least=13,
     ),
     Recogniser(
         kind="phone",
@@ -85,6 +89,7 @@ RECOGNISERS = (
         score=0.9,
         cues=("iban", "account", "bank", "konto", "compte", "cuenta"),
         validator=validators.is_iban,
+        at_least=2,
     ),
     Recogniser(
         kind="ssn",
@@ -94,6 +99,7 @@ RECOGNISERS = (
         cues=("ssn", "social security"),
         counter_cues=_REFERENCE_CUES,
         validator=validators.is_social_security_number,
+        at_least=9,
     ),
     Recogniser(
         kind="local_phone",
@@ -103,6 +109,7 @@ RECOGNISERS = (
         cues=_PHONE_CUES,
         counter_cues=_REFERENCE_CUES,
         validator=validators.is_phone_number,
+        at_least=9,
     ),
 )
 
@@ -117,10 +124,13 @@ def find_spans(
     one that fails is not tried again in part. Spans of different kinds may overlap. Null and empty texts
     have none. Invalid UTF-8 counts as U+FFFD.
     """
+    unneeded = _runs_without("".join(recogniser.needs for recogniser in recognisers))
 
     def all_kinds(whole: Column) -> Column:
-        found = F.array_compact(F.array(*[_spans_of_kind(whole, recogniser) for recogniser in recognisers]))
-        return F.filter(F.flatten(found), lambda span: span["score"] >= min_score)
+        # One pass leaves the few characters that tell which patterns are worth a pass of their own.
+        clues = F.regexp_replace(whole, unneeded, "")
+        found = let(clues, lambda clues: F.array(*[_spans_of_kind(whole, clues, each) for each in recognisers]))
+        return F.filter(F.flatten(F.array_compact(found)), lambda span: span["score"] >= min_score)
 
     return let(F.make_valid_utf8(or_empty(text)), all_kinds)
 
@@ -158,14 +168,19 @@ def redact_documents(
     return rows.withColumn("text", F.col(name)).drop(name)
 
 
-def _spans_of_kind(text: Column, recogniser: Recogniser) -> Column:
-    """The confirmed matches of one recogniser, or null if there cannot be any."""
+def _runs_without(characters: str) -> str:
+    """The pattern for a run of any characters but these."""
+    return "[^" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(characters))) + "]+"
+
+
+def _spans_of_kind(text: Column, clues: Column, recogniser: Recogniser) -> Column:
+    """The confirmed matches of one recogniser, or null if the text's `clues` show that there cannot be any."""
 
     def locate(matches: Column) -> Column:
         gaps = F.split(text, recogniser.pattern)
         return F.when(F.size(matches) > 0, let(gaps, lambda gaps: _confirmed(matches, gaps, recogniser)))
 
-    worth_trying = text.rlike("[" + "".join(rf"\x{{{ord(needed):x}}}" for needed in recogniser.needs) + "]")
+    worth_trying = F.length(F.regexp_replace(clues, _runs_without(recogniser.needs), "")) >= recogniser.at_least
     return F.when(worth_trying, let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), locate))
 
 

@@ -74,6 +74,24 @@ def test_checksums_and_context_decide(scan):
     assert scores == [0.55, 0.75, 1.0]
 
 
+def test_the_shortest_match_of_each_kind_is_found_in_a_text_without_other_digits(scan):
+    cases = {
+        "a@b.c": "[EMAIL]",
+        "1.2.3.4": "[IP]",
+        "4222222222222": "[CARD]",
+        "+123456789": "[PHONE]",
+        "ssn 219-09-9999": "ssn [SSN]",
+        "tel 030 123456": "tel [LOCAL_PHONE]",
+    }
+    assert [row.clean for row in scan(cases)] == list(cases.values())
+
+
+def test_an_own_recogniser_may_need_any_characters(spark):
+    badge = pii.Recogniser("badge", r"\^[a-z]+\]", needs="^]", score=1.0, cues=(), at_least=2)
+    docs = documents(spark, [(1, "wears ^abc] today"), (2, "wears ^abc today")])
+    assert kept_rows(pii.redact_documents(docs, [badge])) == [(1, "wears [BADGE] today"), (2, "wears ^abc today")]
+
+
 def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(scan):
     texts = ["1" * 500_000, "a" * 500_000 + "@", "a@b" + ".c" * 200_000, "+1" + " " * 500_000, "é a@b.c " * 20_000]
     rows = scan(texts)
