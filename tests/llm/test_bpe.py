@@ -50,6 +50,14 @@ def test_backtracking_equals_merging_for_arbitrary_ranks(seed):
         assert encoder.encode(text.encode()) == expected.encode_ordinary(text)
 
 
+def test_long_pieces_and_all_byte_values_get_the_ids_of_tiktoken():
+    ranks, chance = bpe.parse_ranks(tokenizer_file(BPE_RANKS).read_bytes()), random.Random(0)
+    encoder = BacktrackingEncoder(ranks)
+    unsplit = tiktoken.Encoding("test", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    for piece in ("a" * 5001, "-" * 5001, "\0" * 300, "".join(chr(chance.randrange(0x900)) for _ in range(3000))):
+        assert encoder.encode(piece.encode()) == unsplit.encode_ordinary(piece)
+
+
 def test_documents_get_the_ids_of_tiktoken_and_decode_to_their_bytes(spark):
     file = tokenizer_file(BPE_RANKS)
     expected = library_encoding(bpe.parse_ranks(file.read_bytes()))
