@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.checkpoints import materialize, materialize_counting
@@ -22,6 +22,9 @@ THRESHOLD = 0.5
 # A suffix's share of blocked URLs starts from this many imagined URLs with the overall share.
 PRIOR_WEIGHT = 20
 
+# A training URL gets the suffix statistics of the other folds. Its own would give a rare suffix's label away.
+FOLDS = 5
+
 # Words that mark gambling, drug, adult and advertising sites when they stand in a host name.
 UNWANTED_HOST_WORDS = (
     *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
@@ -62,7 +65,7 @@ class UrlClassifier:
         if share in (0, 1):
             return cls(None, statistics, share)
         sample = known.orderBy(F.xxhash64(F.lit(seed), "url"), "url", "blocked").limit(max_examples)
-        examples = _with_features(_parsed(sample), statistics, share)
+        examples = _with_features(_parsed(sample), statistics, share, left_out=_fold())
         # The bounded sample in one fixed order gives the same trees on any cluster.
         ordered = examples.repartition(1).sortWithinPartitions("url", "row.blocked")
         training = materialize(ordered.selectExpr("features", "CAST(row.blocked AS double) AS label")).coalesce(1)
@@ -95,18 +98,34 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return parts.withColumns(urls.suffixes(F.col("host"), F.col("path")))
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(FOLDS))
+
+
 def _suffix_statistics(parsed: DataFrame, blocked_share: float, total: int) -> DataFrame:
-    """For each `suffix` of each `kind`, how common it is and how often it is blocked."""
-    by_suffix = parsed.select("row.blocked", *_SUFFIXES).unpivot("blocked", _SUFFIXES, "kind", "suffix")
-    blocked = (F.count_if("blocked") + PRIOR_WEIGHT * blocked_share) / (F.count("*") + PRIOR_WEIGHT)
-    return by_suffix.groupBy("kind", "suffix").agg(F.array(F.count("*") / max(total, 1), blocked).alias("statistics"))
+    """For each `suffix` of each `kind`, how common it is and how often it is blocked.
+
+    Element n of its `statistics` leaves out the URLs of fold n, and the last leaves out none.
+    """
+
+    def without(fold: int) -> Column:
+        others = F.col("fold") != fold
+        seen, blocked = F.count_if(others), F.count_if(others & F.col("blocked"))
+        among = total * (1 - 1 / FOLDS) if fold < FOLDS else total
+        return F.array(seen / max(among, 1), (blocked + PRIOR_WEIGHT * blocked_share) / (seen + PRIOR_WEIGHT))
+
+    labels = parsed.select("row.blocked", _fold().alias("fold"), *_SUFFIXES)
+    by_suffix = labels.unpivot(["blocked", "fold"], _SUFFIXES, "kind", "suffix").groupBy("kind", "suffix")
+    return by_suffix.agg(F.array(*map(without, range(FOLDS + 1))).alias("statistics"))
 
 
-def _with_features(parsed: DataFrame, statistics: DataFrame, blocked_share: float) -> DataFrame:
+def _with_features(
+    parsed: DataFrame, statistics: DataFrame, blocked_share: float, left_out: Column | int = FOLDS
+) -> DataFrame:
     rows = parsed
     for kind in _SUFFIXES:
         own = statistics.where(F.col("kind") == kind).selectExpr(f"suffix AS {kind}", f"statistics AS of_{kind}")
         rows = salted_join(rows, own, kind, "left", key_rows=parsed)
     lexical = F.array(*urls.lexical_features(F.col("url"), F.col("host"), F.col("path")).values())
-    learned = [F.coalesce(f"of_{kind}", F.lit([0.0, blocked_share])) for kind in _SUFFIXES]
+    learned = [F.coalesce(F.get(f"of_{kind}", left_out), F.lit([0.0, blocked_share])) for kind in _SUFFIXES]
     return rows.withColumn("features", array_to_vector(F.concat(lexical, *learned)))

@@ -71,6 +71,20 @@ def test_trees_judge_unseen_and_odd_urls(spark, as_if_large):
     assert sum(row.blocked == (row.verdict == "block") for row in rows) >= 490
 
 
+def test_a_suffix_seen_once_does_not_give_its_label_away(spark):
+    def with_own_suffixes(numbers: range) -> list[tuple[str, bool]]:
+        """Many parameters mark a bad URL, and no two URLs have the same file suffix."""
+        spelled = str.maketrans(string.digits, "klmnoquvwx")
+        queries = ("a=1", "a=1&b=2&c=3&d=4")
+        return [(f"http://a.test/f.{str(n).translate(spelled)}?{queries[n % 2]}", n % 2 == 1) for n in numbers]
+
+    chance = random.Random(0)
+    some_wrong = [(url, blocked != (chance.random() < 0.05)) for url, blocked in with_own_suffixes(range(1000, 1600))]
+    classifier = UrlClassifier.fit(spark.createDataFrame(some_wrong, LABELLED), trees=2)
+    rows = classifier.judge(spark.createDataFrame(with_own_suffixes(range(1600, 1800)), LABELLED)).collect()
+    assert sum(row.blocked == (row.verdict == "block") for row in rows) >= 190
+
+
 def test_weak_labels_go_by_whole_words_of_the_host(spark):
     pages = [("http://free-BETS.test/",), ("http://alphabets.test/casino",), (None,)]
     labels = label_by_host_words(spark.createDataFrame(pages, "url string")).collect()
