@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from careledger.llm.tasks import pack, unpack
 
@@ -23,33 +24,52 @@ _OTHER_SPACE = b"\xc2\xe1\xe2\xe3"
 class WordMemo:
     """Applies an encoder that splits by `SPLIT_PATTERN` to whole texts, remembering what it made of each word.
 
-    A word is a stretch that the pattern splits in the same way on its own as within its text.
+    A word is a stretch that the pattern splits in the same way on its own as within its text. Of more
+    than `capacity` words, those met in the most calls stay. They lie in flat arrays, because a Python
+    object for each would take several times the memory.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = MEMO_WORDS):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._capacity = capacity
+        self._words = self._encodings = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each UTF-8 text, the joined encodings of its words. Invalid bytes count as U+FFFD."""
         text_starts, data = unpack(texts)
         starts = _word_starts(text_starts, data)
         words = pack(starts, data).dictionary_encode()
-        encodings = pa.array(self._encodings(words.dictionary.to_pylist()), pa.binary())
-        offsets, encoded = unpack(encodings.take(words.indices))
+        places = self._entered(words.dictionary)
+        offsets, encoded = unpack(self._encodings.take(places).take(words.indices))
+        self._forget_rare_words()
         return pack(offsets[np.searchsorted(starts, text_starts)], encoded)
 
-    def _encodings(self, words: list[bytes]) -> list[bytes]:
-        encodings = list(map(self._known.get, words))
-        new = [at for at, encoding in enumerate(encodings) if encoding is None]
-        # Frequent words are met early, so it is the latest that make room.
-        for _ in range(min(len(self._known), len(self._known) + len(new) - MEMO_WORDS)):
-            self._known.popitem()
-        for at, encoding in zip(new, self._encode_words([words[at].decode(errors="replace") for at in new])):
-            encodings[at] = encoding
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self._known[words[at]] = encoding
-        return encodings
+    def _entered(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words in the memo, after encoding those that it lacks."""
+        # Looking the memo up among the words, not the reverse, keeps the hash table small.
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        lacking = np.flatnonzero(places < 0)
+        places[lacking] = len(self._words) + np.arange(len(lacking))
+
+        new = words.take(lacking)
+        encodings = self._encode_words([word.decode(errors="replace") for word in new.to_pylist()])
+        self._encodings = pa.concat_arrays([self._encodings, pa.array(encodings, pa.binary())])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        return places
+
+    def _forget_rare_words(self) -> None:
+        short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(short) > self._capacity:
+            short = np.sort(short[np.argsort(-self._uses[short], kind="stable")[: self._capacity]])
+        if len(short) < len(self._words):
+            self._words = self._words.take(short)
+            self._encodings = self._encodings.take(short)
+            self._uses = self._uses[short]
 
 
 def _word_starts(text_starts: np.ndarray, data: np.ndarray) -> np.ndarray:

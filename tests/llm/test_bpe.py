@@ -8,7 +8,7 @@ import pytest
 import regex
 import tiktoken
 
-from careledger.llm import bpe, word_memo
+from careledger.llm import bpe
 from careledger.llm.backtracking import BacktrackingEncoder
 from careledger.llm.queries import BPE_RANKS, tokenizer_file
 from careledger.llm.word_memo import SPLIT_PATTERN, WordMemo
@@ -29,16 +29,28 @@ def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_words_are_split_as_within_their_text_even_when_the_memo_overflows(monkeypatch):
+def test_words_are_split_as_within_their_text_even_when_the_memo_overflows():
     def marked_pieces(text: str) -> bytes:
         return "".join(f"{piece}|" for piece in regex.findall(SPLIT_PATTERN, text)).encode()
 
-    monkeypatch.setattr(word_memo, "MEMO_WORDS", 50)
-    memo, texts = WordMemo(lambda words: map(marked_pieces, words)), tricky_texts(20_000)
+    memo, texts = WordMemo(lambda words: map(marked_pieces, words), capacity=50), tricky_texts(20_000)
     for some in (texts[:10_000], [""], [" "], texts[10_000:]):
         assert memo.encode(pa.array(some, pa.binary())).to_pylist() == list(map(marked_pieces, some))
 
 
+def test_a_full_memo_keeps_the_words_met_most_often_and_no_long_ones():
+    encoded = []
+
+    def noting(words: list[str]) -> list[bytes]:
+        encoded.extend(words)
+        return [word.upper().encode() for word in words]
+
+    memo, long = WordMemo(noting, capacity=2), "x" * 65
+    for texts in (["", ""], [long, "rare", "usual"], ["usual"], ["new", "newer"], ["usual", "newer", long]):
+        assert memo.encode(pa.array(texts, pa.binary())).to_pylist() == [text.upper().encode() for text in texts]
+    assert encoded == [long, "rare", "usual", "new", "newer", "newer", long]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_equals_merging_for_arbitrary_ranks(seed):
     chance = random.Random(seed)
