@@ -3,9 +3,9 @@
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,10 @@ from careledger.llm.tasks import unpack
 from careledger.llm.word_memo import WordMemo
 
 _TEXTS_PER_CALL = 1024
+_WORDS_PER_RUN = 256
+
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
 
 
 class TextTokenizer:
@@ -25,8 +29,11 @@ class TextTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if _splits_by_the_usual_pattern(json.loads(definition)) else None
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._memo = WordMemo(self._encode_words) if _splits_by_the_usual_pattern(json.loads(definition)) else None
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._opens_word = np.zeros(self.largest_id + 1, bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets at which each UTF-8 text's ids start and end, and all the ids in a row."""
@@ -39,7 +46,23 @@ class TextTokenizer:
         ids = data.view(np.uintc)
         return offsets // ids.itemsize, ids
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Most words are a space and letters, and the library is much faster on a run of those than on each."""
+        plain = [word[:1] == " " and word[1:].isalpha() for word in words]
+        in_runs = chain.from_iterable(map(self._encode_run, batched(compress(words, plain), _WORDS_PER_RUN)))
+        singly = self._encode_each(word for word, is_plain in zip(words, plain) if not is_plain)
+        return [next(in_runs if is_plain else singly) for is_plain in plain]
+
+    def _encode_run(self, words: Sequence[str]) -> Iterator[bytes]:
+        """Encode plain words as one text and cut its ids at their spaces, unless the vocabulary loses some."""
+        (encoded,) = self._encode_each(["".join(words)])
+        ids = np.frombuffer(encoded, np.uintc)
+        starts = (np.flatnonzero(self._opens_word[ids]) * ids.itemsize).tolist()
+        if len(starts) != len(words):
+            return self._encode_each(words)
+        return (encoded[start:end] for start, end in pairwise([*starts, len(encoded)]))
+
+    def _encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
         for some in batched(texts, _TEXTS_PER_CALL):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()

@@ -1,5 +1,6 @@
 """Packing loses no token, leaves no gap and puts similar documents together."""
 
+import json
 import random
 from collections import Counter
 from itertools import pairwise, product
@@ -76,3 +77,14 @@ def test_a_tokenizer_with_other_rules_sees_whole_texts():
     definition, text = tokenizer_file("word_bpe_49k.json").read_text("utf-8"), "It's  a Test.\nOf, words"
     _, ids = TextTokenizer(definition).encode(pa.array([text], pa.binary()))
     assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("knows_spaces", [True, False])
+def test_words_encoded_in_runs_get_the_ids_of_their_whole_texts(plain_tokenizer, knows_spaces):
+    definition = json.loads(plain_tokenizer.to_str()) | {"added_tokens": []}
+    if not knows_spaces:
+        definition["model"] |= {"vocab": {"t": 0, "h": 1, "th": 2, "a": 3}, "merges": [["t", "h"]]}
+    texts = [text or "" for _, text in odd_rows()] + [" Ġ aĠb Ġa it 's  ǅ 漢字 th\u3000a ", prose(1, 3000)]
+    offsets, ids = TextTokenizer(json.dumps(definition)).encode(pa.array(texts, pa.binary()))
+    expected = Tokenizer.from_str(json.dumps(definition)).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
