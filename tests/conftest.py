@@ -4,14 +4,17 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from careledger.operators import skew
 from careledger.session import build_session, side_by_side
+from careledger.storage.tables import StoredTable
 from tests.messy import messy_tables
 from tests.oracle import assert_matches_sql
 from tests.tables import write_tables
+from tests.task_sizes import ROWS_PER_TASK, busy_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -81,3 +84,26 @@ def compare_everywhere(spark: SparkSession, samples: Path, messy: str, empty: st
         side_by_side(spark, *[partial(compare, query, sql, folder) for folder in folders])
 
     return compare_all
+
+
+@pytest.fixture(scope="session")
+def busy_practice(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables with sound keys that fill many small tasks."""
+    return write_tables(tmp_path_factory.mktemp("busy"), **busy_tables())
+
+
+@pytest.fixture
+def largest_file(as_if_large, monkeypatch: pytest.MonkeyPatch) -> dict[str, int]:
+    """By table, the most rows that a task wrote when it was last replaced. Exports sort nothing and are left out."""
+    found: dict[str, int] = {}
+    replace = StoredTable.replace
+
+    def replace_and_count(table: StoredTable, *arguments) -> None:
+        replace(table, *arguments)
+        if Path(table.path).parent.name != "marts":
+            files = Path(table.locations()[0].removeprefix("file:")).glob("*.parquet")
+            found[Path(table.path).name] = max(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(StoredTable, "replace", replace_and_count)
+    return found
