@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careledger.checkpoints import briefly_materialized
 from careledger.operators.lookups import having_keys
-from careledger.operators.skew import salted_join
+from careledger.operators.skew import in_bounded_ranges, salted_join
 from careledger.storage.tables import COMPACT_AFTER, StoredTable, Version
 
 REVISION = "revision"
@@ -36,8 +36,13 @@ class UpsertTable:
         self.order = order or [key]
         self.compact_after = compact_after
 
-    def load(self, snapshot: DataFrame) -> None:
-        """Start again from a snapshot. Its rows have no revision, so any change replaces them."""
+    def load(self, snapshot: DataFrame, bounded: bool = False) -> None:
+        """Start again from a snapshot. Its rows have no revision, so any change replaces them.
+
+        A large one is first divided into ranges that a task can sort, unless its tasks are already `bounded`.
+        """
+        if not bounded:
+            snapshot = in_bounded_ranges(snapshot, self.order)
         rows = snapshot.withColumns({REVISION: F.lit(None).cast("bigint"), DELETED: F.lit(False)})
         self.storage.replace(self._sorted(rows))
 
@@ -82,9 +87,9 @@ class UpsertTable:
 
         merged = wanted(version.folders[1:])
         latest = self._latest_revisions(merged).withColumnRenamed("latest", REVISION)
-        untouched = salted_join(base, latest.select(self.key), self.key, "left_anti")
+        untouched = salted_join(base, latest.select(self.key), self.key, "left_anti", bounded=True)
         if len(version.folders) > 2:
-            merged = salted_join(merged, latest, [self.key, REVISION], "left_semi")
+            merged = salted_join(merged, latest, [self.key, REVISION], "left_semi", bounded=True)
         return untouched.unionByName(merged).selectExpr(*base.columns)
 
     def _latest_revisions(self, stored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from careledger import registry
 from careledger.operators import skew
 from careledger.plans.reporting import FACT
 from careledger.storage.tables import StoredTable
+from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
 from tests.tables import rows_of
 from tests.task_sizes import MOST_ROWS
@@ -26,3 +27,18 @@ def test_a_bounded_join_splits_more_hot_keys_than_the_session_has_partitions(spa
     stored = StoredTable(spark, tmp_path / "joined").overwrite(joined)
     assert rows_of(stored) == rows_of(headers.join(details, "key", "left"))
     assert 0 < largest_file["joined"] < 1000
+
+
+def test_a_snapshot_with_null_and_repeated_keys_is_sorted_in_small_tasks(spark, largest_file, tmp_path):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS key"
+    snapshot = spark.range(0, 3000, 1, 1).selectExpr(key, "id")
+    table = UpsertTable(spark, tmp_path / "table", "key")
+    table.load(snapshot)
+    assert rows_of(table.read().select("key", "id")) == rows_of(snapshot)
+    assert 0 < largest_file["table"] <= MOST_ROWS
+
+
+def test_appointments_are_loaded_and_merged_in_small_tasks(spark, busy_practice, largest_file, tmp_path):
+    merged = StoredTable(spark, tmp_path / "merged").overwrite(QUERIES["upsert_appointments"](spark, busy_practice))
+    assert_matches_sql(merged, SQL["upsert_appointments"], busy_practice)
+    assert all(0 < largest_file[table] <= MOST_ROWS for table in ("appointments", "merged"))
