@@ -56,7 +56,8 @@ class IncrementalTreatmentFact:
 
     def load(self, receipts: DataFrame, appointments: DataFrame) -> None:
         """Build the whole fact from two snapshots."""
-        self.table.load(_paired(fct_receipts_to_appointments(stg_receipts(receipts), stg_appointments(appointments))))
+        fact = fct_receipts_to_appointments(stg_receipts(receipts), stg_appointments(appointments))
+        self.table.load(_paired(fact), bounded=True)
 
     def refresh(self, receipts: LoggedTable, appointments: LoggedTable, since: datetime | None = None) -> None:
         """Apply the changes that have not been applied yet or, to repair a period, those that arrived from `since` on.
@@ -110,7 +111,8 @@ class IncrementalTreatmentFact:
         )
         rebuilt = _paired(fct_receipts_to_appointments(headers, details)).withColumn(DELETED, F.lit(False))
         rows = rebuilt.unionByName(before.where("stale").withColumnRenamed("stale", DELETED), allowMissingColumns=True)
-        return salted_join(rows, before.where("NOT stale").select(_PAIR), _PAIR, "left_anti", key_rows=_paired(details))
+        staying = before.where("NOT stale").select(_PAIR)
+        return salted_join(rows, staying, _PAIR, "left_anti", key_rows=_paired(details), bounded=True)
 
 
 def _paired(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _LEADING_BITS = 8
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `wanted`, which is read more than once."""
     candidates = rows if is_small(rows) else rows.where(within_ranges_of(wanted, key))
-    return salted_join(candidates, wanted.select(key).distinct(), key, "left_semi")
+    return salted_join(candidates, wanted.select(key).distinct(), key, "left_semi", bounded=True)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from careledger import registry
 from careledger.operators import skew
+from careledger.operators.lookups import having_keys
 from careledger.plans.reporting import FACT
 from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
@@ -42,3 +43,17 @@ def test_appointments_are_loaded_and_merged_in_small_tasks(spark, busy_practice,
     merged = StoredTable(spark, tmp_path / "merged").overwrite(QUERIES["upsert_appointments"](spark, busy_practice))
     assert_matches_sql(merged, SQL["upsert_appointments"], busy_practice)
     assert all(0 < largest_file[table] <= MOST_ROWS for table in ("appointments", "merged"))
+
+
+def test_the_fact_is_refreshed_in_small_tasks(spark, busy_practice, largest_file, tmp_path):
+    fact = QUERIES["incremental_fact_refresh"](spark, busy_practice, f"{tmp_path}/fact")
+    refreshed = StoredTable(spark, tmp_path / "refreshed").overwrite(fact)
+    assert_matches_sql(refreshed, SQL["incremental_fact_refresh"], busy_practice)
+    assert all(0 < largest_file[table] <= MOST_ROWS for table in ("fact", "refreshed"))
+
+
+def test_many_keys_are_looked_up_in_small_tasks(spark, largest_file, tmp_path):
+    wanted = spark.range(0, 3000, 2)
+    found = StoredTable(spark, tmp_path / "found").overwrite(having_keys(spark.range(3000), wanted, "id"))
+    assert rows_of(found) == rows_of(wanted)
+    assert 0 < largest_file["found"] <= MOST_ROWS
