@@ -30,7 +30,7 @@ def surviving_changes(log: DataFrame, key: str) -> DataFrame:
 
 def unchanged_rows(rows: DataFrame, log: DataFrame, key: str, key_rows: DataFrame | None = None) -> DataFrame:
     """The rows whose record the log does not mention. `key_rows` is as in `salted_join`."""
-    return salted_join(rows, log.select(key).distinct(), key, "left_anti", key_rows=key_rows)
+    return salted_join(rows, log.select(key).distinct(), key, "left_anti", key_rows=key_rows, bounded=True)
 
 
 def apply_changes(snapshot: DataFrame, log: DataFrame, key: str) -> DataFrame:

@@ -47,9 +47,8 @@ def purge_expired_patients(warehouse: Warehouse, layer: ReportingLayer, cut_off:
 
     def remove(table: str, link: str, values: DataFrame) -> None:
         rows = warehouse.scan_table(table)
-        warehouse.replace_snapshot(
-            table, salted_join(rows, values.toDF(link), link, "left_anti").selectExpr(*rows.columns)
-        )
+        kept = salted_join(rows, values.toDF(link), link, "left_anti", bounded=True)
+        warehouse.replace_snapshot(table, kept.selectExpr(*rows.columns))
 
     side_by_side(
         warehouse.spark,

@@ -57,3 +57,28 @@ def test_many_keys_are_looked_up_in_small_tasks(spark, largest_file, tmp_path):
     found = StoredTable(spark, tmp_path / "found").overwrite(having_keys(spark.range(3000), wanted, "id"))
     assert rows_of(found) == rows_of(wanted)
     assert 0 < largest_file["found"] <= MOST_ROWS
+
+
+def test_an_export_builds_its_fact_in_small_tasks(spark, busy_practice, largest_file):
+    QUERIES["export_marts"](spark, busy_practice)
+    assert 0 < largest_file[FACT] <= MOST_ROWS
+
+
+def test_a_purge_rewrites_tables_in_small_tasks(spark, busy_practice, largest_file):
+    assert ("raw", "raw_receipts", 401, 400) in rows_of(QUERIES["purge_expired_patients"](spark, busy_practice))
+    assert all(0 < largest_file[table] <= MOST_ROWS for table in (FACT, "raw_appointments", "raw_invoice_line_items"))
+
+
+def test_the_dashboard_builds_its_fact_in_small_tasks(spark, busy_practice, largest_file):
+    QUERIES["refresh_dashboard"](spark, busy_practice)
+    assert 0 < largest_file[FACT] <= MOST_ROWS
+
+
+def test_a_warehouse_refresh_builds_both_facts_in_small_tasks(spark, busy_practice, largest_file):
+    QUERIES["refresh_warehouse"](spark, busy_practice)
+    assert all(0 < largest_file[table] <= MOST_ROWS for table in (FACT, "fct_accounting_documents"))
+
+
+def test_a_sync_builds_both_facts_in_small_tasks(spark, busy_practice, largest_file):
+    QUERIES["sync_and_build"](spark, busy_practice)
+    assert all(0 < largest_file[table] <= MOST_ROWS for table in (FACT, "fct_accounting_documents"))
