@@ -3,6 +3,7 @@
 import pytest
 
 from careledger import registry
+from careledger.changes.log import unchanged_rows
 from careledger.operators import skew
 from careledger.operators.lookups import having_keys
 from careledger.plans.reporting import FACT
@@ -59,6 +60,14 @@ def test_many_keys_are_looked_up_in_small_tasks(spark, largest_file, tmp_path):
     assert 0 < largest_file["found"] <= MOST_ROWS
 
 
+def test_rows_that_a_log_leaves_alone_are_found_in_small_tasks(spark, largest_file, tmp_path):
+    snapshot = spark.range(0, 3000, 1, 1).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    log = spark.range(50).selectExpr("id AS key")
+    unchanged = StoredTable(spark, tmp_path / "unchanged").overwrite(unchanged_rows(snapshot, log, "key"))
+    assert rows_of(unchanged) == rows_of(snapshot.where("key IS NULL OR key >= 50"))
+    assert 0 < largest_file["unchanged"] <= MOST_ROWS
+
+
 def test_an_export_builds_its_fact_in_small_tasks(spark, busy_practice, largest_file):
     QUERIES["export_marts"](spark, busy_practice)
     assert 0 < largest_file[FACT] <= MOST_ROWS
