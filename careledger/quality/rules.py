@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.models.staging import STAGING_MODELS
+from careledger.operators.skew import bounded_aggregate
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -88,7 +89,8 @@ def quality_report(models: Mapping[str, DataFrame], rules: Sequence[Rule] = RULE
 
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("occurrences"))
+    keyed = rows.withColumn("key_value", F.col(column))
+    return bounded_aggregate(keyed, ["key_value"], F.count("*").alias("occurrences"))
 
 
 def _subject(rule: Rule) -> list[Column]:

@@ -1,14 +1,17 @@
 import os
 import re
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careledger.operators import skew
+from careledger.quality import rules
 from careledger.session import build_session, side_by_side
 from careledger.storage.tables import StoredTable
 from tests.messy import messy_tables
@@ -107,3 +110,19 @@ def largest_file(as_if_large, monkeypatch: pytest.MonkeyPatch) -> dict[str, int]
     monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
     monkeypatch.setattr(StoredTable, "replace", replace_and_count)
     return found
+
+
+@pytest.fixture
+def keys_per_task(as_if_large, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of different keys that each task of a data test counted."""
+    found: list[int] = []
+    occurrences = rules._occurrences
+
+    def count_and_record(rows: DataFrame, column: str) -> DataFrame:
+        counts = occurrences(rows, column)
+        found.extend(Counter(counts.select(F.spark_partition_id()).collect()).values())
+        return counts
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(rules, "_occurrences", count_and_record)
+    return found

@@ -7,6 +7,7 @@ from careledger.changes.log import unchanged_rows
 from careledger.operators import skew
 from careledger.operators.lookups import having_keys
 from careledger.plans.reporting import FACT
+from careledger.quality.rules import Rule, check_unique, quality_report
 from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
@@ -91,3 +92,17 @@ def test_a_warehouse_refresh_builds_both_facts_in_small_tasks(spark, busy_practi
 def test_a_sync_builds_both_facts_in_small_tasks(spark, busy_practice, largest_file):
     QUERIES["sync_and_build"](spark, busy_practice)
     assert all(0 < largest_file[table] <= MOST_ROWS for table in (FACT, "fct_accounting_documents"))
+
+
+def test_null_hot_and_repeated_keys_are_counted_exactly_in_small_tasks(spark, keys_per_task):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 2994 END AS key"
+    rows = spark.range(0, 3000, 1, 1).selectExpr(key)
+    assert sorted(map(tuple, check_unique(rows, "key").collect())) == [(2, 2), (5, 2), (7, 1000)]
+    report = quality_report({"visits": rows}, [Rule("visits", "key", "unique"), Rule("visits", "key", "not_null")])
+    assert {test.rule: test.failures for test in report.collect()} == {"unique": 3, "not_null": 1000}
+    assert 0 < max(keys_per_task) <= MOST_ROWS
+
+
+def test_a_warehouse_refresh_tests_its_keys_in_small_tasks(spark, busy_practice, keys_per_task):
+    assert_matches_sql(QUERIES["refresh_warehouse"](spark, busy_practice), SQL["refresh_warehouse"], busy_practice)
+    assert 0 < max(keys_per_task) <= MOST_ROWS
