@@ -106,3 +106,8 @@ def test_null_hot_and_repeated_keys_are_counted_exactly_in_small_tasks(spark, ke
 def test_a_warehouse_refresh_tests_its_keys_in_small_tasks(spark, busy_practice, keys_per_task):
     assert_matches_sql(QUERIES["refresh_warehouse"](spark, busy_practice), SQL["refresh_warehouse"], busy_practice)
     assert 0 < max(keys_per_task) <= MOST_ROWS
+
+
+def test_a_sync_tests_its_keys_in_small_tasks(spark, busy_practice, keys_per_task):
+    assert_matches_sql(QUERIES["sync_and_build"](spark, busy_practice), SQL["sync_and_build"], busy_practice)
+    assert 0 < max(keys_per_task) <= MOST_ROWS
