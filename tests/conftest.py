@@ -126,3 +126,9 @@ def keys_per_task(as_if_large, monkeypatch: pytest.MonkeyPatch) -> list[int]:
     monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
     monkeypatch.setattr(rules, "_occurrences", count_and_record)
     return found
+
+
+@pytest.fixture
+def thin_sample(as_if_large, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sample so few rows that a key with a handful of them goes unnoticed, as it does in a large table."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)

@@ -11,8 +11,8 @@ from careledger.quality.rules import Rule, check_unique, quality_report
 from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
-from tests.tables import rows_of
-from tests.task_sizes import MOST_ROWS
+from tests.tables import rows_of, write_tables
+from tests.task_sizes import MOST_ROWS, busy_tables
 
 QUERIES, SQL = registry.queries(), registry.plain_sql()
 
@@ -111,3 +111,11 @@ def test_a_warehouse_refresh_tests_its_keys_in_small_tasks(spark, busy_practice,
 def test_a_sync_tests_its_keys_in_small_tasks(spark, busy_practice, keys_per_task):
     assert_matches_sql(QUERIES["sync_and_build"](spark, busy_practice), SQL["sync_and_build"], busy_practice)
     assert 0 < max(keys_per_task) <= MOST_ROWS
+
+
+def test_an_export_spreads_the_appointments_of_a_repeated_prescription(spark, largest_file, thin_sample, tmp_path):
+    tables = busy_tables()
+    tables["rezept"] += [{"nr": 1, "pat_adr_nr": 1}] * 7
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(QUERIES["export_marts"](spark, folder), SQL["export_marts"], folder)
+    assert 0 < largest_file[FACT] <= MOST_ROWS
