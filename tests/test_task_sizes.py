@@ -12,7 +12,7 @@ from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
 from tests.tables import rows_of, write_tables
-from tests.task_sizes import MOST_ROWS, busy_tables
+from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, busy_tables
 
 QUERIES, SQL = registry.queries(), registry.plain_sql()
 
@@ -119,3 +119,11 @@ def test_an_export_spreads_the_appointments_of_a_repeated_prescription(spark, la
     folder = write_tables(tmp_path, **tables)
     assert_matches_sql(QUERIES["export_marts"](spark, folder), SQL["export_marts"], folder)
     assert 0 < largest_file[FACT] <= MOST_ROWS
+
+
+def test_the_dashboard_spreads_walk_ins_evenly_over_tasks(spark, largest_file, tmp_path):
+    tables = busy_tables()
+    tables["termin"] += [{**tables["termin"][0], "nr": nr, "rez_nr": 1} for nr in range(3001, 12_001)]
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(QUERIES["refresh_dashboard"](spark, folder), SQL["refresh_dashboard"], folder)
+    assert 0 < largest_file[FACT] <= 2 * ROWS_PER_TASK
