@@ -10,7 +10,7 @@ from careledger.checkpoints import materialize
 from careledger.functions.days import day_number, is_plausible
 from careledger.models.marts import MARTS
 from careledger.models.staging import STAGING_MODELS
-from careledger.operators.skew import salted_join
+from careledger.operators.skew import bounded_aggregate, salted_join
 from careledger.plans.build import build_marts, create_staging_views
 from careledger.plans.outcomes import outcome_table
 from careledger.plans.reporting import EXPORTED_MARTS, ReportingLayer, export_marts
@@ -24,8 +24,8 @@ PATIENT_TABLES = ("raw_appointments", "raw_receipts", "raw_invoices", "raw_invoi
 def expired_patients(receipts: DataFrame, appointments: DataFrame, cut_off: date) -> DataFrame:
     """The `pat_adr_nr` of patients whose last prescription or appointment has a real date before `cut_off`."""
     last_visits = appointments.groupBy(F.col("rez_nr").alias("nr")).agg(F.max("datum").alias("visited"))
-    issued = receipts.where("pat_adr_nr != 0").groupBy("nr", "pat_adr_nr").agg(F.max("datum").alias("issued"))
-    dated = salted_join(issued, last_visits, "nr", "left", key_rows=receipts)
+    issued = bounded_aggregate(receipts.where("pat_adr_nr != 0"), ["nr", "pat_adr_nr"], F.max("datum").alias("issued"))
+    dated = salted_join(issued, last_visits, "nr", "left", key_rows=receipts, bounded=True)
     patients = dated.groupBy("pat_adr_nr").agg(F.max(F.greatest("issued", "visited")).alias("last"))
     return patients.where(is_plausible("last") & (F.col("last") < day_number(cut_off))).select("pat_adr_nr")
 
@@ -41,7 +41,7 @@ def purge_expired_patients(warehouse: Warehouse, layer: ReportingLayer, cut_off:
     receipts = warehouse.scan_table("raw_receipts")
     expired = materialize(expired_patients(receipts, warehouse.scan_table("raw_appointments"), cut_off))
     owners = receipts.select("nr", "pat_adr_nr")
-    marked = salted_join(owners, expired.withColumn("expired", F.lit(True)), "pat_adr_nr", "left")
+    marked = salted_join(owners, expired.withColumn("expired", F.lit(True)), "pat_adr_nr", "left", bounded=True)
     by_number = marked.groupBy("nr").agg(F.every(F.isnotnull("expired")).alias("expired"))
     numbers = materialize(by_number.where("expired").select("nr"))
 

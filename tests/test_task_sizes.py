@@ -1,17 +1,22 @@
 """The tasks that sort a whole table get a bounded number of its rows, however well they compress."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from careledger import registry
 from careledger.changes.log import unchanged_rows
 from careledger.operators import skew
 from careledger.operators.lookups import having_keys
+from careledger.plans import retention
 from careledger.plans.reporting import FACT
 from careledger.quality.rules import Rule, check_unique, quality_report
 from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
-from tests.tables import rows_of, write_tables
+from tests.tables import day, rows_of, write_tables
 from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, busy_tables
 
 QUERIES, SQL = registry.queries(), registry.plain_sql()
@@ -127,3 +132,20 @@ def test_the_dashboard_spreads_walk_ins_evenly_over_tasks(spark, largest_file, t
     folder = write_tables(tmp_path, **tables)
     assert_matches_sql(QUERIES["refresh_dashboard"](spark, folder), SQL["refresh_dashboard"], folder)
     assert 0 < largest_file[FACT] <= 2 * ROWS_PER_TASK
+
+
+def test_expired_patients_are_found_in_small_tasks(spark, as_if_large, monkeypatch):
+    rows_per_task = []
+
+    def join_and_record(*arguments, **options):
+        joined = skew.salted_join(*arguments, **options)
+        rows_per_task.extend(Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect()).values())
+        return joined
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(retention, "salted_join", join_and_record)
+    receipts = spark.range(3000).selectExpr("id AS nr", "id % 1500 AS pat_adr_nr", f"{day('2021-03-01')} AS datum")
+    visits = spark.range(0, 1500, 2).selectExpr("id AS rez_nr", f"{day('2024-08-01')} AS datum")
+    expired = retention.expired_patients(receipts, visits, date(2022, 1, 1))
+    assert sorted(row.pat_adr_nr for row in expired.collect()) == list(range(1, 1500, 2))
+    assert 0 < max(rows_per_task) <= MOST_ROWS
