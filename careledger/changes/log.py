@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.operators.skew import salted_join
+from careledger.operators.skew import bounded_by_key, salted_join
 
 INSERT, DELETE = "I", "D"
 
@@ -24,13 +24,14 @@ def latest_changes(log: DataFrame, key: str) -> DataFrame:
 
 
 def surviving_changes(log: DataFrame, key: str) -> DataFrame:
-    """The last change of each record that still exists after the log."""
-    return latest_changes(log, key).where(~is_deletion())
+    """The last change of each record that still exists after the log. A long log is sorted in small tasks."""
+    return bounded_by_key(log, [key], lambda changes: latest_changes(changes, key)).where(~is_deletion())
 
 
 def unchanged_rows(rows: DataFrame, log: DataFrame, key: str, key_rows: DataFrame | None = None) -> DataFrame:
     """The rows whose record the log does not mention. `key_rows` is as in `salted_join`."""
-    return salted_join(rows, log.select(key).distinct(), key, "left_anti", key_rows=key_rows, bounded=True)
+    mentioned = bounded_by_key(log, [key], lambda changes: changes.select(key).distinct())
+    return salted_join(rows, mentioned, key, "left_anti", key_rows=key_rows, bounded=True)
 
 
 def apply_changes(snapshot: DataFrame, log: DataFrame, key: str) -> DataFrame:

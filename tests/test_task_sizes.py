@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger import registry
-from careledger.changes.log import unchanged_rows
+from careledger.changes.log import apply_changes, unchanged_rows
 from careledger.operators import skew
 from careledger.operators.lookups import having_keys
 from careledger.plans import retention
@@ -149,3 +149,13 @@ def test_expired_patients_are_found_in_small_tasks(spark, as_if_large, monkeypat
     expired = retention.expired_patients(receipts, visits, date(2022, 1, 1))
     assert sorted(row.pat_adr_nr for row in expired.collect()) == list(range(1, 1500, 2))
     assert 0 < max(rows_per_task) <= MOST_ROWS
+
+
+def test_a_long_log_with_null_and_hot_keys_is_applied_in_small_tasks(spark, largest_file, tmp_path):
+    key = "CASE WHEN id < 3000 THEN id WHEN id < 4000 THEN 7 END AS key"
+    log = spark.range(4500).selectExpr(key, "id AS change_id", "IF(id % 10 = 0, 'D', 'U') AS op", "id AS value")
+    snapshot = spark.range(3010).selectExpr("id AS key", "-1L AS value")
+    applied = StoredTable(spark, tmp_path / "applied").overwrite(apply_changes(snapshot, log.union(log), "key"))
+    expected = {key: key for key in range(3000) if key % 10} | {7: 3999} | dict.fromkeys(range(3000, 3010), -1)
+    assert rows_of(applied) == Counter(expected.items())
+    assert 0 < largest_file["applied"] <= MOST_ROWS
