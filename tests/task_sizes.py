@@ -20,3 +20,11 @@ def busy_tables() -> dict[str, list[dict]]:
         "rechnzeile": [{"nr": nr, "rez_nr": nr % 400 + 1, "rec_nummer": str(nr % 400 + 1)} for nr in numbers],
         "termin_changes": [change(nr, "U", nr=nr, rez_nr=nr % 399 + 2, **visit) for nr in range(1, 51)],
     }
+
+
+def tables_with_a_reused_invoice_number() -> dict[str, list[dict]]:
+    """The busy tables, with eight more invoices and 1,000 more lines that all share one number. No key repeats."""
+    tables = busy_tables()
+    tables["rechnung"] += [{"id": nr, "nummer": ""} for nr in range(401, 409)]
+    tables["rechnzeile"] += [{"nr": nr, "rec_nummer": ""} for nr in range(3001, 4001)]
+    return tables

@@ -17,7 +17,7 @@ from careledger.storage.tables import StoredTable
 from careledger.storage.upserts import UpsertTable
 from tests.oracle import assert_matches_sql
 from tests.tables import day, rows_of, write_tables
-from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, busy_tables
+from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, busy_tables, tables_with_a_reused_invoice_number
 
 QUERIES, SQL = registry.queries(), registry.plain_sql()
 
@@ -159,3 +159,9 @@ def test_a_long_log_with_null_and_hot_keys_is_applied_in_small_tasks(spark, larg
     expected = {key: key for key in range(3000) if key % 10} | {7: 3999} | dict.fromkeys(range(3000, 3010), -1)
     assert rows_of(applied) == Counter(expected.items())
     assert 0 < largest_file["applied"] <= MOST_ROWS
+
+
+def test_a_sync_spreads_the_lines_of_a_reused_invoice_number(spark, largest_file, thin_sample, tmp_path):
+    folder = write_tables(tmp_path, **tables_with_a_reused_invoice_number())
+    assert_matches_sql(QUERIES["sync_and_build"](spark, folder), SQL["sync_and_build"], folder)
+    assert 0 < largest_file["fct_accounting_documents"] <= MOST_ROWS
