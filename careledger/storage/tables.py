@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careledger import session
 from careledger.storage.files import Folder, Journal
 
 # Tables that grow by appending merge their recent folders when they have more than this many.
@@ -100,7 +101,8 @@ class StoredTable:
     def write_unpublished(self, rows: DataFrame) -> str:
         """The first step of every write: put rows in a new folder, unseen by readers, and return its name."""
         name = self._data.new_name()
-        rows.write.parquet(f"{self._data.path}/{name}")
+        with session.small_scans(rows.sparkSession):
+            rows.write.parquet(f"{self._data.path}/{name}")
         return name
 
     def obsolete_locations(self) -> list[str]:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators import skew
@@ -17,7 +17,7 @@ from careledger.storage.tables import StoredTable
 from tests.messy import messy_tables
 from tests.oracle import assert_matches_sql
 from tests.tables import write_tables
-from tests.task_sizes import ROWS_PER_TASK, busy_tables
+from tests.task_sizes import ROWS_PER_TASK, SCAN_BYTES, busy_tables, rows_by_task
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -132,3 +132,19 @@ def keys_per_task(as_if_large, monkeypatch: pytest.MonkeyPatch) -> list[int]:
 def thin_sample(as_if_large, monkeypatch: pytest.MonkeyPatch) -> None:
     """Sample so few rows that a key with a handful of them goes unnoticed, as it does in a large table."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
+
+
+@pytest.fixture
+def largest_scan(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> dict[str, int]:
+    """By fact, the most rows that one task read from a file while it was last built."""
+    found: dict[str, int] = {}
+    write = DataFrameWriter.parquet
+
+    def count_and_write(writer: DataFrameWriter, path: str) -> None:
+        if fact := re.search(r"/core/(fct_\w+)/", path):
+            found[fact[1]] = max(n for file in writer._df.inputFiles() for n in rows_by_task(spark.read.parquet(file)))
+        write(writer, path)
+
+    monkeypatch.setattr("careledger.session.SCAN_BYTES", SCAN_BYTES)
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return found

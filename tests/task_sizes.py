@@ -1,13 +1,24 @@
 """A small task size, and source tables that fill many such tasks."""
 
+from collections import Counter
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tests.tables import change, day
 
 ROWS_PER_TASK = 200
+SCAN_BYTES = 4096
 
 # Hashing and sampling fill tasks unevenly.
 MOST_ROWS = 3 * ROWS_PER_TASK
 
 
+def rows_by_task(rows: DataFrame) -> list[int]:
+    """The number of rows in each task that has any."""
+    return list(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
 def busy_tables() -> dict[str, list[dict]]:
     """3,000 appointments, every third a walk-in, and as many invoice lines. Made up for the test."""
     visit = {"datum": day("2024-08-01"), "ausgefallen": 0, "mit_kurzname": "AB"}
