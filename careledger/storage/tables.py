@@ -102,7 +102,8 @@ class StoredTable:
         """The first step of every write: put rows in a new folder, unseen by readers, and return its name."""
         name = self._data.new_name()
         with session.small_scans(rows.sparkSession):
-            rows.write.parquet(f"{self._data.path}/{name}")
+            # A later scan cannot divide a row group among tasks.
+            rows.write.option("parquet.block.size", session.SCAN_BYTES).parquet(f"{self._data.path}/{name}")
         return name
 
     def obsolete_locations(self) -> list[str]:

@@ -51,3 +51,8 @@ def test_scans_stay_small_when_a_job_beside_them_ends(spark):
             return spark.conf.get(SCAN_SETTING)
 
     assert side_by_side(spark, first, second) == [None, str(SCAN_BYTES)]
+
+
+def test_a_sync_reads_in_small_tasks_what_it_loaded_in_large_ones(spark, busy_practice, largest_scan):
+    assert_matches_sql(QUERIES["sync_and_build"](spark, busy_practice), SQL["sync_and_build"], busy_practice)
+    assert all(0 < largest_scan[table] <= MOST_ROWS for table in (FACT, "fct_accounting_documents"))
