@@ -12,7 +12,7 @@ from careledger.models.marts import MARTS
 from careledger.models.staging import STAGING_MODELS
 from careledger.plans.outcomes import BUILT, SKIPPED, outcome_table
 from careledger.quality.rules import ERROR, PASS, WARN, quality_report
-from careledger.session import side_by_side
+from careledger.session import side_by_side, small_scans
 from careledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,8 @@ def refresh_warehouse(
     with each mart that is built, and those `already_built` are kept as they are.
     """
     create_staging_views(warehouse)
-    tests = quality_report({model: warehouse.scan_table(model) for model in STAGING_MODELS}).collect()
+    with small_scans(warehouse.spark):
+        tests = quality_report({model: warehouse.scan_table(model) for model in STAGING_MODELS}).collect()
     for test in tests:
         log.log(LOG_LEVELS[test.status], "Test %s: %s, %d failures", _test_name(test), test.status, test.failures)
 
